@@ -130,24 +130,21 @@ def point_wkt(x: str = "longitude", y: str = "latitude") -> Column:
 
 def plain_decimal(number: str) -> Column:
     """The shortest decimal without an exponent that reads back as the same finite double."""
-    # Spark prints ordinary magnitudes plainly. The others come as d.dddEn, at times with more
-    # digits than needed, so they are shortened and their point is moved.
     size = f"abs({number})"
-    attempts = " ".join(
-        f"WHEN double(printf('%.{places}e', {size})) = {size} THEN printf('%.{places}e', {size})"
-        for places in (14, 15)
-    )
-    scientific = f"CASE {attempts} ELSE printf('%.16e', {size}) END"
-    digits = f"trim(TRAILING '0' FROM replace(substring_index({scientific}, 'e', 1), '.'))"
-    exponent = f"int(substring_index({scientific}, 'e', -1))"
-    whole_and_fraction = f"overlay(rpad({digits}, 310, '0') PLACING '.' FROM {exponent} + 2 FOR 0)"
+    # Spark prints ordinary magnitudes plainly. The others are printed as d.ddde+n with as few
+    # digits as will do, and their point is moved.
+    attempts = f"transform(sequence(0, 16), places -> printf('%.' || places || 'e', {size}))"
+    digits = "replace(substring_index(text, 'e', 1), '.')"
+    exponent = "int(substring_index(text, 'e', -1))"
+    point_moved = f"""CASE
+        WHEN {exponent} < 0 THEN '0.' || repeat('0', -{exponent} - 1) || {digits}
+        WHEN {exponent} + 1 >= length({digits}) THEN rpad({digits}, {exponent} + 1, '0')
+        ELSE overlay({digits} PLACING '.' FROM {exponent} + 2 FOR 0)
+    END"""
+    exact = f"transform(filter({attempts}, text -> double(text) = {size}), text -> {point_moved})"
     return F.expr(f"""
         CASE
             WHEN {size} < 1e15 AND {number} = rint({number}) THEN string(bigint({number}))
             WHEN {size} >= 1e-3 AND {size} < 1e7 THEN string({number})
-            WHEN {size} < double('inf') THEN concat(
-                if({number} < 0, '-', ''),
-                if({size} < 1,
-                   concat('0.', repeat('0', -{exponent} - 1), {digits}),
-                   trim(TRAILING '.' FROM trim(TRAILING '0' FROM {whole_and_fraction}))))
+            WHEN {size} < double('inf') THEN if({number} < 0, '-', '') || {exact}[0]
         END""")

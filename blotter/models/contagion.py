@@ -11,17 +11,18 @@ incidents, and the likelihood is maximised by Newton steps, each one pass over t
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import CELLS_PER_DEGREE, grid_cell, is_located
 from blotter.operators.grids import CELL, scatter
 from blotter.operators.panels import count_by
 from blotter.operators.skew import lookup_join
-from blotter.runtime import checkpoint, measure
+from blotter.runtime import measure
 
 LAG_BANDS = ((1, 1), (2, 3), (4, 7), (8, 14))
 # The number of cells at each distance from an incident's own.
@@ -30,6 +31,9 @@ MAX_PASSES = 30
 # The fit stops once a step would gain less than this in log-likelihood.
 _LEAST_GAIN = 0.05
 _RATE_DAYS = 364
+# Each cell's level is pulled towards the mean with the weight of this many incidents. That keeps
+# sparse cells from a level of 0, where the likelihood has a kink.
+_PRIOR_INCIDENTS = 0.5
 
 
 @dataclass(frozen=True)
@@ -64,35 +68,31 @@ def fit(
         first_day=F.expr("coalesce(min(day), 0)"),
         last_day=F.expr("coalesce(max(day), 0)"),
     )
-    total, first_day, last_day = counts.metrics.values()
-    # Near the end of the data, an incident has had only part of a band's days to take effect.
-    chances = (
-        f"double(sum(n * {REACHES[reach]} * greatest(least({last}, {last_day} - day) - {first} + 1, 0)))"
-        for reach, first, last in terms
-    )
+    total, first_day, last_day = itemgetter("total", "first_day", "last_day")(counts.metrics)
     days = measure(
         counts.rows.groupBy("day").agg(F.sum("n").alias("n")),
-        chances=F.expr(f"array({', '.join(f'coalesce({each}, 0)' for each in chances)})"),
+        chances=F.array(*(_chances(term, last_day) for term in terms)),
         last_year=F.expr(f"coalesce(sum(if(day > {last_day - _RATE_DAYS}, n, 0)), 0)"),
     )
     shares = days.narrowed(lambda rows: rows.selectExpr("day", f"n / {total} AS share"))
     # A cell's history has at most one entry per calendar day.
-    histories = checkpoint(
+    histories = measure(
         lookup_join(_exposures(counts.rows, terms), shares, ["day"])
         .groupBy(CELL)
         .agg(F.expr("sort_array(collect_list(struct(day, n, share, exposure))) AS history"))
     )
 
-    chances = np.array(days.metrics["chances"])
-    effects = _maximize(histories, chances)
+    mean_level = total / max(histories.count, 1)
+    effects = _maximize(histories.rows, np.array(days.metrics["chances"]), mean_level)
     per_day = days.metrics["last_year"] / total / min(_RATE_DAYS, last_day - first_day + 1)
-    cells = histories.mapInArrow(
-        _cell_pass(effects, per_cell=True), "cell_x bigint, cell_y bigint, n double, level double"
+    cells = histories.rows.mapInArrow(
+        _cell_pass(effects, mean_level, per_cell=True),
+        "cell_x bigint, cell_y bigint, n double, background double, level double",
     ).selectExpr(
         *CELL,
         "bigint(n) AS n",
-        "round(level, 6) AS background",
-        "round(n - level, 6) AS triggered",
+        "round(background, 6) AS background",
+        "round(n - background, 6) AS triggered",
         f"round(level * {per_day}d, 9) AS background_per_day",
     )
     offspring = {
@@ -102,6 +102,13 @@ def fit(
     return ContagionModel(offspring, cells)
 
 
+def _chances(term: tuple[str, int, int], last_day: int) -> Column:
+    """How often an incident exposed a cell and day through a term, up to the end of the data."""
+    reach, first, last = term
+    days = f"greatest(least({last}, {last_day} - day) - {first} + 1, 0)"
+    return F.expr(f"coalesce(sum(n * {REACHES[reach]} * {days}), 0)")
+
+
 def _exposures(counts: DataFrame, terms: Sequence[tuple[str, int, int]]) -> DataFrame:
     """Each occupied cell and day, with the earlier incidents that each term exposes it to."""
     around = (
@@ -117,16 +124,16 @@ def _exposures(counts: DataFrame, terms: Sequence[tuple[str, int, int]]) -> Data
         F.coalesce(F.sum(reach).over(by_day.rangeBetween(-last, -first)), F.lit(0))
         for reach, first, last in terms
     )
-    exposed = around.select(*CELL, "day", F.expr("same_cell AS n"), F.array(*sums).alias("exposure"))
-    return exposed.where("n > 0")
+    exposed = around.withColumn("exposure", F.array(*sums))
+    return exposed.where("same_cell > 0").selectExpr(*CELL, "day", "same_cell AS n", "exposure")
 
 
-def _maximize(histories: DataFrame, chances: np.ndarray) -> np.ndarray:
+def _maximize(histories: DataFrame, chances: np.ndarray, mean_level: float) -> np.ndarray:
     """The non-negative effect of one earlier incident on one cell and day, for each term."""
     size = len(chances)
     effects = np.zeros(size)
     for _ in range(MAX_PASSES):
-        parts = histories.mapInArrow(_cell_pass(effects), "place bigint, value double")
+        parts = histories.mapInArrow(_cell_pass(effects, mean_level), "place bigint, value double")
         sums = np.zeros(size + size * size)
         for place, value in parts.groupBy("place").sum("value").collect():
             sums[place] = value
@@ -143,7 +150,7 @@ def _maximize(histories: DataFrame, chances: np.ndarray) -> np.ndarray:
     return effects
 
 
-def _cell_pass(effects: np.ndarray, per_cell: bool = False) -> Callable:
+def _cell_pass(effects: np.ndarray, mean_level: float, per_cell: bool = False) -> Callable:
     """A task that fits each cell's background level, given the `effects`.
 
     It yields the levels if `per_cell`, and otherwise the gradient and curvature in the effects.
@@ -159,20 +166,21 @@ def _cell_pass(effects: np.ndarray, per_cell: bool = False) -> Callable:
             excited = exposure @ effects
 
             level = totals = np.bincount(cell, n)
-            for _ in range(40):
-                background = level[cell] * share
-                level = np.bincount(cell, n * background / (background + excited))
+            for _ in range(20):
+                usual = level[cell] * share
+                background = np.bincount(cell, n * usual / (usual + excited))
+                level = (background + _PRIOR_INCIDENTS) / (1 + _PRIOR_INCIDENTS / mean_level)
             if per_cell:
-                place = {name: batch[name] for name in ("cell_x", "cell_y")}
-                yield pa.record_batch({**place, "n": totals, "level": level})
+                figures = {"n": totals, "background": background, "level": level}
+                yield pa.record_batch({name: batch[name] for name in CELL} | figures)
                 continue
 
             rate = level[cell] * share + excited
             weighted = exposure.T * (n / rate**2)
             # Levels adapt to the effects, which flattens the likelihood by a Schur complement.
             mixed = np.array([np.bincount(cell, row * share) for row in weighted])
-            adapts = (level > 1e-6) / np.bincount(cell, n * (share / rate) ** 2)
-            curvature = weighted @ exposure - (mixed * adapts) @ mixed.T
+            firmness = np.bincount(cell, n * (share / rate) ** 2) + _PRIOR_INCIDENTS / level**2
+            curvature = weighted @ exposure - (mixed / firmness) @ mixed.T
             sums = np.concatenate([exposure.T @ (n / rate), curvature.ravel()])
             yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
 

@@ -113,7 +113,8 @@ def precinct_forecast_errors(forecast: DataFrame, incidents: DataFrame) -> DataF
 
 def cell_forecast(incidents: DataFrame, last_day: date, horizon: int) -> DataFrame:
     """For each cell with a history, the incidents `expected` in the `horizon` days after it."""
-    past = _through(incidents, last_day).where(is_located()).select(*grid_cell(), _day_number(last_day))
+    located = _through(incidents, last_day).where(is_located())
+    past = located.select(*grid_cell(), _day_number(last_day))
     city = CityCurve.fit(past.withColumn("n", F.lit(1)), horizon)
     # Weights are whole numbers so that their sums do not depend on the order of the rows.
     recency = F.expr(f"ceil(1e4 * pow(2, day / {_CELL_HALF_LIFE_DAYS}))")

@@ -70,7 +70,10 @@ def assign(points: DataFrame, centers: np.ndarray) -> DataFrame:
 
 
 def patrol_centers(
-    incidents: DataFrame, zones: DataFrame, layout: tuple[int, int] = (4, 3), tolerance: float = 4e-4
+    incidents: DataFrame,
+    zones: DataFrame,
+    layout: tuple[int, int] = (4, 3),
+    tolerance: float = 4e-4,
 ) -> DataFrame:
     """Centres that keep the incidents within the zones' bounding box close, in degrees.
 
@@ -110,7 +113,7 @@ def patrol_centers(
 
 
 def beat_clusters(incidents: DataFrame, k: int = 4) -> DataFrame:
-    """Beats in `k` groups by their shares of sub-categories, with each one's distance to its centre.
+    """Beats in `k` groups by their shares of sub-categories, with the distance to their centre.
 
     Groups are numbered in the order of their first beats.
     """
@@ -189,7 +192,9 @@ def _spread_out(
     return sample[chosen]
 
 
-def _settle(sample: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, float]:
+def _settle(
+    sample: np.ndarray, weights: np.ndarray, centers: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Improve centres on the sample until that hardly pays; return them with their cost."""
     cost = np.inf
     while True:

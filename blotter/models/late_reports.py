@@ -73,7 +73,10 @@ class LateReportModel:
         # Scores are rounded, so there are few enough different ones for a single window.
         scores = (
             scored.groupBy("p_late")
-            .agg(F.expr("double(count_if(is_late)) late"), F.expr("double(count_if(NOT is_late)) soon"))
+            .agg(
+                F.expr("double(count_if(is_late)) AS late"),
+                F.expr("double(count_if(NOT is_late)) AS soon"),
+            )
             .withColumn("soon_so_far", F.sum("soon").over(Window.orderBy("p_late")))
         )
 

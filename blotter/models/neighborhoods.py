@@ -33,7 +33,8 @@ def predict_labels(training: DataFrame, incidents: DataFrame) -> DataFrame:
 
     Far from any labelled incident it is the commonest label.
     """
-    counts = checkpoint(count_by(training, *grid_cell(_CELLS_PER_DEGREE), known_label().alias("label")))
+    label = known_label().alias("label")
+    counts = checkpoint(count_by(training, *grid_cell(_CELLS_PER_DEGREE), label))
     grid = ["shift", *CELL]
     votes = (
         scatter(_on_every_grid(counts).groupBy(*grid, "label").agg(F.sum("n").alias("n")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from blotter.functions.names import plain_name
+from blotter.functions.once import with_columns_once
 from blotter.functions.parsing import has_iso_layout, parse_number, parse_time, rewrite_as_iso
 from blotter.schemas import (
     INCIDENT_COLUMNS,
@@ -160,7 +161,7 @@ def _judged(
         "zero_position": F.expr("_longitude = 0 AND _latitude = 0"),
     }
     reason = F.coalesce(*(F.when(broken[rule], rule) for rule in RULES))
-    return _with_numbers(rows).withColumn("reason", reason)
+    return with_columns_once(_with_numbers(rows), {"reason": reason})
 
 
 def _funnel() -> list[Column]:

@@ -73,7 +73,7 @@ def _judge_density(positions: Measured, needed: int) -> DataFrame:
     judged, doubtful = [], positions.rows
     for depth in range(1, tree.depth + 1):
         bounds = measure(
-            tree.search(doubtful, depth=depth)
+            union_all(tree.search(doubtful, depth=depth))
             .groupBy(columns)
             .agg(
                 F.expr("sum(if(is_whole, node_n, 0)) AS at_least"), F.expr("sum(node_n) AS at_most")
@@ -122,7 +122,7 @@ def incident_series(
         .reached_cells(targets, ["a"], where="node_last >= since")
         .select("a", _node_name(*NODE_CELL, "slot", "offense_code").alias("b"))
     )
-    members = with_component(events.select(REPORT_KEY, "offense_date", own_node.alias("node")), links)
+    members = with_component(events.withColumn("node", own_node), links)
     series = members.groupBy("component").agg(
         F.min(REPORT_KEY).alias("series_label"),
         F.count("*").alias("series_size"),

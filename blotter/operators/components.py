@@ -14,19 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import lookup_join
-from blotter.runtime import Measured, measure
+from blotter.runtime import Measured, measure, task_row_limit
 
-MAX_LOCAL_EDGES = 500_000
 
-
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of each `node` that the undirected `edges` (`a`, `b`) link to another.
 
     A component is named after one of its nodes, but not after any particular one.
     """
     merges: list[Measured] = []
     graph = _simplified(edges)
-    while graph.count > max_local_edges:
+    while graph.count > task_row_limit(edges.sparkSession):
         merges.append(_choose_hosts(graph.rows, seed=len(merges)))
         graph = _simplified(_renamed(_renamed(graph.rows, "a", merges[-1]), "b", merges[-1]))
 

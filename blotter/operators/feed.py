@@ -21,9 +21,11 @@ def offense_time() -> Column:
     return parse_time(F.col("offense_date"))
 
 
-def latest_offense_day(stored: DataFrame) -> DataFrame:
-    """One row with the `latest_day` on which a stored offense happened: the ingest checkpoint."""
-    return stored.agg(F.max(offense_time()).cast("date").alias("latest_day"))
+def resume_point(stored: DataFrame) -> DataFrame:
+    """One row with the `latest_day` on which a stored offense happened, and the `next_day`."""
+    return stored.agg(F.max(offense_time()).cast("date").alias("latest_day")).withColumn(
+        "next_day", F.coalesce(F.date_add("latest_day", 1), F.lit(HISTORY_START))
+    )
 
 
 def start_day(latest_day: date | None, lookback_days: int = 0) -> date:
@@ -62,8 +64,11 @@ def preview_runs(
     feed: DataFrame, stored: DataFrame, as_of_days: Sequence[date], lookbacks: Sequence[int]
 ) -> DataFrame:
     """What a run would fetch, insert and update, for each as-of day and lookback, in one pass."""
-    latest_day = latest_offense_day(stored).first().latest_day
-    runs = [(day, back, start_day(latest_day, back)) for day, back in product(as_of_days, lookbacks)]
+    latest_day = resume_point(stored).first().latest_day
+    runs = [
+        (as_of, lookback, start_day(latest_day, lookback))
+        for as_of, lookback in product(as_of_days, lookbacks)
+    ]
     day = offense_time().cast("date").alias("day")
     per_report = (
         feed.select("arrival_seq", REPORT_KEY, day)

@@ -68,8 +68,12 @@ def heat_surface(
         incidents.where(is_located())
         .groupBy(*POSITION)
         .agg(F.count("*").alias("n"))
-        .selectExpr(f"longitude * {cells_per_degree} AS x", f"latitude * {cells_per_degree} AS y", "n")
-        .selectExpr("*", "floor(x) AS cell_x", "floor(y) AS cell_y")
+        .select(
+            "n",
+            (F.col("longitude") * cells_per_degree).alias("x"),
+            (F.col("latitude") * cells_per_degree).alias("y"),
+            *grid_cell(cells_per_degree),
+        )
     )
     reach = range(-radius_cells, radius_cells + 1)
     squared = F.expr("pow(x - (cell_x + 0.5d), 2) + pow(y - (cell_y + 0.5d), 2)")

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.ordered import OrderedGroups
-from blotter.runtime import union_all
+from blotter.operators.skew import lookup_join
+from blotter.runtime import measure, union_all
 from blotter.schemas import REPORT_KEY, quoted
 
 _ARRIVAL = "_arrival_of_"
+_SHORT_REPORT_ROWS = 64
 
 
 def latest_fields(
@@ -80,30 +82,55 @@ def overlay(stored: DataFrame, changes: DataFrame, keep_untouched: bool = True)
 
 
 def conflict_report(stored: DataFrame, records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per field, how many reports have a value, have several, or inherit one from an older row."""
-    cells = _timeline(stored, records, fields).select(
-        REPORT_KEY, "arrival_seq", F.posexplode(F.array(*fields)).alias("field_no", "value")
+    """Per field, how many reports have a value, have several, or inherit one from an older row.
+
+    Nearly all reports have a handful of rows and are judged in one piece. Those that count more
+    are spread over the cluster value by value.
+    """
+    # The stored row has no `arrival_seq`, which within a struct sorts before every record's.
+    rows = _timeline(stored, records, fields).select(
+        REPORT_KEY, F.struct("arrival_seq").alias("place"), F.array(*fields).alias("texts")
+    )
+    sizes = rows.groupBy(REPORT_KEY).count()
+    long_reports = measure(sizes.where(F.col("count") > _SHORT_REPORT_ROWS).drop("count"))
+
+    distinct = "array_distinct(array_compact(transform(history, row -> row.texts[i])))"
+    short = (
+        lookup_join(rows, long_reports, [REPORT_KEY], "left_anti")
+        .groupBy(REPORT_KEY)
+        .agg(F.expr("collect_list(struct(place, texts)) AS history"))
+        .selectExpr(f"""
+            inline(transform(array_max(history).texts, (last, i) -> named_struct(
+                'field_no', i,
+                'n_values', if(size(history) = 1, int(last IS NOT NULL), size({distinct})),
+                'ends_null', last IS NULL)))""")
+    )
+    long = (
+        lookup_join(rows, long_reports, [REPORT_KEY], "left_semi")
+        .selectExpr(REPORT_KEY, "place.*", "posexplode(texts) AS (field_no, text)")
+        .groupBy(REPORT_KEY, "field_no", "text")
+        .agg(F.expr("max(arrival_seq) AS seq"))
+        .groupBy(REPORT_KEY, "field_no")
+        .agg(
+            F.expr("count(text) AS n_values"),
+            F.expr("max_by(text IS NULL, struct(seq)) AS ends_null"),
+        )
     )
-    values = cells.groupBy(REPORT_KEY, "field_no", "value").agg(F.max("arrival_seq").alias("seq"))
-    reports = values.groupBy(REPORT_KEY, "field_no").agg(
-        F.expr("count(value) AS n_values"),
-        F.expr("max(seq) FILTER (WHERE value IS NULL) AS last_omitted"),
-        F.expr("max(seq) FILTER (WHERE value IS NOT NULL) AS last_given"),
+    every_field = stored.sparkSession.range(0, len(fields), 1, 1).selectExpr(
+        "int(id) AS field_no", "0L AS n_values"
     )
-    every_field = stored.sparkSession.range(0, len(fields), 1, 1).selectExpr("int(id) AS field_no")
-    return (
-        union_all([reports.where("n_values > 0"), every_field])
-        .groupBy(F.get(F.lit(list(fields)), "field_no").alias("field_name"))
+    figures = (
+        union_all([short, long, every_field])
+        .groupBy("field_no")
         .agg(
-            F.expr("count(n_values) AS with_value"),
+            F.expr("count_if(n_values > 0) AS with_value"),
             F.expr("count_if(n_values > 1) AS conflicting"),
-            # The stored row has no `arrival_seq` and comes before every record.
-            F.expr("count_if(ifnull(last_omitted > last_given, last_omitted IS NOT NULL))").alias(
-                "carried_over"
-            ),
-            F.expr("coalesce(max(n_values), 0) AS most_values"),
+            F.expr("count_if(n_values > 0 AND ends_null) AS carried_over"),
+            F.expr("max(n_values) AS most_values"),
         )
     )
+    name = F.get(F.lit(list(fields)), "field_no")
+    return figures.select(name.alias("field_name"), *figures.columns[1:])
 
 
 def version_history(stored: DataFrame, records: DataFrame, fields: Sequence[str]) -> DataFrame:

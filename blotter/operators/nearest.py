@@ -17,7 +17,7 @@ from blotter.schemas import POSITION
 TIE_DEGREES = 1e-9
 
 # Cells per degree of the successive grids. The whole globe has about a thousand of the coarsest.
-_SCALES = (1 / 8, 8, 64, 512)
+_SCALES = (1 / 8, 16, 256)
 _CELL = ["_column", "_row"]
 
 

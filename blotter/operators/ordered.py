@@ -1,21 +1,54 @@
 """Running values over ordered groups of any size.
 
-A window function sends a whole group to one task. Here rows are range-partitioned on group and
-order together, which cuts a large group into consecutive blocks. Windows run within blocks, and
-the few groups that cross a block's edge are patched with a summary of their other blocks.
+A window function sends a whole group to one task, so it is used as it is only when all groups
+measure small. Otherwise rows are range-partitioned on group and order together, which cuts a
+large group into consecutive blocks. Windows then run within blocks, and the few groups that cross
+a block's edge are patched with a summary of their other blocks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.runtime import checkpoint
+from blotter.operators.skew import largest_group
+from blotter.runtime import checkpoint, measure, task_row_limit
 
 _BLOCK = "_block"
 
 
+@dataclass(frozen=True)
+class _Running:
+    """The sum, or the nearest non-null, of `value` over the rows before or after each row."""
+
+    value: Column
+    is_sum: bool = False
+    looks_ahead: bool = False
+
+    def over(self, group: Sequence[str], order: Sequence[str]) -> Column:
+        window = (
+            Window.partitionBy(*group)
+            .orderBy(*map(F.desc if self.looks_ahead else F.asc, order))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        if self.is_sum:
+            return F.coalesce(F.sum(self.value).over(window), F.lit(0))
+        return F.last(self.value, ignorenulls=True).over(window)
+
+    def summary(self, order: Sequence[str]) -> Column:
+        """What a block's rows pass on to the next block."""
+        if self.is_sum:
+            return F.sum(self.value)
+        pick = F.min_by if self.looks_ahead else F.max_by
+        return pick(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+
+    def combine(self, within: Column, carried: Column) -> Column:
+        if self.is_sum:
+            return within + F.coalesce(carried, F.lit(0))
+        return F.coalesce(within, carried)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys` and ordered by `order`, ascending with nulls first."""
@@ -26,17 +59,20 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Cut `rows` into blocks. Rows that tie in `order` stay together, so ties must be few."""
-        blocks = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+        """Arrange `rows` for scans. Rows that tie in `order` stay together, so ties must be few."""
+        measured = measure(rows, largest=largest_group(keys))
+        if measured.metrics["largest"] <= task_row_limit(rows.sparkSession):
+            return cls(measured.rows, keys, order)
+        ranges = measured.rows.repartitionByRange(*keys, *order)
         # Range bounds come from a sample; the checkpoint makes every later read see the same ones.
-        return cls(checkpoint(blocks), keys, order)
+        return cls(checkpoint(ranges.withColumn(_BLOCK, F.spark_partition_id())), keys, order)
 
     @property
     def rows(self) -> DataFrame:
         return self.blocks.drop(_BLOCK)
 
     def then(self, change: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
-        """Filter rows or add columns, keeping the blocks."""
+        """Filter rows or add columns, keeping the arrangement."""
         return replace(self, blocks=change(self.blocks))
 
     def scan(
@@ -51,56 +87,40 @@ class OrderedGroups:
         `sum_before` adds up the earlier rows, from 0. `last_before` and `first_after` take the
         nearest non-null value among the earlier and the later rows.
         """
-        sums = sum_before or {}
-        backward = first_after or {}
-        nearest = {**(last_before or {}), **backward}
-
-        def scanned(name: str, value: Column, group: Sequence, order: Sequence[str]) -> Column:
-            window = _preceding(group, order, reverse=name in backward)
-            if name in sums:
-                return F.coalesce(F.sum(value).over(window), F.lit(0))
-            return F.last(value, ignorenulls=True).over(window)
-
-        def summary(name: str, value: Column) -> Column:
-            if name in sums:
-                return F.sum(value).alias(name)
-            pick = F.min_by if name in backward else F.max_by
-            return pick(value, F.when(value.isNotNull(), F.struct(*self.order))).alias(name)
-
-        values = {**sums, **nearest}
-        edges = self._edge_groups([summary(name, value) for name, value in values.items()])
-        carried = [scanned(name, F.col(name), self.keys, [_BLOCK]).alias(name) for name in values]
-        part = F.struct(_BLOCK, *self.keys)
-        carries = edges.select(part.alias("_part"), F.struct(*carried).alias("_carried"))
-
-        within = {
-            f"_within_{name}": scanned(name, value, [_BLOCK, *self.keys], self.order)
-            for name, value in values.items()
+        scans = {
+            **{name: _Running(c, is_sum=True) for name, c in (sum_before or {}).items()},
+            **{name: _Running(c) for name, c in (last_before or {}).items()},
+            **{name: _Running(c, looks_ahead=True) for name, c in (first_after or {}).items()},
         }
-        totals = {name: f"_within_{name} + coalesce(_carried.{name}, 0)" for name in sums}
-        picks = {name: f"coalesce(_within_{name}, _carried.{name})" for name in nearest}
-        # There are at most two carries for each shuffle partition, whatever the size of the data.
-        blocks = (
-            self.blocks.withColumns(within)
-            .join(F.broadcast(carries), part == F.col("_part"), "left")
-            .withColumns({name: F.expr(text) for name, text in (totals | picks).items()})
-            .drop("_part", "_carried", *within)
+        is_split = _BLOCK in self.blocks.columns
+        part = [_BLOCK, *self.keys] if is_split else self.keys
+        scanned = self.blocks.withColumns(
+            {name: scan.over(part, self.order) for name, scan in scans.items()}
         )
-        return replace(self, blocks=blocks)
-
-    def _edge_groups(self, summaries: Sequence[Column]) -> DataFrame:
-        """Summaries of each block's first and last group: no other can continue elsewhere."""
-        groups = self.blocks.groupBy(_BLOCK, *self.keys).agg(*summaries)
-        whole, key = F.struct(*groups.columns), F.struct(*self.keys)
+        if is_split:
+            # There are at most two carries for each shuffle partition, however large the data.
+            carries = F.broadcast(self._carries(scans))
+            patched = {
+                name: scan.combine(F.col(name), F.col(f"_carried.{name}"))
+                for name, scan in scans.items()
+            }
+            scanned = scanned.join(carries, F.struct(*part) == F.col("_part"), "left")
+            scanned = scanned.withColumns(patched).drop("_part", "_carried")
+        return replace(self, blocks=scanned)
+
+    def _carries(self, scans: Mapping[str, _Running]) -> DataFrame:
+        """What each block's first and last group inherit. No other group continues elsewhere."""
+        parts = self.blocks.groupBy(_BLOCK, *self.keys).agg(
+            *(scan.summary(self.order).alias(name) for name, scan in scans.items())
+        )
+        whole, key = F.struct(*parts.columns), F.struct(*self.keys)
         first, last = F.min_by(whole, key), F.max_by(whole, key)
-        edges = F.when(F.count("*") == 1, F.array(first)).otherwise(F.array(first, last))
-        return groups.groupBy(_BLOCK).agg(edges.alias("edges")).select(F.inline("edges"))
-
-
-def _preceding(group: Sequence[str], order: Sequence[str], reverse: bool) -> WindowSpec:
-    direction = F.desc if reverse else F.asc
-    return (
-        Window.partitionBy(*group)
-        .orderBy(*map(direction, order))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+        ends = F.when(F.count("*") == 1, F.array(first)).otherwise(F.array(first, last))
+        edge_parts = parts.groupBy(_BLOCK).agg(ends.alias("ends")).select(F.inline("ends"))
+        carried = (
+            replace(scan, value=F.col(name)).over(self.keys, [_BLOCK]).alias(name)
+            for name, scan in scans.items()
+        )
+        return edge_parts.select(
+            F.struct(_BLOCK, *self.keys).alias("_part"), F.struct(*carried).alias("_carried")
+        )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.names import plain_name_of
+from blotter.functions.once import with_columns_once
 from blotter.functions.parsing import parse_json
 from blotter.operators.ordered import OrderedGroups
 from blotter.runtime import checkpoint, measure, union_all
@@ -31,9 +32,8 @@ def parse_pages(pages: DataFrame, value_type: str = "string") -> DataFrame:
             WHEN http_status <> 200 THEN 'http_error'
             WHEN records IS NULL OR exists(records, record -> record IS NULL) THEN 'bad_body'
         END""")
-    # Filters cannot be pushed through a generator, where each would parse the body again.
     return (
-        pages.withColumn("records", F.explode(F.array(records)))
+        with_columns_once(pages, {"records": records})
         .withColumn("fault", fault)
         .withColumn("records", F.expr("if(fault IS NULL, records, NULL)"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import geometry
 from blotter.functions.geometry import DEGREES, WEB_MERCATOR
+from blotter.functions.once import with_columns_once
 
 
 def decode(parcels: DataFrame, text: str = "geometry_json") -> DataFrame:
@@ -13,8 +14,7 @@ def decode(parcels: DataFrame, text: str = "geometry_json") -> DataFrame:
     The status is the first fault found. A null `srid` becomes degrees.
     """
     geojson = F.col(text)
-    # Generators keep later filters from being pushed down, where each would parse the text again.
-    headers = parcels.withColumn("_header", F.explode(F.array(geometry.geojson_header(geojson))))
+    headers = with_columns_once(parcels, {"_header": geometry.geojson_header(geojson)})
     shape = geometry.geojson_shape(geojson, F.col("_header.type"))
     status = (
         F.when(geojson.isNull(), "missing")
@@ -26,7 +26,7 @@ def decode(parcels: DataFrame, text: str = "geometry_json") -> DataFrame:
         .otherwise("ok")
     )
     return (
-        headers.withColumn("shape", F.explode(F.array(shape)))
+        with_columns_once(headers, {"shape": shape})
         .withColumns({"status": status, "srid": F.coalesce("srid", F.lit(DEGREES))})
         .withColumn("shape", F.expr("if(status = 'ok', shape, NULL)"))
         .drop(text, "_header")

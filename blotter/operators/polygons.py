@@ -11,13 +11,13 @@ which act alike on the whole cell and are folded into one flag. The result is ex
 testing every edge.
 """
 
-import math
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import shape_edges
+from blotter.functions.once import with_columns_once
 from blotter.operators.skew import lookup_join, salted_join
 from blotter.runtime import broadcast_limit, checkpoint, total_bytes
 from blotter.schemas import POSITION
@@ -26,23 +26,19 @@ _CELL = ["_level", "_column", "_row"]
 _CELL_BYTES = 96
 _EDGE_BYTES = 48
 _SMALLEST_EXTENT = 1e-7
+# A small layer can afford finer cells than usual, of which more are free of edges.
+_EXTRA_LEVELS = 2
+_CHEAP_INDEX_BYTES = 8 * 1024 * 1024
 
+# Whether a position is inside the polygon of its cell; null if it lies on an edge.
 _SIDE = "((e.x2 - e.x1) * (latitude - e.y1) - (e.y2 - e.y1) * (longitude - e.x1))"
-_ON_BORDER = f"""exists(_edges, e ->
-    {_SIDE} = 0
-    AND longitude >= least(e.x1, e.x2) AND longitude <= greatest(e.x1, e.x2)
-    AND latitude >= least(e.y1, e.y2) AND latitude <= greatest(e.y1, e.y2))"""
-
-
-def _one_end_beyond(y: str) -> str:
-    """Whether exactly one end of edge `e` lies both east of the cell and north of `y`."""
-    return f"((e.x1 >= _east AND e.y1 > {y}) <> (e.x2 >= _east AND e.y2 > {y}))"
-
-
-_CROSSES = f"((e.y1 > latitude) <> (e.y2 > latitude) AND ({_SIDE} > 0) = (e.y2 > e.y1))"
-_ENCLOSED = (
-    f"aggregate(_edges, _odd, (odd, e) -> odd <> ({_CROSSES} <> {_one_end_beyond('latitude')}))"
-)
+_IS_INSIDE = f"""if(size(_edges) = 0, _odd, aggregate(_edges, _odd, (odd, e) ->
+    (odd <> (e.exit_y > latitude)) <> CASE
+        WHEN latitude < e.y1 OR latitude > e.y2 THEN false
+        WHEN {_SIDE} > 0 THEN latitude < e.y2
+        WHEN {_SIDE} < 0 OR longitude < least(e.x1, e.x2) OR longitude > greatest(e.x1, e.x2)
+            THEN false
+    END))"""
 
 
 class PolygonIndex:
@@ -69,8 +65,9 @@ class PolygonIndex:
         `how` is `left` or `inner`. With `borders`, a position on an edge or vertex matches too,
         and the column `on_border` tells these matches from the others.
         """
-        inside = f"{_ENCLOSED} OR {_ON_BORDER}" if borders else f"{_ENCLOSED} AND NOT {_ON_BORDER}"
-        found = [*self.attributes, *([F.expr(f"{_ON_BORDER} AS on_border")] if borders else [])]
+        inside = f"coalesce({_IS_INSIDE}, {borders})"
+        on_border = [F.expr(f"{_IS_INSIDE} IS NULL AND _odd IS NOT NULL AS on_border")]
+        found = [*self.attributes, *(on_border if borders else [])]
         if self.is_broadcast:
             column, row = _cell_of_point(F.lit(self._shared_level))
             same_cell = (column == F.col("_column")) & (row == F.col("_row"))
@@ -80,7 +77,9 @@ class PolygonIndex:
         positions = checkpoint(points.select(*POSITION).distinct())
         column, row = _cell_of_point(F.col("_level"))
         levels = F.explode(F.lit(self._own_levels).cast("array<int>"))
-        probes = positions.withColumn("_level", levels).withColumns({"_column": column, "_row": row})
+        probes = positions.withColumn("_level", levels).select(
+            "*", column.alias("_column"), row.alias("_row")
+        )
         matches = salted_join(probes, self._cells, _CELL).where(inside).select(*POSITION, *found)
         joined = lookup_join(points, matches, POSITION, how)
         return joined.select(*points.columns, *matches.columns[2:])
@@ -89,13 +88,12 @@ class PolygonIndex:
     def _cells(self) -> DataFrame:
         level = F.lit(self._shared_level) if self.is_broadcast else F.col("_own_level")
         cells = _cut_into_cells(self._outlines.withColumn("_level", level))
-        cells = cells.select(*_CELL, "_east", "_odd", "_edges", *self.attributes)
+        cells = cells.select(*_CELL, "_odd", "_edges", *self.attributes)
         return cells if self.is_broadcast else checkpoint(cells)
 
     def _choose_levels(self) -> tuple[int | None, list[int]]:
-        """One level for the whole layer if that index fits a broadcast, and the levels in use."""
-        # A box of w by h degrees meets at most (w * s + 2) * (h * s + 2) cells at s cells per
-        # degree, so three sums over polygons and three over edges bound the index at any scale.
+        """One level for the whole layer if that index fits a broadcast, else the levels in use."""
+
         def over_edges(term: str) -> str:
             return f"sum(aggregate(_edges, 0d, (total, e) -> total + {term}))"
 
@@ -113,51 +111,68 @@ class PolygonIndex:
         ).first()
         if layer.polygons == 0:
             return 0, []
-        scale = 2.0**layer.level
-        cells = (layer.polygon_area * scale + 2 * layer.polygon_sides) * scale + 4 * layer.polygons
-        edges = (layer.edge_area * scale + 2 * layer.edge_sides) * scale + 4 * layer.edges
-        size = cells * (_CELL_BYTES + layer.attribute_bytes / layer.polygons) + edges * _EDGE_BYTES
-        fits = size <= broadcast_limit(outlines.sparkSession)
-        return (layer.level if fits else None), sorted(layer.own_levels)
+        limit = broadcast_limit(outlines.sparkSession)
+        for level in range(layer.level + _EXTRA_LEVELS, layer.level - 1, -1):
+            budget = limit if level == layer.level else min(limit, _CHEAP_INDEX_BYTES)
+            if _index_bytes(layer, level) <= budget:
+                return level, []
+        return None, sorted(layer.own_levels)
+
+
+def _index_bytes(layer: Row, level: int) -> float:
+    """An upper bound: a box of w by h cell sides meets at most (w + 2) * (h + 2) cells."""
+    scale = 2.0**level
+    cells = (layer.polygon_area * scale + 2 * layer.polygon_sides) * scale + 4 * layer.polygons
+    edges = (layer.edge_area * scale + 2 * layer.edge_sides) * scale + 4 * layer.edges
+    return cells * (_CELL_BYTES + layer.attribute_bytes / layer.polygons) + edges * _EDGE_BYTES
 
 
 def _outlines(layer: DataFrame, shape: str) -> DataFrame:
     """Each polygon's edges, extent and grid level. A level has 2 ** level cells per degree."""
     edges = layer.where(F.col(shape).isNotNull()).withColumn("_edges", shape_edges(shape))
-    # The generator keeps the filter below from being pushed down and rebuilding the edges.
-    box = """inline(array(named_struct(
-        '_width', array_max(_edges.x1) - array_min(_edges.x1),
-        '_height', array_max(_edges.y1) - array_min(_edges.y1))))"""
+    box = {
+        "_width": F.expr("array_max(_edges.x1) - array_min(_edges.x1)"),
+        "_height": F.expr("array_max(_edges.y1) - array_min(_edges.y1)"),
+    }
     # Cells in proportion to edges keep the index linear in the layer and leave few edges per cell.
     cells_across = "greatest(2 * sqrt(size(_edges)) - 4, 1)"
     best = f"log2({cells_across} / greatest(_width, _height, {_SMALLEST_EXTENT}))"
     return (
-        edges.drop(shape)
-        .selectExpr("*", box)
+        with_columns_once(edges.drop(shape), box)
         .where("_width + _height < double('inf')")
         .selectExpr("*", f"{best} AS _best_level", f"int(2 * floor({best} / 2)) AS _own_level")
     )
 
 
 def _cut_into_cells(outlines: DataFrame) -> DataFrame:
-    def reaches(axis: str, index: str) -> str:
-        ends = f"e.{axis}1, e.{axis}2"
-        return f"least({ends}) * _scale < {index} + 1 AND greatest({ends}) * _scale >= {index}"
+    """One row per polygon and cell, with the cell's flag and its edges, which point north.
+
+    An edge's `exit_y` is the latitude of its end east of the cell, if it has one.
+    """
 
     def span(axis: str) -> Column:
         ends = f"concat(_edges.{axis}1, _edges.{axis}2)"
         first, last = (f"floor(array_{side}({ends}) * _scale)" for side in ("min", "max"))
         return F.expr(f"explode_outer(sequence({first}, {last}))")
 
-    odd = f"aggregate(_edges, false, (odd, e) -> odd <> {_one_end_beyond('_row / _scale')})"
-    near = f"filter(_edges, e -> {reaches('x', '_column')})"
+    northward = """transform(_edges, e ->
+        if(e.y1 <= e.y2, e, named_struct('x1', e.x2, 'y1', e.y2, 'x2', e.x1, 'y2', e.y1)))"""
+    in_row = "filter(_edges, e -> e.y1 < _north AND e.y2 >= _south)"
+    odd = """aggregate(_edges, false, (odd, e) ->
+        odd <> ((e.x1 >= _east AND e.y1 > _south) <> (e.x2 >= _east AND e.y2 > _south)))"""
+    in_cell = """transform(
+        filter(_edges, e -> least(e.x1, e.x2) < _east AND greatest(e.x1, e.x2) >= _west),
+        e -> struct(e.x1, e.y1, e.x2, e.y2, CASE
+            WHEN e.x1 >= _east THEN e.y1 WHEN e.x2 >= _east THEN e.y2 ELSE double('-inf')
+        END AS exit_y))"""
     return (
-        outlines.withColumn("_scale", F.expr("pow(2, _level)"))
+        outlines.withColumns({"_scale": F.expr("pow(2, _level)"), "_edges": F.expr(northward)})
         .withColumn("_row", span("y"))
-        .withColumn("_edges", F.expr(f"filter(_edges, e -> {reaches('y', '_row')})"))
+        .selectExpr("*", "_row / _scale AS _south", "(_row + 1d) / _scale AS _north")
+        .withColumn("_edges", F.expr(in_row))
         .withColumn("_column", span("x"))
-        .withColumn("_east", F.expr("(_column + 1d) / _scale"))
-        .withColumns({"_odd": F.expr(odd), "_edges": F.expr(near)})
+        .selectExpr("*", "_column / _scale AS _west", "(_column + 1d) / _scale AS _east")
+        .withColumns({"_odd": F.expr(odd), "_edges": F.expr(in_cell)})
     )
 
 

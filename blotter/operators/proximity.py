@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import lookup_join
-from blotter.runtime import Measured, measure, union_all
+from blotter.runtime import Measured, checkpoint, measure, union_all
 
 EARTH_RADIUS_M = 6_371_000
 AXES = ("x", "y", "z")
@@ -50,9 +50,11 @@ def with_cell(rows: DataFrame) -> DataFrame:
 class PointTree:
     """Sources from `in_space`, arranged to be searched from many targets at once.
 
-    Sources are distinct in `keys` and position, and a target only finds those with its own
-    `keys`. `summaries` maps source columns to the aggregate that combines them. In search results
-    they are prefixed with `node_`, beside `node_members` and the `NODE_CELL` columns.
+    A target finds only the sources that have its own `keys`. Sources that differ in `apart` never
+    share a node, and no two sources agree in `keys`, `apart` and position. `summaries` maps source
+    columns to the aggregate that combines them. In search results these are prefixed with
+    `node_`, beside `node_members` and the `NODE_CELL` columns. `largest` has the highest value of
+    each whole-number summary in any cell.
     """
 
     def __init__(
@@ -60,14 +62,16 @@ class PointTree:
         sources: Measured,
         keys: Sequence[str] = (),
         summaries: Mapping[str, Callable[[str], Column]] | None = None,
+        apart: Sequence[str] = (),
     ):
-        self._keys = list(keys)
-        self._summaries = summaries or {}
+        self._keys, self._apart, self._summaries = keys, apart, summaries or {}
         self._scales: list[int] = []
         self._levels: list[Measured] = []
         for depth in range(_MAX_SUBDIVISIONS):
             nodes = self._nodes(sources.rows, _SPLIT**depth)
-            is_last = nodes.metrics["most"] <= MAX_LEAF_MEMBERS
+            if depth == 0:
+                self.largest: dict[str, int] = nodes.metrics
+            is_last = nodes.metrics["members"] <= MAX_LEAF_MEMBERS
             # Where cells hold hardly more than one source, they save nothing.
             if depth > 0 or not is_last or nodes.count * 2 < sources.count:
                 self._scales.append(_SPLIT**depth)
@@ -87,19 +91,20 @@ class PointTree:
         where: str = "true",
         depth: int | None = None,
         isolate_own: bool = False,
-    ) -> DataFrame:
-        """Pair each target with disjoint nodes that together hold the sources in its reach.
+    ) -> list[DataFrame]:
+        """Pair each target, level by level, with disjoint nodes that hold the sources in reach.
 
         A node that fails `where` is skipped with all below it. If the search stops at a `depth`
         short of the tree's, the nodes on the rim are returned too, with `is_whole` false.
         `isolate_own` puts a source at the target's own position in a node by itself.
         """
         found = []
-        pairs = self._enter(targets, where, isolate_own)
+        pairs = self._meet(_at_blocks(targets), 0, where, isolate_own)
         for level in range(1, depth or self.depth):
             found.append(pairs.where("is_whole"))
-            pairs = self._open(pairs, targets.columns, level, where, isolate_own)
-        return union_all([*found, pairs])
+            on_rim = self._on_rim(pairs, targets.columns, level)
+            pairs = self._meet(on_rim, level, where, isolate_own)
+        return [*found, pairs]
 
     def reached_cells(
         self, targets: DataFrame, owner: Sequence[str], where: str = "true"
@@ -111,84 +116,78 @@ class PointTree:
         """
         link = [*owner, *self._keys, *NODE_CELL]
         reached = []
-        pairs = self._enter(targets, where)
+        pairs = self._meet(_at_blocks(targets), 0, where)
         for level in range(1, self.depth):
-            links = measure(pairs.groupBy(link).agg(F.bool_or("is_whole").alias("is_sure")))
+            links = measure(
+                pairs.groupBy(link).agg(F.bool_or("is_whole").alias("is_sure")),
+                n_unsure=F.expr("count_if(NOT is_sure)"),
+            )
             reached.append(links.rows.where("is_sure").select(link))
+            if links.metrics["n_unsure"] == 0:
+                return union_all(reached)
             unsure = links.narrowed(lambda rows: rows.where("NOT is_sure").select(link))
             pairs = lookup_join(pairs, unsure, link, "left_semi")
-            pairs = self._open(pairs, targets.columns, level, where)
+            pairs = self._meet(self._on_rim(pairs, targets.columns, level), level, where)
         return union_all([*reached, pairs.select(link).distinct()])
 
-    def node_ids(self) -> Column:
-        """For a source row, the `node_id` that each of the nodes holding it has in a search."""
-        return F.array(*(self._node_id(level, AXES) for level in range(self.depth)))
-
-    def _node_id(self, level: int, corner: Sequence[str]) -> Column:
-        if level < len(self._scales):
-            place = (f"floor({value} * {self._scales[level]})" for value in corner)
-        else:
-            place = ("longitude", "latitude")
-        return F.expr(f"array({level}d, {', '.join(place)})")
-
     def _nodes(self, sources: DataFrame, scale: int) -> Measured:
         cells = (F.expr(f"floor({axis} * {scale}) AS _{axis}") for axis in AXES)
-        nodes = sources.groupBy(*self._keys, *cells).agg(
+        nodes = sources.groupBy(*cells, *self._keys, *self._apart).agg(
             F.count("*").alias("node_members"),
             *(F.expr(f"min({axis}) AS _low_{axis}") for axis in AXES),
             *(F.expr(f"max({axis}) AS _high_{axis}") for axis in AXES),
             *(combine(name).alias(f"node_{name}") for name, combine in self._summaries.items()),
         )
-        return measure(nodes.drop("_x", "_y", "_z"), most=F.expr("coalesce(max(node_members), 0)"))
+        largest = {
+            name.removeprefix("node_"): F.expr(f"coalesce(max({name}), 0)")
+            for name, kind in nodes.dtypes
+            if name.startswith("node_") and kind == "bigint"
+        }
+        return measure(nodes.drop("_x", "_y", "_z"), **largest)
 
     def _leaves(self, sources: DataFrame) -> DataFrame:
-        return sources.withColumn("node_id", self._node_id(len(self._scales), AXES)).selectExpr(
+        return sources.selectExpr(
             *self._keys,
-            "node_id",
+            *self._apart,
             "1L AS node_members",
             *(f"{axis} AS _{side}_{axis}" for side in ("low", "high") for axis in AXES),
             *(f"{name} AS node_{name}" for name in self._summaries),
         )
 
-    def _enter(self, targets: DataFrame, where: str, isolate_own: bool = False) -> DataFrame:
-        for axis, parent in zip(AXES, _PARENT, strict=True):
-            first, last = (f"floor(({axis} {sign} {_REACH}d) / {_BLOCK_CELLS})" for sign in "-+")
-            targets = targets.selectExpr("*", f"explode(sequence({first}, {last})) AS {parent}")
-        return self._meet(targets, 0, 1 / _BLOCK_CELLS, where, isolate_own)
-
-    def _open(
-        self,
-        pairs: DataFrame,
-        target_columns: Sequence[str],
-        level: int,
-        where: str,
-        isolate_own: bool = False,
-    ) -> DataFrame:
-        scale = self._scales[level - 1]
-        on_rim = pairs.where("NOT is_whole").selectExpr(*target_columns, *_parent_cell(scale))
-        return self._meet(on_rim, level, scale, where, isolate_own)
+    def _on_rim(self, pairs: DataFrame, target_columns: Sequence[str], level: int) -> DataFrame:
+        """The targets once for each node whose children, at `level`, they have yet to meet."""
+        parent = _parent_cell(self._scales[level - 1])
+        on_rim = pairs.where("NOT is_whole").selectExpr(*target_columns, *self._apart, *parent)
+        # Several levels in one stage would make a method too long for the JVM to compile.
+        return checkpoint(on_rim)
 
     def _meet(
-        self, targets: DataFrame, level: int, parent_scale: float, where: str, isolate_own: bool
+        self, targets: DataFrame, level: int, where: str, isolate_own: bool = False
     ) -> DataFrame:
-        nodes = self._levels[level].narrowed(
-            lambda rows: rows.selectExpr("*", *_parent_cell(parent_scale))
-        )
+        """Pair targets that name a parent with those of its children that are not out of reach."""
+        parent = _parent_cell(self._scales[level - 1] if level else 1 / _BLOCK_CELLS)
+        nodes = self._levels[level].narrowed(lambda rows: rows.selectExpr("*", *parent))
         nearest = " + ".join(f"pow(greatest(_low_{a} - {a}, {a} - _high_{a}, 0), 2)" for a in AXES)
         farthest = " + ".join(f"pow(greatest({a} - _low_{a}, _high_{a} - {a}), 2)" for a in AXES)
         is_whole = f"{farthest} <= {_REACH**2}d"
         if isolate_own:
             is_whole += f" AND (node_members = 1 OR {nearest} > 0)"
-        pairs = (
-            lookup_join(targets, nodes, [*self._keys, *_PARENT])
+        return (
+            lookup_join(targets, nodes, [*_PARENT, *self._keys, *(self._apart if level else ())])
             .where(f"{nearest} <= {_REACH**2}d AND ({where})")
             .selectExpr(
                 "*", f"{is_whole} AS is_whole", *(f"floor(_low_{a}) AS node_cell_{a}" for a in AXES)
             )
         )
-        if level == len(self._scales):
-            return pairs
-        return pairs.withColumn("node_id", self._node_id(level, [f"_low_{a}" for a in AXES]))
+
+
+def _at_blocks(targets: DataFrame) -> DataFrame:
+    """The targets once for each block that their circle may touch."""
+    for axis, parent in zip(AXES, _PARENT, strict=True):
+        first, last = (f"floor(({axis} {sign} {_REACH}d) / {_BLOCK_CELLS})" for sign in "-+")
+        blocks = f"if({first} = {last}, array({first}), array({first}, {last}))"
+        targets = targets.selectExpr("*", f"explode({blocks}) AS {parent}")
+    return targets
 
 
 def _parent_cell(scale: float) -> list[str]:

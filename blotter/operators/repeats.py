@@ -2,15 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import is_located
-from blotter.functions.times import HOUR, WEEK, elapsed_micros, micros, time_slot
+from blotter.functions.times import HOUR, WEEK, elapsed_micros, micros
 from blotter.operators.ordered import OrderedGroups
-from blotter.operators.proximity import PointTree, in_space
+from blotter.operators.proximity import AXES, CELL, PointTree, in_space, with_cell
 from blotter.operators.sessions import session_slots, with_slot
-from blotter.operators.skew import lookup_join
+from blotter.operators.skew import lookup_join, with_shard
 from blotter.runtime import checkpoint, measure, union_all
 from blotter.schemas import POSITION, REPORT_KEY
 
@@ -75,66 +75,71 @@ def twice_filed(incidents: DataFrame, gap: timedelta = timedelta(minutes=30)) ->
 def near_repeats(incidents: DataFrame, radius_m: float = 150, span: timedelta = WEEK) -> DataFrame:
     """The incidents that follow others of their sub-category within `radius_m` and `span`.
 
-    Forerunners are counted, not listed. The tree search finds groups of them that are in reach;
-    a group that also lies within the span counts whole, and for any other a running count over
-    the group's times says how many came before the span's start or end.
+    Forerunners are counted, not listed. The tree search finds groups of them that are in reach,
+    and a binary search in each group's sorted times says how many lie within the span.
     """
+    # Slots are as long as the span, so forerunners are in an incident's own slot or the one before.
     group = ["offense_sub_category", "slot"]
-    events = in_space(
-        incidents.where(is_located() & F.col("offense_sub_category").isNotNull()).select(
-            REPORT_KEY,
-            "offense_sub_category",
-            time_slot(F.col("offense_date"), span).alias("slot"),
-            F.col("offense_date").alias("time"),
-            *POSITION,
-        ),
-        radius_m,
+    labelled = incidents.where(is_located() & F.col("offense_sub_category").isNotNull())
+    events = with_slot(labelled, "offense_date", span).selectExpr(
+        REPORT_KEY, *group, "offense_date AS time", *POSITION
     )
-    sites = events.groupBy(*group, *POSITION, "x", "y", "z").agg(
-        F.expr("count(1) AS n"), F.expr("min(time) AS first"), F.expr("max(time) AS last")
+    # Incidents at one position and time become one entry of some `weight`. A list of times holds
+    # entries of one weight only, and shards keep it short.
+    moments = events.groupBy(*POSITION, *group, "time").agg(F.count("*").alias("weight"))
+    moments = with_shard(checkpoint(with_cell(in_space(moments, radius_m))), [*CELL, *group])
+    apart = ["weight", "shard"]
+    sites = moments.groupBy(*POSITION, *AXES, *group, *apart).agg(
+        F.expr("sort_array(collect_list(time)) AS times"), F.expr("count(1) AS n_times")
     )
-    summaries = {"n": F.sum, "first": F.min, "last": F.max, **dict.fromkeys(POSITION, F.min)}
-    tree = PointTree(measure(sites), group, summaries)
+    summaries = {"times": _merged, "n_times": F.sum, **dict.fromkeys(POSITION, F.min)}
+    tree = PointTree(measure(sites), group, summaries, apart)
 
-    # Slots are as long as the span, so forerunners are in an incident's own slot or the one before.
-    targets = events.withColumn("since", F.col("time") - F.lit(span)).withColumn(
-        "slot", F.expr("explode(array(slot, slot - 1))")
-    )
-    in_span = "node_first < time AND node_last >= since"
-    pairs = checkpoint(
-        tree.search(targets, in_span, isolate_own=True).selectExpr(
-            REPORT_KEY,
-            *group,
-            "node_id",
-            "node_n",
-            "node_last",
-            "node_members = 1 AND node_longitude = longitude AND node_latitude = latitude AS same",
-            "node_last >= time AS ends_late",
-            "CASE WHEN node_last >= time THEN time WHEN node_first < since THEN since END AS cut",
-        )
-    )
-    members = events.select(
-        REPORT_KEY, *group, F.explode(tree.node_ids()).alias("node_id"), F.col("time").alias("cut")
+    targets = in_space(events, radius_m).withColumn("since", F.col("time") - F.lit(span))
+    levels = tree.search(
+        targets.withColumn("slot", F.expr("explode(array(slot, slot - 1))")),
+        where="node_times[0] < time AND element_at(node_times, -1) >= since",
+        isolate_own=True,
     )
-    shares = union_all(
-        [
-            pairs.where("cut IS NULL").withColumn("n_before", F.lit(0)),
-            _count_before_cut(pairs.where("cut IS NOT NULL"), members, [*group, "node_id"]),
-        ]
-    ).withColumn("n", F.expr("if(ends_late, n_before, node_n - n_before)"))
-    return shares.groupBy(REPORT_KEY).agg(
-        F.expr("sum(n) AS n_forerunners"),
-        F.expr("sum(if(same, n, 0)) AS n_same_position"),
-        F.expr("max(if(ends_late, last_before, node_last)) AS latest_forerunner"),
+    # Totals are taken per level first, while the pairs are still inside their join's stage.
+    longest = tree.largest["n_times"]
+    totals = [_total_per_report(_forerunners(pairs, longest)) for pairs in levels]
+    return totals[0] if len(totals) == 1 else _total_per_report(union_all(totals))
+
+
+def _total_per_report(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(REPORT_KEY).agg(
+        F.sum("n_forerunners").alias("n_forerunners"),
+        F.sum("n_same_position").alias("n_same_position"),
+        F.max("latest_forerunner").alias("latest_forerunner"),
     )
 
 
-def _count_before_cut(questions: DataFrame, members: DataFrame, node: list[str]) -> DataFrame:
-    """Add the number and the latest time of the node's members strictly before each `cut`."""
-    timeline = union_all([questions, members.withColumn("member_time", F.col("cut"))])
-    # At equal times a question, whose `member_time` is null, sorts before the members.
-    answered = OrderedGroups.of(timeline, node, ["cut", "member_time", REPORT_KEY]).scan(
-        sum_before={"n_before": F.expr("int(member_time IS NOT NULL)")},
-        last_before={"last_before": F.col("member_time")},
+def _merged(lists: str) -> Column:
+    return F.sort_array(F.flatten(F.collect_list(lists)))
+
+
+def _forerunners(pairs: DataFrame, longest: int) -> DataFrame:
+    """For each pair of an incident and a node, the node's incidents within the span.
+
+    A node lies within one slot, so at most one end of the span falls among its times.
+    """
+    searched = pairs.selectExpr(
+        REPORT_KEY,
+        "weight",
+        "node_times",
+        "node_members = 1 AND node_longitude = longitude AND node_latitude = latitude AS same",
+        "node_times[0] < since AS starts_early",
+        "if(node_times[0] < since, since, time) AS cut",
+        "0 AS n_before",
+    )
+    for step in (2**power for power in reversed(range(longest.bit_length()))):
+        passed = F.expr(f"n_before | if(get(node_times, n_before | {step - 1}) < cut, {step}, 0)")
+        searched = searched.withColumn("n_before", passed)
+    n = "weight * if(starts_early, size(node_times) - n_before, n_before)"
+    return searched.selectExpr(
+        REPORT_KEY,
+        f"{n} AS n_forerunners",
+        f"if(same, {n}, 0) AS n_same_position",
+        "element_at(node_times, if(starts_early, -1, n_before)) AS latest_forerunner",
     )
-    return answered.rows.where("member_time IS NULL").drop("member_time")

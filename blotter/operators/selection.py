@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blotter.functions.times import midnight, report_delay
 from blotter.operators.skew import lookup_join
 from blotter.runtime import checkpoint, union_all
-from blotter.schemas import require_columns
+from blotter.schemas import TIME_COLUMNS, require_columns
 
 FIRST_YEAR = 2025
 MAX_DELAY_DAYS = 60
@@ -26,8 +26,9 @@ FACETS = {
     "offense_sub_category": ("sub_categories", "offense_sub_category"),
     "precinct": ("precincts", "precinct"),
 }
-_DATE_FACETS = ("year", "month", "day")
 _MONTH = ["year", "month"]
+_DATE = [*_MONTH, "day"]
+_LABELS = [facet for facet in FACETS if facet not in _DATE]
 
 
 @dataclass(frozen=True)
@@ -48,21 +49,24 @@ class Selection:
     def passes(self) -> Column:
         """Whether an incident passes all six filters."""
         tests = []
-        for list_name, value in FACETS.values():
-            chosen = getattr(self, list_name)
-            tests.append(F.expr(value).isNotNull() if chosen is None else F.expr(value).isin(*chosen))
+        for list_name, expression in FACETS.values():
+            chosen, value = getattr(self, list_name), F.expr(expression)
+            tests.append(value.isNotNull() if chosen is None else value.isin(*chosen))
         return reduce(and_, tests)
 
     def selected(self, incidents: DataFrame) -> DataFrame:
         """The incidents that pass the filters."""
-        labels = (facet for facet in FACETS if facet not in _DATE_FACETS)
-        require_columns(incidents, ["offense_date", *labels], "the incidents")
+        require_columns(incidents, ["offense_date", *_LABELS], "the incidents")
         return incidents.where(self.passes())
 
     def recent(self, incidents: DataFrame) -> DataFrame:
         """The selected incidents that both happened and were reported in `first_year` or later."""
         return self.selected(incidents).where(is_recent(self.first_year))
 
+    def summary(self, incidents: DataFrame) -> DataFrame:
+        """One row with how many incidents the panels show and the dates that the trend spans."""
+        return self.selected(incidents).agg(*_summary_figures(self.first_year))
+
 
 EVERYTHING = Selection()
 
@@ -74,73 +78,83 @@ def is_recent(first_year: int = FIRST_YEAR) -> Column:
 
 
 def view_totals(incidents: DataFrame, views: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
-    """For each saved view, how many incidents its panels show and the dates that its trend spans."""
-    recent = is_recent(first_year)
-    times = ("offense_date", "report_date_time")
-    combinations = checkpoint(
-        incidents.groupBy(_facet_values()).agg(
-            F.count("*").alias("n_selected"),
-            F.count_if(recent).alias("n_recent"),
-            F.count_if(recent & report_delay().between(0, MAX_DELAY_DAYS)).alias("n_delay"),
-            F.min(F.when(recent, F.least(*times))).cast("date").alias("first_day"),
-            F.max(F.when(recent, F.greatest(*times))).cast("date").alias("last_day"),
-        )
-    )
-    chosen_months = _view_months(views, combinations).where(_view_passes(_MONTH))
-    selected = lookup_join(combinations, chosen_months, _MONTH).where(_view_passes(FACETS))
-    return (
-        union_all([selected, views.select("view_id")])
+    """`Selection.summary` for every saved view, from one scan of the incidents."""
+    groups = _monthly_groups(incidents, *_summary_figures(first_year))
+    counts = ["n_selected", "n_recent", "n_delay"]
+    totals = (
+        _in_chosen_months(groups, views)
+        .where(_view_passes(_LABELS))
+        .selectExpr("view_id", "sel_days", "inline(days)")
+        .where(_view_passes(["day"]))
         .groupBy("view_id")
         .agg(
-            *(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("n_selected", "n_recent", "n_delay")),
+            *(F.sum(name).alias(name) for name in counts),
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
         )
     )
+    return views.select("view_id").join(totals, "view_id", "left").fillna(0, counts)
 
 
 def view_options(incidents: DataFrame, views: DataFrame) -> DataFrame:
     """For each saved view and filter, the sorted values that pass the view's earlier filters."""
-    facets = list(FACETS)
 
-    def options(pairs: DataFrame, offered: Sequence[str]) -> DataFrame:
+    def options(pairs: DataFrame, facets: Sequence[str]) -> DataFrame:
         choices = ", ".join(
-            f"named_struct('facet', '{facet}', 'option_value', "
-            f"if({_view_passes(facets[: facets.index(facet)])}, string({facet}), NULL))"
-            for facet in offered
+            f"'{facet}', if({_view_passes(facets[:place])}, string({facet}), NULL)"
+            for place, facet in enumerate(facets)
         )
-        return pairs.selectExpr("view_id", f"inline(array({choices}))")
+        return pairs.selectExpr("view_id", f"stack({len(facets)}, {choices}) (facet, option_value)")
 
-    combinations = checkpoint(incidents.select(_facet_values()).distinct())
-    months = _view_months(views, combinations)
-    reached = lookup_join(combinations, months.where(_view_passes(_MONTH)), _MONTH)
-    number = F.when(F.col("facet").isin(*_DATE_FACETS), F.col("option_value").try_cast("int"))
+    groups = _monthly_groups(incidents)
+    dates = _with_calendar(views, groups.withColumn("day", F.explode("days.day")), _DATE)
+    labels = _in_chosen_months(groups, views).where(
+        "sel_days IS NULL OR arrays_overlap(sel_days, days.day)"
+    )
+    number = F.when(F.col("facet").isin(_DATE), F.col("option_value").try_cast("int"))
     in_order = Window.partitionBy("view_id", "facet").orderBy(number, "option_value")
     return (
-        union_all([options(months, _MONTH), options(reached, facets[len(_MONTH) :])])
+        union_all([options(dates, _DATE).distinct(), options(labels, _LABELS).distinct()])
         .where("option_value IS NOT NULL")
-        .distinct()
         .withColumn("option_no", F.row_number().over(in_order))
     )
 
 
-def _facet_values() -> list[Column]:
-    return [F.expr(value).alias(facet) for facet, (_, value) in FACETS.items()]
+def _summary_figures(first_year: int) -> list[Column]:
+    recent = is_recent(first_year)
+    return [
+        F.count("*").alias("n_selected"),
+        F.count_if(recent).alias("n_recent"),
+        F.count_if(recent & report_delay().between(0, MAX_DELAY_DAYS)).alias("n_delay"),
+        F.min(F.when(recent, F.least(*TIME_COLUMNS))).cast("date").alias("first_day"),
+        F.max(F.when(recent, F.greatest(*TIME_COLUMNS))).cast("date").alias("last_day"),
+    ]
 
 
-def _view_months(views: DataFrame, combinations: DataFrame) -> DataFrame:
-    """Each view with each month that has incidents.
+def _monthly_groups(incidents: DataFrame, *figures: Column) -> DataFrame:
+    """One row per month and combination of labels, with `figures` for each of its up to 31 `days`.
 
-    Views meet the distinct combinations of filter values, not the incidents, and only those of
-    the months that they select. The calendar bounds the list of months.
+    Views are tested against these groups, whose number does not grow with that of the incidents.
     """
-    months = combinations.agg(F.collect_set(F.struct(*_MONTH))).scalar()
-    return views.select("*", F.inline(months))
+    values = [F.expr(value).alias(facet) for facet, (_, value) in FACETS.items()]
+    daily = incidents.groupBy(values).agg(F.count("*").alias("n"), *figures)
+    day = F.struct("day", *daily.columns[len(FACETS) :])
+    return checkpoint(daily.groupBy(*_MONTH, *_LABELS).agg(F.collect_list(day).alias("days")))
+
+
+def _in_chosen_months(groups: DataFrame, views: DataFrame) -> DataFrame:
+    months = _with_calendar(views, groups, _MONTH).where(_view_passes(_MONTH))
+    return lookup_join(groups, months, _MONTH)
+
+
+def _with_calendar(views: DataFrame, dated: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Each view with each month or date that has incidents. The calendar bounds their list."""
+    return views.select("*", F.inline(dated.agg(F.collect_set(F.struct(*parts))).scalar()))
 
 
 def _view_passes(facets: Sequence[str]) -> str:
     tests = ["true"]
     for facet in facets:
         chosen = f"sel_{FACETS[facet][0]}"
-        tests.append(f"if({chosen} IS NULL, {facet} IS NOT NULL, array_contains({chosen}, {facet}))")
+        tests.append(f"nvl2({chosen}, array_contains({chosen}, {facet}), {facet} IS NOT NULL)")
     return " AND ".join(tests)

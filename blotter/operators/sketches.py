@@ -43,13 +43,13 @@ def distinct_reports(sketches: DataFrame) -> DataFrame:
 
 def delay_quantiles(incidents: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per sub-category, approximate percentiles of the seconds from offense to report."""
-    fractions = [percent / 100 for percent in percents]
+    delay, fractions = report_delay(SECOND), [percent / 100 for percent in percents]
     return (
         incidents.where("offense_sub_category IS NOT NULL AND report_date_time >= offense_date")
         .groupBy("offense_sub_category")
         .agg(
             F.count("*").alias("n"),
-            F.percentile_approx(report_delay(SECOND), fractions, _QUANTILE_ACCURACY).alias("delays"),
+            F.percentile_approx(delay, fractions, _QUANTILE_ACCURACY).alias("delays"),
         )
         .selectExpr(
             "offense_sub_category",
@@ -69,13 +69,11 @@ def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> D
         raise ValueError("error must be positive and below share")
     # The sketch is off by at most 3.5 / tracked of the rows, here less than half of `error`.
     tracked = math.ceil(8 / error)
+    most_reported = min(math.ceil(1 / (share - error)), tracked)
     cut = share - error / 2
     return (
         rows.where(F.col(column).isNotNull())
-        .selectExpr(
-            "count(1) AS total",
-            f"approx_top_k({column}, {min(math.ceil(1 / (share - error)), tracked)}, {tracked}) top",
-        )
+        .selectExpr("count(1) AS total", f"approx_top_k({column}, {most_reported}, {tracked}) top")
         .selectExpr("total", f"inline(top) AS ({column}, n_estimate)")
         .where(F.col("n_estimate") >= cut * F.col("total"))
         .drop("total")

@@ -1,15 +1,17 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.runtime import Measured, measure, shuffle_partitions
+from blotter.runtime import Measured, measure, shuffle_partitions, task_row_limit
 from blotter.schemas import quoted
 
 # A key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
 HOT_ONE_IN = 200
+# The frequent-items sketch is off by at most 3.5 / _TRACKED_KEYS of the rows.
+_TRACKED_KEYS = 4096
 
 
 def lookup_join(
@@ -58,12 +60,27 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the hot keys, found in one pass with a frequent-items sketch of fixed size."""
     total, frequent = (
         rows.select(F.xxhash64(*keys).alias("key"))
-        .selectExpr("count(1)", f"approx_top_k(key, {HOT_ONE_IN}, {10 * HOT_ONE_IN})")
+        .selectExpr("count(1)", f"approx_top_k(key, {HOT_ONE_IN}, {_TRACKED_KEYS})")
         .first()
     )
     return [key for key, count in frequent or () if count > 1 and count * HOT_ONE_IN > total]
 
 
+def with_shard(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a `shard` that splits each group of distinct rows into parts that fit a task."""
+    limit = task_row_limit(rows.sparkSession)
+    sizes = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(1) / {limit})) AS _n_shards"))
+    shard = F.pmod(F.hash(*rows.columns), F.coalesce("_n_shards", F.lit(1)))
+    sized = lookup_join(rows, sizes.where("_n_shards > 1"), keys, "left")
+    return sized.select(*rows.columns, shard.alias("shard"))
+
+
+def largest_group(keys: Sequence[str]) -> Column:
+    """An aggregate that bounds, without a shuffle, how many rows share any one value of `keys`."""
+    top = f"approx_top_k(xxhash64({', '.join(map(quoted, keys))}), 1, {_TRACKED_KEYS})"
+    return F.expr(f"coalesce(get({top}, 0).count, 0) + ceil(3.5d * count(1) / {_TRACKED_KEYS})")
+
+
 def _spread(
     crowded: DataFrame, other: DataFrame, keys: Sequence[str], hot: list[int], ways: int, salt: str
 ) -> tuple[DataFrame, DataFrame]:

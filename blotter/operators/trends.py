@@ -45,16 +45,16 @@ def period_comparison(incidents: DataFrame, as_of: date) -> DataFrame:
     end = f"DATE '{as_of}'"
     year_ago = f"add_months({end}, -12)"
     periods = {
-        "last_28": (f"{end} - 27", end),
-        "prior_28": (f"{end} - 55", f"{end} - 28"),
-        "year_to_date": (f"trunc({end}, 'year')", end),
-        "prior_year_to_date": (f"trunc({year_ago}, 'year')", year_ago),
+        "last_28": f"{end} - 27 AND {end}",
+        "prior_28": f"{end} - 55 AND {end} - 28",
+        "year_to_date": f"trunc({end}, 'year') AND {end}",
+        "prior_year_to_date": f"trunc({year_ago}, 'year') AND {year_ago}",
     }
     return (
         incidents.where("precinct IS NOT NULL AND offense_category IS NOT NULL")
         .withColumn("day", day_of("offense_date"))
         .groupBy("precinct", "offense_category")
-        .agg(*(F.expr(f"count_if(day BETWEEN {a} AND {b}) AS {n}") for n, (a, b) in periods.items()))
+        .agg(*(F.expr(f"count_if(day BETWEEN {days}) AS {name}") for name, days in periods.items()))
         .selectExpr(
             "*",
             "try_divide(last_28 - prior_28, prior_28) AS change_28",
@@ -69,7 +69,9 @@ def spike_days(
     """The days on which a beat exceeds the mean of the days before by `deviations` deviations."""
     daily = count_by(_in_a_beat(incidents), "beat", day_of("offense_date").alias("offense_day"))
     before = (
-        Window.partitionBy("beat").orderBy(F.unix_date("offense_day")).rangeBetween(-baseline_days, -1)
+        Window.partitionBy("beat")
+        .orderBy(F.unix_date("offense_day"))
+        .rangeBetween(-baseline_days, -1)
     )
     n = F.col("n").cast("decimal(18)")
     total, squares = (F.coalesce(F.sum(term).over(before), F.lit(0)) for term in (n, n * n))

@@ -54,7 +54,7 @@ def coverage(incidents: DataFrame, index: PolygonIndex) -> DataFrame:
         index.join(_position_counts(incidents), borders=True)
         .groupBy(*POSITION, "n")
         .agg(
-            F.expr("count_if(NOT on_border) AS n_zones"),
+            F.expr("count_if(NOT on_border AND zone_id IS NOT NULL) AS n_zones"),
             F.expr("count_if(NOT on_border AND neighbo IS NOT NULL) AS n_named"),
             F.expr("count_if(on_border) > 0 AS touches"),
         )
@@ -134,7 +134,7 @@ def label_crosswalk(zoned: DataFrame) -> DataFrame:
 
 
 def top_offenses(zoned: DataFrame, k: int = 5) -> DataFrame:
-    """Each zone's `k` commonest sub-categories, their share there, and that share over the city's."""
+    """Each zone's `k` commonest sub-categories, with their share there and against the city's."""
     zone = Window.partitionBy("zone_id")
     counts = (
         zoned.where("zone_id IS NOT NULL AND offense_sub_category IS NOT NULL")

@@ -17,7 +17,7 @@ from blotter.sources.enriched_csv import read_csv, stage_csv
 from blotter.sources.geojson import stage_feature_collection
 from blotter.sources.published import Output
 
-_LABEL_TYPES = {"offense_day": "date", "report_day": "date", "offense_hour": "int", "delay": "bigint"}
+_LABEL_TYPES = {"offense_day": "date", "report_day": "date", "offense_hour": "int", "delay": "long"}
 
 
 def run_analytics(

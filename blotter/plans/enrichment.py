@@ -1,9 +1,10 @@
 """Jobs that store zone boundaries and give each incident the zones that contain it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import DEGREES, as_geometry, crs_name
@@ -13,7 +14,7 @@ from blotter.plans.ingestion import run_daily_ingestion
 from blotter.plans.reports import TableReport, log, replace_with_report, stage_with_report
 from blotter.plans.store import Upsert
 from blotter.plans.warehouse import Warehouse
-from blotter.runtime import measure, run_together
+from blotter.runtime import measure, run_together, union_all
 from blotter.schemas import INCIDENT_COLUMNS, REPORT_KEY, require_columns
 from blotter.sources import geojson
 from blotter.sources.enriched_csv import stage_csv
@@ -101,27 +102,41 @@ def rebuild_enriched(warehouse: Warehouse, index: PolygonIndex) -> TableReport:
     return replace_with_report(warehouse.enriched, enriched, **_enrichment_metrics())
 
 
-def refresh(warehouse: Warehouse, records: DataFrame, index: PolygonIndex) -> Upsert:
+def refresh(warehouse: Warehouse, records: DataFrame, index: PolygonIndex) -> DataFrame:
     """Apply a batch of records to the raw, clean and enriched tables, rewriting only its reports.
 
-    The store is published last, so after a failure the same batch can simply be applied again.
+    Returns their `zones.report_changes`. The store is published last, so after a failure the same
+    batch can simply be applied again.
     """
     upsert = warehouse.store.stage_upsert(records)
+    before = warehouse.enriched.read_keys(upsert.keys.join_side)
     patch_incidents(warehouse, upsert, index)
-    return warehouse.store.publish(upsert)
+    warehouse.store.publish(upsert)
+    return zones.report_changes(before, warehouse.enriched.read_keys(upsert.keys.join_side))
 
 
 def patch_incidents(warehouse: Warehouse, upsert: Upsert, index: PolygonIndex) -> None:
-    """Replace the clean and enriched rows of an upsert's reports; those now invalid lose theirs."""
+    """Replace the clean and enriched rows of a staged upsert's reports.
 
-    def patch(table: Table, rows: DataFrame) -> None:
-        table.patch(rows, deleted=upsert.after.where("inserted_by < touched_by"))
+    A report that is no longer clean loses its rows. A table that does not exist yet is built from
+    the whole store.
+    """
+
+    def patch(table: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+        if table.exists():
+            stored_before = upsert.after.where("inserted_by < touched_by")
+            table.patch(derive(upsert.after), deleted=stored_before)
+        else:
+            others = warehouse.store.read().join(upsert.keys.join_side, REPORT_KEY, "left_anti")
+            table.replace(derive(union_all([upsert.after, others])))
+
+    def enriched(reports: DataFrame) -> DataFrame:
+        return zones.enrich(cleaning.clean_reports(reports), index)
 
-    clean = cleaning.clean_reports(upsert.after)
     run_together(
         warehouse.spark,
-        lambda: patch(warehouse.clean, clean),
-        lambda: patch(warehouse.enriched, zones.enrich(clean, index)),
+        lambda: patch(warehouse.clean, cleaning.clean_reports),
+        lambda: patch(warehouse.enriched, enriched),
     )
 
 
@@ -166,5 +181,5 @@ def _stage_zones(warehouse: Warehouse, files: DataFrame) -> ZoneLoad:
     return ZoneLoad(version, report, rejected)
 
 
-def _enrichment_metrics() -> dict:
+def _enrichment_metrics() -> dict[str, Column]:
     return {"with_zone_name": F.count("neighbo"), "crs": F.lit(crs_name(DEGREES))}

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from blotter.operators import feed
 from blotter.operators.merge import latest_fields, overlay
 from blotter.plans.reports import log
-from blotter.runtime import measure, no_rows, total_bytes
+from blotter.runtime import Measured, measure, no_rows
 from blotter.schemas import REPORT_KEY, TABLE_SCHEMAS, require_columns
 from blotter.sources.published import Table, Version
 
@@ -20,13 +20,14 @@ _DELIVERY_COLUMNS = ("arrival_seq", "received_at", "page_id", "record_no", "feed
 
 @dataclass(frozen=True)
 class Upsert:
-    """One batch merged into the store. `before` and `after` hold only the reports that it named."""
+    """One batch merged into the store: the `keys` it named, and their rows before and after."""
 
     version: Version
     inserted: int
     matched: int
     before: DataFrame
     after: DataFrame
+    keys: Measured
 
 
 class RawStore:
@@ -60,7 +61,7 @@ class RawStore:
 
     def next_day(self, lookback_days: int = 0) -> date:
         """The day at which ingestion resumes. It follows from the published reports alone."""
-        latest_day = feed.latest_offense_day(self.read()).first().latest_day
+        latest_day = feed.resume_point(self.read()).first().latest_day
         return feed.start_day(latest_day, lookback_days)
 
     def upsert(self, records: DataFrame, order: Sequence[str] = ("arrival_seq",)) -> Upsert:
@@ -70,7 +71,7 @@ class RawStore:
     def publish(self, upsert: Upsert) -> Upsert:
         """Make a staged upsert visible."""
         self.table.publish(upsert.version)
-        log.info("%s: %d inserted, %d matched", upsert.version.path, upsert.inserted, upsert.matched)
+        log.info("%s: %d inserted, %d matched", self.table.path, upsert.inserted, upsert.matched)
         return upsert
 
     def stage_upsert(
@@ -92,25 +93,37 @@ class RawStore:
         changes = latest_fields(records, fields, order, keep_arrivals=out_of_order)
 
         if self.table.exists():
-            batch = measure(changes, key_bytes=total_bytes([changes.schema[REPORT_KEY]]))
-            keys = batch.narrowed(lambda rows: rows.select(REPORT_KEY), batch.metrics["key_bytes"])
-            before = self.table.read_keys(keys.join_side)
+            batch = measure(changes, key_bytes=_key_bytes())
+            named = batch.narrowed(lambda rows: rows.select(REPORT_KEY), batch.metrics["key_bytes"])
+            before = self.table.read_keys(named.join_side)
             merged = overlay(before, batch.rows, keep_untouched=False)
         else:
             before = self._initial.join(changes, REPORT_KEY, "left_semi")
             merged = overlay(self._initial, changes)
-
-        run = self.table.next_number()
-        outcomes = Observation()
-        counts = (F.count_if(F.col("outcome") == name).alias(name) for name in ("inserted", "matched"))
+        return self._stage(merged, before, label)
+
+    def _stage(self, merged: DataFrame, before: DataFrame, label: str) -> Upsert:
+        run, observation = self.table.next_number(), Observation()
+        observed = merged.observe(
+            observation,
+            F.expr("count_if(outcome = 'inserted') AS inserted"),
+            F.expr("count_if(outcome = 'matched') AS matched"),
+            _key_bytes("outcome <> 'untouched'").alias("key_bytes"),
+        )
         runs = {
             "inserted_by": F.expr(f"coalesce(inserted_by, {run})"),
             "touched_by": F.expr(f"if(outcome = 'untouched', touched_by, {run})"),
         }
-        rows = merged.observe(outcomes, *counts).withColumns(runs).drop("outcome")
-        version = self.table.stage_patch(rows, label=label)
-        after = self.table.read_version(version).where(F.col("touched_by") == run)
-        return Upsert(version, before=before, after=after.drop("_deleted"), **outcomes.get)
+        version = self.table.stage_patch(observed.withColumns(runs).drop("outcome"), label=label)
+        counts = observation.get
+        after = self.table.read_version(version).where(F.col("touched_by") == run).drop("_deleted")
+        n_named = counts["inserted"] + counts["matched"]
+        keys = Measured(after.select(REPORT_KEY), n_named, counts["key_bytes"], {})
+        return Upsert(version, counts["inserted"], counts["matched"], before, after, keys)
+
+
+def _key_bytes(condition: str = "true") -> Column:
+    return F.expr(f"coalesce(sum(if({condition}, 32L + octet_length({REPORT_KEY}), 0)), 0)")
 
 
 def _lower_case(rows: DataFrame) -> DataFrame:

@@ -35,6 +35,13 @@ def facet_filter(
     return selection.selected(_incidents(spark, data_dir))
 
 
+def selection_summary(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """The dashboard's headline total and the dates that its trend chart spans."""
+    return selection.summary(_incidents(spark, data_dir))
+
+
 def category_shares(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:

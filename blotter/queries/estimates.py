@@ -96,7 +96,8 @@ def neighborhood_label_imputation(
     located = load_table(spark, data_dir, "incidents").where(is_located())
     label = neighborhoods.known_label()
     teaches = label.isNotNull() & (F.col("offense_date") < midnight(held_out_from))
-    predicted = neighborhoods.predict_labels(located.where(teaches), located.where(~teaches)).select(
+    training, scored = located.where(teaches), located.where(~teaches)
+    predicted = neighborhoods.predict_labels(training, scored).select(
         REPORT_KEY, label.alias("known_label"), "predicted_label"
     )
     log_metrics("held-out labels", neighborhoods.accuracy(predicted))

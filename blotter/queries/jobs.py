@@ -13,7 +13,7 @@ from blotter.queries.defaults import AS_OF, BOUNDARY_FILE
 from blotter.runtime import run_together
 from blotter.schemas import INCIDENT_COLUMNS, REPORT_FIELDS, STORED_FIELDS
 from blotter.sources import enriched_csv, geojson
-from blotter.sources.inputs import load_documents, load_table
+from blotter.sources.inputs import load_documents, load_for_parsing, load_table
 
 EXPORT_SELECTION = Selection(
     years=(2025, 2026), precincts=("Saltgate", "Midwharf", "Kilnside", "Overmoor")
@@ -40,7 +40,7 @@ def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_pages_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the records of the landed JSON pages into the store, and mark what that touched."""
     warehouse = _warehouse_with_store(spark, data_dir)
-    run = ingestion.ingest_pages(warehouse, load_table(spark, data_dir, "feed_pages"))
+    run = ingestion.ingest_pages(warehouse, load_for_parsing(spark, data_dir, "feed_pages"))
     return warehouse.store.read_with_outcome(run.upsert).select(*STORED_FIELDS, "outcome")
 
 
@@ -76,6 +76,15 @@ def geo_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.enriched.read()
 
 
+def enriched_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the enriched CSV, and return it as the dashboard reads it back."""
+    output = Warehouse.scratch(spark).enriched_csv
+    index = zones.zone_index(load_table(spark, data_dir, "zones"))
+    enriched = zones.enrich(load_table(spark, data_dir, "incidents"), index)
+    output.publish(enriched_csv.stage_csv(enriched, output))
+    return enriched_csv.read_csv(spark, output.path)
+
+
 def first_load_to_zone_totals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Go from the raw feed and an empty store to the number of valid incidents in each zone."""
     feed, zone_rows = (load_table(spark, data_dir, name) for name in ("feed_records", "zones"))
@@ -91,9 +100,7 @@ def incremental_enrichment_refresh(spark: SparkSession, data_dir: str) -> DataFr
         lambda: zones.zone_index(load_table(spark, data_dir, "zones")),
     )
     enrichment.rebuild_enriched(warehouse, index)
-    before = warehouse.enriched.read()
-    enrichment.refresh(warehouse, load_table(spark, data_dir, "feed_records"), index)
-    return zones.report_changes(before, warehouse.enriched.read())
+    return enrichment.refresh(warehouse, load_table(spark, data_dir, "feed_records"), index)
 
 
 def rezone_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,5 +150,5 @@ def _boundary_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dashboard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = load_table(spark, data_dir, "dashboard_lines")
+    lines = load_for_parsing(spark, data_dir, "dashboard_lines")
     return enriched_csv.usable_lines(enriched_csv.parse_lines(lines))

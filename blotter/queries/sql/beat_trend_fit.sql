@@ -1,5 +1,6 @@
 WITH weekly AS (
-    SELECT beat, offense_category, (offense_date::DATE - DATE '2024-01-01') // 7 AS week, count(*) AS y
+    SELECT
+        beat, offense_category, (offense_date::DATE - DATE '2024-01-01') // 7 AS week, count(*) AS y
     FROM incidents
     WHERE beat <> '-' AND offense_category IS NOT NULL
         AND offense_date::DATE BETWEEN '2024-01-01' AND '2026-06-28'

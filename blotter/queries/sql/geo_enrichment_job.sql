@@ -1,9 +1,2 @@
-SELECT
-    incidents.*,
-    CASE WHEN isfinite(longitude) AND isfinite(latitude) THEN format('POINT ({} {})',
-        regexp_replace(longitude::VARCHAR, '\.0$', ''), regexp_replace(latitude::VARCHAR, '\.0$', ''))
-    END AS geometry,
-    feature_index AS index_right,
-    cra_nam,
-    neighbo
-FROM incidents LEFT JOIN position_districts USING (longitude, latitude)
+SELECT incident_points.*, feature_index AS index_right, cra_nam, neighbo
+FROM incident_points LEFT JOIN position_districts USING (longitude, latitude)

@@ -2,13 +2,15 @@ WITH distances AS (
     SELECT
         report_number,
         id AS zone_id,
-        min(sqrt(pow(x1 + t * (x2 - x1) - longitude, 2) + pow(y1 + t * (y2 - y1) - latitude, 2))) AS d
+        min(sqrt(pow(x1 + t * (x2 - x1) - longitude, 2) + pow(y1 + t * (y2 - y1) - latitude, 2)))
+            AS d
     FROM (
         SELECT
             *,
             least(1, greatest(0, ((longitude - x1) * (x2 - x1) + (latitude - y1) * (y2 - y1))
                 / nullif(pow(x2 - x1, 2) + pow(y2 - y1, 2), 0))) AS t
-        FROM (FROM located_incidents ANTI JOIN position_zones USING (longitude, latitude)), ring_edges
+        FROM (FROM located_incidents ANTI JOIN position_zones USING (longitude, latitude)),
+            ring_edges
         WHERE layer = 'zone'
     )
     GROUP BY ALL

@@ -12,7 +12,8 @@ SELECT DISTINCT
             offense_sub_category, offense_category, nibrs_offense_code,
             nibrs_offense_code_description, precinct, sector, beat, neighborhood,
             longitude, latitude]) < 14 THEN 'missing_field'
-        WHEN valid_time(report_date_time) IS NULL OR valid_time(offense_date) IS NULL THEN 'bad_time'
+        WHEN valid_time(report_date_time) IS NULL
+            OR valid_time(offense_date) IS NULL THEN 'bad_time'
         WHEN nibrs_crime_against_category = 'NOT_A_CRIME' THEN 'not_a_crime'
         WHEN valid_number(longitude) = 0 AND valid_number(latitude) = 0 THEN 'zero_position'
     END AS reason

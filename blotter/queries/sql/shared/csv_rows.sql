@@ -15,7 +15,7 @@ SELECT
     valid_number(f[13]) AS longitude,
     valid_number(f[14]) AS latitude,
     f[15] AS geometry,
-    CASE WHEN regexp_full_match(f[16], '[+-]?\d+') THEN try_cast(f[16] AS BIGINT) END AS index_right,
+    if(regexp_full_match(f[16], '[+-]?\d+'), try_cast(f[16] AS BIGINT), NULL) AS index_right,
     f[17] AS cra_nam,
     f[18] AS neighbo
 FROM (

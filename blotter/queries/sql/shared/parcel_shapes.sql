@@ -18,6 +18,6 @@ FROM (
             WHEN 'MultiPolygon' THEN try_cast(document -> '$.coordinates' AS DOUBLE[][][][])
         END AS shape
     FROM (
-        SELECT *, CASE WHEN json_valid(geometry_json) THEN geometry_json END AS document FROM parcels
+        SELECT *, if(json_valid(geometry_json), geometry_json, NULL) AS document FROM parcels
     )
 )

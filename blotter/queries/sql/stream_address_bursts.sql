@@ -4,7 +4,9 @@ WITH sightings AS (
     WHERE report_number <> '0000-000000000' AND block_address <> 'REDACTED' AND time IS NOT NULL
 ),
 gaps AS (
-    SELECT *, time > lag(time) OVER (PARTITION BY block_address ORDER BY time) + INTERVAL 6 HOUR AS opens
+    SELECT
+        *,
+        time > lag(time) OVER (PARTITION BY block_address ORDER BY time) + INTERVAL 6 HOUR AS opens
     FROM sightings
 ),
 numbered AS (

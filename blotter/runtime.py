@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -17,21 +17,24 @@ from blotter.schemas import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.blotter.broadcastBytes"
+TASK_ROWS_SETTING = "spark.blotter.taskRows"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def build_session(app_name: str = "blotter") -> SparkSession:
-    """A session for the command line. Master, memory and parallelism come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config(STATE_STORE_SETTING, DISK_STATE_STORE)
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-        .getOrCreate()
-    )
+DEFAULT_TASK_ROWS = 200_000
+
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and stream batches repeat their plans. These two let them reuse the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with `SESSION_DEFAULTS`. Master, memory and parallelism are the caller's choice."""
+    builder = SparkSession.builder.appName("blotter")
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +64,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def task_row_limit(spark: SparkSession) -> int:
+    """The most rows that a group or graph may have to be handled by a single task."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -135,7 +143,11 @@ def _bytes(value: str, kind: T.DataType, depth: int = 0) -> str:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; absent columns are null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    # Spark 4.1 may plan on a union keeping its inputs' partitioning and then, with reused
+    # shuffles, run it without. Groups above it come out split, so that shortcut is turned off.
+    union.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
+    return union
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.once import with_columns_once
 from blotter.functions.parsing import parse_integer, parse_number, parse_time
 from blotter.schemas import (
     ENRICHED_COLUMNS,
@@ -62,9 +63,8 @@ def parse_lines(lines: DataFrame, text: str = "csv_text") -> DataFrame:
     """
     # Spark's parser forgives stray quotes and wrong field counts, so the layout is tested first.
     fields = F.from_csv(text, text_schema(ENRICHED_COLUMNS), _DIALECT)
-    record = F.when(F.col(text).rlike(_RECORD_LAYOUT), F.array(fields))
-    # Filters cannot be pushed through a generator, where each would parse the text again.
-    parsed = lines.withColumn("_record", F.explode_outer(record)).drop(text)
+    record = F.when(F.col(text).rlike(_RECORD_LAYOUT), fields)
+    parsed = with_columns_once(lines, {"_record": record}).drop(text)
     flat = parsed.selectExpr("*", "_record.*", "_record IS NOT NULL AS is_well_formed")
     return _typed(flat.drop("_record"))
 
@@ -87,4 +87,4 @@ def _typed(fields: DataFrame) -> DataFrame:
     texts = {name: F.expr(f"nullif({name}, '')") for name in ENRICHED_COLUMNS}
     present = set(fields.columns)
     values = {name: parse(F.col(name)) for name, parse in _PARSERS.items() if name in present}
-    return fields.withColumns(texts | values)
+    return with_columns_once(fields.withColumns(texts), values)

@@ -20,6 +20,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._system.getContentSummary(self._to_path(self.path)).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file, which appears at once on every file system."""
         self._system.create(self._child(name), False).close()

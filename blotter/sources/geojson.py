@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import geometry
+from blotter.functions.once import with_columns_once
 from blotter.functions.parsing import parse_json
 from blotter.runtime import measure
 from blotter.sources.published import Output, Version
@@ -41,7 +42,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_files(files: DataFrame) -> DataFrame:
     """Each file's `features` and `srid`, and the `rejection` that makes it unusable, if any."""
     collection = parse_json(F.col("body"), _COLLECTION_SCHEMA)
-    parsed = files.select("file_name", F.inline_outer(F.array(collection)))
+    parsed = with_columns_once(files, {"content": collection}).select("file_name", "content.*")
     name = F.get_json_object("crs", "$.properties.name")
     srid = F.when(F.col("crs").isNull(), geometry.DEGREES)
     for known in (geometry.DEGREES, geometry.WEB_MERCATOR):
@@ -58,11 +59,6 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(parsed: DataFrame) -> DataFrame:
-    """The `file_name` and `reason` of each unusable file of `parse_files`."""
-    return parsed.where("rejection IS NOT NULL").selectExpr("file_name", "rejection AS reason")
-
-
 def zones_of(parsed: DataFrame) -> DataFrame:
     """One zone, in degrees, for each feature of the usable files of `parse_files`.
 
@@ -73,9 +69,8 @@ def zones_of(parsed: DataFrame) -> DataFrame:
         "file_name", "srid", F.posexplode("features").alias("place", "feature")
     )
     text = F.col("feature.geometry")
-    shapes = features.withColumn(
-        "shape", geometry.geojson_shape(text, geometry.geojson_header(text)["type"])
-    )
+    shape = geometry.geojson_shape(text, geometry.geojson_header(text)["type"])
+    shapes = with_columns_once(features, {"shape": shape})
     in_degrees = F.when(
         geometry.is_well_nested("shape"), geometry.shape_in_degrees("shape", F.col("srid"))
     )

@@ -4,7 +4,8 @@ No record is ever too late, so no stream has a watermark. Spark may deliver a ba
 failure; each table version carries its batch's label, and a repeated batch is not applied twice.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,14 @@ from blotter.sources.published import Table
 
 MAX_BATCH_BYTES = 64 * 1024**3
 
+# State that no watermark ever trims belongs on disk, not on the executors' heaps.
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_landed(
     spark: SparkSession,
@@ -55,13 +64,27 @@ def start_batches(
             apply(batch, label)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(handle)
-        .start()
-    )
+    with _unless_set(stream.sparkSession, _DISK_STATE):
+        return (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .foreachBatch(handle)
+            .start()
+        )
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a moment those `defaults` on which the session has no opinion."""
+    added = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

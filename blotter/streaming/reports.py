@@ -51,12 +51,15 @@ def follow_daily_counts(warehouse: Warehouse, upsert: Upsert) -> None:
     counts, label = warehouse.table(DAILY_COUNTS), upsert.version.label
     if counts.has_label(label):
         return
+    states = [(upsert.after, 1), (upsert.before, -1)]
+    if not counts.exists():
+        states.append((warehouse.store.read(), 1))
     changes = union_all(
         clean_reports(reports).select(
             day_of("offense_date").alias("offense_day"),
             "crime_against_category",
             F.lit(sign).alias("n"),
         )
-        for reports, sign in ((upsert.after, 1), (upsert.before, -1))
+        for reports, sign in states
     )
     add_to_totals(counts, changes, ["offense_day", "crime_against_category"], label)
