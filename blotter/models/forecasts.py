@@ -143,16 +143,19 @@ def cell_forecast_hit_rate(
 ) -> DataFrame:
     """One row with the expected and real totals, and the real share in the top tenth of cells."""
     period = on_days(F.col("offense_date"), last_day + DAY, last_day + timedelta(days=horizon))
-    scored = measure(
-        forecast.join(cell_counts(incidents.where(period)), CELL, "left").selectExpr(
-            *CELL, "expected", "coalesce(n, 0) AS n", "true AS everywhere", "-expected AS rank_by"
-        )
+    scored = forecast.join(cell_counts(incidents.where(period)), CELL, "left").selectExpr(
+        *CELL, "expected", "coalesce(n, 0) AS n", "-expected AS rank_by"
     )
-    ranked = OrderedGroups.of(scored.rows, ["everywhere"], ["rank_by", *CELL])
-    return ranked.scan(sum_before={"n_above": F.lit(1)}).rows.selectExpr(
-        "sum(expected) AS expected",
-        "sum(n) AS real",
-        f"try_divide(sum(if(n_above * 10 < {scored.count}, n, 0)), sum(n)) AS top_tenth_share",
+    ranked = OrderedGroups.of(scored, [], ["rank_by", *CELL])
+    n_cells = forecast.agg(F.count("*")).scalar()
+    return (
+        ranked.scan(sum_before={"n_above": F.lit(1)})
+        .rows.withColumn("is_top", F.col("n_above") * 10 < n_cells)
+        .selectExpr(
+            "sum(expected) AS expected",
+            "sum(n) AS real",
+            "try_divide(sum(if(is_top, n, 0)), sum(n)) AS top_tenth_share",
+        )
     )
 
 

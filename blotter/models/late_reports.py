@@ -8,10 +8,11 @@ aggregation of whole numbers, and gives the same model on every run.
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.times import WEEK
+from blotter.operators.ordered import OrderedGroups
 from blotter.operators.skew import lookup_join
 from blotter.runtime import Measured, measure
 
@@ -23,7 +24,6 @@ _FEATURES = {
     "_code": "coalesce(offense_code, '')",
 }
 _PRIOR_INCIDENTS = 30
-_SCORE_DIGITS = 5
 
 
 def is_late(threshold: timedelta = WEEK) -> Column:
@@ -62,7 +62,7 @@ class LateReportModel:
             keys = list(_FEATURES)[:depth]
             scored = lookup_join(scored, self._level(keys), keys, "left")
             scored = scored.withColumn("p_late", refined).drop("_n", "_late")
-        return scored.select(*incidents.columns, F.round("p_late", _SCORE_DIGITS).alias("p_late"))
+        return scored.select(*incidents.columns, "p_late")
 
     def quality(self, scored: DataFrame) -> DataFrame:
         """One row with the area under the ROC curve and the mean squared error against `is_late`.
@@ -70,21 +70,18 @@ class LateReportModel:
         `baseline_error` is the error of always giving the training share.
         """
         share = self.groups.metrics["share"]
-        # Scores are rounded, so there are few enough different ones for a single window.
-        scores = (
-            scored.groupBy("p_late")
-            .agg(
-                F.expr("double(count_if(is_late)) AS late"),
-                F.expr("double(count_if(NOT is_late)) AS soon"),
-            )
-            .withColumn("soon_so_far", F.sum("soon").over(Window.orderBy("p_late")))
+        counts = scored.groupBy("p_late").agg(
+            F.expr("double(count_if(is_late)) AS late"),
+            F.expr("double(count_if(NOT is_late)) AS soon"),
         )
+        ranked = OrderedGroups.of(counts, [], ["p_late"])
+        scores = ranked.scan(sum_before={"soon_below": F.col("soon")}).rows
 
         def error(p: str) -> str:
             return f"try_divide(sum(late * pow(1 - {p}, 2) + soon * pow({p}, 2)), sum(late + soon))"
 
         return scores.selectExpr(
-            "try_divide(sum(late * (soon_so_far - soon / 2)), sum(late) * sum(soon)) AS roc_area",
+            "try_divide(sum(late * (soon_below + soon / 2)), sum(late) * sum(soon)) AS roc_area",
             f"{error('p_late')} AS squared_error",
             f"{error(f'{share}d')} AS baseline_error",
         )

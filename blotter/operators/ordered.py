@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import largest_group
-from blotter.runtime import checkpoint, measure, task_row_limit
+from blotter.runtime import checkpoint, measure, shuffle_partitions, task_row_limit
 
 _BLOCK = "_block"
+_ONE_GROUP = "_one_group"
 
 
 @dataclass(frozen=True)
@@ -59,17 +60,24 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Arrange `rows` for scans. Rows that tie in `order` stay together, so ties must be few."""
+        """Arrange `rows` for scans; without `keys` they are all one group.
+
+        Rows that tie in `order` stay together, so ties must be few.
+        """
+        if not keys:
+            rows, keys = rows.withColumn(_ONE_GROUP, F.lit(True)), [_ONE_GROUP]
         measured = measure(rows, largest=largest_group(keys))
         if measured.metrics["largest"] <= task_row_limit(rows.sparkSession):
             return cls(measured.rows, keys, order)
-        ranges = measured.rows.repartitionByRange(*keys, *order)
+        n_blocks = shuffle_partitions(rows.sparkSession)
+        ranges = measured.rows.repartitionByRange(n_blocks, *keys, *order)
         # Range bounds come from a sample; the checkpoint makes every later read see the same ones.
-        return cls(checkpoint(ranges.withColumn(_BLOCK, F.spark_partition_id())), keys, order)
+        blocks = checkpoint(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+        return cls(blocks.repartitionById(n_blocks, _BLOCK), keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.blocks.drop(_BLOCK)
+        return self.blocks.drop(_BLOCK, _ONE_GROUP)
 
     def then(self, change: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
         """Filter rows or add columns, keeping the arrangement."""

@@ -35,10 +35,14 @@ class ZoneLoad:
 
 
 def load_zones(warehouse: Warehouse, files: DataFrame) -> ZoneLoad:
-    """Replace the stored zones with the features of the usable `files` (`file_name`, `body`)."""
+    """Replace the stored zones with the features of the usable `files` (`file_name`, `body`).
+
+    If no file is usable, the stored zones stay.
+    """
     load = _stage_zones(warehouse, files)
-    warehouse.zones.publish(load.version)
-    log.info("%s", load.table)
+    if load.table.n_rows:
+        warehouse.zones.publish(load.version)
+        log.info("%s", load.table)
     return load
 
 
@@ -62,6 +66,8 @@ def rezone(
     incidents = warehouse.clean.read() if incidents is None else incidents
     require_columns(incidents, INCIDENT_COLUMNS, "the incidents")
     load = _stage_zones(warehouse, file)
+    if load.table.n_rows == 0:
+        raise NoZonesError(f"no usable boundary file; rejected: {load.rejected_files}")
     if load.table.metrics["files"] > 1:
         raise ValueError("zones are numbered by their place in a file, so give only one")
 
@@ -176,8 +182,6 @@ def _stage_zones(warehouse: Warehouse, files: DataFrame) -> ZoneLoad:
     rejected = dict(verdicts.get["rejected"])
     for name, reason in rejected.items():
         log.warning("boundary file %s rejected: %s", name, reason)
-    if report.n_rows == 0:
-        raise NoZonesError(f"no usable boundary file; rejected: {rejected}")
     return ZoneLoad(version, report, rejected)
 
 

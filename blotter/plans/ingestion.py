@@ -25,7 +25,7 @@ class IncompleteFetchError(RuntimeError):
 
 @dataclass(frozen=True)
 class IngestRun:
-    """The days that a run fetched. It has no `upsert` if the store was up to date."""
+    """The days that a run fetched. It has no `upsert` if there was nothing to write."""
 
     start_day: date
     end_day: date
@@ -36,7 +36,7 @@ class IngestRun:
         return self.upsert.inserted if self.upsert else 0
 
     def __str__(self) -> str:
-        if self.upsert is None:
+        if self.start_day > self.end_day:
             return f"no new days: the next is {self.start_day}, as of {self.end_day}"
         return f"ingested {self.start_day} to {self.end_day}: {self.inserted} new reports"
 
@@ -92,7 +92,8 @@ def stage_ingest(
 ) -> IngestRun:
     """All of `ingest` but the publishing. A run that stops here has changed nothing."""
     start_day, end_day = store.next_day(lookback_days), as_of or _today()
-    if start_day > end_day:
+    # A first run writes the store even if it has no days to fetch.
+    if start_day > end_day and store.table.exists():
         return IngestRun(start_day, end_day, None)
     return IngestRun(start_day, end_day, store.stage_upsert(fetch_days(feed, start_day, end_day)))
 

@@ -57,8 +57,7 @@ def ingest_restart_after_stop(
     """
     feed = load_table(spark, data_dir, "feed_records")
     stopped = _warehouse_with_store(spark, data_dir)
-    if ingestion.ingest(stopped.store, feed, stopped_after).upsert is None:
-        stopped.store.upsert(feed.limit(0))
+    ingestion.ingest(stopped.store, feed, stopped_after)
     ingestion.stage_ingest(stopped.store, feed, as_of)
 
     restarted = Warehouse(spark, stopped.root)

@@ -15,8 +15,8 @@ from blotter.sources.inputs import load_for_parsing, load_table
 def zone_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of all usable boundary files, stored in degrees, with their size and bounds."""
     warehouse = Warehouse.scratch(spark)
-    enrichment.load_zones(warehouse, load_table(spark, data_dir, "zone_files"))
-    features = warehouse.zones.read().selectExpr(
+    load = enrichment.load_zones(warehouse, load_table(spark, data_dir, "zone_files"))
+    features = warehouse.zones.read_version(load.version).selectExpr(
         "file_name", "zone_id AS feature_index", "neighbo", "cra_nam", "geoid", "aland", "geometry"
     )
     return zones.describe(features).drop("geometry")

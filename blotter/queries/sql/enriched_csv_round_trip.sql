@@ -1,8 +1,10 @@
--- CSV keeps every value but the empty text, which reads back as null.
+-- CSV keeps every value but empty texts and numbers that are not finite, which become null.
 SELECT
     report_number, report_date_time, offense_date,
     nullif(COLUMNS('category|code|precinct|sector|beat|neighborhood'), ''),
-    longitude, latitude, geometry,
+    if(isfinite(longitude), longitude, NULL) AS longitude,
+    if(isfinite(latitude), latitude, NULL) AS latitude,
+    geometry,
     zone_id AS index_right,
     nullif(cra_nam, '') AS cra_nam,
     nullif(neighbo, '') AS neighbo
