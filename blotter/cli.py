@@ -1,7 +1,7 @@
 """The command line: one subcommand per job, for a person or a scheduler to call."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -13,7 +13,7 @@ from blotter.operators.selection import FIRST_YEAR, Selection
 from blotter.operators.zones import zone_index
 from blotter.plans import dashboard, enrichment, ingestion
 from blotter.plans.warehouse import Warehouse
-from blotter.queries.catalog import QUERIES
+from blotter.queries.catalog import QUERIES, purpose_of
 from blotter.runtime import build_session
 from blotter.schemas import TABLE_SCHEMAS
 from blotter.sources.database import Database
@@ -47,6 +47,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
         url = options.url or open_data_url(options.endpoint)
         ingestion.ingest_from_source(warehouse, url, options.as_of, options.lookback_days)
     ingestion.rebuild_clean(warehouse)
+    ingestion.publish_category_shift(warehouse)
 
 
 def _enrich(spark: SparkSession, options: Namespace) -> None:
@@ -66,7 +67,10 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 def _analytics(spark: SparkSession, options: Namespace) -> None:
     """Publish a table for every panel of the dashboard."""
     warehouse = Warehouse(spark, options.warehouse)
-    dashboard.publish_analytics(warehouse, _enriched(warehouse, options), _selection(options))
+    if options.csv:
+        dashboard.run_analytics(warehouse, options.csv, _selection(options))
+    else:
+        dashboard.publish_analytics(warehouse, warehouse.enriched.read(), _selection(options))
 
 
 def _map(spark: SparkSession, options: Namespace) -> None:
@@ -181,7 +185,9 @@ def _parser() -> ArgumentParser:
     copy.add_argument("target", help="name of the database table")
 
     query = command("query", _query, has_warehouse=False)
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {purpose_of(name)}" for name in QUERIES)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="folder with the input tables")
     query.add_argument("--output", help="new folder for the result as Parquet; default is to print")
     return parser

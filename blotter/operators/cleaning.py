@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.names import plain_name
 from blotter.functions.once import with_columns_once
 from blotter.functions.parsing import has_iso_layout, parse_number, parse_time, rewrite_as_iso
+from blotter.runtime import union_all
 from blotter.schemas import (
     INCIDENT_COLUMNS,
     NO_LABEL,
@@ -67,16 +68,28 @@ def quality_report(raw: DataFrame) -> DataFrame:
     return _judged(_distinct(raw)).agg(*_funnel())
 
 
-def category_before_after(raw: DataFrame, may_repeat: bool = True) -> DataFrame:
-    """Per crime-against category, the labelled records and how many of them are clean."""
-    judged = _judged(_distinct(raw) if may_repeat else _complete(raw))
+def category_before_after(raw: DataFrame) -> DataFrame:
+    """Per crime-against category, the distinct labelled records and how many of them are clean."""
     return (
-        judged.where(f"crime_against_category <> '{NO_LABEL}' AND NOT precinct <=> '{NO_LABEL}'")
+        _judged(_labelled(_distinct(raw)))
         .groupBy("crime_against_category")
         .agg(F.expr("count(1) AS n_before"), F.expr("count_if(reason IS NULL) AS n_after"))
     )
 
 
+def compare_categories(merged: DataFrame, clean: DataFrame) -> DataFrame:
+    """`category_before_after` for reports that are already cleaned. Reads only their labels."""
+    before, after = (
+        rows.select("crime_against_category", F.lit(1).alias(name))
+        for rows, name in ((_labelled(_complete(merged)), "before"), (clean, "after"))
+    )
+    return (
+        union_all([before, after])
+        .groupBy("crime_against_category")
+        .agg(F.count("before").alias("n_before"), F.count("after").alias("n_after"))
+    )
+
+
 def rejected(raw: DataFrame) -> DataFrame:
     """The raw records that break a rule, unchanged, with the first such rule as `reason`."""
     require_columns(raw, REPORT_FIELDS, "the raw records")
@@ -141,6 +154,10 @@ def _distinct(raw: DataFrame) -> DataFrame:
     return _complete(raw).groupBy(*INCIDENT_COLUMNS).agg(F.count("*").alias("copies"))
 
 
+def _labelled(typed: DataFrame) -> DataFrame:
+    return typed.where(f"crime_against_category <> '{NO_LABEL}' AND NOT precinct <=> '{NO_LABEL}'")
+
+
 def _with_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({f"_{name}": parse_number(F.col(name)) for name in POSITION})
 

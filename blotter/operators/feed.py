@@ -35,7 +35,9 @@ def start_day(latest_day: date | None, lookback_days: int = 0) -> date:
 
 def fetch_days(feed: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The records whose offense falls on a day of the inclusive range."""
-    return feed.where(on_days(offense_time(), first_day, last_day))
+    # A valid time starts with its year, and that much of the test can be pushed into the scan.
+    years = F.col("offense_date").between(f"{first_day.year:04}-", f"{last_day.year:04}.")
+    return feed.where(years & on_days(offense_time(), first_day, last_day))
 
 
 def paginate(feed: DataFrame, first_day: date, last_day: date, page_size: int) -> DataFrame:

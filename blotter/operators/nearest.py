@@ -1,7 +1,8 @@
 """The nearest zone for a point, however far away, without comparing it with every edge.
 
-The occupied cells of ever finer grids inherit candidate edges from their parent cell, and drop
-each edge that is too far from the cell's centre to be the nearest for any point in the cell.
+Borders are cut into short stretches. The occupied cells of ever finer grids inherit stretches
+from their parent cell, and drop each one that is too far from the cell's centre to be the nearest
+for any point in the cell. Points then measure only the edges of their cell's stretches.
 """
 
 from itertools import pairwise
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geometry import is_located, shape_edges
 from blotter.operators.skew import lookup_join
-from blotter.runtime import checkpoint
+from blotter.runtime import checkpoint, measure
 from blotter.schemas import POSITION
 
 TIE_DEGREES = 1e-9
 
 # Cells per degree of the successive grids. The whole globe has about a thousand of the coarsest.
-_SCALES = (1 / 8, 16, 256)
+_SCALES = (1 / 8, 8, 128)
+_STRETCH_EDGES = 16
 _CELL = ["_column", "_row"]
+_STRETCH = ["zone_id", "first_edge"]
 
 
 def nearest_zone(points: DataFrame, zones: DataFrame) -> DataFrame:
@@ -27,15 +30,16 @@ def nearest_zone(points: DataFrame, zones: DataFrame) -> DataFrame:
     `distance_deg` is measured in the plane of degrees. Distances within `TIE_DEGREES` tie, and
     the lowest id wins. Without any zone geometry there are no rows.
     """
-    points = checkpoint(points.where(is_located()))
-    positions = points.select(*POSITION).distinct().withColumns(_cell(*POSITION, _SCALES[-1]))
-    candidates = _candidate_edges(checkpoint(positions.select(_CELL).distinct()), zones)
+    points, stretches = checkpoint(points.where(is_located())), measure(_stretches(zones))
+    positions = points.select(*POSITION).distinct().withColumns(_cell(_SCALES[-1]))
+    near = lookup_join(positions, _candidates(points, stretches.rows), _CELL)
     nearest = (
-        lookup_join(positions, candidates, _CELL)
+        lookup_join(near, stretches, _STRETCH)
+        .select(*POSITION, "zone_id", "neighbo", F.inline("edges"))
         .groupBy(*POSITION, "zone_id", "neighbo")
-        .agg(F.min(_distance(*POSITION)).alias("distance"))
+        .agg(F.min(_distance_to_edge()).alias("distance"))
         .withColumn("least", F.min("distance").over(Window.partitionBy(*POSITION)))
-        .where(f"distance <= least + {TIE_DEGREES}")
+        .where(F.col("distance") <= F.col("least") + TIE_DEGREES)
         .groupBy(*POSITION)
         .agg(
             F.expr("min(zone_id) AS zone_id"),
@@ -46,39 +50,52 @@ def nearest_zone(points: DataFrame, zones: DataFrame) -> DataFrame:
     return lookup_join(points, nearest, POSITION)
 
 
-def _candidate_edges(finest_cells: DataFrame, zones: DataFrame) -> DataFrame:
-    def cells_at(scale: float) -> DataFrame:
-        return finest_cells.withColumns(_cell(*_CELL, scale / _SCALES[-1])).distinct()
+def _stretches(zones: DataFrame) -> DataFrame:
+    """Runs of `edges`, each with one of its vertices (`x`, `y`) and its `reach` from there."""
+    starts = f"sequence(1, greatest(size(edges), 1), {_STRETCH_EDGES})"
+    middle = "get(edges, int(size(edges) / 2))"
+    ends = "greatest(hypot(e.x1 - x, e.y1 - y), hypot(e.x2 - x, e.y2 - y))"
+    return (
+        zones.select("zone_id", "neighbo", shape_edges("geometry.coordinates").alias("edges"))
+        .selectExpr("*", f"explode_outer({starts}) AS first_edge")
+        .withColumn("edges", F.slice("edges", "first_edge", _STRETCH_EDGES))
+        .selectExpr("*", f"{middle}.x1 AS x", f"{middle}.y1 AS y")
+        .selectExpr("*", f"array_max(transform(edges, e -> {ends})) AS reach")
+    )
 
-    def pruned(pairs: DataFrame, scale: float) -> DataFrame:
-        distance = _distance(f"(_column + 0.5d) / {scale}d", f"(_row + 0.5d) / {scale}d")
-        # A point is within half a diagonal of the centre, which bounds both distances it compares.
-        slack = 2**0.5 / scale + 2 * TIE_DEGREES
-        return (
-            pairs.withColumn("distance", distance)
-            .withColumn("least", F.min("distance").over(Window.partitionBy(_CELL)))
-            .where(F.col("distance") <= F.col("least") + slack)
-            .drop("distance", "least")
-        )
 
-    edges = zones.select("zone_id", "neighbo", F.inline(shape_edges("geometry.coordinates")))
-    coarsest = cells_at(_SCALES[0]).agg(F.collect_list(F.struct(*_CELL))).scalar()
-    candidates = pruned(edges.select("*", F.inline(coarsest)), _SCALES[0])
+def _candidates(points: DataFrame, stretches: DataFrame) -> DataFrame:
+    """For each occupied cell of the finest grid, the stretches that may be nearest to a point."""
+    occupied = points.withColumns(_cell(_SCALES[0])).agg(F.collect_set(F.struct(*_CELL))).scalar()
+    pairs = _pruned(stretches.select(*_STRETCH, "x", "y", "reach", F.inline(occupied)), _SCALES[0])
     for coarse, fine in pairwise(_SCALES):
-        children = cells_at(fine).withColumn("child", F.struct(*_CELL))
-        parents = children.withColumns(_cell(*_CELL, coarse / fine))
-        inherited = candidates.join(parents.hint("merge"), _CELL).drop(*_CELL)
-        candidates = pruned(inherited.select("*", "child.*").drop("child"), fine)
-    return candidates
+        child = F.struct(*(index.alias(name) for name, index in _cell(fine).items()))
+        children = points.withColumns(_cell(coarse)).select(*_CELL, child.alias("child")).distinct()
+        inherited = pairs.join(children.hint("merge"), _CELL).drop(*_CELL)
+        pairs = _pruned(inherited.select("*", "child.*").drop("child"), fine)
+    return pairs.select(*_CELL, *_STRETCH)
+
+
+def _pruned(pairs: DataFrame, scale: float) -> DataFrame:
+    to_vertex = F.hypot(
+        (F.col("_column") + 0.5) / scale - F.col("x"), (F.col("_row") + 0.5) / scale - F.col("y")
+    )
+    # A point is within half a diagonal of the centre, which bounds both distances it compares.
+    slack = 2**0.5 / scale + 2 * TIE_DEGREES
+    return (
+        pairs.withColumn("least", F.min(to_vertex).over(Window.partitionBy(_CELL)))
+        .where(to_vertex - F.col("reach") <= F.col("least") + slack)
+        .drop("least")
+    )
 
 
-def _cell(x: str, y: str, scale: float) -> dict[str, Column]:
-    return {"_column": F.expr(f"floor({x} * {scale}d)"), "_row": F.expr(f"floor({y} * {scale}d)")}
+def _cell(scale: float) -> dict[str, Column]:
+    return {name: F.floor(F.col(axis) * scale) for name, axis in zip(_CELL, POSITION, strict=True)}
 
 
-def _distance(x: str, y: str) -> Column:
-    """The distance from a point to the edge in `x1`, `y1`, `x2` and `y2`."""
-    dx, dy, px, py = "(x2 - x1)", "(y2 - y1)", f"({x} - x1)", f"({y} - y1)"
+def _distance_to_edge() -> Column:
+    """The distance from a row's position to the edge in `x1`, `y1`, `x2` and `y2`."""
+    dx, dy, px, py = "(x2 - x1)", "(y2 - y1)", "(longitude - x1)", "(latitude - y1)"
     along = f"try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})"
     clamped = f"least(greatest({along}, 0d), 1d)"
-    return F.expr(f"sqrt(pow({px} - {clamped} * {dx}, 2) + pow({py} - {clamped} * {dy}, 2))")
+    return F.expr(f"hypot({px} - {clamped} * {dx}, {py} - {clamped} * {dy})")

@@ -18,14 +18,14 @@ from blotter.runtime import checkpoint, measure, union_all
 from blotter.schemas import REPORT_FIELDS, STORED_FIELDS
 
 
-def parse_pages(pages: DataFrame, value_type: str = "string") -> DataFrame:
-    """Add `records`, the page's array of field maps, and the `fault` of a page that is not good.
+def parse_pages(pages: DataFrame, record_type: str = "map<string, string>") -> DataFrame:
+    """Add `records`, the page's array of objects, and the `fault` of a page that is not good.
 
     A page is good if its status is 200 and its body is a JSON array of objects only. Other pages
     have null `records`.
     """
     body = F.when(F.col("http_status") == 200, F.col("body"))
-    records = parse_json(body, f"array<map<string, {value_type}>>")
+    records = parse_json(body, f"array<{record_type}>")
     fault = F.expr("""
         CASE
             WHEN http_status IS NULL THEN 'no_response'
@@ -39,6 +39,12 @@ def parse_pages(pages: DataFrame, value_type: str = "string") -> DataFrame:
     )
 
 
+def check_pages(pages: DataFrame) -> DataFrame:
+    """Add the `fault` or `n_records` of each page. Skipping the values makes this much faster."""
+    checked = parse_pages(pages, "struct<unused: string>")
+    return checked.withColumn("n_records", F.array_size("records")).drop("records")
+
+
 def decode_records(parsed: DataFrame, fields: Sequence[str] = STORED_FIELDS) -> DataFrame:
     """One row per record of `parse_pages`, with its place in the page and `fields` as text.
 
@@ -73,14 +79,14 @@ class Fetches:
     def __init__(self, pages: DataFrame):
         self._pages = pages
         self._responses = checkpoint(
-            parse_pages(pages).selectExpr(
+            check_pages(pages).selectExpr(
                 "page_id",
                 "fetch_id",
                 "feed_day",
                 "page_offset",
                 "bigint(page_offset) + page_limit AS end_offset",
                 "fault",
-                "array_size(records) AS n_records",
+                "n_records",
             )
         )
         self._read = _walk(self._responses)
@@ -149,7 +155,7 @@ def _walk(responses: DataFrame) -> DataFrame:
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Every field name in the good pages, with when it was seen and how often null or not text."""
     fields = (
-        parse_pages(pages, "variant")
+        parse_pages(pages, "map<string, variant>")
         .select("feed_day", F.explode("records").alias("record"))
         .select("feed_day", F.explode("record").alias("name", "value"))
         .withColumn("kind", F.expr("coalesce(schema_of_variant(value), 'VOID')"))

@@ -68,21 +68,29 @@ class PolygonIndex:
         inside = f"coalesce({_IS_INSIDE}, {borders})"
         on_border = [F.expr(f"{_IS_INSIDE} IS NULL AND _odd IS NOT NULL AS on_border")]
         found = [*self.attributes, *(on_border if borders else [])]
-        if self.is_broadcast:
-            column, row = _cell_of_point(F.lit(self._shared_level))
-            same_cell = (column == F.col("_column")) & (row == F.col("_row"))
-            joined = points.join(F.broadcast(self._cells), same_cell & F.expr(inside), how)
-            return joined.select(*points.columns, *found)
-
+        match = self._match_in_place if self.is_broadcast else self._match_by_position
+        return match(points, F.expr(inside), found, how)
+
+    def _match_in_place(
+        self, points: DataFrame, inside: Column, found: list[str | Column], how: str
+    ) -> DataFrame:
+        column, row = _cell_of_point(F.lit(self._shared_level))
+        same_cell = (column == F.col("_column")) & (row == F.col("_row"))
+        joined = points.join(F.broadcast(self._cells), same_cell & inside, how)
+        return joined.select(*points.columns, *found)
+
+    def _match_by_position(
+        self, points: DataFrame, inside: Column, found: list[str | Column], how: str
+    ) -> DataFrame:
+        """Test each distinct position once, on every grid in use, and look the answers up."""
         positions = checkpoint(points.select(*POSITION).distinct())
         column, row = _cell_of_point(F.col("_level"))
-        levels = F.explode(F.lit(self._own_levels).cast("array<int>"))
-        probes = positions.withColumn("_level", levels).select(
+        probes = positions.withColumn("_level", F.explode(F.lit(self._own_levels))).select(
             "*", column.alias("_column"), row.alias("_row")
         )
         matches = salted_join(probes, self._cells, _CELL).where(inside).select(*POSITION, *found)
         joined = lookup_join(points, matches, POSITION, how)
-        return joined.select(*points.columns, *matches.columns[2:])
+        return joined.select(*points.columns, *matches.drop(*POSITION).columns)
 
     @cached_property
     def _cells(self) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.times import midnight, report_delay
+from blotter.functions.times import midnight, on_days, report_delay
 from blotter.operators.skew import lookup_join
 from blotter.runtime import checkpoint, union_all
 from blotter.schemas import TIME_COLUMNS, require_columns
@@ -52,6 +52,10 @@ class Selection:
         for list_name, expression in FACETS.values():
             chosen, value = getattr(self, list_name), F.expr(expression)
             tests.append(value.isNotNull() if chosen is None else value.isin(*chosen))
+        # Scans can skip data by a range of times, but not by a function of them.
+        if self.years and all(year in range(MINYEAR, MAXYEAR) for year in self.years):
+            first_day, last_day = date(min(self.years), 1, 1), date(max(self.years), 12, 31)
+            tests.append(on_days(F.col("offense_date"), first_day, last_day))
         return reduce(and_, tests)
 
     def selected(self, incidents: DataFrame) -> DataFrame:

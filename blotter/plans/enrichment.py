@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geometry import DEGREES, as_geometry, crs_name
 from blotter.operators import cleaning, parcels, zones
 from blotter.operators.polygons import PolygonIndex
-from blotter.plans.ingestion import run_daily_ingestion
+from blotter.plans.ingestion import ingest, rebuild_clean
 from blotter.plans.reports import TableReport, log, replace_with_report, stage_with_report
 from blotter.plans.store import Upsert
 from blotter.plans.warehouse import Warehouse
@@ -88,16 +88,15 @@ def rezone(
 def run_first_load(
     warehouse: Warehouse, feed: DataFrame, zone_rows: DataFrame, as_of: date | None = None
 ) -> DataFrame:
-    """Run ingestion, cleaning and enrichment in order, and return each zone's total."""
+    """Fill an empty warehouse: ingest, clean and enrich in order. Returns each zone's total."""
     if zone_rows.isEmpty():
         raise NoZonesError("there are no zones")
-    (ingested, _), index = run_together(
-        warehouse.spark,
-        lambda: run_daily_ingestion(warehouse, feed, as_of),
-        lambda: zones.zone_index(zone_rows),
-    )
     store = warehouse.store
+    ingested, index = run_together(
+        warehouse.spark, lambda: ingest(store, feed, as_of), lambda: zones.zone_index(zone_rows)
+    )
     log.info("%s", TableReport(store.table.path, ingested.inserted, store.read().columns))
+    rebuild_clean(warehouse)
     rebuild_enriched(warehouse, index)
     return zones.with_name_totals(zone_rows.select("zone_id", "neighbo"), warehouse.enriched.read())
 

@@ -73,7 +73,10 @@ def run_daily_ingestion(
     """
     require_columns(feed, REPORT_FIELDS, "the feed")
     require_columns(warehouse.store.read(), REPORT_FIELDS, "the raw store")
-    return ingest(warehouse.store, feed, as_of, lookback_days), rebuild_clean(warehouse)
+    ingested = ingest(warehouse.store, feed, as_of, lookback_days)
+    cleaned = rebuild_clean(warehouse)
+    publish_category_shift(warehouse)
+    return ingested, cleaned
 
 
 def ingest(
@@ -132,15 +135,15 @@ def ingest_from_source(
 
 
 def rebuild_clean(warehouse: Warehouse) -> CleaningRun:
-    """Replace the clean table, and its table of categories before and after, from the store."""
-    reports, funnel = warehouse.store.read(), Observation()
-    categories = cleaning.category_before_after(reports, may_repeat=False)
-    run, _ = run_together(
-        warehouse.spark,
-        lambda: _replace_clean(warehouse, cleaning.clean_reports(reports, funnel), funnel),
-        lambda: warehouse.table("category_before_after").replace(categories),
-    )
-    return run
+    """Replace the clean table from the whole store."""
+    funnel = Observation()
+    return _replace_clean(warehouse, cleaning.clean_reports(warehouse.store.read(), funnel), funnel)
+
+
+def publish_category_shift(warehouse: Warehouse) -> None:
+    """Replace the table that shows how cleaning changed the crime-against distribution."""
+    categories = cleaning.compare_categories(warehouse.store.read(), warehouse.clean.read())
+    warehouse.table("category_before_after").replace(categories)
 
 
 def clean_unmerged(warehouse: Warehouse, records: DataFrame) -> CleaningRun:

@@ -15,3 +15,8 @@ QUERIES: dict[str, Query] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def purpose_of(name: str) -> str:
+    """What a query is for, in one line."""
+    return (QUERIES[name].__doc__ or "").partition("\n")[0]

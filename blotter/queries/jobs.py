@@ -10,11 +10,12 @@ from blotter.operators.selection import Selection
 from blotter.plans import dashboard, enrichment, ingestion
 from blotter.plans.warehouse import Warehouse
 from blotter.queries.defaults import AS_OF, BOUNDARY_FILE
-from blotter.runtime import run_together
+from blotter.runtime import checkpoint, run_together
 from blotter.schemas import INCIDENT_COLUMNS, REPORT_FIELDS, STORED_FIELDS
 from blotter.sources import enriched_csv, geojson
 from blotter.sources.inputs import load_documents, load_for_parsing, load_table
 
+ANALYTICS_SELECTION = Selection(years=(2024, 2025, 2026))
 EXPORT_SELECTION = Selection(
     years=(2025, 2026), precincts=("Saltgate", "Midwharf", "Kilnside", "Overmoor")
 )
@@ -116,7 +117,7 @@ def rezone_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_analytics_job(
-    spark: SparkSession, data_dir: str, selection: Selection = Selection(years=(2024, 2025, 2026))
+    spark: SparkSession, data_dir: str, selection: Selection = ANALYTICS_SELECTION
 ) -> DataFrame:
     """Publish every panel of the analytics tab from the archived CSV, and return their counts."""
     enriched = _dashboard_rows(spark, data_dir)
@@ -126,7 +127,7 @@ def dashboard_analytics_job(
 def dashboard_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the map tab's zone and point layers, and return each zone's totals."""
     zone_rows = geojson.zones_of(geojson.parse_files(_boundary_file(spark, data_dir)))
-    enriched = _dashboard_rows(spark, data_dir)
+    enriched = checkpoint(_dashboard_rows(spark, data_dir))
     layer = dashboard.publish_map(Warehouse.scratch(spark), enriched, zone_rows)
     return layer.selectExpr("zone_id AS feature_index", "neighbo", "n", "n_points")
 

@@ -10,6 +10,7 @@ from blotter.functions.parsing import parse_number, parse_time
 from blotter.functions.times import DAY, HOUR, SECOND, WEEK, elapsed_micros, floor_div, micros
 from blotter.operators.polygons import PolygonIndex
 from blotter.plans.warehouse import Warehouse
+from blotter.runtime import checkpoint
 from blotter.schemas import POSITION, REPORT_FIELDS, VIOLENT_CRIME
 from blotter.streaming.batches import add_to_totals, first_sightings, start_batches
 
@@ -26,8 +27,8 @@ def start_distinct_records(
     """Append each distinct combination of the report fields once, however late its copies come."""
     table = warehouse.table(DISTINCT_RECORDS)
     distinct = first_sightings(records.select(*REPORT_FIELDS))
-    checkpoint = warehouse.stream_checkpoint(DISTINCT_RECORDS)
-    return start_batches(distinct, checkpoint, table.append, table, interval)
+    progress = warehouse.stream_checkpoint(DISTINCT_RECORDS)
+    return start_batches(distinct, progress, table.append, table, interval)
 
 
 def start_lateness(
@@ -48,8 +49,8 @@ def start_lateness(
         )
         add_to_totals(table, figures, ["received_day"], label, {"max_lag_seconds": F.max})
 
-    checkpoint = warehouse.stream_checkpoint(LATENESS)
-    return start_batches(first_sightings(arrivals), checkpoint, apply, table, interval)
+    progress = warehouse.stream_checkpoint(LATENESS)
+    return start_batches(first_sightings(arrivals), progress, apply, table, interval)
 
 
 def start_zone_flow(
@@ -71,10 +72,12 @@ def start_zone_flow(
     window = F.window("received_at", f"{length // SECOND} seconds", f"{slide // SECOND} seconds")
 
     def apply(batch: DataFrame, label: str) -> None:
-        figures = index.join(batch, "inner").select(
+        # The batch must be read whole for its state to be committed. Left to the join, it would be
+        # skipped if there are no zones and read repeatedly if there are very many.
+        figures = index.join(checkpoint(batch), "inner").select(
             "zone_id", window["start"].alias("window_start"), F.lit(1).alias("n"), "n_violent"
         )
         add_to_totals(table, figures, ["zone_id", "window_start"], label)
 
-    checkpoint = warehouse.stream_checkpoint(ZONE_FLOW)
-    return start_batches(first_sightings(arrivals), checkpoint, apply, table, interval)
+    progress = warehouse.stream_checkpoint(ZONE_FLOW)
+    return start_batches(first_sightings(arrivals), progress, apply, table, interval)

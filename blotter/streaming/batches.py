@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from blotter.runtime import union_all
+from blotter.runtime import is_local, union_all
 from blotter.sources.published import Table
 
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -64,7 +64,7 @@ def start_batches(
             apply(batch, label)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _unless_set(stream.sparkSession, _DISK_STATE):
+    with _state_defaults(stream.sparkSession):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
@@ -75,8 +75,12 @@ def start_batches(
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a moment those `defaults` on which the session has no opinion."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """While a stream starts, fill in the settings for its state that the session leaves open."""
+    defaults = dict(_DISK_STATE)
+    if is_local(spark):
+        # Each partition is a state store that is committed with every batch, even when empty.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     added = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in added:
         spark.conf.set(name, defaults[name])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.operators.pages import decode_records, parse_pages
+from blotter.operators.pages import check_pages, decode_records, parse_pages
 from blotter.plans.warehouse import Warehouse
 from blotter.runtime import run_together, union_all
 from blotter.schemas import REPORT_KEY
@@ -25,19 +25,18 @@ def start_decoding(
     tables = {name: warehouse.table(name) for name in (RECORDS, QUARANTINE, PAGE_LOG)}
 
     def apply(batch: DataFrame, label: str) -> None:
-        parsed = parse_pages(batch)
         outputs = {
-            RECORDS: decode_records(parsed),
-            QUARANTINE: parsed.where("fault IS NOT NULL").drop("records"),
-            PAGE_LOG: parsed.drop("records", "body"),
+            RECORDS: decode_records(parse_pages(batch)),
+            QUARANTINE: check_pages(batch).where("fault IS NOT NULL").drop("n_records"),
+            PAGE_LOG: batch.drop("body"),
         }
         due = [name for name in tables if not tables[name].has_label(label)]
         writes = (partial(tables[name].stage_rows, outputs[name], APPEND, label) for name in due)
         for name, version in zip(due, run_together(warehouse.spark, *writes), strict=True):
             tables[name].publish(version)
 
-    checkpoint = warehouse.stream_checkpoint(RECORDS)
-    return start_batches(pages, checkpoint, apply, tables[PAGE_LOG], interval)
+    progress = warehouse.stream_checkpoint(RECORDS)
+    return start_batches(pages, progress, apply, tables[PAGE_LOG], interval)
 
 
 def landing_summary(warehouse: Warehouse) -> DataFrame:
@@ -45,9 +44,10 @@ def landing_summary(warehouse: Warehouse) -> DataFrame:
     reports = (
         warehouse.table(RECORDS).read().groupBy("feed_day", REPORT_KEY).agg(F.count("*").alias("n"))
     )
-    pages = warehouse.table(PAGE_LOG).read().select("feed_day", "page_id", "fault")
+    pages = warehouse.table(PAGE_LOG).read().select("feed_day", "page_id")
+    bad_pages = warehouse.table(QUARANTINE).read().select("feed_day", "fault")
     return (
-        union_all([pages, reports])
+        union_all([pages, bad_pages, reports])
         .groupBy("feed_day")
         .agg(
             F.expr("count(page_id) - count(fault) AS good_pages"),

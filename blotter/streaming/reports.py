@@ -37,8 +37,8 @@ def start_upserts(
             follow(warehouse, upsert)
         store.publish(upsert)
 
-    checkpoint = warehouse.stream_checkpoint("upserts")
-    return start_batches(records, checkpoint, apply, store.table, interval)
+    progress = warehouse.stream_checkpoint("upserts")
+    return start_batches(records, progress, apply, store.table, interval)
 
 
 def follow_incidents(index: PolygonIndex) -> Follower:

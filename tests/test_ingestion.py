@@ -97,6 +97,7 @@ def test_the_daily_run_resumes_after_the_latest_valid_offense(spark, tmp_path):
     assert (run.start_day, run.end_day, run.inserted) == (date(2025, 3, 2), MARCH_5, 1)
     assert (cleaned.funnel["rows_loaded"], cleaned.table.n_rows) == (3, 2)
     assert {row.report_number for row in cleaned.table.preview} == {"old", "last moment"}
+    assert rows_of(warehouse.table("category_before_after").read()) == [("PROPERTY", 3, 2)]
 
     assert ingestion.ingest(warehouse.store, records, MARCH_5).upsert is None
     assert ingestion.ingest(warehouse.store, records, MARCH_5, lookback_days=5).inserted == 1

@@ -31,8 +31,9 @@ def test_zone_join_does_not_shuffle_incidents(spark, data_dir, capsys):
     assert "ReadSchema: struct<report_number:string,longitude:double,latitude:double>" in plan
 
 
-def test_label_filters_reach_the_scan(spark, data_dir, capsys):
+def test_filters_reach_the_scan(spark, data_dir, capsys):
     QUERIES["facet_filter"](spark, data_dir).explain("formatted")
     pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
     assert "In(offense_sub_category" in pushed
     assert "IsNotNull(precinct)" in pushed
+    assert "GreaterThanOrEqual(offense_date,2024-01-01" in pushed

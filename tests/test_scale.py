@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter import runtime
 from blotter.operators.components import connected_components
 from blotter.operators.ordered import OrderedGroups
-from blotter.operators.skew import lookup_join, salted_join
+from blotter.operators.skew import lookup_join, salted_join, with_shard
 from tests.build import frame
 from tests.compare import in_order, rows_of
 
@@ -44,6 +44,14 @@ def test_salting_spreads_a_hot_key(spark, as_if_large):
     assert largest_partition_share(joined) < 0.8
 
 
+def test_only_large_groups_are_sharded(spark, as_if_large):
+    rows = with_shard(spark.range(103).selectExpr("id", "id < 100 AS is_hot"), ["is_hot"])
+    sizes = Counter((row.is_hot, row.shard) for row in rows.collect())
+    assert sizes[False, 0] == 3
+    assert sizes.total() == 103
+    assert max(sizes.values()) <= 3 * runtime.task_row_limit(spark)
+
+
 def test_salted_join_refuses_what_it_cannot_do_right(spark):
     ids = spark.range(3)
     with pytest.raises(ValueError, match="unmatched right rows"):

@@ -11,6 +11,7 @@ from blotter.plans.warehouse import Warehouse
 from blotter.sources.published import Output
 from blotter.streaming import arrivals, bursts, landing, reports
 from blotter.streaming.batches import read_landed
+from blotter.streaming.replay import replay
 from tests import build
 from tests.build import amendment, page, record
 from tests.compare import rows_of
@@ -148,6 +149,19 @@ def test_windows_include_their_start_but_not_their_end(spark, warehouse, deliver
     ]
 
 
+def test_the_zone_flow_runs_without_any_zone(spark, warehouse, deliver):
+    index = zone_index(build.zones(spark, []))
+    rows = build.feed(spark, record("A"))
+    deliver(lambda records: arrivals.start_zone_flow(records, warehouse, index), rows)
+    assert warehouse.table(arrivals.ZONE_FLOW).read().isEmpty()
+
+
+def test_replaying_an_empty_table_publishes_an_empty_result(spark, warehouse):
+    replay(build.feed(spark), lambda records: arrivals.start_lateness(records, warehouse))
+    assert warehouse.table(arrivals.LATENESS).read().isEmpty()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_bad_pages_are_set_aside_without_stopping(spark, warehouse, deliver_with_crash):
     good = page(0, [{"REPORT_NUMBER": "A"}, {"report_number": "A"}, {"report_number": None}])
     # The cut-off body is made up for the test.
