@@ -115,7 +115,8 @@ def patrol_centers(
 def beat_clusters(incidents: DataFrame, k: int = 4) -> DataFrame:
     """Beats in `k` groups by their shares of sub-categories, with the distance to their centre.
 
-    Groups are numbered in the order of their first beats.
+    Groups are numbered in the order of their first beats. Like any k-means model, the centres
+    take one number per feature, here per sub-category, whatever the number of incidents.
     """
     counts = measure(
         count_by(incidents.where(F.col("beat") != NO_LABEL), "beat", "offense_sub_category"),

@@ -46,6 +46,11 @@ class Selection:
     precincts: Sequence[str] | None = None
     first_year: int = FIRST_YEAR
 
+    def __post_init__(self) -> None:
+        for list_name, _ in FACETS.values():
+            if isinstance(getattr(self, list_name), str):
+                raise TypeError(f"{list_name} must be a list of values, not one text")
+
     def passes(self) -> Column:
         """Whether an incident passes all six filters."""
         tests = []

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import SECOND, report_delay
 from blotter.operators.skew import lookup_join
+from blotter.runtime import in_few_tasks
 from blotter.schemas import REPORT_KEY
 
 # 2 ** 14 registers give a standard error of 0.8% in at most 16 KB.
@@ -19,7 +20,8 @@ _QUANTILE_ACCURACY = 10_000
 def monthly_report_sketches(feed: DataFrame) -> DataFrame:
     """Per precinct and month of arrival, the number of records and a sketch of their reports."""
     return (
-        feed.where(f"{REPORT_KEY} IS NOT NULL AND precinct IS NOT NULL")
+        in_few_tasks(feed)
+        .where(f"{REPORT_KEY} IS NOT NULL AND precinct IS NOT NULL")
         .groupBy("precinct", F.expr("trunc(date(received_at), 'month') AS month"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -45,7 +47,8 @@ def delay_quantiles(incidents: DataFrame, percents: Sequence[int] = (50, 90, 99)
     """Per sub-category, approximate percentiles of the seconds from offense to report."""
     delay, fractions = report_delay(SECOND), [percent / 100 for percent in percents]
     return (
-        incidents.where("offense_sub_category IS NOT NULL AND report_date_time >= offense_date")
+        in_few_tasks(incidents)
+        .where("offense_sub_category IS NOT NULL AND report_date_time >= offense_date")
         .groupBy("offense_sub_category")
         .agg(
             F.count("*").alias("n"),
@@ -72,7 +75,8 @@ def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> D
     most_reported = min(math.ceil(1 / (share - error)), tracked)
     cut = share - error / 2
     return (
-        rows.where(F.col(column).isNotNull())
+        in_few_tasks(rows)
+        .where(F.col(column).isNotNull())
         .selectExpr("count(1) AS total", f"approx_top_k({column}, {most_reported}, {tracked}) top")
         .selectExpr("total", f"inline(top) AS ({column}, n_estimate)")
         .where(F.col("n_estimate") >= cut * F.col("total"))

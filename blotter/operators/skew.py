@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.runtime import Measured, measure, shuffle_partitions, task_row_limit
+from blotter.runtime import Measured, in_few_tasks, measure, shuffle_partitions, task_row_limit
 from blotter.schemas import quoted
 
 # A key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
@@ -59,7 +59,7 @@ def salted_join(
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the hot keys, found in one pass with a frequent-items sketch of fixed size."""
     total, frequent = (
-        rows.select(F.xxhash64(*keys).alias("key"))
+        in_few_tasks(rows.select(F.xxhash64(*keys).alias("key")))
         .selectExpr("count(1)", f"approx_top_k(key, {HOT_ONE_IN}, {_TRACKED_KEYS})")
         .first()
     )

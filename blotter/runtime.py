@@ -82,6 +82,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Merge input splits to a few per core, without a shuffle.
+
+    Every task makes a sketch of its own, and one task has to combine them all.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), 3 * spark.sparkContext.defaultParallelism))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -129,10 +129,10 @@ class Table(Output):
         return self._newest(found).where("_deleted IS NOT TRUE").drop("_deleted")
 
     def read_version(self, *versions: Version) -> DataFrame:
-        """The rows that were written as the given versions, published or not."""
-        schema = self._schemas.get(versions[0].path) if len(versions) == 1 else None
-        reader = self.spark.read.option("mergeSchema", len(versions) > 1)
-        return (reader.schema(schema) if schema else reader).parquet(*(v.path for v in versions))
+        """The rows that were written as some versions of one schema, published or not."""
+        schema = self._schemas.get(versions[-1].path)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*(version.path for version in versions))
 
     def replace(self, rows: DataFrame, label: str = "") -> Version:
         """Publish `rows` as the whole table."""

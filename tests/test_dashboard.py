@@ -59,6 +59,11 @@ def test_select_all_drops_nulls_and_an_empty_list_drops_everything(incidents):
     assert numbers(Selection(precincts=[]).selected(incidents)) == []
 
 
+def test_a_bare_text_is_not_taken_for_a_list_of_letters():
+    with pytest.raises(TypeError, match="precincts"):
+        Selection(precincts="P1")
+
+
 def test_options_follow_only_the_earlier_filters(spark, incidents, any_size):
     views = frame(
         spark,
