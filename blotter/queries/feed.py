@@ -9,7 +9,7 @@ from blotter.operators import cleaning, feed, merge, pages
 from blotter.plans.reports import describe, log_metrics
 from blotter.queries.defaults import AS_OF
 from blotter.schemas import REPORT_FIELDS, STORED_FIELDS
-from blotter.sources.inputs import load_documents, load_for_parsing, load_table
+from blotter.sources.inputs import load_documents, load_spread, load_table
 from blotter.sources.paged_feed import PAGE_SIZE
 
 
@@ -17,7 +17,7 @@ def feed_page_decode(
     spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """One row per record of the landed pages, up to each fetch's first gap or empty page."""
-    fetches = pages.Fetches(load_for_parsing(spark, data_dir, "feed_pages"))
+    fetches = pages.Fetches(load_spread(spark, data_dir, "feed_pages"))
     faults = fetches.bad_pages().groupBy("fault").count()
     by_fault = F.expr("map_from_entries(collect_list(struct(fault, count))) AS by_fault")
     log_metrics("pages that are not good", faults.agg(by_fault))
@@ -26,17 +26,17 @@ def feed_page_decode(
 
 def feed_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fetch of the paged source, whether it is complete and where it must resume."""
-    return pages.Fetches(load_for_parsing(spark, data_dir, "feed_pages")).audit()
+    return pages.Fetches(load_spread(spark, data_dir, "feed_pages")).audit()
 
 
 def bad_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response that cannot be decoded, with its fault."""
-    return pages.Fetches(load_for_parsing(spark, data_dir, "feed_pages")).bad_pages()
+    return pages.Fetches(load_spread(spark, data_dir, "feed_pages")).bad_pages()
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that the source has sent, when it appeared, and how often null or not text."""
-    return pages.schema_drift(load_for_parsing(spark, data_dir, "feed_pages"))
+    return pages.schema_drift(load_spread(spark, data_dir, "feed_pages"))
 
 
 def feed_day_paging(

@@ -13,7 +13,7 @@ from blotter.queries.defaults import AS_OF, BOUNDARY_FILE
 from blotter.runtime import checkpoint, run_together
 from blotter.schemas import INCIDENT_COLUMNS, REPORT_FIELDS, STORED_FIELDS
 from blotter.sources import enriched_csv, geojson
-from blotter.sources.inputs import load_documents, load_for_parsing, load_table
+from blotter.sources.inputs import load_documents, load_spread, load_table
 
 ANALYTICS_SELECTION = Selection(years=(2024, 2025, 2026))
 EXPORT_SELECTION = Selection(
@@ -41,7 +41,7 @@ def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_pages_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the records of the landed JSON pages into the store, and mark what that touched."""
     warehouse = _warehouse_with_store(spark, data_dir)
-    run = ingestion.ingest_pages(warehouse, load_for_parsing(spark, data_dir, "feed_pages"))
+    run = ingestion.ingest_pages(warehouse, load_spread(spark, data_dir, "feed_pages"))
     return warehouse.store.read_with_outcome(run.upsert).select(*STORED_FIELDS, "outcome")
 
 
@@ -150,5 +150,5 @@ def _boundary_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dashboard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = load_for_parsing(spark, data_dir, "dashboard_lines")
+    lines = load_spread(spark, data_dir, "dashboard_lines")
     return enriched_csv.usable_lines(enriched_csv.parse_lines(lines))

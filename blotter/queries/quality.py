@@ -10,7 +10,7 @@ from blotter.plans.warehouse import Warehouse
 from blotter.runtime import checkpoint, union_all
 from blotter.schemas import POSITION, REPORT_FIELDS, REPORT_KEY
 from blotter.sources import enriched_csv
-from blotter.sources.inputs import load_for_parsing, load_table
+from blotter.sources.inputs import load_spread, load_table
 
 
 def clean_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def label_hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived CSV lines as a typed table, without malformed lines and unusable times."""
-    parsed = enriched_csv.parse_lines(load_for_parsing(spark, data_dir, "dashboard_lines"))
+    parsed = enriched_csv.parse_lines(load_spread(spark, data_dir, "dashboard_lines"))
     table = Warehouse.scratch(spark).table("parsed_lines")
     replace_with_report(table, parsed, **enriched_csv.line_losses())
     return enriched_csv.usable_lines(table.read())

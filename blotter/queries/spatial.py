@@ -9,7 +9,7 @@ from blotter.operators.polygons import PolygonIndex
 from blotter.plans import dashboard, enrichment
 from blotter.plans.warehouse import Warehouse
 from blotter.schemas import POSITION, REPORT_KEY
-from blotter.sources.inputs import load_for_parsing, load_table
+from blotter.sources.inputs import load_spread, load_table
 
 
 def zone_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,19 +66,19 @@ def zone_choropleth_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_geometry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's first fault, or its numbers of polygons, holes and positions."""
-    return parcels.describe(parcels.decode(load_for_parsing(spark, data_dir, "parcels")))
+    return parcels.describe(parcels.decode(load_spread(spark, data_dir, "parcels")))
 
 
 def parcel_reproject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the parcels in degrees, and return each position in degrees and in web Mercator."""
-    decoded = enrichment.check_parcels(load_for_parsing(spark, data_dir, "parcels"))
+    decoded = enrichment.check_parcels(load_spread(spark, data_dir, "parcels"))
     enrichment.publish_parcels(Warehouse.scratch(spark), decoded)
     return parcels.positions(decoded)
 
 
 def parcel_spatial_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident with each usable parcel that contains it, or with nulls if none does."""
-    decoded = enrichment.check_parcels(load_for_parsing(spark, data_dir, "parcels"))
+    decoded = enrichment.check_parcels(load_spread(spark, data_dir, "parcels"))
     index = PolygonIndex(parcels.in_degrees(decoded).select("parcel_id", "land_use", "shape"))
     points = load_table(spark, data_dir, "incidents").select(REPORT_KEY, *POSITION)
     return index.join(points).drop(*POSITION)

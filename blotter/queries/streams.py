@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators.zones import zone_index
 from blotter.plans.warehouse import Warehouse
 from blotter.schemas import INCIDENT_COLUMNS, STORED_FIELDS
-from blotter.sources.inputs import load_documents, load_for_parsing, load_table
+from blotter.sources.inputs import load_documents, load_spread, load_table
 from blotter.streaming import arrivals, bursts, landing, reports
 from blotter.streaming.replay import replay
 
@@ -78,10 +78,10 @@ def stream_address_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed day, the pages decoded or quarantined as they landed, and the records they held."""
     warehouse = Warehouse.scratch(spark)
-    pages = load_for_parsing(spark, data_dir, "feed_pages")
+    pages = load_spread(spark, data_dir, "feed_pages")
     replay(pages, lambda landed: landing.start_decoding(landed, warehouse))
     return landing.landing_summary(warehouse)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "feed_records")
+    return load_spread(spark, data_dir, "feed_records")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.schemas import TABLE_SCHEMAS, require_columns
 from blotter.sources.files import Folder
 
-# Spark splits files no finer than `_SPLIT_BYTES`; parsing pays for a task from `_TASK_BYTES` on.
+# Spark splits files no finer than `_SPLIT_BYTES`; slow work pays for a task from `_TASK_BYTES` on.
 _SPLIT_BYTES = 4 * 1024 * 1024
 _TASK_BYTES = 128 * 1024
 
@@ -25,15 +25,16 @@ def load_table(
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
-def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`load_table` for JSON or CSV text, which is small on disk but slow to parse.
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`load_table` for work that is slow for its size on disk, such as parsing JSON.
 
-    A table too small to give every core a split is spread over the cores first.
+    A table so small that its splits would leave most cores idle is spread over the cores first.
     """
     rows = load_table(spark, data_dir, name)
     size = Folder(spark, f"{data_dir}/{name}.parquet").size()
     n_tasks = min(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
-    return rows.repartition(n_tasks) if n_tasks > size // _SPLIT_BYTES + 1 else rows
+    n_splits = size // _SPLIT_BYTES + 1
+    return rows.repartition(n_tasks) if n_tasks > 2 * n_splits else rows
 
 
 def load_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
