@@ -23,6 +23,12 @@ def test_query_equals_its_statement(spark, data_dir, capsys, name):
         assert operator not in plan
 
 
+def test_groups_stay_whole_after_a_union_of_shuffled_joins(spark, data_dir, as_if_large):
+    name = "incremental_enrichment_refresh"
+    _, expected = run_sql(STATEMENTS[name], data_dir)
+    assert_same_rows(QUERIES[name](spark, data_dir).collect(), expected)
+
+
 def test_zone_join_does_not_shuffle_incidents(spark, data_dir, capsys):
     QUERIES["zone_spatial_join"](spark, data_dir).explain("formatted")
     plan = capsys.readouterr().out
