@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from blotter.runtime import Measured, in_few_tasks, measure, shuffle_partitions, task_row_limit
 from blotter.schemas import quoted
 
-# A key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
-HOT_ONE_IN = 200
-# The frequent-items sketch is off by at most 3.5 / _TRACKED_KEYS of the rows.
+# A frequent-items sketch that tracks n keys is off by at most 3.5 / n of the rows.
 _TRACKED_KEYS = 4096
+_MOST_TRACKED_KEYS = 1_000_000
 
 
 def lookup_join(
@@ -57,13 +56,18 @@ def salted_join(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the hot keys, found in one pass with a frequent-items sketch of fixed size."""
+    """Hashes of the keys that would fill over half of an average task by themselves.
+
+    There are at most two per shuffle partition, and a frequent-items sketch finds them in one pass.
+    """
+    one_in = min(2 * shuffle_partitions(rows.sparkSession), _MOST_TRACKED_KEYS)
+    tracked = min(max(8 * one_in, _TRACKED_KEYS), _MOST_TRACKED_KEYS)
     total, frequent = (
         in_few_tasks(rows.select(F.xxhash64(*keys).alias("key")))
-        .selectExpr("count(1)", f"approx_top_k(key, {HOT_ONE_IN}, {_TRACKED_KEYS})")
+        .selectExpr("count(1)", f"approx_top_k(key, {one_in}, {tracked})")
         .first()
     )
-    return [key for key, count in frequent or () if count > 1 and count * HOT_ONE_IN > total]
+    return [key for key, count in frequent or () if count > 1 and count * one_in > total]
 
 
 def with_shard(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,8 +19,11 @@ from blotter.schemas import quoted
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.blotter.broadcastBytes"
 TASK_ROWS_SETTING = "spark.blotter.taskRows"
+PART_BYTES_SETTING = "spark.blotter.partBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_TASK_ROWS = 200_000
+DEFAULT_PART_BYTES = 128 * 1024 * 1024
+_LEAST_TASK_BYTES = 4 * 1024 * 1024
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -77,6 +80,11 @@ def task_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def part_size(spark: SparkSession) -> int:
+    """The bytes of a published table that a lookup of one key may have to read per version."""
+    return int(spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -124,7 +132,10 @@ class Measured:
 
 
 def measure(rows: DataFrame, **metrics: Column) -> Measured:
-    """Checkpoint `rows`, taking their size and the aggregates in `metrics` in the same pass."""
+    """Checkpoint `rows`, taking their size and the aggregates in `metrics` in the same pass.
+
+    Tiny partitions are read back together, but never in fewer tasks than there are cores.
+    """
     observation = Observation()
     observed = rows.observe(
         observation,
@@ -134,7 +145,9 @@ def measure(rows: DataFrame, **metrics: Column) -> Measured:
     )
     stored = checkpoint(observed)
     values = dict(observation.get)
-    return Measured(stored, values.pop("_count"), values.pop("_size"), values)
+    count, size = values.pop("_count"), values.pop("_size")
+    n_tasks = max(2, rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    return Measured(stored.coalesce(n_tasks), count, size, values)
 
 
 def total_bytes(fields: Iterable[T.StructField]) -> Column:
@@ -152,6 +165,8 @@ def _bytes(value: str, kind: T.DataType, depth: int = 0) -> str:
     if isinstance(kind, T.MapType):
         entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
         return _bytes(f"map_entries({value})", T.ArrayType(entry), depth)
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.IntegralType):
+        return f"24 + 8L * coalesce(array_size({value}), 0)"
     if isinstance(kind, T.ArrayType):
         total, item = f"_total{depth}", f"_item{depth}"
         each = _bytes(item, kind.elementType, depth + 1)
@@ -161,11 +176,13 @@ def _bytes(value: str, kind: T.DataType, depth: int = 0) -> str:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; absent columns are null."""
-    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    # Spark 4.1 may plan on a union keeping its inputs' partitioning and then, with reused
-    # shuffles, run it without. Groups above it come out split, so that shortcut is turned off.
-    union.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
-    return union
+    first, *others = frames
+    if others:
+        # Spark 4.1 may plan on a union keeping its inputs' partitioning and then, with reused
+        # shuffles, run it without. Groups above it come out split. One input that has no rows
+        # and no partitioning rules that shortcut out.
+        others.append(first.sparkSession.range(0, 0, 1, 1).drop("id"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, first)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
