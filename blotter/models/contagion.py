@@ -27,9 +27,11 @@ from blotter.runtime import measure
 LAG_BANDS = ((1, 1), (2, 3), (4, 7), (8, 14))
 # The number of cells at each distance from an incident's own.
 REACHES = {"same_cell": 1, "next_cells": 8}
-MAX_PASSES = 30
+MAX_PASSES = 200
 # The fit stops once a step would gain less than this in log-likelihood.
 _LEAST_GAIN = 0.05
+# A cell's level is refined until it changes by less than this share.
+_LEVEL_TOLERANCE = 1e-11
 _RATE_DAYS = 364
 # Each cell's level is pulled towards the mean with the weight of this many incidents. That keeps
 # sparse cells from a level of 0, where the likelihood has a kink.
@@ -146,8 +148,8 @@ def _maximize(histories: DataFrame, chances: np.ndarray, mean_level: float) -> n
             step[term] = max(step[term] + pull, -effects[term])
         effects = np.round(effects + step, 10)
         if gradient @ step / 2 < _LEAST_GAIN:
-            break
-    return effects
+            return effects
+    raise RuntimeError(f"the contagion model did not converge in {MAX_PASSES} passes")
 
 
 def _cell_pass(effects: np.ndarray, mean_level: float, per_cell: bool = False) -> Callable:
@@ -166,8 +168,9 @@ def _cell_pass(effects: np.ndarray, mean_level: float, per_cell: bool = False) -
             excited = exposure @ effects
 
             level = totals = np.bincount(cell, n)
-            for _ in range(20):
-                usual = level[cell] * share
+            previous = np.zeros(len(level))
+            while (np.abs(level - previous) > _LEVEL_TOLERANCE * level).any():
+                previous, usual = level, level[cell] * share
                 background = np.bincount(cell, n * usual / (usual + excited))
                 level = (background + _PRIOR_INCIDENTS) / (1 + _PRIOR_INCIDENTS / mean_level)
             if per_cell:

@@ -1,7 +1,8 @@
 """Expected numbers of offenses, per precinct and day or per grid cell and period.
 
-Both forecasts share one city-wide curve of weekday, season and trend, fitted to the daily totals.
-Each precinct or cell then gets its part of that curve from sums that Spark takes in one pass.
+Both forecasts share one city-wide curve of weekday, season and trend, fitted to the totals of every
+day since the first offense. Each precinct or cell then gets its part of that curve from sums that
+Spark takes in one pass.
 """
 
 from dataclasses import dataclass
@@ -18,50 +19,70 @@ from blotter.operators.ordered import OrderedGroups
 from blotter.operators.panels import count_by
 from blotter.runtime import checkpoint, measure
 
-HISTORY_DAYS = 728
 _YEAR_DAYS = 365.25
 # How much evidence, in incidents, a precinct needs before its own rhythm and trend count for half.
 _PRIOR_INCIDENTS = 400
 _CELL_HALF_LIFE_DAYS = 730
 _NEIGHBOR_SHARE = 0.1
+_TOLERANCE = 1e-9
+_MAX_STEPS = 200
 
 
 @dataclass(frozen=True)
 class CityCurve:
-    """The city's expected daily count. Days are numbered from 0, the last day of the history."""
+    """The city's expected daily count. Days are numbered from 0, the last day of the history.
+
+    Of the offenses before the records began, only the few that were reported late are known. The
+    days before `covered_from` therefore have a fitted coverage of their own, and share the weekday
+    and season of the others but not their trend.
+    """
 
     past_days: np.ndarray
+    covered_from: int
     past: np.ndarray
     future: np.ndarray
 
     @classmethod
     def fit(cls, counts: DataFrame, horizon: int) -> "CityCurve":
-        """A Poisson regression on the totals of `counts` (`day`, `n`) over `HISTORY_DAYS`."""
-        totals = np.zeros(HISTORY_DAYS)
-        for day, n in counts.where(F.col("day") > -HISTORY_DAYS).groupBy("day").sum("n").collect():
-            totals[day - 1] = n
-        # A few offenses long predate the records. The history starts where its bulk does.
-        start = min(np.searchsorted(totals.cumsum(), 0.01 * totals.sum()), HISTORY_DAYS - 7)
-        days, totals = np.arange(start + 1 - HISTORY_DAYS, 1), totals[start:]
-
-        terms = _calendar_terms(days)
+        """A Poisson regression on the totals of `counts` (`day`, `n`), one per calendar day."""
+        by_day = dict(counts.groupBy("day").sum("n").collect())
+        days = np.arange(min([-6, *by_day]), 1)
+        totals = np.array([by_day.get(day, 0) for day in days.tolist()], float)
+        start = _start_of_coverage(totals)
+        covered_from, usual = int(days[start]), totals[start:].mean()
+
+        terms = _calendar_terms(days, covered_from)
         # A season or trend that was not seen for a whole year cannot be told from noise.
-        stiffness = 25 + totals.sum() * max(0, 1 - len(days) / _YEAR_DAYS)
-        penalty = np.diag([1.0] * 7 + [stiffness] * (terms.shape[1] - 7))
+        stiffness = 25 + totals.sum() * max(0, 1 - (1 - covered_from) / _YEAR_DAYS)
+        penalty = np.diag([1.0] * 8 + [stiffness] * (terms.shape[1] - 8))
         weights = np.zeros(terms.shape[1])
-        for _ in range(50):
-            expected = totals.mean() * np.exp(terms @ weights)
+        for _ in range(_MAX_STEPS):
+            expected = usual * np.exp(terms @ weights)
             gradient = terms.T @ (totals - expected) - penalty @ weights
             step = np.linalg.solve(terms.T * expected @ terms + penalty, gradient)
+            if np.abs(step).max() < _TOLERANCE:
+                ahead = _calendar_terms(np.arange(1, horizon + 1), covered_from)
+                return cls(days, covered_from, expected, usual * np.exp(ahead @ weights))
             weights += step / max(1, np.abs(step).max())
-        future = totals.mean() * np.exp(_calendar_terms(np.arange(1, horizon + 1)) @ weights)
-        return cls(days, expected, future)
+        raise RuntimeError(f"the city's curve did not converge in {_MAX_STEPS} steps")
+
+
+def _start_of_coverage(totals: np.ndarray) -> int:
+    """The likeliest place, at least a week from the end, at which the level more than doubles."""
+    n_early = np.arange(1, len(totals) - 6)
+    early = totals.cumsum()[: len(n_early)]
+    late = totals.sum() - early
+    early_rate, late_rate = early / n_early, late / (len(totals) - n_early)
+    jumps = late_rate > 2 * early_rate
+    likelihood = early[jumps] * np.log(early_rate[jumps]) + late[jumps] * np.log(late_rate[jumps])
+    return int(n_early[jumps][likelihood.argmax()]) if jumps.any() else 0
 
 
-def _calendar_terms(days: np.ndarray) -> np.ndarray:
+def _calendar_terms(days: np.ndarray, covered_from: int) -> np.ndarray:
     years = days / _YEAR_DAYS
     waves = [wave(2 * np.pi * cycles * years) for cycles in (1, 2) for wave in (np.sin, np.cos)]
-    return np.column_stack([np.eye(7)[days % 7], years, *waves])
+    trend = np.maximum(days, covered_from) / _YEAR_DAYS
+    return np.column_stack([np.eye(7)[days % 7], days < covered_from, trend, *waves])
 
 
 def precinct_forecast(incidents: DataFrame, last_day: date, horizon: int = 28) -> DataFrame:
@@ -73,18 +94,18 @@ def precinct_forecast(incidents: DataFrame, last_day: date, horizon: int = 28) -
     city = CityCurve.fit(counts, horizon)
     total = city.past.sum() or 1.0
     weekday_shares = np.bincount(city.past_days % 7, city.past, 7) / total
-    middle = float(city.past_days @ city.past / total)
-    spread = float((city.past_days - middle) ** 2 @ city.past / total)
+    trend_days = np.maximum(city.past_days, city.covered_from)
+    middle = float(trend_days @ city.past / total)
+    spread = float((trend_days - middle) ** 2 @ city.past / total)
 
     def per_weekday(condition: str) -> Column:
         sums = (f"sum(if({condition} AND pmod(day, 7) = {weekday}, n, 0))" for weekday in range(7))
         return F.expr(f"array({', '.join(sums)})")
 
-    in_history = f"day >= {city.past_days[0]}"
     precincts = counts.groupBy("precinct").agg(
-        F.expr(f"sum(if({in_history}, n, 0)) AS n"),
-        F.expr(f"sum(if({in_history}, n * day, 0)) AS day_sum"),
-        per_weekday(in_history).alias("weekdays"),
+        F.expr("sum(n) AS n"),
+        F.expr(f"sum(n * greatest(day, {city.covered_from})) AS day_sum"),
+        per_weekday("true").alias("weekdays"),
         per_weekday("day > -7").alias("last_week"),
     )
     day, weekday, n = F.col("day"), F.col("day") % 7, F.col("n")

@@ -1,53 +1,62 @@
 """Weighted k-means that gives the same centres on every run, and its two uses.
 
-Starting centres are tuned on a small repeatable sample. Lloyd's iterations then run on Spark over
-all points, with exact decimal sums, so partitioning and row order cannot change the result.
+Candidate centres are drawn from all points by k-means|| (Bahmani et al., "Scalable k-means++",
+2012). Several starts are picked among them, and Lloyd's iterations improve all starts together,
+each iteration in one pass over all points. The start with the least cost on all points wins. Sums
+are taken in fixed point, so partitioning and row order cannot change the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import shape_positions
+from blotter.operators.ordered import OrderedGroups
 from blotter.operators.panels import count_by
-from blotter.runtime import checkpoint, measure
+from blotter.operators.skew import lookup_join
+from blotter.runtime import broadcast_limit, checkpoint, measure
 from blotter.schemas import NO_LABEL, POSITION
 
-SAMPLE_NUMBERS = 16_384
 MAX_PASSES = 200
-_STARTS = 12
+_STARTS = 8
+_SEEDING_ROUNDS = 3
+_DRAWS_PER_CENTER = 2
+_FRACTION = 2.0**44
 
 
-def fit(
-    points: DataFrame, k: int, dimensions: int, tolerance: float, start: np.ndarray | None = None
-) -> np.ndarray:
-    """Up to `k` centres for `points` (`features`, `weight`), in ascending order.
+def fit(points: DataFrame, k: int, tolerance: float, start: np.ndarray | None = None) -> np.ndarray:
+    """Up to `k` centres for distinct `points` (`features`, `weight`), in ascending order.
 
     Each centre has a point and lies within `tolerance` of the mean of its points. `start` is a
-    layout of centres to try beside the random ones.
+    layout of centres to try beside the random ones. Only centres and candidates reach the driver.
     """
-    sample, weights = _priority_sample(points, max(SAMPLE_NUMBERS // max(dimensions, 1), 16 * k))
-    if len(sample) <= k:
-        return _in_order(sample)
-    random = np.random.default_rng(0)
-    starts = [_spread_out(sample, weights, k, random) for _ in range(_STARTS)]
+    candidates = _candidates(points, k)
+    if len(candidates) <= k:
+        return _in_order(candidates)
+    random, weights = np.random.default_rng(0), _cluster_sums(points, [candidates])[0, :, 0]
+    running = [_spread_out(candidates, weights, k, random) for _ in range(_STARTS)]
     if start is not None:
-        starts.append(start)
-    centers, _ = min((_settle(sample, weights, each) for each in starts), key=lambda run: run[1])
+        running.append(start)
 
+    settled: list[tuple[float, list]] = []
     for _ in range(MAX_PASSES):
-        centers = _in_order(centers)
-        means = _cluster_means(points, centers)
-        if len(means) < k:
-            farthest = assign(points, means).orderBy(F.desc("squared_distance"), "features")
-            centers = np.vstack([means, farthest.first().features])
-        elif len(centers) == k and np.linalg.norm(means - centers, axis=1).max() <= tolerance:
-            return centers
-        else:
-            centers = means
+        layouts, running = [_in_order(centers) for centers in running], []
+        for centers, sums in zip(layouts, _cluster_sums(points, layouts), strict=True):
+            used = sums[sums[:, 0] > 0]
+            means = used[:, 2:] / used[:, :1]
+            if len(means) < k:
+                far = assign(points, means).orderBy(F.desc("squared_distance"), "features")
+                running.append(np.vstack([means, *_features(far, k - len(means))]))
+            elif np.linalg.norm(means - centers, axis=1).max() > tolerance:
+                running.append(means)
+            else:
+                settled.append((used[:, 1].sum(), centers.tolist()))
+        if not running:
+            return np.array(min(settled)[1])
     raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes")
 
 
@@ -96,7 +105,7 @@ def patrol_centers(
     if box.west is not None:
         lines = (_midpoints(box.west, box.east, columns), _midpoints(box.south, box.north, rows))
         even = np.array(list(product(*lines)))
-    centers = fit(points, columns * rows, len(POSITION), tolerance, even)
+    centers = fit(points, columns * rows, tolerance, even)
     center = F.get(F.from_json(F.lit(str(centers.tolist())), "array<array<double>>"), "cluster")
     return (
         assign(points, centers)
@@ -118,22 +127,21 @@ def beat_clusters(incidents: DataFrame, k: int = 4) -> DataFrame:
     Groups are numbered in the order of their first beats. Like any k-means model, the centres
     take one number per feature, here per sub-category, whatever the number of incidents.
     """
-    counts = measure(
-        count_by(incidents.where(F.col("beat") != NO_LABEL), "beat", "offense_sub_category"),
-        kinds=F.expr("sort_array(collect_set(offense_sub_category))"),
-    )
-    kinds = F.lit(list(counts.metrics["kinds"])).cast("array<string>")
-    shares = F.transform(kinds, lambda kind: F.coalesce(F.col("mix")[kind], F.lit(0)) / F.col("n"))
+    kind = "offense_sub_category"
+    counts = checkpoint(count_by(incidents.where(F.col("beat") != NO_LABEL), "beat", kind))
+    kinds = OrderedGroups.of(counts.select(kind).distinct(), [], [kind])
+    axes = measure(kinds.scan(sum_before={"axis": F.lit(1)}).rows)
+    if 8 * axes.count * k * _STARTS > max(broadcast_limit(counts.sparkSession), 1 << 20):
+        raise ValueError(f"centres over {axes.count} sub-categories are too large to send to tasks")
+    shares = F.expr(f"transform(sequence(0L, {axes.count - 1}), axis -> nvl(mix[axis], 0) / n)")
     profiles = checkpoint(
-        counts.rows.groupBy("beat")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("map_from_entries(collect_list(struct(offense_sub_category, n))) AS mix"),
-        )
+        lookup_join(counts, axes, [kind])
+        .groupBy("beat")
+        .agg(F.expr("sum(n) AS n"), F.expr("map_from_entries(collect_list((axis, n))) AS mix"))
         .select("beat", "n", shares.alias("features"))
     )
-    points = profiles.groupBy("features").agg(F.count("*").alias("weight"))
-    beats = assign(profiles, fit(points, k, len(counts.metrics["kinds"]), tolerance=1e-13))
+    points = checkpoint(profiles.groupBy("features").agg(F.count("*").alias("weight")))
+    beats = assign(profiles, fit(points, k, tolerance=1e-13))
     first_beats = beats.groupBy("cluster").agg(F.min("beat").alias("beat"))
     in_order = first_beats.agg(F.expr("sort_array(collect_list(struct(beat, cluster))).cluster"))
     return beats.select(
@@ -156,54 +164,58 @@ def _in_order(centers: np.ndarray) -> np.ndarray:
     return np.array(sorted(centers.tolist()))
 
 
-def _cluster_means(points: DataFrame, centers: np.ndarray) -> np.ndarray:
-    means = (
-        assign(points, centers)
-        .selectExpr("cluster", "weight", "posexplode(features) AS (axis, value)")
-        .groupBy("cluster", "axis")
-        .agg(F.expr(f"{_exact_sum('weight * value')} / sum(weight) AS mean"))
-    )
-    return np.array([row.mean for row in sorted(means.collect())]).reshape(-1, centers.shape[1])
-
-
-def _priority_sample(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most `size` points, weighted to stand for all (Duffield, Lund and Thorup, 2007)."""
-    priority = F.expr("weight / (shiftrightunsigned(xxhash64(features), 11) + 1) * pow(2, 53)")
-    ranked = points.select("features", "weight", priority.alias("priority"))
-    drawn = ranked.orderBy(F.desc("priority"), "features").limit(size + 1).collect()
-    threshold = drawn.pop().priority if len(drawn) > size else 0
-    weights = [max(row.weight, threshold) for row in drawn]
-    return np.array([row.features for row in drawn]), np.array(weights, dtype=float)
+def _features(points: DataFrame, count: int) -> list[list[float]]:
+    return [row.features for row in points.select("features").take(count)]
 
 
-def _squared_distances(sample: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return sum((sample[:, [axis]] - centers[:, axis]) ** 2 for axis in range(sample.shape[1]))
+def _candidates(points: DataFrame, k: int) -> np.ndarray:
+    """Each round draws points by their weight times their squared distance to those drawn."""
+    drawn: list[list[float]] = []
+    for number in range(_SEEDING_ROUNDS):
+        scored = points.withColumn("squared_distance", F.lit(1.0))
+        if drawn:
+            scored = assign(points, np.array(drawn)).where("squared_distance > 0")
+        luck = f"(shiftrightunsigned(xxhash64({number}, features), 11) + 1)"
+        ranked = scored.orderBy(F.expr(f"{luck} / (weight * squared_distance)"), "features")
+        drawn += _features(ranked, _DRAWS_PER_CENTER * k)
+    return np.array(drawn)
 
 
 def _spread_out(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+    candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
     """The k-means++ choice of starting centres."""
-    chosen, nearest = [], np.ones(len(sample))
+    chosen, nearest = [], np.ones(len(candidates))
     for _ in range(k):
         chances = weights * nearest
-        chosen.append(random.choice(len(sample), p=chances / chances.sum()))
-        latest = _squared_distances(sample, sample[chosen[-1:]])[:, 0]
+        chosen.append(random.choice(len(candidates), p=chances / chances.sum()))
+        latest = ((candidates - candidates[chosen[-1]]) ** 2).sum(axis=1)
         nearest = np.minimum(nearest, latest) if len(chosen) > 1 else latest
-    return sample[chosen]
-
-
-def _settle(
-    sample: np.ndarray, weights: np.ndarray, centers: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Improve centres on the sample until that hardly pays; return them with their cost."""
-    cost = np.inf
-    while True:
-        distances = _squared_distances(sample, centers)
-        nearest = distances.argmin(axis=1)
-        previous, cost = cost, weights @ distances[np.arange(len(sample)), nearest]
-        totals = np.bincount(nearest, weights, len(centers))[:, None]
-        sums = np.column_stack([np.bincount(nearest, weights * x, len(centers)) for x in sample.T])
-        centers = np.divide(sums, totals, out=centers.copy(), where=totals > 0)
-        if cost >= previous * (1 - 1e-5):
-            return centers, cost
+    return candidates[chosen]
+
+
+def _cluster_sums(points: DataFrame, layouts: Sequence[np.ndarray]) -> np.ndarray:
+    """For each layout and centre: the weight, the cost and the weighted features of its points."""
+    shape = (len(layouts), len(layouts[0]), 2 + layouts[0].shape[1])
+
+    # Defined here so that it is sent by value and executors need not have the package installed.
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights = batch["weight"].to_numpy()[:, None]
+            features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+            whole, fraction = np.zeros((2, *shape), np.int64)
+            for number, centers in enumerate(layouts):
+                distances = np.zeros((len(batch), len(centers)))
+                for values, middles in zip(features.T, centers.T, strict=True):
+                    distances += (values[:, None] - middles) ** 2
+                terms = weights * np.c_[np.ones(len(batch)), distances.min(axis=1), features]
+                nearest, rounded = distances.argmin(axis=1), np.rint(terms)
+                rest = np.rint((terms - rounded) * _FRACTION)
+                np.add.at(whole[number], nearest, rounded.astype(np.int64))
+                np.add.at(fraction[number], nearest, rest.astype(np.int64))
+            sums = {"whole": whole.ravel(), "fraction": fraction.ravel()}
+            yield pa.record_batch({"place": np.arange(whole.size), **sums})
+
+    parts = points.mapInArrow(add_up, "place long, whole long, fraction long").groupBy("place")
+    total = f"sum(whole) + double(sum(cast(fraction AS decimal(28)))) / {_FRACTION}d"
+    return np.array(sorted(parts.agg(F.expr(total)).collect()))[:, 1].reshape(shape)

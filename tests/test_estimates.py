@@ -137,12 +137,11 @@ def test_few_positions_each_get_their_own_center(spark):
     assert kmeans.patrol_centers(rows, build.zones(spark, [("E", None)])).isEmpty()
 
 
-def test_centers_settle_on_all_points_whatever_their_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SAMPLE_NUMBERS", 1)
+def test_centers_settle_on_all_points_whatever_their_partitioning(spark):
     points = spark.range(900).selectExpr(
         "array(id % 3 * 10 + id / 900) AS features", "1L AS weight"
     )
-    one, other = (kmeans.fit(p, 3, 1, tolerance=1e-9) for p in (points, points.repartition(7)))
+    one, other = (kmeans.fit(p, 3, tolerance=1e-9) for p in (points, points.repartition(7)))
     assert one.tolist() == other.tolist()
     assert one.ravel() == pytest.approx([0.5, 10.5, 20.5], abs=0.002)
 
@@ -196,6 +195,41 @@ def test_a_forecast_from_one_incident_is_small_and_finite(spark, last_day):
     assert all(0 <= row.forecast < 1 for row in found)
 
 
+@pytest.mark.parametrize("forecast", [forecasts.precinct_forecast, forecasts.cell_forecast])
+@pytest.mark.parametrize("left_out", ["< '2024-01-01'", "BETWEEN '2024-01-01' AND '2024-01-31'"])
+def test_the_oldest_incidents_count_in_the_forecasts(spark, data_dir, forecast, left_out):
+    everything, last_day = load_table(spark, data_dir, "incidents"), date(2026, 5, 3)
+    totals = [
+        sum(row[-1] for row in forecast(rows, last_day, 28).collect())
+        for rows in (everything, everything.where(f"NOT (offense_date {left_out})"))
+    ]
+    assert totals[0] != pytest.approx(totals[1], rel=1e-5)
+    assert totals[0] == pytest.approx(totals[1], rel=0.1)
+
+
+def test_a_history_that_ended_years_ago_still_gives_a_forecast(spark):
+    days = ({"offense_date": datetime(2024, 1, 1) + timedelta(n)} for n in range(120))
+    found = forecasts.precinct_forecast(build.incidents(spark, *days), date(2026, 5, 3)).collect()
+    assert all(0 < row.forecast < 0.2 for row in found)
+
+
+def test_held_out_metrics_by_hand(spark):
+    day = date(2025, 3, 1)
+    incidents = build.incidents(spark, at(0, 0), at(0, 0), at(0, 0), at(1, 0))
+    schema = "precinct string, forecast_day date, baseline long, forecast double"
+    daily = build.frame(spark, schema, [("P1", day, 1, 3.5), ("P2", day, 2, 1.0)])
+    assert rows_of(forecasts.precinct_forecast_errors(daily, incidents)) == [(1.25, 13.0)]
+
+    schema = "cell_x long, cell_y long, expected double"
+    cells = build.frame(spark, schema, [(0, 0, 2.0), (512, 0, 1.5), (9, 9, 1.0)])
+    hits = forecasts.cell_forecast_hit_rate(cells, incidents, date(2025, 2, 28), 1)
+    assert rows_of(hits) == [(4.5, 4, 0.75)]
+
+    pairs = [("A", "A"), ("A", "B"), ("B", "B"), ("C", "C"), (None, "A")]
+    predicted = build.frame(spark, "known_label string, predicted_label string", pairs)
+    assert rows_of(neighborhoods.accuracy(predicted)) == [(4, 0.75)]
+
+
 def test_late_reports_are_ranked_well_on_held_out_rows(spark, run, history, data_dir):
     scored = run(estimates.late_report_classifier)
     known = scored.dropna(subset="is_late").astype({"is_late": bool})
@@ -259,3 +293,16 @@ def test_contagion_is_recovered_from_a_known_process(spark, offspring):
     assert model.branching_ratio == pytest.approx(offspring, abs=0.06)
     assert n == len(events) == pytest.approx(background + triggered)
     assert triggered / n == pytest.approx(offspring, abs=0.06)
+
+
+def test_the_contagion_query_splits_the_incidents_of_every_cell(run, located):
+    found = run(estimates.near_repeat_contagion_model).set_index(["cell_x", "cell_y"]).sort_index()
+    assert found.n.tolist() == located.groupby(["cell_x", "cell_y"]).size().tolist()
+    assert (found.background + found.triggered).to_numpy() == pytest.approx(found.n, abs=1e-5)
+    assert (found.background_per_day > 0).all() and 0 < found.triggered.sum() < found.n.sum() / 2
+
+
+def test_an_unconverged_contagion_fit_raises(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(contagion, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        estimates.near_repeat_contagion_model(spark, data_dir)
