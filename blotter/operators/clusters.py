@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from blotter.functions.geometry import is_located
 from blotter.functions.times import time_slot
 from blotter.operators.components import with_component
-from blotter.operators.proximity import AXES, CELL, NODE_CELL, PointTree, in_space, with_cell
+from blotter.operators.proximity import (
+    AXES,
+    CELL,
+    NODE_CELL,
+    PointTree,
+    Search,
+    in_space,
+    with_cell,
+)
 from blotter.operators.skew import lookup_join
 from blotter.runtime import Measured, checkpoint, measure, union_all
 from blotter.schemas import POSITION, REPORT_KEY
@@ -42,7 +50,7 @@ def density_clusters(
     )
     reached = checkpoint(
         PointTree(core)
-        .reached_cells(seekers.select("seeker", "is_core", *AXES), ["seeker", "is_core"])
+        .reached_cells(measure(seekers.select("seeker", "is_core", *AXES)), ["seeker", "is_core"])
         .select("seeker", "is_core", _node_name(*NODE_CELL).alias("node"))
     )
     core_cells = core.rows.groupBy(_node_name(*CELL).alias("node")).agg(
@@ -66,25 +74,27 @@ def density_clusters(
 
 
 def _judge_density(positions: Measured, needed: int) -> DataFrame:
-    """Add `is_core`. Each level of the tree is searched only from the positions still in doubt."""
-    tree = PointTree(positions, summaries={"n": F.sum})
-    columns = positions.rows.columns
+    """Add `is_core`. A box is opened only while its bounds leave its positions in doubt."""
+    targets = positions.narrowed(lambda rows: rows.select(*POSITION, *AXES))
+    search, core = Search(PointTree(positions, summaries={"n": F.sum}), targets), []
+    pairs = search.pairs.withColumn("at_least", F.lit(0))
     in_doubt = f"at_least < {needed} AND at_most >= {needed}"
-    judged, doubtful = [], positions.rows
-    for depth in range(1, tree.depth + 1):
+    while True:
         bounds = measure(
-            union_all(tree.search(doubtful, depth=depth))
-            .groupBy(columns)
-            .agg(
-                F.expr("sum(if(is_whole, node_n, 0)) AS at_least"), F.expr("sum(node_n) AS at_most")
+            pairs.groupBy(*(POSITION if search.is_last else search.box)).agg(
+                F.expr("max(at_least) + sum(if(is_whole, node_n, 0)) AS at_least"),
+                F.expr("max(at_least) + sum(node_n) AS at_most"),
             ),
             n_doubtful=F.expr(f"count_if({in_doubt})"),
         )
-        judged.append(bounds.rows.where(f"NOT ({in_doubt})"))
+        dense = bounds.rows.where(F.col("at_least") >= needed)
+        core.append(search.with_targets(dense).selectExpr(*POSITION, "true AS is_core"))
         if bounds.metrics["n_doubtful"] == 0:
-            break
-        doubtful = bounds.rows.where(in_doubt).select(columns)
-    return union_all(judged).selectExpr(*columns, f"at_least >= {needed} AS is_core")
+            judged = lookup_join(positions.rows, union_all(core), POSITION, "left")
+            return checkpoint(judged.fillna({"is_core": False}))
+        doubtful = bounds.narrowed(lambda rows: rows.where(in_doubt))
+        search.open(lookup_join(pairs.drop("at_least"), doubtful, search.box), ["at_least"])
+        pairs = search.pairs
 
 
 def incident_series(
@@ -119,7 +129,7 @@ def incident_series(
     )
     links = (
         PointTree(sites, group, {"last": F.max})
-        .reached_cells(targets, ["a"], where="node_last >= since")
+        .reached_cells(measure(targets), ["a"], "node_last >= since", {"since": F.min})
         .select("a", _node_name(*NODE_CELL, "slot", "offense_code").alias("b"))
     )
     members = with_component(events.withColumn("node", own_node), links)

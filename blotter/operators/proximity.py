@@ -3,8 +3,9 @@
 Positions become points in space, where the straight distance orders them exactly as the
 great-circle distance does, also across the date line. Space is cut into cells so small that any
 two points of a cell are in reach of each other, and crowded cells are subdivided into a tree. A
-search takes a node that is wholly in reach as one summary row, skips one that is wholly out of
-reach, and opens only the nodes that the rim of the circle passes through.
+search groups its targets into boxes on the same grids, and descends on both sides together. A box
+and a node that are wholly in reach or wholly out of reach are settled as one row, and only the
+pairs that the radius cuts are opened.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import lookup_join
-from blotter.runtime import Measured, checkpoint, measure, union_all
+from blotter.runtime import Measured, measure, shuffle_partitions, union_all
 
 EARTH_RADIUS_M = 6_371_000
 AXES = ("x", "y", "z")
@@ -29,6 +30,7 @@ _BLOCK_CELLS = 8
 _SPLIT = 4
 _MAX_SUBDIVISIONS = 12
 _PARENT = [f"_parent_{axis}" for axis in AXES]
+_BOX = [f"_box_{axis}" for axis in AXES]
 
 
 def in_space(rows: DataFrame, radius_m: float) -> DataFrame:
@@ -64,9 +66,9 @@ class PointTree:
         summaries: Mapping[str, Callable[[str], Column]] | None = None,
         apart: Sequence[str] = (),
     ):
-        self._keys, self._apart, self._summaries = keys, apart, summaries or {}
-        self._scales: list[int] = []
-        self._levels: list[Measured] = []
+        self.keys, self.apart, self._summaries = keys, apart, summaries or {}
+        self.scales: list[int] = []
+        self.levels: list[Measured] = []
         for depth in range(_MAX_SUBDIVISIONS):
             nodes = self._nodes(sources.rows, _SPLIT**depth)
             if depth == 0:
@@ -74,65 +76,41 @@ class PointTree:
             is_last = nodes.metrics["members"] <= MAX_LEAF_MEMBERS
             # Where cells hold hardly more than one source, they save nothing.
             if depth > 0 or not is_last or nodes.count * 2 < sources.count:
-                self._scales.append(_SPLIT**depth)
-                self._levels.append(nodes)
+                self.scales.append(_SPLIT**depth)
+                self.levels.append(nodes)
             if is_last:
                 break
-        self._levels.append(sources.narrowed(self._leaves))
+        self.levels.append(sources.narrowed(self._leaves))
 
-    @property
-    def depth(self) -> int:
-        """The number of levels. The nodes of the last one are single sources."""
-        return len(self._levels)
-
-    def search(
+    def reached_cells(
         self,
-        targets: DataFrame,
+        targets: Measured,
+        owner: Sequence[str],
         where: str = "true",
-        depth: int | None = None,
-        isolate_own: bool = False,
-    ) -> list[DataFrame]:
-        """Pair each target, level by level, with disjoint nodes that hold the sources in reach.
-
-        A node that fails `where` is skipped with all below it. If the search stops at a `depth`
-        short of the tree's, the nodes on the rim are returned too, with `is_whole` false.
-        `isolate_own` puts a source at the target's own position in a node by itself.
-        """
-        found = []
-        pairs = self._meet(_at_blocks(targets), 0, where, isolate_own)
-        for level in range(1, depth or self.depth):
-            found.append(pairs.where("is_whole"))
-            on_rim = self._on_rim(pairs, targets.columns, level)
-            pairs = self._meet(on_rim, level, where, isolate_own)
-        return [*found, pairs]
-
-    def reached_cells(
-        self, targets: DataFrame, owner: Sequence[str], where: str = "true"
+        summaries: Mapping[str, Callable[[str], Column]] | None = None,
     ) -> DataFrame:
         """For each `owner` of targets, the cells with a source in reach of one of its targets.
 
-        `where` must hold for a node exactly if it holds for one of its sources. The search of a
-        cell ends for all of an owner's targets as soon as one of them has reached it.
+        `where` must hold for a box and a node exactly if it holds for a target and a source in
+        them. The search of a cell ends for all of an owner's targets once one has reached it.
         """
-        link = [*owner, *self._keys, *NODE_CELL]
-        reached = []
-        pairs = self._meet(_at_blocks(targets), 0, where)
-        for level in range(1, self.depth):
+        link = [*owner, *self.keys, *NODE_CELL]
+        search, reached = Search(self, targets, where, summaries, owner), []
+        while not search.is_last:
             links = measure(
-                pairs.groupBy(link).agg(F.bool_or("is_whole").alias("is_sure")),
+                search.pairs.groupBy(link).agg(F.bool_or("is_whole").alias("is_sure")),
                 n_unsure=F.expr("count_if(NOT is_sure)"),
             )
             reached.append(links.rows.where("is_sure").select(link))
             if links.metrics["n_unsure"] == 0:
                 return union_all(reached)
             unsure = links.narrowed(lambda rows: rows.where("NOT is_sure").select(link))
-            pairs = lookup_join(pairs, unsure, link, "left_semi")
-            pairs = self._meet(self._on_rim(pairs, targets.columns, level), level, where)
-        return union_all([*reached, pairs.select(link).distinct()])
+            search.open(lookup_join(search.pairs, unsure, link, "left_semi"))
+        return union_all([*reached, search.pairs.select(link).distinct()])
 
     def _nodes(self, sources: DataFrame, scale: int) -> Measured:
         cells = (F.expr(f"floor({axis} * {scale}) AS _{axis}") for axis in AXES)
-        nodes = sources.groupBy(*cells, *self._keys, *self._apart).agg(
+        nodes = sources.groupBy(*cells, *self.keys, *self.apart).agg(
             F.count("*").alias("node_members"),
             *(F.expr(f"min({axis}) AS _low_{axis}") for axis in AXES),
             *(F.expr(f"max({axis}) AS _high_{axis}") for axis in AXES),
@@ -147,48 +125,108 @@ class PointTree:
 
     def _leaves(self, sources: DataFrame) -> DataFrame:
         return sources.selectExpr(
-            *self._keys,
-            *self._apart,
+            *self.keys,
+            *self.apart,
             "1L AS node_members",
             *(f"{axis} AS _{side}_{axis}" for side in ("low", "high") for axis in AXES),
             *(f"{name} AS node_{name}" for name in self._summaries),
         )
 
-    def _on_rim(self, pairs: DataFrame, target_columns: Sequence[str], level: int) -> DataFrame:
-        """The targets once for each node whose children, at `level`, they have yet to meet."""
-        parent = _parent_cell(self._scales[level - 1])
-        on_rim = pairs.where("NOT is_whole").selectExpr(*target_columns, *self._apart, *parent)
-        # Several levels in one stage would make a method too long for the JVM to compile.
-        return checkpoint(on_rim)
 
-    def _meet(
-        self, targets: DataFrame, level: int, where: str, isolate_own: bool = False
-    ) -> DataFrame:
-        """Pair targets that name a parent with those of its children that are not out of reach."""
-        parent = _parent_cell(self._scales[level - 1] if level else 1 / _BLOCK_CELLS)
-        nodes = self._levels[level].narrowed(lambda rows: rows.selectExpr("*", *parent))
-        nearest = " + ".join(f"pow(greatest(_low_{a} - {a}, {a} - _high_{a}, 0), 2)" for a in AXES)
-        farthest = " + ".join(f"pow(greatest({a} - _low_{a}, _high_{a} - {a}), 2)" for a in AXES)
+class Search:
+    """A descent through a tree from all `targets` at once.
+
+    `pairs` has each box of targets with each node of the current level that is not out of its
+    reach, and `is_whole` says whether all their points are in reach of each other. On the last
+    level, boxes and nodes are single points. A pair that fails `where` is dropped with all below
+    it; `summaries` maps the target columns in that test to the aggregate that stands for a box.
+    Targets that differ in `owner` never share a box. With `isolate_own`, a source at a target's
+    own position is met in a node by itself.
+    """
+
+    def __init__(
+        self,
+        tree: PointTree,
+        targets: Measured,
+        where: str = "true",
+        summaries: Mapping[str, Callable[[str], Column]] | None = None,
+        owner: Sequence[str] = (),
+        isolate_own: bool = False,
+    ):
+        self.box = [*owner, *tree.keys, *_BOX]
+        self._tree, self._targets, self._summaries = tree, targets, summaries or {}
+        self._where, self._isolate_own, self._level = where, isolate_own, 0
+        self.pairs = self._meet(_at_blocks(self._boxes()))
+
+    @property
+    def is_last(self) -> bool:
+        return self._level == len(self._tree.scales)
+
+    def open(self, pairs: DataFrame, carried: Sequence[str] = ()) -> None:
+        """Go down a level in those of `pairs` that are not whole, keeping `carried` columns."""
+        scale = self._tree.scales[self._level]
+        on_rim = pairs.where("NOT is_whole").selectExpr(
+            *self.box, *self._tree.apart, *carried, *_cell_of("_low_", scale, _PARENT)
+        )
+        self._level += 1
+        boxes = self._boxes().selectExpr("*", *_cell_of("_from_", scale, _BOX))
+        inner = self._targets.narrowed(lambda _: boxes) if self.is_last else measure(boxes)
+        self.pairs = self._meet(lookup_join(self._spread(on_rim), inner, self.box).drop(*_BOX))
+
+    def with_targets(self, boxes: DataFrame) -> DataFrame:
+        """Each row that names a `box` of the current level, once for each target in it."""
+        if self.is_last:
+            return boxes
+        box = _cell_of("", self._tree.scales[self._level], _BOX)
+        targets = self._targets.narrowed(lambda rows: rows.selectExpr("*", *box))
+        return lookup_join(boxes.drop(*self._summaries), targets, self.box).where(self._where)
+
+    def _spread(self, pairs: DataFrame) -> DataFrame:
+        """Few pairs can open into very many, so they are dealt to all tasks first."""
+        return pairs.repartition(shuffle_partitions(pairs.sparkSession), *self.box)
+
+    def _boxes(self) -> DataFrame:
+        targets = self._targets.rows
+        if self.is_last:
+            ends = (f"{axis} AS _{end}_{axis}" for end in ("from", "to") for axis in AXES)
+            return targets.selectExpr("*", *ends)
+        placed = targets.selectExpr("*", *_cell_of("", self._tree.scales[self._level], _BOX))
+        boxes = placed.groupBy(self.box).agg(
+            *(F.expr(f"min({axis}) AS _from_{axis}") for axis in AXES),
+            *(F.expr(f"max({axis}) AS _to_{axis}") for axis in AXES),
+            *(combine(name).alias(name) for name, combine in self._summaries.items()),
+        )
+        return boxes.drop(*_BOX)
+
+    def _meet(self, boxes: DataFrame) -> DataFrame:
+        """Pair boxes that name a parent with those of its children that are not out of reach."""
+        tree, level = self._tree, self._level
+        parent = _cell_of("_low_", tree.scales[level - 1] if level else 1 / _BLOCK_CELLS, _PARENT)
+        nodes = tree.levels[level].narrowed(lambda rows: rows.selectExpr("*", *parent))
+        gaps = (f"greatest(_low_{a} - _to_{a}, _from_{a} - _high_{a}, 0)" for a in AXES)
+        spans = (f"greatest(_to_{a} - _low_{a}, _high_{a} - _from_{a})" for a in AXES)
+        nearest, farthest = (" + ".join(f"pow({d}, 2)" for d in each) for each in (gaps, spans))
         is_whole = f"{farthest} <= {_REACH**2}d"
-        if isolate_own:
+        if self._isolate_own:
             is_whole += f" AND (node_members = 1 OR {nearest} > 0)"
-        return (
-            lookup_join(targets, nodes, [*_PARENT, *self._keys, *(self._apart if level else ())])
-            .where(f"{nearest} <= {_REACH**2}d AND ({where})")
-            .selectExpr(
-                "*", f"{is_whole} AS is_whole", *(f"floor(_low_{a}) AS node_cell_{a}" for a in AXES)
-            )
+        met = lookup_join(boxes, nodes, [*_PARENT, *tree.keys, *(tree.apart if level else ())])
+        return met.where(f"{nearest} <= {_REACH**2}d AND ({self._where})").selectExpr(
+            "*",
+            f"{self.is_last or is_whole} AS is_whole",
+            *_cell_of("_low_", 1, NODE_CELL),
+            *(() if self.is_last else _cell_of("_from_", tree.scales[level], _BOX)),
         )
 
 
-def _at_blocks(targets: DataFrame) -> DataFrame:
-    """The targets once for each block that their circle may touch."""
+def _at_blocks(boxes: DataFrame) -> DataFrame:
+    """The boxes once for each block that their reach may touch."""
     for axis, parent in zip(AXES, _PARENT, strict=True):
-        first, last = (f"floor(({axis} {sign} {_REACH}d) / {_BLOCK_CELLS})" for sign in "-+")
+        ends = (f"_from_{axis} - {_REACH}d", f"_to_{axis} + {_REACH}d")
+        first, last = (f"floor(({end}) / {_BLOCK_CELLS})" for end in ends)
         blocks = f"if({first} = {last}, array({first}), array({first}, {last}))"
-        targets = targets.selectExpr("*", f"explode({blocks}) AS {parent}")
-    return targets
+        boxes = boxes.selectExpr("*", f"explode({blocks}) AS {parent}")
+    return boxes
 
 
-def _parent_cell(scale: float) -> list[str]:
-    return [f"floor(_low_{axis} * {scale}d) AS _parent_{axis}" for axis in AXES]
+def _cell_of(prefix: str, scale: float, names: Sequence[str]) -> list[str]:
+    return [f"floor({prefix}{axis} * {scale}d) AS {name}" for axis, name in zip(AXES, names)]

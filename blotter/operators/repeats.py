@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geometry import is_located
 from blotter.functions.times import HOUR, WEEK, elapsed_micros, micros
 from blotter.operators.ordered import OrderedGroups
-from blotter.operators.proximity import AXES, CELL, PointTree, in_space, with_cell
+from blotter.operators.proximity import AXES, CELL, PointTree, Search, in_space, with_cell
 from blotter.operators.sessions import session_slots, with_slot
 from blotter.operators.skew import lookup_join, with_shard
 from blotter.runtime import checkpoint, measure, union_all
@@ -30,19 +30,23 @@ def repeat_locations(incidents: DataFrame, least_count: int = 3) -> DataFrame:
     steps = OrderedGroups.of(moments, POSITION, ["offense_date"]).scan(
         last_before={"previous": F.col("offense_date")}
     )
-    # The gaps of a place add up to its time span, so it has at most sqrt(2 * span) different
-    # ones however many incidents it has. That bounds the state of the exact median.
     gaps = (
         steps.rows.withColumn("step", elapsed_micros(F.col("previous"), F.col("offense_date")))
         .selectExpr(*POSITION, "stack(2, step, 1L, 0L, n - 1) AS (gap, times)")
         .where("gap IS NOT NULL AND times > 0")
-        .groupBy(*POSITION)
+        .groupBy(*POSITION, "gap")
+        .agg(F.sum("times").alias("times"))
+    )
+    ranked = OrderedGroups.of(gaps, POSITION, ["gap"]).scan(sum_before={"rank": F.col("times")})
+    lower, upper = (f"max(if(rank <= (n - {k}) div 2, gap, NULL))" for k in (2, 1))
+    return (
+        lookup_join(ranked.rows, places.where(F.col("n") >= max(least_count, 2)), POSITION)
+        .groupBy(places.columns)
         .agg(
             F.expr(f"sum(if(gap <= {micros(REPEAT_GAP)}, times, 0)) AS repeats_30d"),
-            F.expr(f"percentile(gap, 0.5, times) / {micros(HOUR)} AS median_gap_hours"),
+            F.expr(f"({lower} + {upper}) / {2 * micros(HOUR)} AS median_gap_hours"),
         )
     )
-    return places.where(F.col("n") >= max(least_count, 2)).join(gaps.hint("merge"), list(POSITION))
 
 
 def twice_filed(incidents: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -86,29 +90,43 @@ def near_repeats(incidents: DataFrame, radius_m: float = 150, span: timedelta =
     )
     # Incidents at one position and time become one entry of some `weight`. A list of times holds
     # entries of one weight only, and shards keep it short.
-    moments = events.groupBy(*POSITION, *group, "time").agg(F.count("*").alias("weight"))
-    moments = with_shard(checkpoint(with_cell(in_space(moments, radius_m))), [*CELL, *group])
+    entry = [*POSITION, *group, "time"]
+    moments = in_space(events.groupBy(entry).agg(F.count("*").alias("weight")), radius_m)
+    moments = checkpoint(with_cell(moments).withColumn("moment", F.monotonically_increasing_id()))
     apart = ["weight", "shard"]
-    sites = moments.groupBy(*POSITION, *AXES, *group, *apart).agg(
+    sharded = with_shard(moments, [*CELL, *group])
+    sites = sharded.groupBy(*POSITION, *AXES, *group, *apart).agg(
         F.expr("sort_array(collect_list(time)) AS times"), F.expr("count(1) AS n_times")
     )
     summaries = {"times": _merged, "n_times": F.sum, **dict.fromkeys(POSITION, F.min)}
     tree = PointTree(measure(sites), group, summaries, apart)
 
-    targets = in_space(events, radius_m).withColumn("since", F.col("time") - F.lit(span))
-    levels = tree.search(
-        targets.withColumn("slot", F.expr("explode(array(slot, slot - 1))")),
-        where="node_times[0] < time AND element_at(node_times, -1) >= since",
-        isolate_own=True,
+    targets = moments.select(
+        "moment",
+        "offense_sub_category",
+        "time",
+        *POSITION,
+        *AXES,
+        (F.col("time") - F.lit(span)).alias("since"),
+        F.expr("explode(array(slot, slot - 1)) AS slot"),
     )
-    # Totals are taken per level first, while the pairs are still inside their join's stage.
-    longest = tree.largest["n_times"]
-    totals = [_total_per_report(_forerunners(pairs, longest)) for pairs in levels]
-    return totals[0] if len(totals) == 1 else _total_per_report(union_all(totals))
-
-
-def _total_per_report(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(REPORT_KEY).agg(
+    in_span = "node_times[0] < time AND element_at(node_times, -1) >= since"
+    ends = {"since": F.min, "time": F.max}
+    search, totals = Search(tree, measure(targets), in_span, ends, isolate_own=True), []
+    while True:
+        # Totals are taken per level first, while the pairs are still inside their join's stage.
+        pairs = search.with_targets(search.pairs.where("is_whole"))
+        totals.append(_total_per_moment(_forerunners(pairs, tree.largest["n_times"])))
+        if search.is_last:
+            break
+        search.open(search.pairs)
+    counted = moments.join(_total_per_moment(union_all(totals)), "moment")
+    figures = totals[0].drop("moment").columns
+    return lookup_join(events, counted.select(*entry, *figures), entry).select(REPORT_KEY, *figures)
+
+
+def _total_per_moment(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("moment").agg(
         F.sum("n_forerunners").alias("n_forerunners"),
         F.sum("n_same_position").alias("n_same_position"),
         F.max("latest_forerunner").alias("latest_forerunner"),
@@ -125,7 +143,7 @@ def _forerunners(pairs: DataFrame, longest: int) -> DataFrame:
     A node lies within one slot, so at most one end of the span falls among its times.
     """
     searched = pairs.selectExpr(
-        REPORT_KEY,
+        "moment",
         "weight",
         "node_times",
         "node_members = 1 AND node_longitude = longitude AND node_latitude = latitude AS same",
@@ -138,7 +156,7 @@ def _forerunners(pairs: DataFrame, longest: int) -> DataFrame:
         searched = searched.withColumn("n_before", passed)
     n = "weight * if(starts_early, size(node_times) - n_before, n_before)"
     return searched.selectExpr(
-        REPORT_KEY,
+        "moment",
         f"{n} AS n_forerunners",
         f"if(same, {n}, 0) AS n_same_position",
         "element_at(node_times, if(starts_early, -1, n_before)) AS latest_forerunner",
