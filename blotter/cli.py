@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.polygons import PolygonIndex
-from blotter.operators.selection import FIRST_YEAR, Selection
+from blotter.operators.selection import EVERYTHING, FIRST_YEAR, Selection
 from blotter.operators.zones import zone_index
 from blotter.plans import dashboard, enrichment, ingestion
 from blotter.plans.warehouse import Warehouse
@@ -54,23 +54,26 @@ def _enrich(spark: SparkSession, options: Namespace) -> None:
     """Store the zones of a GeoJSON file, and replace the enriched table and CSV."""
     incidents = spark.read.parquet(options.incidents) if options.incidents else None
     warehouse = Warehouse(spark, options.warehouse)
-    enrichment.run_geo_enrichment(warehouse, options.boundaries, incidents)
+    enrichment.run_geo_enrichment(warehouse, options.boundaries, incidents, crs_aliases=True)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
-    """Apply a batch of records to the raw, clean and enriched tables."""
+    """Apply a batch of records to the raw, clean and enriched tables, and to the CSV."""
     warehouse = Warehouse(spark, options.warehouse)
     changes = enrichment.refresh(warehouse, spark.read.parquet(options.records), _index(warehouse))
     changes.groupBy("change_type").count().show()
 
 
+def _sidebar(spark: SparkSession, options: Namespace) -> None:
+    """Publish the values that each filter offers under the given selection."""
+    warehouse = Warehouse(spark, options.warehouse)
+    dashboard.publish_options(warehouse, _enriched(warehouse, options), _selection(options))
+
+
 def _analytics(spark: SparkSession, options: Namespace) -> None:
     """Publish a table for every panel of the dashboard."""
-    warehouse = Warehouse(spark, options.warehouse)
-    if options.csv:
-        dashboard.run_analytics(warehouse, options.csv, _selection(options))
-    else:
-        dashboard.publish_analytics(warehouse, warehouse.enriched.read(), _selection(options))
+    warehouse, selection = Warehouse(spark, options.warehouse), _selection(options)
+    dashboard.publish_analytics(warehouse, _enriched(warehouse, options, selection), selection)
 
 
 def _map(spark: SparkSession, options: Namespace) -> None:
@@ -82,9 +85,9 @@ def _map(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Export the selected incidents as CSV."""
-    warehouse = Warehouse(spark, options.warehouse)
-    enriched = _enriched(warehouse, options)
-    export = dashboard.export_filtered(warehouse, enriched, _selection(options))
+    warehouse, selection = Warehouse(spark, options.warehouse), _selection(options)
+    enriched = _enriched(warehouse, options, selection)
+    export = dashboard.export_filtered(warehouse, enriched, selection)
     print(export.live_versions()[-1].path)
 
 
@@ -130,8 +133,10 @@ def _index(warehouse: Warehouse) -> PolygonIndex:
     return zone_index(warehouse.zones.read())
 
 
-def _enriched(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    return read_csv(warehouse.spark, options.csv) if options.csv else warehouse.enriched.read()
+def _enriched(warehouse: Warehouse, options: Namespace, only: Selection = EVERYTHING) -> DataFrame:
+    if options.csv:
+        return read_csv(warehouse.spark, options.csv)
+    return warehouse.enriched.read(only.partitions())
 
 
 def _selection(options: Namespace) -> Selection:
@@ -165,8 +170,8 @@ def _parser() -> ArgumentParser:
 
     command("refresh", _refresh).add_argument("records", help="Parquet table of records")
 
-    for name, run in (("analytics", _analytics), ("map", _map), ("export", _export)):
-        filtered = command(name, run)
+    for run in (_sidebar, _analytics, _map, _export):
+        filtered = command(run.__name__.lstrip("_"), run)
         filtered.add_argument("--csv", help="folder of enriched CSV to read instead")
         for facet in ("years", "months", "days"):
             filtered.add_argument(f"--{facet}", type=int, nargs="*", help="default all")

@@ -1,6 +1,7 @@
 """Strict parsing of text columns. A text that does not parse becomes null and never raises."""
 
 import sys
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,14 @@ ISO_LAYOUT = (
 NUMBER_LAYOUT = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 INTEGER_LAYOUT = r"\A[+-]?\d+\z"
 
+# No input can hold this, since it is drawn anew in every process.
+_MARK = f"m{uuid.uuid4().hex}"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NOT_TEXT = r'\s*+:\s*+[^"n]'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_JSON_STRING}")*+)({_JSON_NUMBER})(?=\s*+[,\]}}])'
+_NEXT_NAME_OF_NOT_TEXT = rf'\G((?:[^"]++|{_JSON_STRING}"(?!{_NOT_TEXT}))*+{_JSON_STRING})"'
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -57,18 +66,52 @@ def parse_json(text: Column, schema: str) -> Column:
     """The value of a text that is exactly one JSON document of the given type.
 
     On its own `from_json` ignores trailing text, takes an object for an array of one and keeps
-    half-read values. Inside an envelope each of these becomes an error.
+    half-read values. Inside an envelope each of these becomes an error. The envelope must end up
+    with exactly its own two keys, which the text cannot know.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}')),
-        f"documents array<{schema}>, closed boolean, corrupt string",
+    opening, closing = f'{{"envelope":{{"{_MARK}<":[', f'],"{_MARK}>":null}}}}'
+    wrapped = F.from_json(
+        F.concat(F.lit(opening), text, F.lit(closing)),
+        f"envelope map<string, array<{schema}>>, corrupt string",
         _STRICT_JSON,
     )
 
     def unwrap(parsed: Column) -> Column:
-        documents = parsed["documents"]
-        whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(documents) == 1)
-        return F.when(whole, documents[0])
+        documents = parsed["envelope"][f"{_MARK}<"]
+        is_intact = F.map_keys(parsed["envelope"]) == F.lit([f"{_MARK}<", f"{_MARK}>"])
+        is_whole = is_intact & parsed["corrupt"].isNull() & (F.size(documents) == 1)
+        return F.when(is_whole, documents[0])
 
     # The lambda binds the envelope, so the text is parsed once however often it is inspected.
-    return F.transform(F.array(envelope), unwrap)[0]
+    return F.transform(F.array(wrapped), unwrap)[0]
+
+
+def protect_members(text: Column) -> Column:
+    """Prepare JSON whose objects are to be parsed as maps of texts, and read by `json_member`.
+
+    Spark would rewrite numbers through a double, and would not tell `true` from `"true"`. So
+    numbers become marked strings, and the names of all members that are not text are marked.
+    """
+    named = F.regexp_replace(text, _NEXT_NAME_OF_NOT_TEXT, f'$1{_MARK}"')
+    protected = F.regexp_replace(named, _NEXT_NUMBER, f'$1"{_MARK}=$2"')
+    return F.when(text.rlike(f'"{_NOT_TEXT}'), protected).otherwise(text)
+
+
+def json_member(name: Column, value: Column) -> Column:
+    """The lower-cased `name`, the `text` and the JSON `type` of a member after `protect_members`.
+
+    The text of anything but a string is compact JSON, with numbers and members as they were sent.
+    """
+
+    def member(name: Column, text: Column, kind: Column) -> Column:
+        return F.struct(F.lower(name).alias("name"), text.alias("text"), kind.alias("type"))
+
+    kind = (
+        F.when(value.startswith(_MARK), "number")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .otherwise("boolean")
+    )
+    as_sent = F.regexp_replace(value, f'"{_MARK}=([^"]++)"|{_MARK}=?', "$1")
+    not_text = member(F.substring_index(name, _MARK, 1), as_sent, kind)
+    return F.when(name.endswith(_MARK), not_text).otherwise(member(name, value, F.lit("string")))

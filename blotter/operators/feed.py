@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +37,15 @@ def start_day(latest_day: date | None, lookback_days: int = 0) -> date:
 
 def fetch_days(feed: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The records whose offense falls on a day of the inclusive range."""
-    # A valid time starts with its year, and that much of the test can be pushed into the scan.
-    years = F.col("offense_date").between(f"{first_day.year:04}-", f"{last_day.year:04}.")
-    return feed.where(years & on_days(offense_time(), first_day, last_day))
+    # A valid time starts with its year and month, and that much of the test can be pushed into
+    # the scan. The month may be written with one digit or two.
+    text = F.col("offense_date")
+    near = text.between(f"{first_day.year:04}-", f"{last_day.year:04}.")
+    months = range(first_day.year * 12 + first_day.month - 1, last_day.year * 12 + last_day.month)
+    if 0 < len(months) < 12:
+        starts = {f"{n // 12:04}-{n % 12 + 1:0{width}}-" for n in months for width in (1, 2)}
+        near &= reduce(or_, map(text.startswith, sorted(starts)))
+    return feed.where(near & on_days(offense_time(), first_day, last_day))
 
 
 def paginate(feed: DataFrame, first_day: date, last_day: date, page_size: int) -> DataFrame:

@@ -12,58 +12,85 @@ from pyspark.sql import functions as F
 from blotter.operators.ordered import OrderedGroups
 from blotter.operators.skew import lookup_join
 from blotter.runtime import measure, union_all
-from blotter.schemas import REPORT_KEY, quoted
+from blotter.schemas import OTHER_FIELDS, REPORT_KEY, quoted
+
+ARRIVAL_ORDER = ("arrival_seq",)
 
 _ARRIVAL = "_arrival_of_"
 _SHORT_REPORT_ROWS = 64
 
 
 def latest_fields(
-    records: DataFrame,
-    fields: Sequence[str],
-    order: Sequence[str] = ("arrival_seq",),
-    keep_arrivals: bool = False,
+    records: DataFrame, fields: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
     """One row per report number, with each field's last non-null value in `order`.
 
     The aggregate has a fixed size and is combined before the shuffle, so a key that holds a
-    large share of the records costs no more than any other. `keep_arrivals` also records where
-    in `order` each value stood, and the report's `last_seq`, for batches that come out of order.
+    large share of the records costs no more than any other. In `ARRIVAL_ORDER`, the arrival of
+    each value and the report's `last_seq` are recorded too. `OTHER_FIELDS` is merged name by name.
     """
     place = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    columns = [f"max({place}) AS last_seq"] if keep_arrivals else []
+    has_arrivals = tuple(order) == ARRIVAL_ORDER
+    columns = [f"max({place}) AS last_seq"] if has_arrivals else []
     for name in fields:
-        if name == REPORT_KEY:
+        if name in (REPORT_KEY, OTHER_FIELDS):
             continue
         field = quoted(name)
         place_if_given = f"if({field} IS NULL, NULL, {place})"
         columns.append(f"max_by({field}, {place_if_given}) AS {field}")
-        if keep_arrivals:
+        if has_arrivals:
             columns.append(f"max({place_if_given}) AS {quoted(_ARRIVAL + name)}")
     keyed = records.where(F.col(REPORT_KEY).isNotNull())
-    return keyed.groupBy(REPORT_KEY).agg(*map(F.expr, columns))
+    latest = keyed.groupBy(REPORT_KEY).agg(*map(F.expr, columns))
+    if OTHER_FIELDS not in fields:
+        return latest
+    others = (
+        keyed.select(REPORT_KEY, *order, F.explode(OTHER_FIELDS).alias("name", "value"))
+        .groupBy(REPORT_KEY, "name")
+        .agg(F.expr(f"max_by(value, {place}) AS value"))
+        .groupBy(REPORT_KEY)
+        .agg(F.expr(f"map_from_entries(collect_list(struct(name, value))) AS {OTHER_FIELDS}"))
+    )
+    return latest.join(others.hint("merge"), REPORT_KEY, "left")
 
 
-def overlay(stored: DataFrame, changes: DataFrame, keep_untouched: bool = True) -> DataFrame:
+def is_arrival_column(name: str) -> bool:
+    """Whether `latest_fields` adds a column of this name to say when something arrived."""
+    return name == "last_seq" or name.startswith(_ARRIVAL)
+
+
+def overlay(
+    stored: DataFrame, changes: DataFrame, keep_untouched: bool = True, out_of_order: bool = False
+) -> DataFrame:
     """Lay `changes` over `stored`, which both have one row per report, and add an `outcome`.
 
-    A null never erases a value. Where both sides recorded arrivals, the later arrival wins;
-    otherwise the change does. Columns that only one side has are kept. The outcome is `inserted`,
-    `matched` or `untouched`.
+    A null never erases a value. Any other change wins, unless changes may be `out_of_order` and the
+    stored value did not arrive earlier. Columns that only one side has are kept. The outcome is
+    `inserted`, `matched` or `untouched`.
     """
     old, new = stored.columns, changes.columns
 
+    def other_fields() -> str:
+        if OTHER_FIELDS not in new:
+            # A value that now comes as a column of its own takes the place of the one in the map.
+            given = "json_object_keys(to_json(struct(new.*), map('ignoreNullFields', 'true')))"
+            return f"map_filter(old.{OTHER_FIELDS}, (name, _) -> NOT array_contains({given}, name))"
+        both = f"map_zip_with(old.{OTHER_FIELDS}, new.{OTHER_FIELDS}, (_, a, b) -> coalesce(b, a))"
+        return f"coalesce({both}, new.{OTHER_FIELDS}, old.{OTHER_FIELDS})"
+
     def merged(name: str) -> str:
-        field, arrival = quoted(name), quoted(_ARRIVAL + name)
-        if name not in new:
-            return f"old.{field}"
+        field, arrival = quoted(name), _ARRIVAL + name.removeprefix(_ARRIVAL)
         if name not in old:
             return f"new.{field}"
-        if name == "last_seq" or name.startswith(_ARRIVAL):
+        if name == OTHER_FIELDS:
+            return other_fields()
+        if name not in new:
+            return f"old.{field}"
+        if name == "last_seq":
             return f"greatest(old.{field}, new.{field})"
         value = f"coalesce(new.{field}, old.{field})"
-        if _ARRIVAL + name in old and _ARRIVAL + name in new:
-            return f"if(old.{arrival} > new.{arrival}, old.{field}, {value})"
+        if out_of_order and arrival in old and arrival in new:
+            return f"if(old.{quoted(arrival)} >= new.{quoted(arrival)}, old.{field}, {value})"
         return value
 
     joined = stored.alias("old").join(

@@ -7,79 +7,87 @@ the end, so a fetch counts only as far as its good pages follow each other witho
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.names import plain_name_of
 from blotter.functions.once import with_columns_once
-from blotter.functions.parsing import parse_json
+from blotter.functions.parsing import json_member, parse_json, protect_members
 from blotter.operators.ordered import OrderedGroups
-from blotter.runtime import checkpoint, measure, union_all
-from blotter.schemas import REPORT_FIELDS, STORED_FIELDS
+from blotter.operators.skew import lookup_join
+from blotter.runtime import checkpoint, union_all
+from blotter.schemas import OTHER_FIELDS, OTHER_FIELDS_TYPE, REPORT_FIELDS, STORED_FIELDS
 
 
-def parse_pages(pages: DataFrame, record_type: str = "map<string, string>") -> DataFrame:
-    """Add `records`, the page's array of objects, and the `fault` of a page that is not good.
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Add `records`, for `decode_records`, and the `fault` of a page that is not good.
 
     A page is good if its status is 200 and its body is a JSON array of objects only. Other pages
     have null `records`.
     """
-    body = F.when(F.col("http_status") == 200, F.col("body"))
-    records = parse_json(body, f"array<{record_type}>")
-    fault = F.expr("""
-        CASE
-            WHEN http_status IS NULL THEN 'no_response'
-            WHEN http_status <> 200 THEN 'http_error'
-            WHEN records IS NULL OR exists(records, record -> record IS NULL) THEN 'bad_body'
-        END""")
-    return (
-        with_columns_once(pages, {"records": records})
-        .withColumn("fault", fault)
-        .withColumn("records", F.expr("if(fault IS NULL, records, NULL)"))
-    )
+    return _parse(pages, protect_members(F.col("body")), "map<string, string>")
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
     """Add the `fault` or `n_records` of each page. Skipping the values makes this much faster."""
-    checked = parse_pages(pages, "struct<unused: string>")
+    checked = _parse(pages, F.col("body"), "struct<unused: string>")
     return checked.withColumn("n_records", F.array_size("records")).drop("records")
 
 
+def bad_pages(checked: DataFrame) -> DataFrame:
+    """Every response with a `fault`, and the request that would fetch it again."""
+    faulty = checked.where("fault IS NOT NULL")
+    return faulty.select("page_id", "fetch_id", "feed_day", "page_offset", "fault")
+
+
+def of_days(pages: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The pages of the fetches for an inclusive range of days. Either end may be open."""
+    if first_day:
+        pages = pages.where(F.col("feed_day") >= first_day)
+    return pages.where(F.col("feed_day") <= last_day) if last_day else pages
+
+
 def decode_records(parsed: DataFrame, fields: Sequence[str] = STORED_FIELDS) -> DataFrame:
     """One row per record of `parse_pages`, with its place in the page and `fields` as text.
 
-    Field names match in any case; if a record spells one twice, the last value counts.
+    Field names match in any case; if a record spells one twice, the last value counts. If `fields`
+    has `OTHER_FIELDS`, that column gets all that the record holds beyond `REPORT_FIELDS`.
     """
     records = parsed.select(
         "page_id", "feed_day", F.posexplode("records").alias("record_no", "record")
     )
-    given = records.withColumn("record", F.expr("map_filter(record, (_, v) -> v IS NOT NULL)"))
-    columns = given.selectExpr(
-        "*",
-        "reverse(transform(map_keys(record), name -> lower(name))) AS names",
-        "reverse(map_values(record)) AS texts",
-    )
-    return columns.select(
-        "page_id",
-        "record_no",
-        "feed_day",
-        *(
-            F.get("texts", F.array_position("names", name).cast("int") - 1).alias(name)
-            for name in fields
-        ),
-    )
+    given = F.expr("reverse(filter(map_entries(record), entry -> entry.value IS NOT NULL))")
+    members = F.transform(given, lambda entry: json_member(entry["key"], entry["value"]))
+    named = with_columns_once(records, {"members": members}).selectExpr("*", "members.name names")
+    others = F.expr(f"""
+        map_from_entries(transform(
+            filter(members, (m, i) ->
+                m.name NOT IN {REPORT_FIELDS} AND array_position(names, m.name) = i + 1),
+            m -> (m.name, (m.text, m.type, page_id))))""").cast(OTHER_FIELDS_TYPE)
+
+    def column(name: str) -> Column:
+        text = F.get("members", F.array_position("names", name).cast("int") - 1)["text"]
+        return (others if name == OTHER_FIELDS else text).alias(name)
+
+    return named.select("page_id", "record_no", "feed_day", *map(column, fields))
 
 
 class Fetches:
     """The fetches in a table of landed pages.
 
-    Bodies are large, so the walk runs on a slim log of the responses and bodies are never sorted.
+    Bodies are parsed once and never shuffled, and the walk runs on a slim log of the responses.
+    Without `decode` the records are only counted, which is all that `audit` needs.
     """
 
-    def __init__(self, pages: DataFrame):
-        self._pages = pages
+    def __init__(self, pages: DataFrame, decode: bool = True):
+        self._parsed = checkpoint(parse_pages(pages).drop("body")) if decode else None
+        counted = (
+            self._parsed.withColumn("n_records", F.array_size("records"))
+            if decode
+            else check_pages(pages)
+        )
         self._responses = checkpoint(
-            check_pages(pages).selectExpr(
+            counted.selectExpr(
                 "page_id",
                 "fetch_id",
                 "feed_day",
@@ -93,23 +101,16 @@ class Fetches:
 
     def bad_pages(self) -> DataFrame:
         """Every response that is not good, with its `fault`."""
-        return self._responses.where("fault IS NOT NULL").drop("end_offset", "n_records")
-
-    def records(
-        self,
-        fields: Sequence[str] = STORED_FIELDS,
-        first_day: date | None = None,
-        last_day: date | None = None,
-    ) -> DataFrame:
-        """The records of the pages that count, optionally for an inclusive range of days."""
-        pages = self._pages
-        if first_day:
-            pages = pages.where(F.col("feed_day") >= first_day)
-        if last_day:
-            pages = pages.where(F.col("feed_day") <= last_day)
-        wanted = measure(self._read.where("n_records > 0").select("page_id"))
-        counted = pages.join(wanted.join_side, "page_id", "left_semi")
-        return decode_records(parse_pages(counted), fields)
+        return bad_pages(self._responses)
+
+    def records(self, fields: Sequence[str] = (*STORED_FIELDS, OTHER_FIELDS)) -> DataFrame:
+        """The records of the pages that count. Only the few others have to be looked up."""
+        if self._parsed is None:
+            raise ValueError("these fetches were only counted, not decoded")
+        filled = self._responses.where("n_records > 0").select("page_id")
+        passed_over = filled.join(self._read, "page_id", "left_anti")
+        counted = lookup_join(self._parsed, passed_over, ["page_id"], "left_anti")
+        return decode_records(counted, fields)
 
     def audit(self) -> DataFrame:
         """Per fetch, what was received and read, and the offset at which to resume it, if any."""
@@ -130,6 +131,21 @@ class Fetches:
         )
 
 
+def _parse(pages: DataFrame, body: Column, record_type: str) -> DataFrame:
+    records = parse_json(F.when(F.col("http_status") == 200, body), f"array<{record_type}>")
+    fault = F.expr("""
+        CASE
+            WHEN http_status IS NULL THEN 'no_response'
+            WHEN http_status <> 200 THEN 'http_error'
+            WHEN records IS NULL OR exists(records, record -> record IS NULL) THEN 'bad_body'
+        END""")
+    return (
+        with_columns_once(pages, {"records": records})
+        .withColumn("fault", fault)
+        .withColumn("records", F.expr("if(fault IS NULL, records, NULL)"))
+    )
+
+
 def _walk(responses: DataFrame) -> DataFrame:
     """The latest good page at each offset, up to a fetch's first gap or first empty page."""
     latest = (
@@ -155,7 +171,7 @@ def _walk(responses: DataFrame) -> DataFrame:
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Every field name in the good pages, with when it was seen and how often null or not text."""
     fields = (
-        parse_pages(pages, "map<string, variant>")
+        _parse(pages, F.col("body"), "map<string, variant>")
         .select("feed_day", F.explode("records").alias("record"))
         .select("feed_day", F.explode("record").alias("name", "value"))
         .withColumn("kind", F.expr("coalesce(schema_of_variant(value), 'VOID')"))

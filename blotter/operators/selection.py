@@ -26,6 +26,9 @@ FACETS = {
     "offense_sub_category": ("sub_categories", "offense_sub_category"),
     "precinct": ("precincts", "precinct"),
 }
+# The folders of a table in which `Selection.partitions` can skip months.
+MONTH_PARTITIONS = {"offense_year": FACETS["year"][1], "offense_month": FACETS["month"][1]}
+
 _MONTH = ["year", "month"]
 _DATE = [*_MONTH, "day"]
 _LABELS = [facet for facet in FACETS if facet not in _DATE]
@@ -53,16 +56,18 @@ class Selection:
 
     def passes(self) -> Column:
         """Whether an incident passes all six filters."""
-        tests = []
-        for list_name, expression in FACETS.values():
-            chosen, value = getattr(self, list_name), F.expr(expression)
-            tests.append(value.isNotNull() if chosen is None else value.isin(*chosen))
+        tests = [self._allows(facet, F.expr(value)) for facet, (_, value) in FACETS.items()]
         # Scans can skip data by a range of times, but not by a function of them.
         if self.years and all(year in range(MINYEAR, MAXYEAR) for year in self.years):
             first_day, last_day = date(min(self.years), 1, 1), date(max(self.years), 12, 31)
             tests.append(on_days(F.col("offense_date"), first_day, last_day))
         return reduce(and_, tests)
 
+    def partitions(self) -> Column:
+        """Whether a folder of `MONTH_PARTITIONS` can hold selected incidents."""
+        years, months = map(F.col, MONTH_PARTITIONS)
+        return self._allows("year", years) & self._allows("month", months)
+
     def selected(self, incidents: DataFrame) -> DataFrame:
         """The incidents that pass the filters."""
         require_columns(incidents, ["offense_date", *_LABELS], "the incidents")
@@ -76,6 +81,31 @@ class Selection:
         """One row with how many incidents the panels show and the dates that the trend spans."""
         return self.selected(incidents).agg(*_summary_figures(self.first_year))
 
+    def options(self, incidents: DataFrame) -> DataFrame:
+        """What each filter offers: its values among the incidents that pass the earlier filters.
+
+        Each has its place `option_no`, its count `n`, and whether it `is_selected`.
+        """
+        require_columns(incidents, ["offense_date", *_LABELS], "the incidents")
+        offers, reaches = [], F.lit(True)
+        for facet, (_, expression) in FACETS.items():
+            value = F.expr(expression)
+            offered = F.when(reaches, value.cast("string")).alias("option_value")
+            is_selected = self._allows(facet, value).eqNullSafe(True).alias("is_selected")
+            offers.append(F.struct(F.lit(facet).alias("facet"), offered, is_selected))
+            reaches &= self._allows(facet, value)
+        counts = (
+            incidents.select(F.inline(F.array(*offers)))
+            .where("option_value IS NOT NULL")
+            .groupBy("facet", "option_value", "is_selected")
+            .agg(F.count("*").alias("n"))
+        )
+        return counts.select("facet", "option_value", _option_number(), "n", "is_selected")
+
+    def _allows(self, facet: str, value: Column) -> Column:
+        chosen = getattr(self, FACETS[facet][0])
+        return value.isNotNull() if chosen is None else value.isin(*chosen)
+
 
 EVERYTHING = Selection()
 
@@ -120,15 +150,19 @@ def view_options(incidents: DataFrame, views: DataFrame) -> DataFrame:
     labels = _in_chosen_months(groups, views).where(
         "sel_days IS NULL OR arrays_overlap(sel_days, days.day)"
     )
-    number = F.when(F.col("facet").isin(_DATE), F.col("option_value").try_cast("int"))
-    in_order = Window.partitionBy("view_id", "facet").orderBy(number, "option_value")
     return (
         union_all([options(dates, _DATE).distinct(), options(labels, _LABELS).distinct()])
         .where("option_value IS NOT NULL")
-        .withColumn("option_no", F.row_number().over(in_order))
+        .select("*", _option_number("view_id"))
     )
 
 
+def _option_number(*within: str) -> Column:
+    number = F.when(F.col("facet").isin(_DATE), F.col("option_value").try_cast("int"))
+    in_order = Window.partitionBy(*within, "facet").orderBy(number, "option_value")
+    return F.row_number().over(in_order).alias("option_no")
+
+
 def _summary_figures(first_year: int) -> list[Column]:
     recent = is_recent(first_year)
     return [

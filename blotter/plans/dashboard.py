@@ -1,4 +1,4 @@
-"""Jobs that publish what the dashboard shows: chart tables, map layers and the CSV export."""
+"""Jobs that publish what the dashboard shows: filter options, charts, map layers and exports."""
 
 from functools import partial
 
@@ -8,18 +8,40 @@ from pyspark.sql import functions as F
 from blotter.functions.geometry import has_coordinates
 from blotter.functions.times import report_delay
 from blotter.operators import panels, zones
-from blotter.operators.selection import EVERYTHING, Selection, is_recent
+from blotter.operators.selection import EVERYTHING, FACETS, Selection, is_recent
 from blotter.plans.reports import log, replace_with_report
 from blotter.plans.warehouse import Warehouse
 from blotter.runtime import checkpoint, measure, run_together, union_all
-from blotter.schemas import ENRICHED_COLUMNS, POSITION, require_columns
+from blotter.schemas import ENRICHED_COLUMNS, POSITION, TIME_COLUMNS, require_columns
 from blotter.sources.enriched_csv import read_csv, stage_csv
 from blotter.sources.geojson import stage_feature_collection
 from blotter.sources.published import Output
 
+MAP_COLUMNS = (*TIME_COLUMNS, "offense_sub_category", "precinct", *POSITION, *panels.POPUP_CAPTIONS)
+
+_NOTHING_SELECTED = "no incidents pass the selected filters"
 _LABEL_TYPES = {"offense_day": "date", "report_day": "date", "offense_hour": "int", "delay": "long"}
 
 
+def run_sidebar(
+    warehouse: Warehouse, csv_folder: str, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """`publish_options` for the enriched CSV in `csv_folder`."""
+    return publish_options(warehouse, read_csv(warehouse.spark, csv_folder), selection)
+
+
+def publish_options(
+    warehouse: Warehouse, enriched: DataFrame, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Write what the six filters offer under `selection` to `sidebar/options`, and return it."""
+    table = warehouse.table("sidebar/options")
+    passes_all = F.expr(f"count_if(facet = '{list(FACETS)[-1]}' AND is_selected) > 0")
+    report = replace_with_report(table, selection.options(enriched), any_selected=passes_all)
+    if not report.metrics["any_selected"]:
+        log.warning(_NOTHING_SELECTED)
+    return table.read()
+
+
 def run_analytics(
     warehouse: Warehouse, csv_folder: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
@@ -38,7 +60,7 @@ def publish_analytics(
     counted = measure(panels.all_panels(enriched, selection))
     counts = counted.rows
     if counted.count == 0:
-        log.warning("no incidents pass the selected filters")
+        log.warning(_NOTHING_SELECTED)
         counts = warehouse.spark.sql("VALUES ('total', '', '', 0L)").toDF(*counts.columns)
     top = counts.where("panel = 'top'").orderBy(F.desc("n"), "label_1")
     shown = union_all([counts.where("panel <> 'top'"), top.limit(panels.TOP_NEIGHBORHOODS)])
@@ -89,7 +111,7 @@ def publish_map(
 
     Returns the zones with their total `n` and the number `n_points` of their markers.
     """
-    require_columns(enriched, ENRICHED_COLUMNS, "the enriched incidents")
+    require_columns(enriched, MAP_COLUMNS, "the enriched incidents")
     is_shown = selection.passes() & is_recent(selection.first_year) & has_coordinates()
     points = panels.markers(selection.recent(enriched)).select(
         *POSITION, "color", *panels.POPUP_CAPTIONS, "popup"

@@ -18,7 +18,7 @@ from blotter.runtime import measure, run_together, union_all
 from blotter.schemas import INCIDENT_COLUMNS, REPORT_KEY, require_columns
 from blotter.sources import geojson
 from blotter.sources.enriched_csv import stage_csv
-from blotter.sources.published import Table, Version
+from blotter.sources.published import Output, Table, Version
 
 
 class NoZonesError(ValueError):
@@ -27,19 +27,19 @@ class NoZonesError(ValueError):
 
 @dataclass(frozen=True)
 class ZoneLoad:
-    """The stored zones, and the reason for which each unusable file was rejected."""
+    """The stored zones, and a table of each unusable `file_name` with its `rejection`."""
 
     version: Version
     table: TableReport
-    rejected_files: dict[str, str]
+    rejected_files: TableReport
 
 
-def load_zones(warehouse: Warehouse, files: DataFrame) -> ZoneLoad:
+def load_zones(warehouse: Warehouse, files: DataFrame, crs_aliases: bool = False) -> ZoneLoad:
     """Replace the stored zones with the features of the usable `files` (`file_name`, `body`).
 
     If no file is usable, the stored zones stay.
     """
-    load = _stage_zones(warehouse, files)
+    load = _stage_zones(warehouse, files, crs_aliases)
     if load.table.n_rows:
         warehouse.zones.publish(load.version)
         log.info("%s", load.table)
@@ -47,27 +47,36 @@ def load_zones(warehouse: Warehouse, files: DataFrame) -> ZoneLoad:
 
 
 def run_geo_enrichment(
-    warehouse: Warehouse, boundary_file: str, incidents: DataFrame | None = None
+    warehouse: Warehouse,
+    boundary_file: str,
+    incidents: DataFrame | None = None,
+    crs_aliases: bool = False,
 ) -> TableReport:
     """Replace the zones from a GeoJSON file, and the enriched table and CSV from `incidents`.
 
-    These default to the clean table.
+    These default to the clean table. `crs_aliases` is that of `geojson.parse_files`.
     """
-    return rezone(warehouse, geojson.read_files(warehouse.spark, boundary_file), incidents)
+    file = geojson.read_files(warehouse.spark, boundary_file)
+    return rezone(warehouse, file, incidents, crs_aliases=crs_aliases)
 
 
 def rezone(
-    warehouse: Warehouse, file: DataFrame, incidents: DataFrame | None = None, csv: bool = True
+    warehouse: Warehouse,
+    file: DataFrame,
+    incidents: DataFrame | None = None,
+    csv: bool = True,
+    crs_aliases: bool = False,
 ) -> TableReport:
     """`run_geo_enrichment` for a boundary file that is already a row of `file_name` and `body`.
 
     Everything is written before anything is published, so an unusable file changes nothing.
+    Without `csv` none is started, but one that exists is still kept in step.
     """
     incidents = warehouse.clean.read() if incidents is None else incidents
     require_columns(incidents, INCIDENT_COLUMNS, "the incidents")
-    load = _stage_zones(warehouse, file)
+    load = _stage_zones(warehouse, file, crs_aliases)
     if load.table.n_rows == 0:
-        raise NoZonesError(f"no usable boundary file; rejected: {load.rejected_files}")
+        raise NoZonesError(f"no usable boundary file; rejected: {load.rejected_files.preview}")
     if load.table.metrics["files"] > 1:
         raise ValueError("zones are numbered by their place in a file, so give only one")
 
@@ -75,12 +84,7 @@ def rezone(
     enriched, report = stage_with_report(
         warehouse.enriched, zones.enrich(incidents, index), preview=True, **_enrichment_metrics()
     )
-    staged = [(warehouse.zones, load.version), (warehouse.enriched, enriched)]
-    if csv:
-        rows = warehouse.enriched.read_version(enriched)
-        staged.append((warehouse.enriched_csv, stage_csv(rows, warehouse.enriched_csv)))
-    for output, version in staged:
-        output.publish(version)
+    _publish_enriched(warehouse, enriched, csv, (warehouse.zones, load.version))
     log.info("%s\n%s", load.table, report)
     return report
 
@@ -101,10 +105,13 @@ def run_first_load(
     return zones.with_name_totals(zone_rows.select("zone_id", "neighbo"), warehouse.enriched.read())
 
 
-def rebuild_enriched(warehouse: Warehouse, index: PolygonIndex) -> TableReport:
-    """Replace the enriched table from the clean one."""
+def rebuild_enriched(warehouse: Warehouse, index: PolygonIndex, csv: bool = False) -> TableReport:
+    """Replace the enriched table from the clean one, and the CSV if it exists or is asked for."""
     enriched = zones.enrich(warehouse.clean.read(), index)
-    return replace_with_report(warehouse.enriched, enriched, **_enrichment_metrics())
+    version, report = stage_with_report(warehouse.enriched, enriched, **_enrichment_metrics())
+    _publish_enriched(warehouse, version, csv)
+    log.info("%s", report)
+    return report
 
 
 def refresh(warehouse: Warehouse, records: DataFrame, index: PolygonIndex) -> DataFrame:
@@ -114,35 +121,31 @@ def refresh(warehouse: Warehouse, records: DataFrame, index: PolygonIndex) -> Da
     batch can simply be applied again.
     """
     upsert = warehouse.store.stage_upsert(records)
-    before = warehouse.enriched.read_keys(upsert.keys.join_side)
     patch_incidents(warehouse, upsert, index)
     warehouse.store.publish(upsert)
-    return zones.report_changes(before, warehouse.enriched.read_keys(upsert.keys.join_side))
+    return zones.report_changes(_enriched(upsert.before, index), _enriched(upsert.after, index))
 
 
 def patch_incidents(warehouse: Warehouse, upsert: Upsert, index: PolygonIndex) -> None:
     """Replace the clean and enriched rows of a staged upsert's reports.
 
     A report that is no longer clean loses its rows. A table that does not exist yet is built from
-    the whole store.
+    the whole store. If there is an enriched CSV, it is written anew.
     """
 
-    def patch(table: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+    def stage(table: Table, derive: Callable[[DataFrame], DataFrame]) -> Version:
         if table.exists():
             stored_before = upsert.after.where("inserted_by < touched_by")
-            table.patch(derive(upsert.after), deleted=stored_before)
-        else:
-            others = warehouse.store.read().join(upsert.keys.join_side, REPORT_KEY, "left_anti")
-            table.replace(derive(union_all([upsert.after, others])))
+            return table.folded(table.stage_patch(derive(upsert.after), deleted=stored_before))
+        others = warehouse.store.read().join(upsert.keys.join_side, REPORT_KEY, "left_anti")
+        return table.stage_rows(derive(union_all([upsert.after, others])))
 
-    def enriched(reports: DataFrame) -> DataFrame:
-        return zones.enrich(cleaning.clean_reports(reports), index)
-
-    run_together(
+    clean, enriched = run_together(
         warehouse.spark,
-        lambda: patch(warehouse.clean, cleaning.clean_reports),
-        lambda: patch(warehouse.enriched, enriched),
+        lambda: stage(warehouse.clean, cleaning.clean_reports),
+        lambda: stage(warehouse.enriched, lambda reports: _enriched(reports, index)),
     )
+    _publish_enriched(warehouse, enriched, False, (warehouse.clean, clean))
 
 
 def check_parcels(layer: DataFrame) -> DataFrame:
@@ -168,20 +171,35 @@ def publish_parcels(warehouse: Warehouse, decoded: DataFrame) -> None:
     )
 
 
-def _stage_zones(warehouse: Warehouse, files: DataFrame) -> ZoneLoad:
-    verdicts = Observation()
-    rejections = F.expr("collect_list(if(rejection IS NULL, NULL, array(file_name, rejection)))")
-    parsed = geojson.parse_files(files).observe(verdicts, rejections.alias("rejected"))
+def _enriched(reports: DataFrame, index: PolygonIndex) -> DataFrame:
+    return zones.enrich(cleaning.clean_reports(reports), index)
+
+
+def _publish_enriched(
+    warehouse: Warehouse, enriched: Version, csv: bool, *others: tuple[Output, Version]
+) -> None:
+    """Publish a staged enriched table with its CSV and `others`, once all of them are written."""
+    staged = [*others, (warehouse.enriched, enriched)]
+    if csv or warehouse.enriched_csv.exists():
+        rows = warehouse.enriched.read(staged=enriched)
+        staged.append((warehouse.enriched_csv, stage_csv(rows, warehouse.enriched_csv)))
+    for output, version in staged:
+        output.publish(version)
+
+
+def _stage_zones(warehouse: Warehouse, files: DataFrame, crs_aliases: bool) -> ZoneLoad:
+    parsed = measure(geojson.parse_files(files, crs_aliases), rejected=F.count("rejection"))
     version, report = stage_with_report(
         warehouse.zones,
-        geojson.zones_of(parsed),
+        geojson.zones_of(parsed.rows),
         files=F.expr("count_if(zone_id = 0)"),
         crs=F.lit(crs_name(DEGREES)),
     )
-    rejected = dict(verdicts.get["rejected"])
-    for name, reason in rejected.items():
-        log.warning("boundary file %s rejected: %s", name, reason)
-    return ZoneLoad(version, report, rejected)
+    rejections = parsed.rows.select("file_name", "rejection").dropna(subset="rejection")
+    n_rejected, table = parsed.metrics["rejected"], warehouse.table("rejected_zone_files")
+    if n_rejected:
+        log.warning("%d boundary files were rejected, see %s", n_rejected, table.path)
+    return ZoneLoad(version, report, replace_with_report(table, rejections, n_rejected > 0))
 
 
 def _enrichment_metrics() -> dict[str, Column]:

@@ -1,6 +1,5 @@
 """Jobs that bring the source's records into the raw store and rebuild the clean table."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from typing import Any
@@ -14,7 +13,7 @@ from blotter.plans.reports import TableReport, log, replace_with_report
 from blotter.plans.store import RawStore, Upsert
 from blotter.plans.warehouse import Warehouse
 from blotter.runtime import run_together
-from blotter.schemas import REPORT_FIELDS, STORED_FIELDS, require_columns
+from blotter.schemas import REPORT_FIELDS, require_columns
 from blotter.sources.paged_feed import download_pages
 
 _PAGE_ORDER = ("page_id", "record_no")
@@ -102,14 +101,12 @@ def stage_ingest(
     return IngestRun(start_day, end_day, store.stage_upsert(fetch_days(feed, start_day, end_day)))
 
 
-def ingest_pages(
-    warehouse: Warehouse, pages: DataFrame, fields: Sequence[str] = STORED_FIELDS
-) -> PagesRun:
-    """Upsert `fields` of the landed records. What a failed fetch did read still counts."""
+def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> PagesRun:
+    """Upsert every field of the landed records. What a failed fetch did read still counts."""
     fetches = Fetches(pages)
     upsert, failed = run_together(
         warehouse.spark,
-        lambda: warehouse.store.upsert(fetches.records(fields), _PAGE_ORDER),
+        lambda: warehouse.store.upsert(fetches.records(), _PAGE_ORDER),
         lambda: _report_failed(warehouse, fetches),
     )
     return PagesRun(upsert, failed)

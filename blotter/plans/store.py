@@ -8,10 +8,18 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from blotter.operators import feed
-from blotter.operators.merge import latest_fields, overlay
+from blotter.operators.merge import ARRIVAL_ORDER, is_arrival_column, latest_fields, overlay
 from blotter.plans.reports import log
-from blotter.runtime import Measured, measure, no_rows
-from blotter.schemas import REPORT_KEY, TABLE_SCHEMAS, require_columns
+from blotter.runtime import Measured, checkpoint, measure, no_rows
+from blotter.schemas import (
+    OTHER_FIELDS,
+    OTHER_FIELDS_TYPE,
+    REPORT_FIELDS,
+    REPORT_KEY,
+    TABLE_SCHEMAS,
+    quoted,
+    require_columns,
+)
 from blotter.sources.published import Table, Version
 
 # Columns that describe a record's delivery, not the report.
@@ -59,12 +67,29 @@ class RawStore:
         )
         return self.read().withColumn("outcome", outcome)
 
+    def read_other_fields(self) -> DataFrame:
+        """One row per report and non-null field beyond `REPORT_FIELDS`.
+
+        A value that came in a page has its JSON `value_type` and that `page_id`. Others are texts.
+        """
+        reports = self.read()
+        known = (*REPORT_FIELDS, OTHER_FIELDS, "inserted_by", "touched_by")
+        names = [n for n in reports.columns if n not in known and not is_arrival_column(n)]
+        values = (F.expr(f"struct(string({quoted(name)}), 'string', NULL)") for name in names)
+        entries = (F.create_map(F.lit(name), value) for name, value in zip(names, values))
+        none = F.create_map().cast(OTHER_FIELDS_TYPE)
+        in_columns = F.map_concat(none, *(entry.cast(OTHER_FIELDS_TYPE) for entry in entries))
+        from_pages = F.coalesce(OTHER_FIELDS, none) if OTHER_FIELDS in reports.columns else none
+        fields = F.map_zip_with(from_pages, in_columns, lambda _, a, b: F.coalesce(a, b))
+        listed = reports.select(REPORT_KEY, F.explode(fields).alias("field_name", "field"))
+        return listed.select(REPORT_KEY, "field_name", "field.*").where("field_value IS NOT NULL")
+
     def next_day(self, lookback_days: int = 0) -> date:
         """The day at which ingestion resumes. It follows from the published reports alone."""
         latest_day = feed.resume_point(self.read()).first().latest_day
         return feed.start_day(latest_day, lookback_days)
 
-    def upsert(self, records: DataFrame, order: Sequence[str] = ("arrival_seq",)) -> Upsert:
+    def upsert(self, records: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Upsert:
         """Merge `records` into the store and publish the result."""
         return self.publish(self.stage_upsert(records, order))
 
@@ -77,7 +102,7 @@ class RawStore:
     def stage_upsert(
         self,
         records: DataFrame,
-        order: Sequence[str] = ("arrival_seq",),
+        order: Sequence[str] = ARRIVAL_ORDER,
         out_of_order: bool = False,
         label: str = "",
     ) -> Upsert:
@@ -85,18 +110,18 @@ class RawStore:
 
         Their values overwrite the stored ones, unless the batch may be `out_of_order`: then a
         stored value from a later arrival stays. After the first run only the named reports are
-        written, and the others are not even shuffled if the batch's keys fit a broadcast.
+        written, and only the files whose range of report numbers has one of them are read.
         """
         require_columns(records, [REPORT_KEY, *order], "the records")
         records = _lower_case(records)
         fields = [name for name in records.columns if name not in (*_DELIVERY_COLUMNS, *order)]
-        changes = latest_fields(records, fields, order, keep_arrivals=out_of_order)
+        changes = latest_fields(records, fields, order)
 
         if self.table.exists():
             batch = measure(changes, key_bytes=_key_bytes())
             named = batch.narrowed(lambda rows: rows.select(REPORT_KEY), batch.metrics["key_bytes"])
-            before = self.table.read_keys(named.join_side)
-            merged = overlay(before, batch.rows, keep_untouched=False)
+            before = checkpoint(self.table.read_keys(named.join_side))
+            merged = overlay(before, batch.rows, keep_untouched=False, out_of_order=out_of_order)
         else:
             before = self._initial.join(changes, REPORT_KEY, "left_semi")
             merged = overlay(self._initial, changes)
@@ -119,6 +144,7 @@ class RawStore:
         after = self.table.read_version(version).where(F.col("touched_by") == run).drop("_deleted")
         n_named = counts["inserted"] + counts["matched"]
         keys = Measured(after.select(REPORT_KEY), n_named, counts["key_bytes"], {})
+        version = self.table.folded(version)
         return Upsert(version, counts["inserted"], counts["matched"], before, after, keys)
 
 

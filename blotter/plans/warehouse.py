@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators.selection import MONTH_PARTITIONS
 from blotter.plans.store import RawStore
 from blotter.runtime import scratch_folder
 from blotter.schemas import REPORT_KEY
@@ -40,15 +41,15 @@ class Warehouse:
 
     @cached_property
     def enriched(self) -> Table:
-        return self.table("enriched_incidents", REPORT_KEY)
+        return self.table("enriched_incidents", REPORT_KEY, partitions=MONTH_PARTITIONS)
 
     @cached_property
     def enriched_csv(self) -> Output:
         return self.output("enriched_csv")
 
-    def table(self, name: str, *key: str) -> Table:
-        """The Parquet table called `name`."""
-        return Table(self.spark, f"{self.root}/{name}", key)
+    def table(self, name: str, *key: str, **layout) -> Table:
+        """The Parquet table called `name`, with the `order` or `partitions` that `layout` gives."""
+        return Table(self.spark, f"{self.root}/{name}", key, **layout)
 
     def output(self, name: str) -> Output:
         """The CSV or GeoJSON output called `name`."""

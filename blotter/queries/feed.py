@@ -17,21 +17,22 @@ def feed_page_decode(
     spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """One row per record of the landed pages, up to each fetch's first gap or empty page."""
-    fetches = pages.Fetches(load_spread(spark, data_dir, "feed_pages"))
+    landed = load_spread(spark, data_dir, "feed_pages")
+    fetches = pages.Fetches(pages.of_days(landed, first_day, last_day))
     faults = fetches.bad_pages().groupBy("fault").count()
     by_fault = F.expr("map_from_entries(collect_list(struct(fault, count))) AS by_fault")
     log_metrics("pages that are not good", faults.agg(by_fault))
-    return fetches.records(REPORT_FIELDS, first_day, last_day)
+    return fetches.records(REPORT_FIELDS)
 
 
 def feed_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fetch of the paged source, whether it is complete and where it must resume."""
-    return pages.Fetches(load_spread(spark, data_dir, "feed_pages")).audit()
+    return pages.Fetches(load_spread(spark, data_dir, "feed_pages"), decode=False).audit()
 
 
 def bad_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response that cannot be decoded, with its fault."""
-    return pages.Fetches(load_spread(spark, data_dir, "feed_pages")).bad_pages()
+    return pages.bad_pages(pages.check_pages(load_spread(spark, data_dir, "feed_pages")))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Names and declared schemas of the data that the jobs exchange."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +24,9 @@ REPORT_FIELDS = (
     "latitude",
 )
 STORED_FIELDS = (*REPORT_FIELDS, "block_address", "remarks")
+# The column that maps the name of any further field in a page to its value, type and page.
+OTHER_FIELDS = "other_fields"
+OTHER_FIELDS_TYPE = "map<string, struct<field_value: string, value_type: string, page_id: bigint>>"
 INCIDENT_COLUMNS = tuple(name.removeprefix("nibrs_") for name in REPORT_FIELDS)
 ENRICHED_COLUMNS = (*INCIDENT_COLUMNS, "geometry", "index_right", "cra_nam", "neighbo")
 TIME_COLUMNS = ("report_date_time", "offense_date")
@@ -81,9 +84,9 @@ class MissingColumnsError(ValueError):
     """The input lacks columns that a job cannot do without."""
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
-    """Fail before any work is done unless `rows` has all of `names`, in any case."""
-    present = {name.lower() for name in rows.columns}
+def require_columns(rows: DataFrame | Sequence[str], names: Iterable[str], what: str) -> None:
+    """Fail before any work is done unless a table, or its header, has all `names` in any case."""
+    present = {name.lower() for name in getattr(rows, "columns", rows)}
     missing = [name for name in names if name.lower() not in present]
     if missing:
         raise MissingColumnsError(f"required columns missing from {what}: {', '.join(missing)}")

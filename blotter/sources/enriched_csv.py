@@ -1,10 +1,22 @@
-"""Enriched incidents as CSV, the form in which the dashboard and its users exchange them."""
+"""Enriched incidents as CSV, the form in which the dashboard and its users exchange them.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Files and single lines share one definition of a record: the right number of fields, each either
+free of quotes and line breaks or wholly in quotes. Files are read line by line, so they can be
+split over tasks and a broken record cannot swallow the ones after it. A line that is a usable
+record by itself always counts as one. Only the other lines are put together again.
+"""
+
+import csv
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.once import with_columns_once
 from blotter.functions.parsing import parse_integer, parse_number, parse_time
+from blotter.operators.ordered import OrderedGroups
+from blotter.runtime import measure, union_all
 from blotter.schemas import (
     ENRICHED_COLUMNS,
     POSITION,
@@ -15,6 +27,8 @@ from blotter.schemas import (
 )
 from blotter.sources.published import Output, Version
 
+log = logging.getLogger("blotter")
+
 # Quotes are escaped by doubling, a backslash is ordinary, and outer spaces belong to the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -22,7 +36,6 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _HEADER_NAMES = {"cra_nam": "CRA_NAM", "neighbo": "NEIGHBO"}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_RECORD_LAYOUT = rf"\A{_FIELD}(?:,{_FIELD}){{{len(ENRICHED_COLUMNS) - 1}}}\z"
 
 _PARSERS = {
     **dict.fromkeys(TIME_COLUMNS, parse_time),
@@ -40,20 +53,52 @@ def stage_csv(rows: DataFrame, output: Output) -> Version:
     return output.stage(writer.csv)
 
 
+def stage_lines(lines: DataFrame, output: Output, text: str = "csv_text") -> Version:
+    """Write a column of single CSV records back into files with a header each.
+
+    Malformed ones are logged and left out, since in a file their ends could no longer be told.
+    """
+    counts = Observation()
+    is_record = F.col(text).rlike(_layout(ENRICHED_COLUMNS))
+    header = ",".join(_HEADER_NAMES.get(name, name) for name in ENRICHED_COLUMNS)
+    # The lower 33 bits number the rows of a task, and so of a file.
+    starts_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    records = (
+        lines.select(text, is_record.alias("is_record"))
+        .observe(counts, F.expr("count_if(is_record IS NOT TRUE) AS malformed"))
+        .where("is_record")
+        .select(F.concat_ws("\n", F.when(starts_file, header), text))
+    )
+    version = output.stage(records.write.option("maxRecordsPerFile", 0).text)
+    log.info("%s: lines left out: %s", output.path, counts.get)
+    return version
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """The typed rows of CSV files with a header, or of the output published at `path`.
 
-    Columns are found by name, in any case and order. Records with the wrong number of fields
-    or without a valid offense time are dropped.
+    Columns are found by name, in any case and order, but all files must have the same. Malformed
+    lines and records without a valid offense time are dropped, and a warning counts them.
     """
     output = Output(spark, path)
     files = output.live_versions()[-1].path if output.exists() else path
-    reader = spark.read.options(header=True, multiLine=True, **_DIALECT)
-    header = reader.csv(files)
-    require_columns(header, ENRICHED_COLUMNS, f"the CSV in {path}")
-    schema = text_schema(quoted(name.lower()) for name in header.columns)
-    fields = reader.csv(files, schema=schema, mode="DROPMALFORMED", enforceSchema=False)
-    return _typed(fields).where(F.col("offense_date").isNotNull())
+    lines = spark.read.text(files, lineSep="\n")
+    header = next((row.value for row in lines.take(1)), ",".join(ENRICHED_COLUMNS)).rstrip("\r")
+    names = [name.lower() for name in next(csv.reader([header]))]
+    schema = text_schema(map(quoted, names))
+    require_columns(names, ENRICHED_COLUMNS, f"the CSV in {path}")
+
+    is_usable = _is_usable(_record_text(F.col("value")), names)
+    numbered = lines.selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+    )
+    rejoined = _rejoined(numbered.where(~is_usable), header, names, path)
+    records = union_all([lines.where(is_usable), rejoined])
+    fields = F.from_csv(_record_text(F.col("value")), schema, _DIALECT)
+    return _typed(with_columns_once(records, {"record": fields}).select("record.*"))
 
 
 def parse_lines(lines: DataFrame, text: str = "csv_text") -> DataFrame:
@@ -63,7 +108,7 @@ def parse_lines(lines: DataFrame, text: str = "csv_text") -> DataFrame:
     """
     # Spark's parser forgives stray quotes and wrong field counts, so the layout is tested first.
     fields = F.from_csv(text, text_schema(ENRICHED_COLUMNS), _DIALECT)
-    record = F.when(F.col(text).rlike(_RECORD_LAYOUT), fields)
+    record = F.when(F.col(text).rlike(_layout(ENRICHED_COLUMNS)), fields)
     parsed = with_columns_once(lines, {"_record": record}).drop(text)
     flat = parsed.selectExpr("*", "_record.*", "_record IS NOT NULL AS is_well_formed")
     return _typed(flat.drop("_record"))
@@ -83,6 +128,65 @@ def line_losses() -> dict[str, Column]:
     }
 
 
+def _layout(names: Sequence[str]) -> str:
+    """The pattern of a well-formed record, with its offense time as the only group."""
+    before = names.index("offense_date")
+    return rf"\A(?:{_FIELD},){{{before}}}({_FIELD})(?:,{_FIELD}){{{len(names) - before - 1}}}\z"
+
+
+def _record_text(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _is_usable(text: Column, names: Sequence[str]) -> Column:
+    offense_time = F.btrim(F.regexp_extract(text, _layout(names), 1), F.lit('"'))
+    return F.exists(F.array(offense_time), lambda time: parse_time(time).isNotNull())
+
+
+def _rejoined(lines: DataFrame, header: str, names: Sequence[str], path: str) -> DataFrame:
+    """The usable records that span several of `lines`. All other lines are reported.
+
+    Such a record runs from one line with an odd number of quotes to the next, with no usable line
+    in between.
+    """
+    counted = lines.withColumn("is_odd", F.regexp_count("value", F.lit('"')) % 2)
+    ranked = OrderedGroups.of(counted, ["file"], ["split", "place"]).scan(
+        sum_before={"rank": F.lit(1), "n_odd": F.col("is_odd")}
+    )
+    line = _record_text(F.col("value"))
+    is_header = F.lower(F.translate(line, '"', "")) == header.replace('"', "").lower()
+    is_whole = line.rlike(_layout(names))
+    pieces = measure(
+        ranked.rows.withColumns(
+            {"is_undated": is_whole & ~is_header, "is_broken": ~is_whole & (line != "")}
+        ),
+        misfit=F.min(F.when((F.col("rank") == 0) & ~is_header, F.col("file"))),
+        undated=F.count_if("is_undated"),
+        broken=F.count_if("is_broken"),
+    )
+    if pieces.metrics["misfit"]:
+        raise ValueError(f"{pieces.metrics['misfit']} does not have the header of the other files")
+
+    joined = measure(
+        pieces.rows.withColumn("run", F.expr("explode(sequence(n_odd, n_odd + is_odd))"))
+        .where("run > 0")
+        .groupBy("file", "run")
+        .agg(
+            F.expr("concat_ws('\\n', sort_array(collect_list(struct(rank, value))).value) value"),
+            F.count_if("is_undated").alias("undated"),
+            F.count_if("is_broken").alias("broken"),
+            F.expr("collect_set(struct(split, place - rank)) AS stretches"),
+        )
+        .where("size(stretches) = size(array_distinct(stretches.split))")
+        .where(_is_usable(line, names)),
+        **{name: F.expr(f"coalesce(sum({name}), 0)") for name in ("undated", "broken")},
+    )
+    lost = [pieces.metrics[name] - joined.metrics[name] for name in ("broken", "undated")]
+    if any(lost):
+        log.warning("%s: dropped %d malformed lines and %d without an offense time", path, *lost)
+    return joined.rows.select("value")
+
+
 def _typed(fields: DataFrame) -> DataFrame:
     texts = {name: F.expr(f"nullif({name}, '')") for name in ENRICHED_COLUMNS}
     present = set(fields.columns)

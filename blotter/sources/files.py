@@ -1,6 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._to_path = self._hadoop.fs.Path
         self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def find(self, pattern: str) -> list[str]:
@@ -20,13 +24,35 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def size(self) -> int:
-        """The bytes in all files at or below the path."""
-        return self._system.getContentSummary(self._to_path(self.path)).getLength()
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._system.exists(self._child(name))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, which appears at once on every file system."""
-        self._system.create(self._child(name), False).close()
+    def size(self, name: str = "") -> int:
+        """The bytes in all files of the folder, or of one subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._child(name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}"
+        with closing(self._system.create(self._child(draft), False)) as file:
+            file.write(text.encode())
+        self.move(draft, name)
+
+    def join_files(self, name: str, head: str, parts: Iterable[str], tail: str, skip: int) -> None:
+        """Stream `parts` into one new file, leaving out their first `skip` bytes in all."""
+        with closing(self._system.create(self._child(name), False)) as file:
+            file.write(head.encode())
+            for place, part in enumerate(filter(self.size, parts)):
+                with closing(self._system.open(self._child(part))) as source:
+                    source.seek(0 if place else skip)
+                    self._hadoop.io.IOUtils.copyBytes(source, file, 1 << 20)
+            file.write(tail.encode())
 
     def make_folder(self, name: str) -> None:
         """Create a subfolder unless it exists."""

@@ -1,17 +1,23 @@
 """GeoJSON boundary files in, and GeoJSON map layers out."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import geometry
 from blotter.functions.once import with_columns_once
 from blotter.functions.parsing import parse_json
-from blotter.runtime import measure
+from blotter.sources.files import Folder
 from blotter.sources.published import Output, Version
 
-MAX_FILE_BYTES = 32 * 1024 * 1024
+LAYER_FILE = "layer.geojson"
+
+# Other usual spellings of the two coordinate systems: short codes, URNs and URLs.
+_AUTHORITY = r"(?i)^(?:urn:(?:x-)?ogc:def:crs:|https?://www\.opengis\.net/def/crs/)?"
+_EDITION = r"[:/](?:[\d.]*[:/])?"
+_CRS_ALIASES = {
+    geometry.DEGREES: rf"{_AUTHORITY}(?:EPSG{_EDITION}4326|(?:OGC{_EDITION})?CRS:?84|WGS ?84)$",
+    geometry.WEB_MERCATOR: rf"{_AUTHORITY}EPSG{_EDITION}(?:3857|900913)$",
+}
 
 # Feature properties that become columns of the zone table, with the columns' names.
 TEXT_PROPERTIES = {
@@ -39,14 +45,18 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("_metadata.file_name AS file_name", "value AS body")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Each file's `features` and `srid`, and the `rejection` that makes it unusable, if any."""
+def parse_files(files: DataFrame, crs_aliases: bool = False) -> DataFrame:
+    """Each file's `features` and `srid`, and the `rejection` that makes it unusable, if any.
+
+    A coordinate system must be spelled like `EPSG:4326`, unless `crs_aliases` allows other ways.
+    """
     collection = parse_json(F.col("body"), _COLLECTION_SCHEMA)
     parsed = with_columns_once(files, {"content": collection}).select("file_name", "content.*")
     name = F.get_json_object("crs", "$.properties.name")
     srid = F.when(F.col("crs").isNull(), geometry.DEGREES)
     for known in (geometry.DEGREES, geometry.WEB_MERCATOR):
-        srid = srid.when(name == geometry.crs_name(known), known)
+        is_alias = name.rlike(_CRS_ALIASES[known]) & F.lit(crs_aliases)
+        srid = srid.when((name == geometry.crs_name(known)) | is_alias, known)
     return parsed.withColumn("srid", srid).selectExpr(
         "file_name",
         "features",
@@ -88,21 +98,19 @@ def zones_of(parsed: DataFrame) -> DataFrame:
     )
 
 
-def stage_feature_collection(
-    layer: DataFrame, output: Output, max_file_bytes: int = MAX_FILE_BYTES
-) -> Version:
-    """Write a layer as GeoJSON, with all columns but `geometry` as properties.
+def stage_feature_collection(layer: DataFrame, output: Output) -> Version:
+    """Write a layer as one FeatureCollection, with all columns but `geometry` as properties.
 
-    A layer of up to `max_file_bytes` makes one FeatureCollection. A larger one is split into
-    several files of about that size, each a complete FeatureCollection.
+    Tasks write the features in parallel, and their files are streamed into `LAYER_FILE`.
     """
     properties = F.struct(*(name for name in layer.columns if name != "geometry"))
     feature = F.struct(F.lit("Feature").alias("type"), properties.alias("properties"), "geometry")
-    features = measure(layer.select(F.to_json(feature, {"ignoreNullFields": False}).alias("text")))
-    n_files = math.ceil(features.size / max_file_bytes)
-    collection = F.expr("""
-        concat('{"type":"FeatureCollection","features":[',
-               array_join(array_sort(collect_list(text)), ','), ']}') AS collection""")
-    files = [F.pmod(F.hash("text"), F.lit(n_files))] if n_files > 1 else []
-    documents = features.rows.groupBy(*files).agg(collection).select("collection")
-    return output.stage(documents.write.option("maxRecordsPerFile", 1).text)
+    lines = layer.select(F.concat(F.lit(","), F.to_json(feature, {"ignoreNullFields": False})))
+
+    def write(path: str) -> None:
+        lines.write.text(f"{path}/_features")
+        folder = Folder(layer.sparkSession, path)
+        head = '{"type":"FeatureCollection","features":[\n'
+        folder.join_files(LAYER_FILE, head, folder.find("_features/part-*"), "]}\n", skip=1)
+
+    return output.stage(write)

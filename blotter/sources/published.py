@@ -2,27 +2,32 @@
 
 Overwriting a folder in place loses the old data before the new is safe, and a job cannot
 overwrite what it reads. So every write goes to a new numbered subfolder, and counts only once a
-marker file is put in it. Nothing is ever deleted here; `obsolete` lists what may go. An output
-has one writer at a time.
+log entry names it among the live ones. Nothing is ever deleted here; `obsolete` lists what may go.
+An output has one writer at a time.
 """
 
+import json
+import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.runtime import union_all
+from blotter.runtime import part_size, union_all
+from blotter.sources import key_ranges
 from blotter.sources.files import Folder
 
 FULL, APPEND, PATCH = "full", "append", "patch"
 MAX_PATCHES = 16
 
-_MARKER = "_PUBLISHED"
-_NAME = re.compile(r"v(\d+)-(full|append|patch)-([\w.]*)-[0-9a-f]+")
+# A stream repeats only its last batch, so only recent labels are remembered.
+_RECENT_LABELS = 100
+_NAME = re.compile(r"v(\d+)-(?:full|append|patch)-[\w.]*-[0-9a-f]+")
 
 
 class NothingPublishedError(FileNotFoundError):
@@ -31,12 +36,17 @@ class NothingPublishedError(FileNotFoundError):
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write. The `label` lets a stream recognise a batch that it has already written."""
+    """One write, which takes the place of the versions from number `since` on.
+
+    The `label` lets a stream recognise a batch that it has already written.
+    """
 
     number: int
     kind: str
     label: str
     path: str
+    since: int
+    has_ranges: bool = False
 
 
 class Output:
@@ -46,27 +56,27 @@ class Output:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-
-    def versions(self) -> list[Version]:
-        """The published versions, oldest first."""
-        names = (_NAME.match(marker) for marker in self._folder.find(f"v*/{_MARKER}"))
-        return sorted(Version(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in names if m)
-
-    def live_versions(self) -> list[Version]:
-        """The versions that make up the current content: the last full one and all after it."""
-        versions = self.versions()
-        if not versions:
+        self._known_number = 0
+
+    def live_versions(self, staged: Version | None = None) -> list[Version]:
+        """The versions that make up the content, oldest first: now, or once `staged` counts."""
+        live = [
+            Version(**fields | {"path": f"{self.path}/{fields['path']}"})
+            for fields in self._last_entry()["live"]
+        ]
+        if staged:
+            live = [*(version for version in live if version.number < staged.since), staged]
+        if not live:
             raise NothingPublishedError(f"nothing has been published in {self.path}")
-        start = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
+        return live
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self.versions())
+        return self.next_number() > 1
 
     def has_label(self, label: str) -> bool:
-        """Whether a version with this label has been published."""
-        return bool(self._folder.find(f"v*-{label}-*/{_MARKER}"))
+        """Whether a version with this label has been published lately."""
+        return label in self._last_entry()["labels"]
 
     def obsolete(self) -> list[str]:
         """Replaced and abandoned subfolders, which may be deleted once no job still reads them."""
@@ -76,8 +86,14 @@ class Output:
         return sorted(finished - {version.path for version in live})
 
     def next_number(self) -> int:
-        """The number that the next published version will have."""
-        return max((version.number for version in self.versions()), default=0) + 1
+        """The number of the next version. Entries have no gaps, so it is found without listing."""
+        step = 1
+        while step:
+            if self._folder.has(_log_entry(self._known_number + step)):
+                self._known_number, step = self._known_number + step, 2 * step
+            else:
+                step //= 2
+        return self._known_number + 1
 
     def stage(self, write: Callable[[str], None], kind: str = FULL, label: str = "") -> Version:
         """Call `write` with the path of a new version, which readers ignore until `publish`."""
@@ -85,7 +101,7 @@ class Output:
         name = f"v{number:06d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         if not _NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_' and '.': {label!r}")
-        version = Version(number, kind, label, f"{self.path}/{name}")
+        version = Version(number, kind, label, f"{self.path}/{name}", 1 if kind == FULL else number)
         write(version.path)
         return version
 
@@ -93,46 +109,65 @@ class Output:
         """Make a staged version visible."""
         if version.number != self.next_number():
             raise RuntimeError(f"{self.path} changed while {version.path} was being written")
-        self._folder.touch(f"{version.path.rpartition('/')[2]}/{_MARKER}")
+        live = [asdict(each) | {"path": _name(each)} for each in self.live_versions(version)]
+        labels = [*filter(None, [*self._last_entry()["labels"], version.label])]
+        entry = {"live": live, "labels": labels[-_RECENT_LABELS:]}
+        self._folder.write_text(_log_entry(version.number), json.dumps(entry))
         return version
 
+    def _last_entry(self) -> dict:
+        if not self.exists():
+            return {"live": [], "labels": []}
+        return json.loads(self._folder.read_text(_log_entry(self._known_number)))
+
 
 class Table(Output):
     """A Parquet output that can be replaced, appended to or, given a `key`, patched.
 
-    A patch replaces all rows of the keys that it names, so its cost follows the size of the
-    change. Once `MAX_PATCHES` have piled up, the next change is written as a full version.
+    A patch replaces all rows of the keys that it names. Once `MAX_PATCHES` changes have piled up,
+    the next is folded together with the recent ones of about its size, so a row is rewritten only
+    each time that the data around it doubles. A large change or fold is laid out in ranges of
+    `order`, by default the first column of the key. If `partitions` names columns and their SQL
+    expressions, whole versions are laid out in folders by those instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        order: str | None = None,
+        partitions: Mapping[str, str] | None = None,
+    ):
         super().__init__(spark, path)
         self.key = list(key)
+        self._partitions = {name: F.expr(value) for name, value in (partitions or {}).items()}
+        self._order = None if partitions else order or next(iter(key), None)
         self._schemas: dict[str, StructType] = {}
 
-    def read(self) -> DataFrame:
-        """The current rows. The result keeps showing them after later writes."""
-        live = self.live_versions()
-        patches = [version for version in live if version.kind == PATCH]
-        base = self.read_version(*(version for version in live if version.kind != PATCH))
-        if not patches:
-            return base
-        changes = self._stack(patches)
-        newest = self._newest(changes) if len(patches) > 1 else changes.drop("_version")
-        return self._apply(base, newest, changes.select(self.key))
+    def read(self, where: Column | None = None, staged: Version | None = None) -> DataFrame:
+        """The rows, now or once `staged` is published. Later writes do not change the result.
+
+        `where` may also test the partition columns.
+        """
+        rows = self._combined(self.live_versions(staged))
+        return (rows if where is None else rows.where(where)).drop(*self._partitions)
+
+    def read_near(self, values: DataFrame) -> DataFrame:
+        """The appended rows of those files that may hold one of some values of `order`."""
+        return self._stack(self.live_versions(), values).drop("_version")
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys. With broadcast `keys`, only those rows are shuffled."""
+        """The current rows of some keys, from only the files that may hold them."""
         live = self.live_versions()
-        found = self._stack(live).join(keys, self.key, "left_semi")
+        found = self._stack(live, keys).join(keys, self.key, "left_semi").drop(*self._partitions)
         if len(live) == 1:
             return found.drop("_version")
         return self._newest(found).where("_deleted IS NOT TRUE").drop("_deleted")
 
-    def read_version(self, *versions: Version) -> DataFrame:
-        """The rows that were written as some versions of one schema, published or not."""
-        schema = self._schemas.get(versions[-1].path)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(version.path for version in versions))
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows that were written as a version, published or not."""
+        return self._scan(version).drop(*self._partitions)
 
     def replace(self, rows: DataFrame, label: str = "") -> Version:
         """Publish `rows` as the whole table."""
@@ -142,22 +177,26 @@ class Table(Output):
         """Publish `rows` in addition to the current ones."""
         if self.key:
             raise ValueError("a table with a key is patched, not appended to")
-        return self.publish(self.stage_rows(rows, APPEND, label))
+        return self.publish(self.folded(self.stage_rows(rows, APPEND, label)))
 
     def patch(self, rows: DataFrame, deleted: DataFrame | None = None, label: str = "") -> Version:
         """Publish `rows` in place of all rows that have their keys or a `deleted` key."""
-        return self.publish(self.stage_patch(rows, deleted, label))
+        return self.publish(self.folded(self.stage_patch(rows, deleted, label)))
 
     def stage_rows(self, rows: DataFrame, kind: str = FULL, label: str = "") -> Version:
         """Write `rows` without publishing them."""
-        version = self.stage(rows.write.parquet, kind, label)
+        rows = rows.withColumns(self._partitions)
+        in_folders = self._partitions and kind == FULL
+        version = self.stage(
+            partial(self._write_folders, rows) if in_folders else rows.write.parquet, kind, label
+        )
         self._schemas[version.path] = rows.schema
         return version
 
     def stage_patch(
         self, rows: DataFrame, deleted: DataFrame | None = None, label: str = ""
     ) -> Version:
-        """Write what `patch` would publish."""
+        """Write the change that `patch` would publish."""
         if not self.key:
             raise ValueError("only a table with a key can be patched")
         if not self.exists():
@@ -165,24 +204,72 @@ class Table(Output):
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             changes = union_all([changes, deleted.select(*self.key, F.lit(True).alias("_deleted"))])
-        patch = self.stage_rows(changes, PATCH, label)
-        if len(self.live_versions()) <= MAX_PATCHES:
-            return patch
-        written = self.read_version(patch)
-        whole = self._apply(self.read(), written, written.select(self.key))
-        return self.stage_rows(whole, FULL, label)
-
-    def _stack(self, versions: Sequence[Version]) -> DataFrame:
+        return self.stage_rows(changes, PATCH, label)
+
+    def folded(self, change: Version) -> Version:
+        """What to publish for a staged change: itself, or a rewrite of it if one is due."""
+        *older, _ = self.live_versions(change)
+        taken, size = [change], self._folder.size(_name(change))
+        is_due = len(older) > MAX_PATCHES
+        while is_due and older:
+            older_size = self._folder.size(_name(older[-1]))
+            if len(older) <= MAX_PATCHES and older_size > 2 * size:
+                break
+            taken, size = [older.pop(), *taken], size + older_size
+
+        n_files = math.ceil(size / part_size(self.spark)) if self._order else 1
+        if n_files > 1:
+            write = partial(key_ranges.write_ranges, self._combined(taken), self._order, n_files)
+            change = replace(self.stage(write, taken[0].kind, change.label), has_ranges=True)
+        elif len(taken) > 1:
+            rows = self._combined(taken).hint("rebalance")
+            change = self.stage_rows(rows, taken[0].kind, change.label)
+        return replace(change, since=taken[0].since)
+
+    def _write_folders(self, rows: DataFrame, path: str) -> None:
+        rows.hint("rebalance", *self._partitions).write.partitionBy(*self._partitions).parquet(path)
+        if not Folder(self.spark, path).find("*=*"):
+            # Without rows no file is written, and nothing would tell a reader the columns.
+            rows.limit(0).write.mode("append").parquet(path)
+
+    def _scan(self, version: Version, files: Sequence[str] | None = None) -> DataFrame:
+        if version.path not in self._schemas:
+            self._schemas[version.path] = self.spark.read.parquet(version.path).schema
+        reader = self.spark.read.schema(self._schemas[version.path])
+        return reader.parquet(*([version.path] if files is None else files))
+
+    def _stack(self, versions: Sequence[Version], near: DataFrame | None = None) -> DataFrame:
+        ranged = [version.path for version in versions if version.has_ranges]
+        files = {}
+        if ranged and near is not None:
+            files = key_ranges.files_with(near.select(self._order), ranged)
         return union_all(
-            self.read_version(version).withColumn("_version", F.lit(version.number))
-            for version in versions
+            self._scan(each, files.get(each.path)).withColumn("_version", F.lit(each.number))
+            for each in versions
         )
 
+    def _combined(self, versions: Sequence[Version]) -> DataFrame:
+        """Consecutive versions as one. If they are all patches, the result is a patch too."""
+        plain = [self._scan(version) for version in versions if version.kind != PATCH]
+        patches = versions[len(plain) :]
+        if not patches:
+            return union_all(plain)
+        changes = self._stack(patches)
+        newest = self._newest(changes) if len(patches) > 1 else changes.drop("_version")
+        if not plain:
+            return newest
+        kept = union_all(plain).join(changes.select(self.key), self.key, "left_anti")
+        return union_all([newest.where("NOT _deleted").drop("_deleted"), kept])
+
     def _newest(self, stacked: DataFrame) -> DataFrame:
         newest = F.max("_version").over(Window.partitionBy(self.key))
         current = stacked.withColumn("_newest", newest).where("_version = _newest")
         return current.drop("_version", "_newest")
 
-    def _apply(self, base: DataFrame, changes: DataFrame, changed_keys: DataFrame) -> DataFrame:
-        kept = base.join(changed_keys, self.key, "left_anti")
-        return union_all([changes.where("NOT _deleted").drop("_deleted"), kept])
+
+def _log_entry(number: int) -> str:
+    return f"_log/{number:06d}.json"
+
+
+def _name(version: Version) -> str:
+    return version.path.rpartition("/")[2]

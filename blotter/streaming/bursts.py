@@ -1,7 +1,8 @@
 """Bursts of offenses on one street block, kept current as their records arrive.
 
-A late record can extend a burst or join two, at any time. So all sightings are kept, and each
-batch recounts just the bursts that it falls into.
+A late record can extend a burst or join two, at any time. So all sightings are kept in order of
+time, and each occupied time slot of an address notes how far its run of slots goes. A batch looks
+up the slots next to its own, and reads and recounts the sightings of just those runs.
 """
 
 from datetime import timedelta
@@ -14,12 +15,13 @@ from blotter.operators.feed import offense_time
 from blotter.operators.sessions import session_slots, with_slot
 from blotter.operators.skew import lookup_join
 from blotter.plans.warehouse import Warehouse
-from blotter.runtime import measure, union_all
+from blotter.runtime import checkpoint, measure, run_together, union_all
 from blotter.schemas import DRAFT_REPORT_NUMBER, REDACTED, REPORT_KEY
 from blotter.sources.published import APPEND, Table
 from blotter.streaming.batches import start_batches
 
 _ADDRESS = "block_address"
+_PLACE = ["slot", _ADDRESS]
 
 
 def burst_table(warehouse: Warehouse) -> Table:
@@ -35,7 +37,8 @@ def start_bursts(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the runs of `least_reports` reports or more at one address, at most `gap` apart."""
-    sightings, bursts = warehouse.table("address_sightings"), burst_table(warehouse)
+    sightings = warehouse.table("address_sightings", order="slot")
+    runs, bursts = warehouse.table("address_slots", *_PLACE), burst_table(warehouse)
     usable = (
         records.where((F.col(REPORT_KEY) != DRAFT_REPORT_NUMBER) & (F.col(_ADDRESS) != REDACTED))
         .select(_ADDRESS, REPORT_KEY, offense_time().alias("time"))
@@ -44,22 +47,15 @@ def start_bursts(
 
     def apply(batch: DataFrame, label: str) -> None:
         staged = sightings.stage_rows(with_slot(batch, "time", gap), APPEND, label)
-        new = sightings.read_version(staged)
-        seen = new.withColumn("is_new", F.lit(True))
+        seen = sightings.read_version(staged)
         if sightings.exists():
-            addresses = new.select(_ADDRESS).distinct()
-            earlier = lookup_join(sightings.read(), addresses, [_ADDRESS], "left_semi")
-            seen = union_all([seen, earlier])
+            seen = union_all([seen, _sightings_around(seen, sightings, runs)])
 
-        slots = session_slots(seen, [_ADDRESS], "time", gap, F.max("is_new").alias("is_new"))
-        is_changed = F.max("is_new").over(Window.partitionBy(_ADDRESS, "session"))
-        changed = measure(
-            slots.withColumn("is_changed", is_changed)
-            .where("is_changed")
-            .select(_ADDRESS, "slot", "session")
-        )
+        last_slot = F.max("slot").over(Window.partitionBy(_ADDRESS, "session"))
+        slots = session_slots(seen, [_ADDRESS], "time", gap)
+        changed = measure(slots.select(*_PLACE, "session", last_slot.alias("last_slot")))
         recounted = (
-            lookup_join(seen, changed, [_ADDRESS, "slot"])
+            lookup_join(seen, changed, _PLACE)
             .groupBy(_ADDRESS, F.col("session").alias("slot"))
             .agg(
                 F.min("time").alias("burst_start"),
@@ -68,7 +64,20 @@ def start_bursts(
             )
         )
         # Any burst that these replace started in one of their slots.
-        bursts.patch(recounted.where(F.col("n_reports") >= least_reports), changed.rows, label)
-        sightings.publish(staged)
+        large = recounted.where(F.col("n_reports") >= least_reports)
+        run_together(
+            warehouse.spark,
+            lambda: bursts.patch(large, changed.rows, label),
+            lambda: runs.patch(changed.rows, label=label),
+        )
+        sightings.publish(sightings.folded(staged))
 
     return start_batches(usable, warehouse.stream_checkpoint("bursts"), apply, sightings, interval)
+
+
+def _sightings_around(new: DataFrame, sightings: Table, runs: Table) -> DataFrame:
+    """The earlier sightings of all runs that have a slot at or next to a `new` one."""
+    beside = new.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot", _ADDRESS).distinct()
+    touched = runs.read_keys(measure(beside).join_side).drop("slot").distinct()
+    wanted = measure(touched.selectExpr("explode(sequence(session, last_slot)) AS slot", _ADDRESS))
+    return checkpoint(lookup_join(sightings.read_near(wanted.rows), wanted, _PLACE, "left_semi"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.operators.pages import check_pages, decode_records, parse_pages
 from blotter.plans.warehouse import Warehouse
 from blotter.runtime import run_together, union_all
-from blotter.schemas import REPORT_KEY
+from blotter.schemas import OTHER_FIELDS, REPORT_KEY, STORED_FIELDS
 from blotter.sources.published import APPEND
 from blotter.streaming.batches import start_batches
 
@@ -26,14 +26,14 @@ def start_decoding(
 
     def apply(batch: DataFrame, label: str) -> None:
         outputs = {
-            RECORDS: decode_records(parse_pages(batch)),
+            RECORDS: decode_records(parse_pages(batch), (*STORED_FIELDS, OTHER_FIELDS)),
             QUARANTINE: check_pages(batch).where("fault IS NOT NULL").drop("n_records"),
             PAGE_LOG: batch.drop("body"),
         }
         due = [name for name in tables if not tables[name].has_label(label)]
         writes = (partial(tables[name].stage_rows, outputs[name], APPEND, label) for name in due)
         for name, version in zip(due, run_together(warehouse.spark, *writes), strict=True):
-            tables[name].publish(version)
+            tables[name].publish(tables[name].folded(version))
 
     progress = warehouse.stream_checkpoint(RECORDS)
     return start_batches(pages, progress, apply, tables[PAGE_LOG], interval)

@@ -1,13 +1,13 @@
 """Fixtures that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans.warehouse import Warehouse
-from blotter.runtime import BROADCAST_SETTING, TASK_ROWS_SETTING, build_session
+from blotter.runtime import BROADCAST_SETTING, PART_BYTES_SETTING, TASK_ROWS_SETTING, build_session
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -40,6 +40,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder of the sample input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -48,6 +50,18 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def tables(tmp_path) -> Callable[..., str]:
+    """Write DataFrames as input tables under their keywords, and give the folder."""
+
+    def write(**frames: DataFrame) -> str:
+        for name, rows in frames.items():
+            rows.coalesce(1).write.parquet(str(tmp_path / "inputs" / f"{name}.parquet"))
+        return str(tmp_path / "inputs")
+
+    return write
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make operators take the paths that they take on very large data."""
@@ -58,6 +72,14 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def small_parts(spark: SparkSession) -> Iterator[None]:
+    """Make published tables of a megabyte have dozens of key ranges."""
+    spark.conf.set(PART_BYTES_SETTING, "40000")
+    yield
+    spark.conf.unset(PART_BYTES_SETTING)
+
+
 @pytest.fixture(params=["small", "large"])
 def any_size(request: pytest.FixtureRequest) -> str:
     """Run a test once on the paths for small data and once on those for large data."""

@@ -27,13 +27,15 @@ def test_jobs_chain_through_one_warehouse(spark, warehouse, tmp_path, monkeypatc
     run("enrich", warehouse.root, boundaries)
     run("refresh", warehouse.root, changes)
     run("stream", warehouse.root, "reports", inbox)
+    run("sidebar", warehouse.root, "--months", "3")
     run("analytics", warehouse.root, "--precincts", "P1")
     run("map", warehouse.root, "--years")
     run("export", warehouse.root, "--csv", warehouse.enriched_csv.path)
 
     assert rows_of(warehouse.table("analytics/zone").read()) == [("A", 1), ("B", 1)]
     assert warehouse.table("map/points").read().isEmpty()
-    assert read_csv(spark, warehouse.output("filtered_export").path).count() == 2
+    assert warehouse.table("sidebar/options").read().where("facet = 'precinct'").count() == 2
+    assert read_csv(spark, warehouse.output("filtered_export").path).count() == 3
 
     # No database is contacted: the URL is made up and the call to Spark's writer is only recorded.
     calls = []

@@ -81,3 +81,26 @@ def test_files_are_read_by_header_without_malformed_records(spark, tmp_path):
     file.write_text("report_number,offense_date\n")
     with pytest.raises(MissingColumnsError, match="neighborhood"):
         read_csv(spark, str(file))
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "700"])
+def test_broken_records_cost_no_good_ones_and_are_counted(spark, tmp_path, caplog, split_bytes):
+    good = [line(report_number=n, beat="two\r\n\nlines" if n % 3 else "B1") for n in range(101)]
+    unclosed, stray = line().replace("HILL", '"HILL'), line().replace("HILL", 'HILL"')
+    records = [good[0], unclosed, *good[1:3], unclosed, good[3], stray, *good[4:], unclosed]
+    records.append(line(offense_date="never"))
+    (tmp_path / "a.csv").write_bytes("\n".join([",".join(ENRICHED_COLUMNS), *records]).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        found = rows_of(read_csv(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == rows_of(usable_lines(parse(spark, good)).drop("line_id"))
+    assert "dropped 4 malformed lines and 1 without an offense time" in caplog.text
+
+
+def test_a_file_with_another_header_is_named(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([",".join(ENRICHED_COLUMNS), line(), line()]))
+    (tmp_path / "b.csv").write_text("\n".join([",".join(ENRICHED_COLUMNS[::-1]), line()]))
+    with pytest.raises(ValueError, match="b.csv does not have the header"):
+        read_csv(spark, str(tmp_path))

@@ -48,7 +48,7 @@ def delays_of(spark, days):
 
 def collections_in(output):
     folder = Path(output.live_versions()[-1].path)
-    return [json.loads(file.read_text()) for file in folder.glob("part-*")]
+    return [json.loads(file.read_text()) for file in folder.glob("*.geojson")]
 
 
 def test_select_all_drops_nulls_and_an_empty_list_drops_everything(incidents):
@@ -164,12 +164,14 @@ def test_zone_totals_ignore_the_filters_and_points_obey_them(spark, warehouse, e
     ]
 
 
-def test_a_large_layer_is_split_into_complete_collections(spark, warehouse):
+@pytest.mark.parametrize("n_zones", [0, 1, 500])
+def test_a_layer_of_any_size_is_one_collection(spark, warehouse, n_zones):
     output = warehouse.output("layer")
-    output.publish(stage_feature_collection(build.zones(spark), output, max_file_bytes=300))
-    sizes = [len(collection["features"]) for collection in collections_in(output)]
-    assert len(sizes) > 1
-    assert sum(sizes) == len(build.SHAPES)
+    layer = build.zones(spark, [("A", build.SHAPES["A"])] * n_zones).repartition(7)
+    output.publish(stage_feature_collection(layer, output))
+    (collection,) = collections_in(output)
+    ids = sorted(feature["properties"]["zone_id"] for feature in collection["features"])
+    assert (collection["type"], ids) == ("FeatureCollection", [*range(n_zones)])
 
 
 def test_an_export_keeps_odd_delays_and_replaces_the_last(spark, warehouse, enriched):

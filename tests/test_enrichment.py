@@ -2,9 +2,12 @@
 
 import pytest
 
+from blotter.operators.selection import Selection
 from blotter.operators.zones import zone_index
 from blotter.plans import enrichment, ingestion
 from blotter.plans.warehouse import Warehouse
+from blotter.schemas import ENRICHED_COLUMNS
+from blotter.sources import geojson
 from blotter.sources.enriched_csv import read_csv
 from tests import build
 from tests.build import amendment, at, box, feature_collection, record
@@ -27,7 +30,9 @@ def test_usable_files_are_stored_in_degrees_and_the_others_reported(spark, wareh
     files = {**UNUSABLE_FILES, "good": feature_collection(geometries, crs="EPSG:3857")}
     load = enrichment.load_zones(warehouse, build.frame(spark, "zone_files", files.items()))
 
-    assert load.rejected_files == {reason: reason for reason in UNUSABLE_FILES}
+    rejected = warehouse.table("rejected_zone_files").read().collect()
+    assert dict(rejected) == {reason: reason for reason in UNUSABLE_FILES}
+    assert load.rejected_files.n_rows == len(UNUSABLE_FILES)
     square, point, nothing = warehouse.zones.read().orderBy("zone_id").collect()
     assert (square.neighbo, square.geoid, square.srid, square.aland) == ("A", "007", 4326, None)
     assert square.properties == {"NEIGHBO": "A", "GEOID": "007"}
@@ -57,7 +62,7 @@ def test_the_geo_job_publishes_one_table_and_an_equal_csv(spark, warehouse, tmp_
         with pytest.raises(enrichment.NoZonesError, match=reason):
             enrichment.run_geo_enrichment(warehouse, str(file), incidents)
     outputs = (warehouse.zones, warehouse.enriched, warehouse.enriched_csv)
-    assert [len(output.versions()) for output in outputs] == [1, 1, 1]
+    assert [output.live_versions()[-1].number for output in outputs] == [1, 1, 1]
 
 
 def test_a_first_load_needs_zones(spark, warehouse):
@@ -96,3 +101,74 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, tmp_path, any_siz
     patched = tables()
     rebuild()
     assert tables() == patched
+
+
+@pytest.fixture
+def built(spark, tmp_path):
+    """A warehouse with an enriched table and CSV of reports from March and April."""
+    initial = build.store(spark, record("March"), record("April", offense_date="2025-04-01"))
+    warehouse = Warehouse(spark, tmp_path, initial)
+    ingestion.rebuild_clean(warehouse)
+    enrichment.rebuild_enriched(warehouse, zone_index(build.zones(spark)), csv=True)
+    return warehouse
+
+
+def test_a_month_is_pruned_and_a_redated_report_leaves_it(spark, built, capsys):
+    def reports_of(month):
+        rows = Warehouse(spark, built.root).enriched.read(Selection(months=[month]).partitions())
+        rows.explain("formatted")
+        filters = [n for n in capsys.readouterr().out.splitlines() if "PartitionFilters" in n]
+        assert any("offense_month" in each and f"= {month})" in each for each in filters)
+        assert rows.columns == list(ENRICHED_COLUMNS)
+        return sorted(row.report_number for row in rows.collect())
+
+    assert reports_of(3) == ["March"]
+    redated = build.feed(spark, amendment("March", offense_date="2025-04-02"))
+    enrichment.refresh(built, redated, zone_index(build.zones(spark)))
+    assert (reports_of(3), reports_of(4)) == ([], ["April", "March"])
+
+
+def test_the_csv_follows_the_table_or_neither_changes(spark, built, monkeypatch):
+    def zone_names():
+        table = built.enriched.read()
+        assert rows_of(read_csv(spark, built.enriched_csv.path)) == rows_of(table)
+        return [name for _, name in rows_of(table.select("report_number", "neighbo"))]
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    index = zone_index(build.zones(spark))
+    moved = build.feed(spark, amendment("March", longitude="5"))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="disk full"):
+        patched.setattr(enrichment, "stage_csv", fail)
+        enrichment.refresh(built, moved, index)
+    assert zone_names() == ["A", "A"]
+    enrichment.refresh(built, moved, index)
+    assert zone_names() == ["A", "B"]
+
+    body = feature_collection({"New": SQUARE}, crs="urn:ogc:def:crs:OGC:1.3:CRS84")
+    file = build.frame(spark, "zone_files", [("new.geojson", body)])
+    with pytest.raises(enrichment.NoZonesError, match="unknown_crs"):
+        enrichment.rezone(built, file)
+    enrichment.rezone(built, file, csv=False, crs_aliases=True)
+    assert zone_names() == ["New", None]
+
+
+def test_usual_spellings_of_coordinate_systems_are_known_on_request(spark):
+    srids = {
+        "urn:ogc:def:crs:EPSG::4326": 4326,
+        "http://www.opengis.net/def/crs/OGC/1.3/CRS84": 4326,
+        "crs84": 4326,
+        "urn:ogc:def:crs:EPSG:6.18:3857": 3857,
+        "EPSG:43260": None,
+    }
+    files = [(name, feature_collection({"A": SQUARE}, crs=name)) for name in srids]
+    parsed = geojson.parse_files(build.frame(spark, "zone_files", files), crs_aliases=True)
+    assert dict(parsed.select("file_name", "srid").collect()) == srids
+
+
+def test_an_empty_enriched_table_keeps_its_columns(spark, warehouse):
+    ingestion.rebuild_clean(warehouse)
+    enrichment.rebuild_enriched(warehouse, zone_index(build.zones(spark)))
+    reread = Warehouse(spark, warehouse.root).enriched.read(Selection().partitions())
+    assert (reread.columns, reread.count()) == (list(ENRICHED_COLUMNS), 0)

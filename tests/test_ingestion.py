@@ -11,6 +11,7 @@ from blotter.operators import feed, merge
 from blotter.plans import ingestion
 from blotter.plans.warehouse import Warehouse
 from blotter.schemas import STORED_FIELDS, MissingColumnsError
+from blotter.sources import published
 from blotter.sources.paged_feed import open_data_url
 from tests import build
 from tests.build import amendment, record
@@ -58,6 +59,43 @@ def test_a_later_upsert_writes_only_its_reports_and_may_add_fields(spark, wareho
     assert stored(warehouse, "beat", "`units.sent`") == [("A", "B1", "2"), ("B", "B1", None)]
 
 
+def test_a_small_batch_reads_and_writes_only_its_parts(spark, warehouse, small_parts, monkeypatch):
+    def records(start, end, beat):
+        return spark.range(start, end).selectExpr(
+            "printf('2025-%09d', id) AS report_number",
+            "id AS arrival_seq",
+            "md5(string(id)) AS remarks",
+            f"'{beat}' AS beat",
+        )
+
+    store, files_read = warehouse.store, []
+    read_keys = store.table.read_keys
+
+    def watched(keys):
+        found = read_keys(keys)
+        files_read.append([file for file in found.inputFiles() if "-full-" in file])
+        return found
+
+    monkeypatch.setattr(published, "MAX_PATCHES", 2)
+    monkeypatch.setattr(store.table, "read_keys", watched)
+    base = store.upsert(records(0, 30_000, "old")).version
+    assert len(store.read().inputFiles()) > 20
+    for start in (100, 15_000, 105, 29_995):
+        version = store.upsert(records(start, start + 10, "new")).version
+        assert len(files_read[-1]) in (1, 2)
+        assert spark.read.parquet(version.path).count() <= 35
+    assert [version.since for version in store.table.live_versions()] == [1, 2, 5]
+    assert store.table.live_versions()[0] == base
+    assert rows_of(store.read().groupBy("beat").count()) == [("new", 35), ("old", 29_970)]
+
+
+def test_a_short_fetch_finds_months_of_one_digit_and_of_two(spark):
+    days = ["2024-12-31", "2025-1-2", "2025-01-02T23:59:59.5", "2025-1-3", "2025-11-1"]
+    records = build.feed(spark, *(record(day, offense_date=day) for day in days))
+    fetched = feed.fetch_days(records, date(2024, 12, 31), date(2025, 1, 2))
+    assert {row.report_number for row in fetched.collect()} == set(days[:3])
+
+
 def test_history_has_a_version_for_each_change_of_state(spark, any_size):
     beats = ["B1", "B2", None, "B2", "B1", *[None] * 20, "B3"]
     records = build.feed(spark, *(amendment("A", beat=beat) for beat in beats), amendment("N"))

@@ -2,8 +2,17 @@
 
 from datetime import date
 
-from blotter.operators.pages import Fetches, decode_records, parse_pages, schema_drift
+from blotter.operators.pages import (
+    Fetches,
+    check_pages,
+    decode_records,
+    of_days,
+    parse_pages,
+    schema_drift,
+)
 from blotter.plans.ingestion import ingest_pages
+from blotter.plans.warehouse import Warehouse
+from blotter.sources.inputs import load_table
 from tests import build
 from tests.build import page
 from tests.compare import rows_of
@@ -40,10 +49,11 @@ def test_a_fetch_is_read_up_to_its_first_gap_or_empty_page(spark, any_size):
     past_the_end = [page(2, []), *(page(offset, numbered("ghost")) for offset in range(4, 20, 2))]
     gap = [page(0, numbered("C"), fetch_id=2), page(4, numbered("lost"), fetch_id=2)]
     others = [page(6, [], fetch_id=2), page(2, [], fetch_id=3), page(0, None, fetch_id=4)]
-    fetches = Fetches(build.pages(spark, *retried, *past_the_end, *gap, *others))
+    landed = build.pages(spark, *retried, *past_the_end, *gap, *others)
+    fetches = Fetches(landed)
 
     assert rows_of(fetches.records().select("report_number")) == [("A",), ("B",), ("C",)]
-    assert fetches.records(first_day=date(2025, 3, 2)).isEmpty()
+    assert Fetches(of_days(landed, date(2025, 3, 2), None)).records().isEmpty()
     assert fetches.bad_pages().count() == 2
     assert rows_of(fetches.audit().drop("feed_day")) == [
         (1, 12, 1, 2, 2, True, None),
@@ -70,3 +80,55 @@ def test_pages_merge_in_landing_order_and_only_once(spark, warehouse):
     assert (run.upsert.inserted, run.failed_fetches.n_rows) == (1, 1)
     assert ingest_pages(warehouse, landed).upsert.inserted == 0
     assert rows_of(warehouse.store.read().select("beat", "sector")) == [("B2", "S1")]
+
+
+def test_a_body_cannot_break_out_of_its_envelope(spark):
+    bodies = [
+        '[{"report_number":"B"}]],"x":[1',
+        '[{"report_number":"A"}]],"closed":true} garbage',
+        '[{}]],"x":[[]',
+        '[{}]]},"envelope":{"x":[[]',
+        "[{}],[{}]",
+        '[{"a": 01}]',
+        '[{"a": 1, 2: 3}]',
+    ]
+    landed = build.pages(spark, *(page(0, body) for body in bodies))
+    for parse in (parse_pages, check_pages):
+        assert [row.fault for row in parse(landed).collect()] == ["bad_body"] * len(bodies)
+
+
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["-141.123456789012345678", "0.0001", "1e3", "-1.00", "-0", "1.50E+2"]
+    body = "[" + ", ".join(f'{{"beat": "a\\": 1.0,", "latitude" : {n} }}' for n in numbers) + "]"
+    decoded = decode_records(parse_pages(build.pages(spark, page(0, body)))).collect()
+    assert [(row.beat, row.latitude) for row in decoded] == [('a": 1.0,', n) for n in numbers]
+
+
+def test_undeclared_fields_reach_the_store_and_merge_by_name(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, build.store(spark, build.record("A", remarks="old")))
+    first = """[{"report_number": "A", "Units": 1.50, "flag": true, "note": "true", "gone": null},
+        {"report_number": "A", "units": {"z": [1e3, "2"], "a": false}, "remarks": ""}]"""
+    second = '[{"report_number": "A", "flag": [], "offense_id": 7, "note": null}]'
+    for landed in (page(0, first), page(0, second, page_id=5), page(0, second, page_id=5)):
+        ingest_pages(warehouse, build.pages(spark, landed))
+    fields = [
+        ("block_address", "1XX MAIN ST", "string", None),
+        ("flag", "[]", "array", 5),
+        ("note", "true", "string", 0),
+        ("offense_id", "7", "number", 5),
+        ("remarks", "", "string", 0),
+        ("units", '{"z":[1e3,"2"],"a":false}', "object", 0),
+    ]
+    assert rows_of(warehouse.store.read_other_fields().drop("report_number")) == fields
+
+    warehouse.store.upsert(build.feed(spark, build.amendment("A", remarks="from the feed")))
+    fields[4] = ("remarks", "from the feed", "string", None)
+    assert rows_of(warehouse.store.read_other_fields().drop("report_number")) == fields
+
+
+def test_bodies_are_filtered_at_the_scan_and_never_shuffled(spark, data_dir, as_if_large, capsys):
+    landed = of_days(load_table(spark, data_dir, "feed_pages"), date(2025, 7, 1), None)
+    landed.explain("formatted")
+    assert "GreaterThanOrEqual(feed_day,2025-07-01)" in capsys.readouterr().out
+    Fetches(landed).records().explain("extended")
+    assert "body#" not in capsys.readouterr().out

@@ -74,3 +74,32 @@ def test_appended_versions_add_up_and_keep_their_labels(spark, tmp_path):
     log.append(pairs(spark, ("a", 1)), "run.12")
     assert rows_of(log.read()) == [("a", 1), ("a", 1)]
     assert [log.has_label(label) for label in ("run.1", "run.12", "run.2")] == [True, True, False]
+
+
+def test_many_small_appends_leave_few_live_versions(spark, tmp_path):
+    log = Table(spark, tmp_path / "log")
+    for number in range(50):
+        log.append(spark.range(number, number + 1, 1, 1), f"run.{number}")
+        assert len(log.live_versions()) <= published.MAX_PATCHES + 1
+    reopened = Table(spark, log.path)
+    assert sorted(row.id for row in reopened.read().collect()) == [*range(50)]
+    assert reopened.has_label("run.49") and reopened.next_number() == 51
+
+
+def test_folded_patches_keep_their_deletions_and_spare_a_large_base(spark, table, monkeypatch):
+    monkeypatch.setattr(published, "MAX_PATCHES", 1)
+    base = table.patch(spark.range(20_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    table.patch(pairs(spark, ("1", -1)), deleted=pairs(spark, ("2",)))
+    table.patch(pairs(spark, ("3", -3)))
+    assert [version.kind for version in table.live_versions()] == ["full", "patch"]
+    assert table.live_versions()[0] == base
+    assert rows_of(table.read().where("value < 4")) == [("0", 0), ("1", -1), ("3", -3)]
+
+
+def test_appended_rows_near_some_values_come_from_few_files(spark, tmp_path, small_parts):
+    log = Table(spark, tmp_path / "log", order="slot")
+    log.append(spark.range(40_000).selectExpr("id * 7919 % 40000 AS slot", "md5(string(id)) note"))
+    near = log.read_near(spark.range(500, 503).toDF("slot"))
+    assert near.where("slot BETWEEN 500 AND 502").count() == 3
+    assert len(near.inputFiles()) <= 2 and len(log.read().inputFiles()) > 20
+    assert log.read_near(spark.range(-1, 0).toDF("slot")).isEmpty()

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from blotter.operators.zones import zone_index
+from blotter.plans import ingestion
 from blotter.plans.warehouse import Warehouse
-from blotter.sources.published import Output
+from blotter.sources.published import Output, Table
 from blotter.streaming import arrivals, bursts, landing, reports
 from blotter.streaming.batches import read_landed
 from blotter.streaming.replay import replay
@@ -67,6 +68,18 @@ def test_a_late_record_fills_gaps_but_overwrites_nothing_newer(spark, tmp_path,
     assert rows_of(stored) == [("A", "newest", "newer", "P1", 30), ("B", "B1", "S1", "P1", None)]
 
 
+def test_a_stream_does_not_undo_what_a_batch_run_stored(spark, warehouse, deliver):
+    def start(records):
+        return reports.start_upserts(records, warehouse)
+
+    old, new = record("A", beat="OLD", arrival_seq=10), record("A", beat="NEW", arrival_seq=30)
+    ingestion.run_daily_ingestion(warehouse, build.feed(spark, old, new), date(2025, 3, 5))
+    deliver(start, build.feed(spark, old))
+    assert rows_of(warehouse.store.read().select("beat", "last_seq")) == [("NEW", 30)]
+    warehouse.store.upsert(build.feed(spark, record("A", beat="FORCED", arrival_seq=20)))
+    assert rows_of(warehouse.store.read().select("beat", "last_seq")) == [("FORCED", 30)]
+
+
 @pytest.mark.parametrize("crashes_after", [reports.DAILY_COUNTS, "raw_store"])
 def test_amendments_take_effect_once_despite_a_crash(
     spark, tmp_path, deliver, deliver_with_crash, crashes_after
@@ -138,6 +151,32 @@ def test_a_late_record_joins_two_bursts(spark, warehouse, deliver, deliver_with_
     assert current() == [(0, 14, 4)]
 
 
+def test_a_burst_batch_reads_only_nearby_times(spark, warehouse, deliver, small_parts, monkeypatch):
+    def start(records):
+        return bursts.start_bursts(records, warehouse)
+
+    def daily(first_day, n_days, hour):
+        return spark.range(first_day, first_day + n_days).selectExpr(
+            f"sha2(id || ' {hour}', 256) AS report_number",
+            f"date_add(DATE '1990-01-01', int(id)) || 'T{hour}:0:0' AS offense_date",
+            "'1XX MAIN ST' AS block_address",
+        )
+
+    deliver(start, daily(0, 12_000, 10))
+    files_read, read_near = [], Table.read_near
+
+    def watched(table, values):
+        found = read_near(table, values)
+        files_read.extend(found.inputFiles())
+        return found
+
+    monkeypatch.setattr(Table, "read_near", watched)
+    deliver(start, daily(5000, 1, 13))
+    assert len(files_read) == 1
+    assert len(warehouse.table("address_sightings").read().inputFiles()) > 20
+    assert rows_of(bursts.burst_table(warehouse).read().select("n_reports")) == [(2,)]
+
+
 def test_windows_include_their_start_but_not_their_end(spark, warehouse, deliver):
     index = zone_index(build.zones(spark))
     arrival = record("A", received_at=datetime(2025, 3, 9, 18), offense_category="VIOLENT CRIME")
