@@ -34,6 +34,9 @@ RULES = {
     "zero_position": "rows_clean",
 }
 
+_IS_UNUSABLE = f"""latitude = '{NO_LATITUDE}' OR _longitude IS NULL OR _latitude IS NULL
+    OR (_longitude = 0 AND _latitude = 0)"""
+
 
 def load_typed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Those report fields that `raw` has, in any case, under plain names and with parsed times.
@@ -63,6 +66,23 @@ def clean_records(raw: DataFrame, funnel: Observation | None = None) -> DataFram
     return _survivors(_distinct(raw), funnel)
 
 
+def judge(merged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed rows with the first rule that each breaks as `reason`; null if it is clean."""
+    require_columns(merged, REPORT_FIELDS, "the raw records")
+    return _judged(load_typed(merged, keep)).drop("_longitude", "_latitude")
+
+
+def clean_but_for_position(merged: DataFrame) -> DataFrame:
+    """Like `clean_reports`, but a row with a hidden or unusable position stays, without one."""
+    position = F.expr(f"if({_IS_UNUSABLE}, NULL, struct(_longitude, _latitude))")
+    placed_anywhere = dict.fromkeys(POSITION, F.lit("1"))
+    rows = _with_numbers(merged).withColumns({"position": position, **placed_anywhere})
+    kept = judge(rows, ["position"]).where("reason IS NULL")
+    return kept.withColumns({name: F.col(f"position._{name}") for name in POSITION}).select(
+        *INCIDENT_COLUMNS
+    )
+
+
 def quality_report(raw: DataFrame) -> DataFrame:
     """One row with the number of records that survive deduplication and each rule in turn."""
     return _judged(_distinct(raw)).agg(*_funnel())
@@ -131,15 +151,13 @@ def repair_counts(repaired: DataFrame) -> DataFrame:
 
 def location_loss(reports: DataFrame, by: str = "offense_sub_category") -> DataFrame:
     """Per value of `by`, the raw reports that no map can show, as redacted or unusable."""
-    unusable = f"""latitude = '{NO_LATITUDE}' OR _longitude IS NULL OR _latitude IS NULL
-        OR (_longitude = 0 AND _latitude = 0)"""
     return (
         _with_numbers(reports.where(F.col(by).isNotNull()))
         .groupBy(by)
         .agg(
             F.expr("count(1) AS reports"),
             F.expr(f"count_if(latitude = '{REDACTED}') AS redacted"),
-            F.expr(f"count_if(NOT latitude <=> '{REDACTED}' AND ({unusable})) AS unusable"),
+            F.expr(f"count_if(NOT latitude <=> '{REDACTED}' AND ({_IS_UNUSABLE})) AS unusable"),
         )
         .withColumn("lost_share", F.expr("(redacted + unusable) / reports"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import geometry
 from blotter.operators.polygons import PolygonIndex
-from blotter.runtime import union_all
+from blotter.runtime import measure, union_all
 from blotter.schemas import ENRICHED_COLUMNS, INCIDENT_COLUMNS, POSITION, REPORT_KEY
 
 
@@ -48,6 +48,15 @@ def with_name_totals(zones: DataFrame, zoned: DataFrame, **conditions: Column) -
     )
 
 
+def for_every_zone(zones: DataFrame, labels: DataFrame, *figures: DataFrame) -> DataFrame:
+    """The sums of the `figures` for every zone and distinct row of `labels`, zeros included."""
+    keys = ["zone_id", *labels.columns]
+    grid = zones.select("zone_id").crossJoin(measure(labels.distinct()).join_side)
+    rows = union_all([grid, *figures])
+    names = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(keys).agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in names))
+
+
 def coverage(incidents: DataFrame, index: PolygonIndex) -> DataFrame:
     """One row that says how many incidents lie in one zone, in several or in none, and why."""
     positions = (

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from blotter.operators import zones
 from blotter.operators.selection import Selection
-from blotter.plans import dashboard, enrichment, ingestion
+from blotter.plans import dashboard, enrichment, ingestion, statistics
 from blotter.plans.warehouse import Warehouse
 from blotter.queries.defaults import AS_OF, BOUNDARY_FILE
-from blotter.runtime import checkpoint, run_together
+from blotter.runtime import checkpoint, run_together, union_all
 from blotter.schemas import INCIDENT_COLUMNS, REPORT_FIELDS, STORED_FIELDS
 from blotter.sources import enriched_csv, geojson
 from blotter.sources.inputs import load_documents, load_spread, load_table
@@ -19,6 +19,13 @@ ANALYTICS_SELECTION = Selection(years=(2024, 2025, 2026))
 EXPORT_SELECTION = Selection(
     years=(2025, 2026), precincts=("Saltgate", "Midwharf", "Kilnside", "Overmoor")
 )
+SIDEBAR_SELECTION = Selection(
+    years=(2025, 2026),
+    months=(2, 4, 6, 9, 11),
+    days=range(10, 32),
+    sub_categories=("PETTY TAKING", "HOLD-UP", "DAMAGE, DEFACEMENT"),
+    precincts=(),
+)
 
 
 def daily_ingestion_job(
@@ -45,6 +52,13 @@ def landed_pages_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.store.read_with_outcome(run.upsert).select(*STORED_FIELDS, "outcome")
 
 
+def schemaless_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the landed pages, and list every further field that the store then holds."""
+    warehouse = _warehouse_with_store(spark, data_dir)
+    ingestion.ingest_pages(warehouse, load_spread(spark, data_dir, "feed_pages"))
+    return warehouse.store.read_other_fields()
+
+
 def ingest_restart_after_stop(
     spark: SparkSession,
     data_dir: str,
@@ -103,31 +117,58 @@ def incremental_enrichment_refresh(spark: SparkSession, data_dir: str) -> DataFr
     return enrichment.refresh(warehouse, load_table(spark, data_dir, "feed_records"), index)
 
 
+def enriched_csv_upkeep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what the enriched CSV holds after a first build, the feed, and new boundaries."""
+    warehouse = _warehouse_with_store(spark, data_dir)
+    warehouse.zones.replace(load_table(spark, data_dir, "zones"))
+    index = zones.zone_index(warehouse.zones.read())
+
+    def read_back(stage: int) -> DataFrame:
+        records = enriched_csv.read_csv(spark, warehouse.enriched_csv.path)
+        month = F.expr("trunc(date(offense_date), 'month') AS offense_month")
+        groups = records.groupBy(F.lit(stage).alias("stage"), month, "offense_code", "neighbo")
+        return groups.agg(F.count("*").alias("n"))
+
+    ingestion.rebuild_clean(warehouse)
+    enrichment.rebuild_enriched(warehouse, index, csv=True)
+    built = read_back(1)
+    enrichment.refresh(warehouse, load_table(spark, data_dir, "feed_records"), index)
+    amended = read_back(2)
+    enrichment.rezone(warehouse, _boundary_file(spark, data_dir), crs_aliases=True)
+    return union_all([built, amended, read_back(3)])
+
+
 def rezone_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the enriched table for new boundaries, and count the moves between zone names."""
     warehouse = Warehouse.scratch(spark)
     warehouse.zones.replace(load_table(spark, data_dir, "zones"))
-    old_zones, incidents = warehouse.zones.read(), load_table(spark, data_dir, "incidents")
-    old, _ = run_together(
-        spark,
-        lambda: zones.zone_index(old_zones),
-        lambda: enrichment.rezone(warehouse, _boundary_file(spark, data_dir), incidents, csv=False),
-    )
+    old = zones.zone_index(warehouse.zones.read())
+    incidents = load_table(spark, data_dir, "incidents")
+    warehouse.enriched.replace(zones.enrich(incidents, old))
+    enrichment.rezone(warehouse, _boundary_file(spark, data_dir), incidents, csv=False)
     return zones.name_moves(incidents, old, zones.zone_index(warehouse.zones.read()))
 
 
+def dashboard_sidebar_job(
+    spark: SparkSession, data_dir: str, selection: Selection = SIDEBAR_SELECTION
+) -> DataFrame:
+    """Publish what each filter offers under a selection, from the archived CSV, and return it."""
+    warehouse = Warehouse.scratch(spark)
+    return dashboard.run_sidebar(warehouse, _restored_archive(warehouse, data_dir), selection)
+
+
 def dashboard_analytics_job(
     spark: SparkSession, data_dir: str, selection: Selection = ANALYTICS_SELECTION
 ) -> DataFrame:
     """Publish every panel of the analytics tab from the archived CSV, and return their counts."""
-    enriched = _dashboard_rows(spark, data_dir)
-    return dashboard.publish_analytics(Warehouse.scratch(spark), enriched, selection)
+    warehouse = Warehouse.scratch(spark)
+    return dashboard.run_analytics(warehouse, _restored_archive(warehouse, data_dir), selection)
 
 
 def dashboard_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the map tab's zone and point layers, and return each zone's totals."""
     zone_rows = geojson.zones_of(geojson.parse_files(_boundary_file(spark, data_dir)))
-    enriched = checkpoint(_dashboard_rows(spark, data_dir))
+    enriched = checkpoint(_dashboard_rows(spark, data_dir).select(*dashboard.MAP_COLUMNS))
     layer = dashboard.publish_map(Warehouse.scratch(spark), enriched, zone_rows)
     return layer.selectExpr("zone_id AS feature_index", "neighbo", "n", "n_points")
 
@@ -141,6 +182,42 @@ def filtered_export_job(
     return enriched_csv.read_csv(spark, export.path)
 
 
+def monthly_restatement_job(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: date = date(2025, 6, 1),
+    last_month: date = AS_OF,
+) -> DataFrame:
+    """The monthly counts as they stood at each month's end, and what revised them."""
+    tables = (load_table(spark, data_dir, name) for name in ("raw_store", "feed_records"))
+    warehouse = Warehouse.scratch(spark)
+    return statistics.publish_restatements(warehouse, *tables, first_month, last_month)
+
+
+def hidden_position_allocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone totals per category, corrected for the reports whose position is hidden."""
+    warehouse = _warehouse_with_store(spark, data_dir)
+    warehouse.store.upsert(load_table(spark, data_dir, "feed_records"))
+    return statistics.publish_corrected_totals(warehouse, load_table(spark, data_dir, "zones"))
+
+
+def land_use_overlay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per hectare of each land use in each zone, from parcels cut along zone borders."""
+    return statistics.publish_land_use_rates(
+        Warehouse.scratch(spark),
+        load_table(spark, data_dir, "incidents"),
+        load_spread(spark, data_dir, "parcels"),
+        load_table(spark, data_dir, "zones"),
+    )
+
+
+def _restored_archive(warehouse: Warehouse, data_dir: str) -> str:
+    archive = warehouse.output("archived_csv")
+    lines = load_spread(warehouse.spark, data_dir, "dashboard_lines")
+    archive.publish(enriched_csv.stage_lines(lines, archive))
+    return archive.path
+
+
 def _warehouse_with_store(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.scratch(spark, load_documents(spark, data_dir, "raw_store"))
 
