@@ -1,11 +1,11 @@
 """DataFrame and column helpers that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.runtime import checkpoint, shuffle_partitions
+from blotter.runtime import measure
 from blotter.sources.files import Folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,7 +53,7 @@ def settle(rows: DataFrame) -> DataFrame:
     before = conf.get(_RELEASE_SHUFFLES)
     conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return checkpoint(rows)
+        return measure(rows).rows
     finally:
         conf.set(_RELEASE_SHUFFLES, before)
 
@@ -106,23 +106,3 @@ def steps(count: Column, stride: int = 1) -> Column:
     """The array 0, `stride`, 2 * `stride`, ... of the numbers below `count`. It may be empty."""
     numbers = F.sequence(F.lit(0), count - 1, F.lit(stride))
     return F.when(count > 0, numbers).otherwise(F.array())
-
-
-def with_group_value(
-    rows: DataFrame,
-    name: str,
-    combine: Callable[[Column | str], Column],
-    value: Column | str,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-) -> DataFrame:
-    """Add `combine(value)` over each row's group, like a window but without a task per group.
-
-    `combine` is `min`, `max` or `sum`. Groups are cut into slices by a hash of `spread_by`, and
-    only one partial result per slice meets the others. `keys` must not be null.
-    """
-    slices = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
-    sliced = rows.withColumn("_slice", slices)
-    partial = sliced.groupBy(*keys, "_slice").agg(combine(value).alias(name))
-    whole = partial.withColumn(name, combine(name).over(Window.partitionBy(*keys)))
-    return sliced.join(whole, [*keys, "_slice"]).drop("_slice")

@@ -18,6 +18,7 @@ even with its copies. Texts of any length are compared whole, and an empty table
 results.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -28,11 +29,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import flattened, offsets_of, ranges
-from blotter.llm.frames import digest, row_key, set_aside, settle, whole_text, with_group_value
+from blotter.llm.frames import digest, row_key, set_aside, settle, whole_text
 from blotter.llm.shingle_sets import ordered_sets
 from blotter.operators.components import connected_components
-from blotter.operators.skew import salted_join
-from blotter.runtime import task_row_limit, union_all
+from blotter.operators.skew import lookup_join, salted_join
+from blotter.runtime import measure, shuffle_partitions, task_row_limit, union_all
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -40,6 +41,7 @@ THRESHOLD = 0.8
 # A side of a tile holds as many shingles as a task may hold rows. A text counts as this many at
 # least, which also bounds the number of pairs in a tile.
 _LEAST_LOAD = 200
+_LEAST_CELL = 48
 _LINKS = "a binary, b binary, similarity double"
 
 
@@ -55,16 +57,16 @@ class JaccardJoin:
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("a shingle needs a word, and the threshold must be in (0, 1]")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        text = whole_text()
-        self._rows = settle(
+        rows = measure(
             docs.select(
                 "doc_id",
-                digest(text).alias("node"),
+                digest(whole_text()).alias("node"),
                 row_key().alias("row_key"),
-                F.octet_length(text).alias("bytes"),
-            )
+                F.octet_length(whole_text()).alias("bytes"),
+            ),
+            text_bytes=F.expr("coalesce(sum(bytes), 0)"),
         )
-        text_bytes = self._rows.agg(F.sum("bytes")).first()[0] or 0
+        self._rows, text_bytes = rows.rows, rows.metrics["text_bytes"]
         self._sets = settle(ordered_sets(docs, text_bytes, shingle_words, self._threshold))
         self._records = _with_prefix(self._sets.where("size(shared) > 0"), self._threshold)
         self._postings = settle(_postings(self._records, self._threshold))
@@ -92,23 +94,24 @@ class JaccardJoin:
 
     def _classified(self) -> DataFrame:
         components = connected_components(self._spanning_links())
-        nodes = self._sets.select("node", "size").join(components, "node", "left")
-        rows = settle(
-            salted_join(self._rows, nodes, ["node"], "left").selectExpr(
-                "doc_id",
-                "row_key",
-                "size",
-                "if(size = 0, row_key, coalesce(component, node)) AS component",
-            )
-        )
         rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
-        return with_group_value(rows, "first", F.min, rank, ["component"], ["row_key"])
+        texts = self._rows.groupBy("node").agg(F.min(rank).alias("first"))
+        sized = texts.join(self._sets.select("node", "size"), "node")
+        nodes = settle(sized.join(components, "node", "left"))
+        firsts = nodes.groupBy("component").agg(F.min("first").alias("first_linked"))
+        classes = lookup_join(nodes, firsts, ["component"], "left").selectExpr(
+            "node", "size", "coalesce(first_linked, first) AS first"
+        )
+        return salted_join(self._rows, classes, ["node"], "left").withColumn(
+            "first", F.when(F.col("size") > 0, F.col("first")).otherwise(rank)
+        )
 
     def _with_hubs(self) -> DataFrame:
-        offers = with_group_value(self._postings, "offer", F.max, "best", ["shingle"], ["group"])
-        hubs = offers.groupBy("group").agg(F.max("offer")["node"].alias("hub"))
+        offers = self._postings.groupBy("shingle").agg(F.max("best").alias("offer"))
+        offered = lookup_join(self._postings, offers, ["shingle"], "left")
+        hubs = offered.groupBy("group").agg(F.max("offer")["node"].alias("hub"))
         load = F.greatest(F.size("shared"), F.lit(_LEAST_LOAD)).alias("load")
-        return salted_join(self._records.select("node", "group", load), hubs, ["group"], "left")
+        return lookup_join(self._records.select("node", "group", load), hubs, ["group"], "left")
 
     def _spanning_links(self) -> DataFrame:
         """Enough links to connect everything that all links would."""
@@ -128,31 +131,31 @@ class JaccardJoin:
         hub_links = settle(self._verify(star, spanning=True))
 
         near = hub_links.selectExpr("b AS node", "true AS linked")
-        members = self._members.join(near, "node", "left").fillna({"linked": False})
+        members = lookup_join(self._members, near, ["node"], "left").fillna({"linked": False})
         members = settle(members.withColumn("family", F.xxhash64("hub", "linked")))
         return union_all([hub_links, self._verify(self._routes(members), spanning=True)])
 
     def _routes(self, members: DataFrame) -> DataFrame:
         """Each member once for every family, `other`, in which its group may find a partner."""
         parts = members.select("group", "family", "linked").distinct()
-        postings = settle(self._postings.drop("best").join(parts, "group"))
+        postings = lookup_join(self._postings.drop("best"), parts, ["group"], "left")
         outlines = postings.groupBy("shingle", F.col("family").alias("other")).agg(
             F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
         )
         meetings = (
-            salted_join(postings, outlines, ["shingle"], "left")
+            lookup_join(postings, outlines, ["shingle"], "left")
             .where("least_size <= reach AND size <= most_reach AND NOT (linked AND family = other)")
             .select("group", "family", "other")
             .distinct()
         )
-        routed = salted_join(members, meetings, ["group", "family"], "left")
+        routed = lookup_join(members, meetings, ["group", "family"], "left")
         return routed.where("other IS NOT NULL").select("node", "load", "family", "other")
 
     def _verify(self, routes: DataFrame, spanning: bool) -> DataFrame:
         """The links between each `family` and `other` that `routes` bring together."""
         threshold = self._threshold
         records = self._records.select("node", "size", "group", "n_prefix", "shared")
-        tiles = _tiles(settle(routes)).join(records, "node").groupBy("low", "high")
+        tiles = lookup_join(records, _tiles(settle(routes)), ["node"]).groupBy("low", "high")
         return tiles.applyInArrow(lambda tile: _links(tile, threshold, spanning), _LINKS)
 
 
@@ -195,17 +198,19 @@ def _postings(records: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _tiles(routes: DataFrame) -> DataFrame:
-    """Cut both sides of each meeting into cells that fit a task, and pair the cells."""
-    limit = task_row_limit(routes.sparkSession)
-    cuts = routes.groupBy("family", "other").agg(
-        F.least(F.count("*"), F.ceil(F.sum("load") / limit)).alias("n_cells")
-    )
-    opposite = cuts.selectExpr("other AS family", "family AS other", "n_cells AS n_opposite")
-    sides = ["family", "other"]
+    """Cut both sides of each meeting into cells that fit a task, and pair the cells.
+
+    A meeting of middling size is cut finer than that, so that it is shared by many tasks.
+    """
+    spark, sides = routes.sparkSession, ["family", "other"]
+    fitting = f"least(count(1), ceil(sum(load) / {task_row_limit(spark)}))"
+    sharing = f"least(count(1) div {_LEAST_CELL}, {math.isqrt(shuffle_partitions(spark))})"
+    cuts = measure(routes.groupBy(sides).agg(F.expr(f"greatest({fitting}, {sharing}) AS n_cells")))
+    opposite = cuts.narrowed(lambda rows: rows.toDF("other", "family", "n_opposite"))
     cell = F.struct("family", F.pmod(F.xxhash64("node"), "n_cells").alias("cell"))
     partner = F.struct(F.col("other").alias("family"), "cell")
     return (
-        salted_join(routes, cuts.join(opposite, sides), sides, "left")
+        lookup_join(lookup_join(routes, cuts, sides, "left"), opposite, sides, "left")
         .withColumn("cell", F.expr("explode(sequence(0L, n_opposite - 1))"))
         .select(
             "node",

@@ -31,13 +31,11 @@ from blotter.llm.arrays import (
     window_hashes,
 )
 from blotter.llm.frames import digest, whole_text
-from blotter.runtime import shuffle_partitions
 
 # Bytes of text per block, and per counting bucket. They bound the memory of a task.
 _BLOCK_BYTES = 3 << 20
 _BUCKET_BYTES = 6 << 20
-_GROUPS_PER_PARTITION = 4
-_LEAST_GROUP_BYTES = 64 << 10
+_GROUPS_PER_CORE = 8
 
 _TALLIES = "block long, bucket long, counters array<int>, counts array<long>"
 _SETS = "node binary, size long, typicality long, shared array<long>"
@@ -52,10 +50,9 @@ def ordered_sets(
     the global order, those that another text may have. It is empty if they are too few to reach
     `threshold`. `typicality` is highest for the text from which a family of near copies varies.
     """
-    n_tasks = shuffle_partitions(docs.sparkSession)
-    n_groups = min(_GROUPS_PER_PARTITION * n_tasks, text_bytes // _LEAST_GROUP_BYTES + 2)
-    n_blocks = max(n_groups, text_bytes // _BLOCK_BYTES)
-    n_buckets = max(n_groups, text_bytes // _BUCKET_BYTES)
+    n_least = _GROUPS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(n_least, text_bytes // _BLOCK_BYTES)
+    n_buckets = max(n_least, text_bytes // _BUCKET_BYTES)
 
     def blocks():
         texts = docs.select(digest(whole_text()).alias("node"), whole_text().alias("text"))
