@@ -101,7 +101,7 @@ def learned_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses of every document. The base columns count plain family names, standing or not."""
+    """The licenses of every document. The base columns count all plain family names."""
     base = F.filter("detections", lambda each: each.signature < len(FAMILY_NAMES))
     return scan_licenses(open_corpus(spark, data_dir)).select(
         "doc_id",

@@ -16,14 +16,14 @@ def vocabulary():
     return bpe.Vocabulary.load()
 
 
-def reference_encoder(vocabulary):
+def tiktoken_encoder(vocabulary):
     return tiktoken.Encoding(
         "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
     ).encode_ordinary
 
 
 def assert_encodes_and_decodes(docs, vocabulary):
-    encode = reference_encoder(vocabulary)
+    encode = tiktoken_encoder(vocabulary)
     rows = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
     assert len(rows) == docs.count()
     for row in rows:
@@ -69,7 +69,7 @@ def test_tables_without_words(spark, vocabulary, rows):
 
 
 def test_the_report_digests_the_ids_of_tiktoken(spark, data_dir, vocabulary):
-    encode = reference_encoder(vocabulary)
+    encode = tiktoken_encoder(vocabulary)
     texts = dict(corpus.sample_table(data_dir, "documents", "doc_id", "text"))
     for row in queries.token_round_trip(spark, data_dir).collect():
         text = texts.pop(row.doc_id)

@@ -54,7 +54,7 @@ def test_copies_of_items_of_any_length_are_found_at_any_offset(spark, any_size):
     rows += [(-seed, corpus.prose(2000 + seed, 400)) for seed in range(1, 30)]
     found = flag_contamination(corpus.documents(spark, rows), items_table(spark, items)).collect()
     assert {row.doc_id: row.matches for row in found if row.contaminated} == {
-        doc_id: [(length, lead, lead + length, 1.0)] for doc_id, (length, lead, _) in planted.items()
+        n: [(length, lead, lead + length, 1.0)] for n, (length, lead, _) in planted.items()
     }
 
 
@@ -100,8 +100,8 @@ def test_the_report_flags_exactly_the_documents_that_spell_out_an_item(spark, da
         rows = corpus.sample_table(data_dir, table, key, "text")
         return [(n, " " + " ".join(re.findall(r"[^\W_]+", text.lower())) + " ") for n, text in rows]
 
-    items = plain("benchmark", "item_id")
-    expected = {n: sum(item in text for _, item in items) for n, text in plain("documents", "doc_id")}
+    items, texts = plain("benchmark", "item_id"), plain("documents", "doc_id")
+    expected = {n: sum(item in text for _, item in items) for n, text in texts}
     found = queries.benchmark_contamination(spark, data_dir).collect()
     assert {row.doc_id: row.n_items for row in found} == expected
     assert any(expected.values())

@@ -19,7 +19,7 @@ def extracted(spark, pages):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<h1>A &amp;amp; B&#33;</h1><p> one\n two<br>three <b>fo</b>ur", "A &amp; B!|one two three four"),
+        ("<h1>A &amp;amp; B&#33;</h1><p> a\n b<br>c <b>fo</b>ur", "A &amp; B!|a b c four"),
         ('<title>t</title><script>x="</p><p>no"</script><style>p{}</style>yes', "yes"),
         ("<p>a<!-- <p>no --></p><p title='>'>1 < 2</div></p>tail", "a|1 < 2|tail"),
         ("<header>no</header>no<article><header>Title</header>body</article>no", "Title|body"),

@@ -28,7 +28,7 @@ STATEMENTS = {
 def test_statements_get_their_most_specific_label(spark):
     found = scan_licenses(corpus.documents(spark, enumerate(STATEMENTS))).collect()
     assert {row.text: " ".join(row.licenses) for row in found} == STATEMENTS
-    assert all(0 <= row.confidence <= 1 and bool(row.confidence) == bool(row.licenses) for row in found)
+    assert all((0 < row.confidence <= 1) == bool(row.licenses) for row in found)
 
 
 def test_every_signature_spells_out_its_keyword():
@@ -49,7 +49,7 @@ def test_priority_goes_before_containment_and_order_breaks_ties(spark):
     ]
     docs = corpus.documents(spark, [(1, "a b c d. b"), (2, "a b c x")])
     first, second = scan_licenses(docs, signatures).orderBy("doc_id").collect()
-    standing = [(each.label, each.start, each.end) for each in first.detections if not each.suppressed]
+    standing = [(d.label, d.start, d.end) for d in first.detections if not d.suppressed]
     assert standing == [("long", 0, 3), ("overlapping", 2, 4), ("inner", 4, 5)]
     assert second.licenses == ["strong"]
 

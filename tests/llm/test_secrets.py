@@ -13,8 +13,9 @@ from tests.llm import corpus
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 RANDOM_KEY = "MadeUp0/Xy" * 4
 
+NAMES = "password|passwd|secret|token|api_?key"
 PLAIN_KINDS = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", rf"""(?ai)(?:{NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
     ("access", "(AKIA[A-Z0-9]+)", 20),
     ("hex", "([0-9a-f]+)", 24),
 ]

@@ -30,7 +30,8 @@ def test_every_shard_matches_the_mixture(spark):
     rows = assign_shards(mixture(spark, sizes), 7).collect()
     assert_even_and_gapless(rows, 7)
     counts = Counter((row.shard, row.source) for row in rows)
-    assert all(abs(counts[n, name] - size / 7) < 2 for name, size in sizes.items() for n in range(7))
+    for source, size in sizes.items():
+        assert all(abs(counts[shard, source] - size / 7) < 2 for shard in range(7))
 
 
 def test_sources_of_one_row_are_spread_over_all_shards(spark):
