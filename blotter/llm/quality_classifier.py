@@ -36,7 +36,7 @@ _CALIBRATION_ONE_IN = 5
 class Training:
     """How to train.
 
-    The driver holds at most `max_labelled` labelled documents, drawn by a seeded hash, and about
+    Fitting collects at most `max_labelled` labelled documents, drawn by a seeded hash, and about
     `pseudo_labels` more for each round, view and fault. Pseudo-labels keep the proportions of the
     real ones, and need a calibrated probability of `confidence`.
     """

@@ -4,8 +4,8 @@ A rule is a conjunction of thresholds under which a document is junk. It is *gro
 of the labelled rows, always by the threshold with the highest information gain, and then *pruned*
 back to the prefix that does best on the other third (Cohen, "Fast effective rule induction",
 1995). The rows that it covers are set aside, and the next rule is learned on the rest, until a
-rule is no longer precise. Each step is one Spark aggregation over all labelled rows; the driver
-sees only a histogram of bounded size.
+rule is no longer precise. Each step is one Spark aggregation over all labelled rows, and only a
+histogram of bounded size is collected.
 """
 
 import math
