@@ -9,29 +9,29 @@ shuffled, and the ids are those that tiktoken gives for the same ranks and patte
 
 import base64
 import heapq
+import json
 import os
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import count, pairwise
+from itertools import islice, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import as_lists, offsets_of, ranges, run_starts, text_slices
-from blotter.llm.frames import set_aside, whole_text
+from blotter.llm.frames import let, set_aside, whole_text
+from blotter.llm.pretokenize import SPLIT_PATTERN, splitter
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-# Contractions, then runs of letters, digits or other signs with a leading space, then white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task replays the merges whenever it has read this much text, or this much in distinct words.
+# A task replays the merges whenever it holds this many bytes of coded words, or of spellings.
 _REPLAY_BYTES = 32 << 20
-_REPLAY_DISTINCT_BYTES = 2 << 20
+_REPLAY_SPELLING_BYTES = 24 << 20
+_PAIRS_AT_ONCE = 1 << 20
 _NONE = -1
 
 
@@ -41,30 +41,29 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-        self.ranks, self.pattern = dict(ranks), pattern
+        self.ranks, self.pattern, self.split = dict(ranks), pattern, splitter(pattern)
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         spellings = {rank: token for token, rank in ranks.items()}
-        self.tokens = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
-        merges = sorted(
+        self.tokens = [spellings.get(rank) for rank in range(max(spellings) + 1)]
+        merges = [
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        )
-        self._pairs, self._merged = np.array([*merges, (np.iinfo(np.int64).max, _NONE)]).T.copy()
+        ]
+        self._pairs = pd.Index([pair for pair, _ in merges], np.int64)
+        self._merged = np.array([*(rank for _, rank in merges), _NONE], np.int32)
 
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read a `.tiktoken` file on the driver: by default `DEFAULT_RANKS` in `$TOKENIZER_DIR`."""
+        """Read a local `.tiktoken` file: by default `DEFAULT_RANKS` in `$TOKENIZER_DIR`."""
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS), "rb") as file:
             lines = [line.split() for line in file if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, or -1."""
-        pairs = left.astype(np.int64) << 32 | right
-        found = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[found] == pairs, self._merged[found], _NONE)
+        return self._merged[self._pairs.get_indexer(left.astype(np.int64) << 32 | right)]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -89,61 +88,79 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are null if the list is null or has an id that is null or not in the vocabulary.
     """
     rows, restore = set_aside(encoded, "token_ids")
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    spellings = [token and base64.b64encode(token).decode() for token in vocabulary.tokens]
+    # Spark's strings carry any bytes, so tokens that end within a character can be joined as text.
+    tokens = F.from_json(F.lit(json.dumps(spellings)), "array<binary>").cast("array<string>")
 
-    @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(_NONE).to_numpy()
-        tokens = shared.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value))))
-        spelled = pc.binary_join(as_lists(tokens, lists.value_lengths().fill_null(0)), b"")
-        return pc.if_else(lists.is_valid(), spelled, None)
+    def joined(pieces: Column) -> Column:
+        # No token is empty, so this search ends in null exactly if a piece is null.
+        is_complete = F.array_contains(pieces, "").isNotNull()
+        return F.when(is_complete, F.concat_ws("", pieces).cast("binary"))
 
-    return restore(rows.withColumn("decoded", decoded("token_ids")), "decoded")
+    decoded = let(F.transform("token_ids", lambda token_id: F.get(tokens, token_id)), joined)
+    return restore(rows.withColumn("decoded", decoded), "decoded")
 
 
 def _encode_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
-    split = regex.compile(vocabulary.pattern).findall
-    slices = (texts[part] for texts in batches for part in text_slices(texts))
-    while True:
-        codes: dict[str, int] = defaultdict(count().__next__)
-        waiting, n_bytes = [], 0
-        for texts in slices:
-            words = (map(codes.__getitem__, split(text)) for text in texts.to_pylist())
-            coded = [np.fromiter(each, np.int32) for each in words]
-            waiting.append((np.concatenate(coded), offsets_of([len(each) for each in coded])))
-            n_bytes += texts.nbytes
-            if n_bytes >= _REPLAY_BYTES or sum(map(len, codes)) >= _REPLAY_DISTINCT_BYTES:
-                break
-        if not waiting:
-            return
-        encoded = _Replay([word.encode() for word in codes], vocabulary).run()
-        for coded, text_starts in waiting:
-            ids = encoded.take(coded)
-            yield pa.ListArray.from_arrays(ids.offsets.take(text_starts), ids.values)
+    """Hand over the results of one replay slice by slice, while reading the texts of the next.
+
+    That way Spark works on them in the meantime, and neither side floods the connection.
+    """
+    waiting, ready = [], iter(())
+    for texts in (batch[part] for batch in batches for part in text_slices(batch)):
+        words = vocabulary.split(texts)
+        waiting.append((words.offsets, words.values.dictionary_encode()))
+        yield from islice(ready, 1)
+        n_coded = sum(starts.nbytes + coded.indices.nbytes for starts, coded in waiting)
+        n_spelled = sum(coded.dictionary.nbytes for _, coded in waiting)
+        if n_coded >= _REPLAY_BYTES or n_spelled >= _REPLAY_SPELLING_BYTES:
+            yield from ready
+            waiting, ready = [], _encoded(waiting, vocabulary)
+    yield from ready
+    if waiting:
+        yield from _encoded(waiting, vocabulary)
+
+
+def _encoded(
+    slices: list[tuple[pa.Array, pa.DictionaryArray]], vocabulary: Vocabulary
+) -> Iterator[pa.Array]:
+    """The token ids of slices of texts, each given as where its texts start among its words."""
+    distinct = pa.concat_arrays([words.dictionary for _, words in slices]).dictionary_encode()
+    encoded = _Replay(distinct.dictionary, vocabulary).run()
+
+    def look_up(first_code: int, texts: tuple[pa.Array, pa.DictionaryArray]) -> pa.Array:
+        starts, words = texts
+        ids = encoded.take(distinct.indices[first_code:].take(words.indices))
+        return pa.ListArray.from_arrays(ids.offsets.take(starts), ids.values)
+
+    return map(look_up, offsets_of([len(words.dictionary) for _, words in slices]), slices)
 
 
 class _Replay:
     """Words as one linked list of tokens, with an empty position before and after each word."""
 
-    def __init__(self, words: list[bytes], vocabulary: Vocabulary):
+    def __init__(self, words: pa.Array, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         # A word that is a token itself is taken whole, whether or not merges lead to it.
-        whole = np.array([vocabulary.ranks.get(word, _NONE) for word in words], np.int32)
-        lengths = np.where(whole == _NONE, np.array([len(word) for word in words], np.int64), 1)
+        tokens = pa.array(vocabulary.tokens, words.type)
+        whole = pc.index_in(words, tokens).fill_null(_NONE).to_numpy()
+        lengths = np.where(whole == _NONE, pc.binary_length(words), 1)
         self._starts = offsets_of(lengths + 1) + 1
         spelled = np.flatnonzero(whole == _NONE)
-        letters = np.frombuffer(b"".join(words[word] for word in spelled.tolist()), np.uint8)
+        letters = np.frombuffer(b"".join(words.take(spelled).to_numpy(False)), np.uint8)
         places = ranges(self._starts[spelled], lengths[spelled])
 
         self._tokens = np.full(self._starts[-1], _NONE, np.int32)
         self._tokens[self._starts[:-1]] = whole
         self._tokens[places] = vocabulary.byte_ids[letters]
+        self._word_at = np.repeat(np.arange(len(words), dtype=np.int32), lengths + 1)
         self._next = np.arange(len(self._tokens), dtype=np.int32) + 1
         self._previous = self._next - 2
         self._merge_at = np.full(len(self._tokens), _NONE, np.int32)
         self._index: dict[int, list[np.ndarray]] = {}
         self._due: list[int] = []
-        self._post(places)
+        for start in range(0, len(places), _PAIRS_AT_ONCE):
+            self._post(places[start : start + _PAIRS_AT_ONCE])
 
     def run(self) -> pa.ListArray:
         """The token ids of each word."""
@@ -160,8 +177,8 @@ class _Replay:
         """Index the pairs that start at `places`. Older entries for them are ignored when due."""
         ranks = self._vocabulary.merged(self._tokens[places], self._tokens[self._next[places]])
         self._merge_at[places] = ranks
-        order = np.argsort(ranks)[np.count_nonzero(ranks == _NONE) :]
-        places, ranks = places[order], ranks[order]
+        by_rank = np.sort((ranks.astype(np.int64) << 32 | places)[ranks != _NONE])
+        places, ranks = by_rank.astype(np.int32), by_rank >> 32
         starts = run_starts(ranks)
         bounds = pairwise([*starts.tolist(), len(ranks)])
         for rank, (start, end) in zip(ranks[starts].tolist(), bounds):
@@ -171,15 +188,17 @@ class _Replay:
 
     def _ready(self, rank: int, places: np.ndarray) -> np.ndarray:
         """Those of the sorted `places` that can merge in one step, as if from left to right."""
-        leftmost = run_starts(np.searchsorted(self._starts, places, "right"))
-        if len(leftmost) == len(places):
+        words = self._word_at[places]
+        followed = places[:-1][words[:-1] == words[1:]]
+        if not len(followed):
             return places
-        token = np.full(len(places), rank)
-        before = self._tokens[self._previous[places]]
-        after = self._tokens[self._next[self._next[places]]]
+        token = np.full(len(followed), rank)
+        before = self._tokens[self._previous[followed]]
+        after = self._tokens[self._next[self._next[followed]]]
         made = self._vocabulary.merged(np.r_[before, token, rank], np.r_[token, after, rank])
         if ((made != _NONE) & (made < rank)).any():
             # A merge makes a pair of lower rank, which goes before the word's other places.
+            leftmost = run_starts(words)
             self._post(np.delete(places, leftmost))
             return places[leftmost]
         # In a run such as "aaaa" the pairs overlap, and every second one merges.

@@ -34,7 +34,7 @@ def assert_encodes_and_decodes(docs, vocabulary):
 
 def test_awkward_texts_are_encoded_like_tiktoken(spark, vocabulary):
     rng = random.Random(0)
-    signs = "aet h'sd\n\r\t\x0b\x1c\x1f\x85\xa0 　​1²٣é́ß中\U0001f600-=."
+    signs = "aetrlvm ''' hsd\n\r\t\x0b\x1c\x1f\x85\xa0 　​1²٣é́ß中\U0001f600-=."
     texts = ["a" * 50_001, "the" * 500, "=" * 999, " " * 300 + "x", "<|endoftext|>", "I'LL we'll"]
     texts += ["".join(rng.choices(signs, k=rng.randint(1, 60))) for _ in range(2000)]
     docs = corpus.documents(spark, [*enumerate(texts), *corpus.odd_rows()])
@@ -47,13 +47,14 @@ def test_ranks_in_any_order_are_replayed_like_tiktoken(spark, seed):
     rng = random.Random(seed)
     merges = [bytes(each) for size in range(2, 6) for each in product(b"ab", repeat=size)]
     tokens = [bytes([byte]) for byte in range(256)] + rng.sample(merges, 40)
-    vocabulary = bpe.Vocabulary({token: rank for rank, token in enumerate(tokens)})
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    vocabulary = bpe.Vocabulary(ranks, r"\S+|\s" if seed else bpe.SPLIT_PATTERN)
     texts = ["".join(rng.choices("aaabb ", k=80)) for _ in range(300)]
     assert_encodes_and_decodes(corpus.documents(spark, enumerate(texts)), vocabulary)
 
 
 def test_a_task_replays_again_when_it_has_met_many_distinct_words(spark, vocabulary):
-    texts = [" ".join(map(str, range(n * 10**9, n * 10**9 + 9000))) for n in range(1, 50)]
+    texts = [" ".join(map(str, range(n * 10**9, n * 10**9 + 9000))) for n in range(1, 170)]
     assert_encodes_and_decodes(corpus.documents(spark, enumerate(texts)).coalesce(1), vocabulary)
 
 
