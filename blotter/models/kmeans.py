@@ -32,7 +32,7 @@ def fit(points: DataFrame, k: int, tolerance: float, start: np.ndarray | None =
     """Up to `k` centres for distinct `points` (`features`, `weight`), in ascending order.
 
     Each centre has a point and lies within `tolerance` of the mean of its points. `start` is a
-    layout of centres to try beside the random ones. Only centres and candidates reach the driver.
+    layout of centres to try beside the random ones. Only centres and candidates are collected.
     """
     candidates = _candidates(points, k)
     if len(candidates) <= k:

@@ -40,7 +40,7 @@ def stage_with_report(
     """Write `rows` as the table's next content, counting them in the same pass."""
     observation = Observation()
     counts = (metric.alias(name) for name, metric in {"n_rows": F.count("*"), **metrics}.items())
-    version = table.stage_rows(rows.observe(observation, *counts))
+    version = table.stage_rows(rows, observe=lambda last: last.observe(observation, *counts))
     observed = dict(observation.get)
     first_rows = table.read_version(version).take(PREVIEW_ROWS) if preview else []
     n_rows = observed.pop("n_rows")

@@ -183,13 +183,25 @@ class Table(Output):
         """Publish `rows` in place of all rows that have their keys or a `deleted` key."""
         return self.publish(self.folded(self.stage_patch(rows, deleted, label)))
 
-    def stage_rows(self, rows: DataFrame, kind: str = FULL, label: str = "") -> Version:
-        """Write `rows` without publishing them."""
+    def stage_rows(
+        self,
+        rows: DataFrame,
+        kind: str = FULL,
+        label: str = "",
+        observe: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Version:
+        """Write `rows` without publishing them. `observe` is applied after any shuffle."""
         rows = rows.withColumns(self._partitions)
-        in_folders = self._partitions and kind == FULL
-        version = self.stage(
-            partial(self._write_folders, rows) if in_folders else rows.write.parquet, kind, label
-        )
+        folders = list(self._partitions) if kind == FULL else []
+
+        def write(path: str) -> None:
+            arranged = rows.hint("rebalance", *folders) if folders else rows
+            observe(arranged).write.partitionBy(*folders).parquet(path)
+            if folders and not Folder(self.spark, path).find("*=*"):
+                # Without rows no file is written, and nothing would tell a reader the columns.
+                rows.limit(0).write.mode("append").parquet(path)
+
+        version = self.stage(write, kind, label)
         self._schemas[version.path] = rows.schema
         return version
 
@@ -226,12 +238,6 @@ class Table(Output):
             change = self.stage_rows(rows, taken[0].kind, change.label)
         return replace(change, since=taken[0].since)
 
-    def _write_folders(self, rows: DataFrame, path: str) -> None:
-        rows.hint("rebalance", *self._partitions).write.partitionBy(*self._partitions).parquet(path)
-        if not Folder(self.spark, path).find("*=*"):
-            # Without rows no file is written, and nothing would tell a reader the columns.
-            rows.limit(0).write.mode("append").parquet(path)
-
     def _scan(self, version: Version, files: Sequence[str] | None = None) -> DataFrame:
         if version.path not in self._schemas:
             self._schemas[version.path] = self.spark.read.parquet(version.path).schema
