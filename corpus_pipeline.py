@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import bpe, decontamination, jaccard, quality_classifier, secrets
-from blotter.llm.frames import open_corpus, prepare_for_long_texts, read_table, set_aside
+from blotter.llm.frames import (
+    open_corpus,
+    prepare_for_long_texts,
+    read_table,
+    set_aside,
+    whole_text,
+)
 from blotter.runtime import scratch_folder
 
 
@@ -41,10 +47,16 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the `token_ids` of each text, and their number."""
+    """Add each text's `token_ids`, their number, and whether they decode to exactly that text."""
     prepare_for_long_texts(spark)
-    encoded = bpe.encode(docs, bpe.Vocabulary.load())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    rows, restore = set_aside(docs, "text")
+    vocabulary = bpe.Vocabulary.load()
+    decoded = bpe.decode(bpe.encode(rows, vocabulary), vocabulary)
+    checks = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trips": F.col("decoded") == whole_text().cast("binary"),
+    }
+    return restore(decoded.withColumns(checks), "token_ids", *checks)
 
 
 STAGES = [
