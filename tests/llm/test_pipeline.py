@@ -13,7 +13,7 @@ def run(spark, folder, rows, labels, items):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(folder))
-    assert result.columns == [*docs.columns, "token_ids", "n_tokens"]
+    assert result.columns == [*docs.columns, "token_ids", "n_tokens", "round_trips"]
     return bpe.decode(result, bpe.Vocabulary.load()).collect()
 
 
@@ -37,7 +37,7 @@ def test_planted_faults_go_and_clean_documents_stay(spark, tmp_path):
     assert {(row.doc_id, row.text) for row in found} == expected and len(found) == len(expected)
     assert corpus.keeps_clashing_columns(found)
     for row in found:
-        assert row.decoded.decode() == (row.text or "")
+        assert row.round_trips and row.decoded.decode() == (row.text or "")
         assert (row.n_chars, row.n_tokens) == (len(row.text or ""), len(row.token_ids))
 
 
