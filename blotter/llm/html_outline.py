@@ -180,4 +180,8 @@ def _is_chrome(name: str, attributes: dict[str, str], region: int) -> bool:
         return True
     labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     words = ({word.lower() for word in _NAME_PART.findall(label)} for label in labels)
-    return any(each & _CHROME_WORDS and not each & _LAYOUT_WORDS for each in words)
+    return any(
+        each & _CHROME_WORDS and not each & _LAYOUT_WORDS
+        or region == PAGE and each - {"site", "page", "main", "top"} == {"header"}
+        for each in words
+    )

@@ -30,10 +30,11 @@ def extracted(spark, pages):
         ('<p hidden>no<p style="display: none">no<p>yes<svg/> too', "yes too"),
         ("<div><a href=/>Home</a> | <a href=/x>More</a></div>See <a href=/y>this</a>", "See this"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a|b|c"),
+        ('<div id="site-header">no</div><div class="post-header">Title</div>', "Title"),
         ("<div>" * 5000 + "deep", "deep"),
         ("cut <a href='" + "<a " * 5000, "cut"),
     ],
-    ids=range(13),
+    ids=lambda value: value[:20],
 )
 def test_one_page(html, text):
     assert main_text(html, {}) == text.replace("|", "\n\n")
