@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from blotter.functions.once import with_columns_once
 from blotter.llm import logistic, views
 from blotter.llm.arrays import as_lists, flattened
-from blotter.llm.frames import row_key, set_aside, settle, whole_text
+from blotter.llm.frames import WORD, row_key, set_aside, settle, whole_text
 from blotter.llm.logistic import SparseRows
 from blotter.operators.skew import salted_join
 
@@ -77,15 +77,16 @@ class QualityModel:
         """Add a `<fault>_probability` for each fault, `score` and `kept`.
 
         `score` is one less the highest of them, and a document is kept from 0.5 on. A fault of
-        which the labels had no example, or nothing else, has probability 0. A null text is scored
-        like an empty one, and null metadata like a value of its own. Every row is scored whole and
-        by itself, whatever its id, and an empty table stays empty.
+        which the labels had no example, or nothing else, has probability 0. So have all faults of
+        a null or wordless text, which shows none. Null metadata is a value of its own. Every row is
+        scored whole and by itself, whatever its id, and an empty table stays empty.
         """
         rows, restore = set_aside(docs, *_COLUMNS)
         described = with_columns_once(rows, {"metadata": views.metadata_view()})
         opinions = _opinions(self.judges, views.content_view(self.lexicon), "metadata")
+        has_words = whole_text().rlike(WORD).cast("int")
         faults = {
-            f"{name}_probability": F.col("opinions")[place][len(VIEWS)]
+            f"{name}_probability": F.col("opinions")[place][len(VIEWS)] * has_words
             for place, name in enumerate(self.judges)
         }
         asked = described.withColumn("opinions", opinions)
