@@ -22,6 +22,7 @@ from blotter.llm.frames import steps
 BLOCKS = 4
 _BLOCK_BITS = 64 // BLOCKS
 _BLOCK_MASK = (1 << _BLOCK_BITS) - 1
+_LAYERS_PER_METHOD = 4
 
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
@@ -101,6 +102,9 @@ class _AdderNetwork:
                 if made <= layer and (name in outputs or self._last_use.get(name, 0) > layer)
             ]
             rows = rows.selectExpr(*kept, *wires)
+            if layer % _LAYERS_PER_METHOD == 0:
+                # A generator starts a new method. The JVM only interprets those that are too long.
+                rows = rows.withColumn("cut", F.explode(F.lit([0]))).drop("cut")
         return rows
 
     def _reduced(self, digit: int) -> str:
