@@ -127,18 +127,25 @@ def _candidates(texts: DataFrame, items: Measured, radius: int) -> DataFrame:
         _features(F.col("words")).alias("features"),
     )
     sizes = sized.agg(F.collect_set("item_size")).first()[0]
-    item_windows = simhash.window_fingerprints(sized, sizes, 1).where("size = item_size")
-    index = simhash.hamming_index(item_windows, radius).selectExpr(
-        "key", "item", "n_words", "place AS offset", "fingerprint AS wanted"
+    item_windows = measure(
+        simhash.window_fingerprints(sized, sizes, 1)
+        .where("size = item_size")
+        .selectExpr("size", "fingerprint AS wanted", "item", "n_words", "place AS offset")
     )
+    # The index has dozens of rows per fingerprint, so it holds nothing else.
+    distinct = item_windows.rows.selectExpr("size", "wanted AS fingerprint").distinct()
+    index = simhash.hamming_index(distinct, radius).selectExpr("key", "fingerprint AS wanted")
 
     hashed = with_columns_once(texts, {"features": let(_words(), _features)}).drop("text")
     windows = simhash.with_block_keys(simhash.window_fingerprints(hashed, sizes, stride))
-    near = lookup_join(windows, index, ["key"]).where(
-        f"bit_count(fingerprint ^ wanted) <= {radius}"
+    near = settle(
+        lookup_join(windows, index, ["key"])
+        .where(f"bit_count(fingerprint ^ wanted) <= {radius}")
+        .select("row_key", "place", "size", "wanted")
     )
     hit = F.struct("item", "n_words", F.expr("place - offset AS start"))
-    return near.groupBy("row_key").agg(F.collect_set(hit).alias("hits"))
+    placed = lookup_join(near, item_windows, ["size", "wanted"])
+    return placed.groupBy("row_key").agg(F.collect_set(hit).alias("hits"))
 
 
 def _passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
