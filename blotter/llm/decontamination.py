@@ -100,7 +100,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
 
 
 def _words() -> Column:
-    return words_between(F.lower(whole_text()), _NOT_A_WORD)
+    # Going through upper case makes "ß" equal to "SS".
+    return words_between(F.lower(F.upper(whole_text())), _NOT_A_WORD)
 
 
 def _features(words: Column) -> Column:

@@ -44,7 +44,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius):
 
 def test_copies_of_items_of_any_length_are_found_at_any_offset(spark, any_size):
     lengths = [14, 15, 19, 26, 27, 50, 51, 300] + ([3, 4, 7] if any_size == "large" else [])
-    items = [(length, corpus.prose(length, length)) for length in lengths]
+    items = [(length, corpus.prose(length, length).replace("s", "ß")) for length in lengths]
     planted = {
         10 * length + lead: (length, lead, f"{corpus.prose(1000 + lead, lead)} “{text.upper()}”")
         for length, text in items
