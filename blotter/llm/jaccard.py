@@ -108,7 +108,7 @@ class JaccardJoin:
 
     def _with_hubs(self) -> DataFrame:
         offers = self._postings.groupBy("shingle").agg(F.max("best").alias("offer"))
-        offered = lookup_join(self._postings, offers, ["shingle"], "left")
+        offered = salted_join(self._postings, offers, ["shingle"], "left")
         hubs = offered.groupBy("group").agg(F.max("offer")["node"].alias("hub"))
         load = F.greatest(F.size("shared"), F.lit(_LEAST_LOAD)).alias("load")
         return lookup_join(self._records.select("node", "group", load), hubs, ["group"], "left")
@@ -143,7 +143,7 @@ class JaccardJoin:
             F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
         )
         meetings = (
-            lookup_join(postings, outlines, ["shingle"], "left")
+            salted_join(postings, outlines, ["shingle"], "left")
             .where("least_size <= reach AND size <= most_reach AND NOT (linked AND family = other)")
             .select("group", "family", "other")
             .distinct()
