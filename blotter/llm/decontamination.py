@@ -8,7 +8,7 @@
    similarity of their shingle sets reaches `threshold`. A shingle weighs less the more items have
    it, so the wording of a template that many items share proves little.
 
-Words are runs of letters, marks and digits in lower case. An item with fewer words than a shingle,
+Words are runs of letters, marks and digits, in any case. An item with fewer words than a shingle,
 or without text, matches nothing, and repeated items count once. A null or empty document is
 clean. Documents are searched whole, and each row gets its own verdict even if its id is null or
 repeated. Without items all documents are clean, and an empty table stays empty.
@@ -100,8 +100,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
 
 
 def _words() -> Column:
-    # Going through upper case makes "ß" equal to "SS".
-    return words_between(F.lower(F.upper(whole_text())), _NOT_A_WORD)
+    # Unlike lower case, upper case makes "ß" equal to "SS".
+    return words_between(F.upper(whole_text()), _NOT_A_WORD)
 
 
 def _features(words: Column) -> Column:

@@ -98,7 +98,7 @@ def test_odd_rows_and_odd_items(spark):
 def test_the_report_flags_exactly_the_documents_that_spell_out_an_item(spark, data_dir):
     def plain(table, key):
         rows = corpus.sample_table(data_dir, table, key, "text")
-        return [(n, " " + " ".join(re.findall(r"[^\W_]+", text.lower())) + " ") for n, text in rows]
+        return [(n, " " + " ".join(re.findall(r"[^\W_]+", text.upper())) + " ") for n, text in rows]
 
     items, texts = plain("benchmark", "item_id"), plain("documents", "doc_id")
     expected = {n: sum(item in text for _, item in items) for n, text in texts}
