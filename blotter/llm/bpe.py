@@ -30,7 +30,7 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # A task replays the merges whenever it holds this many bytes of coded words, or of spellings.
 _REPLAY_BYTES = 32 << 20
-_REPLAY_SPELLING_BYTES = 24 << 20
+_REPLAY_SPELLING_BYTES = 12 << 20
 _PAIRS_AT_ONCE = 1 << 20
 _NONE = -1
 

@@ -54,7 +54,7 @@ def test_ranks_in_any_order_are_replayed_like_tiktoken(spark, seed):
 
 
 def test_a_task_replays_again_when_it_has_met_many_distinct_words(spark, vocabulary):
-    texts = [" ".join(map(str, range(n * 10**9, n * 10**9 + 9000))) for n in range(1, 170)]
+    texts = [" ".join(map(str, range(n * 10**9, n * 10**9 + 9000))) for n in range(1, 95)]
     assert_encodes_and_decodes(corpus.documents(spark, enumerate(texts)).coalesce(1), vocabulary)
 
 
