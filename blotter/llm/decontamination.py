@@ -1,12 +1,14 @@
 """Finding benchmark items inside documents, also when they are lightly edited.
 
-1. Items are sorted into a few size classes, and every document is covered with windows of each
-   class's size. Windows start every few words. An item is indexed at every offset instead, so a
-   copy of it always holds a window with exactly one of the item's fingerprints.
-2. A join on Hamming blocks finds all windows whose SimHash is within `radius` bits of an item's.
-3. Each hit is widened to a passage as long as its item. The passage counts if the weighted Jaccard
-   similarity of their shingle sets reaches `threshold`. A shingle weighs less the more items have
-   it, so the wording of a template that many items share proves little.
+A passage is any run of words as long as an item, or shorter where the document begins or ends. It
+counts if the weighted Jaccard similarity of their shingle sets reaches `threshold`. A shingle
+weighs less the more items have it, so the wording of a template that many items share proves
+little. No passage that counts is missed:
+
+1. Every shingle of every document is looked up in an index of the items' shingles.
+2. A passage that counts has at least `threshold` of its item's weight. So has the stretch around
+   it, of twice the item's length, and only stretches with that much weight are kept.
+3. The similarity is computed for every passage that starts in the first half of such a stretch.
 
 Words are runs of letters, marks and digits, in any case. An item with fewer words than a shingle,
 or without text, matches nothing, and repeated items count once. A null or empty document is
@@ -20,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.once import with_columns_once
-from blotter.llm import simhash
 from blotter.llm.frames import (
     digest,
     let,
@@ -34,18 +35,15 @@ from blotter.llm.frames import (
 from blotter.operators.skew import lookup_join
 from blotter.runtime import Measured, measure, no_rows
 
-# Odd window sizes, so that no vote is tied. A longer item is indexed by all its largest windows.
-_WINDOW_SIZES = (1, 3, 5, 9, 15, 23, 33, 47)
-_MAX_STRIDE = 4
-_SHORT_WORD = 3
+# A stretch holds the passages that start at one of the `n_words` places from `first` on.
+_STRETCH = ("row_key", "item", "n_words", "first")
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
 
 @dataclass(frozen=True)
 class Matching:
-    """How close a passage must be to an item: first in fingerprint bits, then in shingles."""
+    """How close a passage must be to an item, and in shingles of how many words."""
 
-    radius: int = 7
     shingle_words: int = 3
     threshold: float = 0.5
 
@@ -78,22 +76,24 @@ def decontaminate(
 def _matches(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = measure(
         benchmark.select("item_id", _words().alias("words"))
-        .where(F.size("words") >= max(2, matching.shingle_words))
+        .where(F.size("words") >= matching.shingle_words)
         .distinct()
         .withColumn("item", digest(F.to_json(F.struct("item_id", "words"))))
-        .withColumn("n_words", F.size("words")),
-        shortest=F.min("n_words"),
+        .withColumn("n_words", F.size("words"))
     )
     if not items.count:
         item_id = f"item_id {items.rows.schema['item_id'].dataType.simpleString()}"
         match = f"struct<{item_id}, start int, end int, similarity double>"
         return no_rows(texts.sparkSession, f"row_key binary, matches array<{match}>")
 
-    passages = _passages(texts, _candidates(texts, items, matching.radius))
-    similar = _similarities(passages, items, matching.shingle_words).where(
+    shingles = _weighted_shingles(items, matching.shingle_words)
+    stretches = _stretches(texts, _candidates(texts, shingles.rows, matching))
+    similar = _similarities(stretches, shingles, items.count, matching.shingle_words).where(
         F.col("similarity") >= matching.threshold
     )
-    best_first = Window.partitionBy("row_key", "item_id").orderBy(F.desc("similarity"), "start")
+    best_first = Window.partitionBy("row_key", "item_id").orderBy(
+        F.desc("similarity"), "start", "end"
+    )
     best = similar.withColumn("rank", F.row_number().over(best_first)).where("rank = 1")
     match = F.struct("item_id", "start", "end", "similarity")
     return best.groupBy("row_key").agg(F.sort_array(F.collect_list(match)).alias("matches"))
@@ -104,95 +104,121 @@ def _words() -> Column:
     return words_between(F.upper(whole_text()), _NOT_A_WORD)
 
 
-def _features(words: Column) -> Column:
-    """A hash for each word but the last.
+def _shingles(words: Column, shingle_words: int) -> Column:
+    places = steps(F.size(words) - shingle_words + 1)
+    return F.transform(
+        places, lambda place: F.concat_ws(" ", *(words[place + n] for n in range(shingle_words)))
+    )
+
+
+def _weight(n_items: int, n_holders: Column) -> Column:
+    # Whole numbers, so that sums do not depend on the order of their terms.
+    return F.ceil(1000 * F.log1p(n_items / n_holders))
 
-    Short words are so common that they would pull all fingerprints together, so each is hashed
-    with the word after it.
-    """
 
-    def feature(word: Column, place: Column) -> Column:
-        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD, words[place + 1]))
+def _weighted_shingles(items: Measured, shingle_words: int) -> Measured:
+    """Each item's distinct shingles with their `weight`, and the sum `in_item` of those."""
+    shingle = F.explode(F.array_distinct(_shingles(F.col("words"), shingle_words)))
+    held = items.rows.select("item", "item_id", "n_words", shingle.alias("shingle"))
+    spread = held.groupBy("shingle").count().where("count > 1")
+    return measure(
+        lookup_join(held, spread, ["shingle"], "left")
+        .withColumn("is_shared", F.isnotnull("count"))
+        .withColumn("weight", _weight(items.count, F.coalesce("count", F.lit(1))))
+        .withColumn("in_item", F.sum("weight").over(Window.partitionBy("item")))
+        .drop("count")
+    )
 
-    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), feature)
 
+def _index(shingles: DataFrame, threshold: float) -> DataFrame:
+    """The shingles to look up by `key`, with the weight of their item that is `unlisted`.
 
-def _candidates(texts: DataFrame, items: Measured, radius: int) -> DataFrame:
-    """For each document with a window near an item's, the `hits` where that item would start."""
-    stride = min(_MAX_STRIDE, max(1, (items.metrics["shortest"] - 1) // 3))
-    fitting = F.filter(F.lit(list(_WINDOW_SIZES)), lambda size: size <= F.col("n_words") - stride)
-    sized = items.rows.select(
-        "item",
-        "n_words",
-        F.array_max(fitting).alias("item_size"),
-        _features(F.col("words")).alias("features"),
+    A template would pair a document with all items that share it. So an item's most shared
+    shingles are left out, as long as they are too light to make a match by themselves.
+    """
+    item = Window.partitionBy("item")
+    so_far = F.sum("weight").over(item.orderBy("weight", "shingle"))
+    is_listed = ~F.col("is_shared") | (so_far / F.col("in_item") >= threshold)
+    return (
+        shingles.withColumn("is_listed", is_listed)
+        .withColumn("unlisted", F.sum(F.expr("if(is_listed, 0, weight)")).over(item))
+        .where("is_listed")
+        .selectExpr("xxhash64(shingle) AS key", "item", "n_words", "weight", "in_item", "unlisted")
     )
-    sizes = sized.agg(F.collect_set("item_size")).first()[0]
-    item_windows = measure(
-        simhash.window_fingerprints(sized, sizes, 1)
-        .where("size = item_size")
-        .selectExpr("size", "fingerprint AS wanted", "item", "n_words", "place AS offset")
+
+
+def _candidates(texts: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame:
+    """For each document that may hold an item, the stretches to search as `hits`.
+
+    Unlisted shingles are taken as present. They, repeats and equal hashes only add stretches.
+    """
+    spelled = let(_words(), lambda words: _shingles(words, matching.shingle_words))
+    seen = (
+        with_columns_once(texts, {"shingles": spelled})
+        .select("row_key", F.posexplode("shingles").alias("place", "shingle"))
+        .selectExpr("row_key", "place", "xxhash64(shingle) AS key")
     )
-    # The index has dozens of rows per fingerprint, so it holds nothing else.
-    distinct = item_windows.rows.selectExpr("size", "wanted AS fingerprint").distinct()
-    index = simhash.hamming_index(distinct, radius).selectExpr("key", "fingerprint AS wanted")
-
-    hashed = with_columns_once(texts, {"features": let(_words(), _features)}).drop("text")
-    windows = simhash.with_block_keys(simhash.window_fingerprints(hashed, sizes, stride))
-    near = settle(
-        lookup_join(windows, index, ["key"])
-        .where(f"bit_count(fingerprint ^ wanted) <= {radius}")
-        .select("row_key", "place", "size", "wanted")
+    aligned = F.expr("place - place % n_words")
+    return (
+        lookup_join(seen, _index(shingles, matching.threshold), ["key"])
+        .withColumn("first", F.explode(F.array(aligned - F.col("n_words"), aligned)))
+        .groupBy(*_STRETCH)
+        .agg(F.expr("(sum(weight) + max(unlisted)) / max(in_item) AS at_most"))
+        .where(F.col("at_most") >= matching.threshold)
+        .groupBy("row_key")
+        .agg(F.collect_list(F.struct("item", "n_words", "first")).alias("hits"))
     )
-    hit = F.struct("item", "n_words", F.expr("place - offset AS start"))
-    placed = lookup_join(near, item_windows, ["size", "wanted"])
-    return placed.groupBy("row_key").agg(F.collect_set(hit).alias("hits"))
 
 
-def _passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The words that each hit's item would cover, as far as the document goes."""
+def _stretches(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The `words` of each stretch, as far as the document goes."""
     suspects = with_columns_once(lookup_join(texts, candidates, ["row_key"]), {"words": _words()})
-    bounded = suspects.select("row_key", "words", F.inline("hits")).selectExpr(
-        "row_key",
-        "item",
-        "words",
-        "greatest(start, 0) AS start",
-        "least(start + n_words, size(words)) AS end",
-    )
-    passages = bounded.withColumn("words", F.expr("slice(words, start + 1, end - start)"))
-    return settle(passages.distinct())
+    words = F.expr("slice(words, greatest(first, 0) + 1, 2 * n_words + least(first, 0))")
+    hits = suspects.select("row_key", "words", F.inline("hits"))
+    return settle(hits.withColumn("words", words).distinct())
 
 
-def _shingles(shingle_words: int) -> Column:
-    places = steps(F.size("words") - shingle_words + 1)
-    shingles = F.transform(
-        places, lambda place: F.array_join(F.slice("words", place + 1, shingle_words), " ")
-    )
-    return F.explode(F.array_distinct(shingles)).alias("shingle")
-
+def _similarities(
+    stretches: DataFrame, shingles: Measured, n_items: int, shingle_words: int
+) -> DataFrame:
+    """The `similarity` of each stretch's first passage, and of all at which the shingles change.
 
-def _similarities(passages: DataFrame, items: Measured, shingle_words: int) -> DataFrame:
-    held = items.rows.select("item", "item_id", _shingles(shingle_words))
-    spread = measure(held.groupBy("shingle").count().where("count > 1"))
-    # Whole numbers, so that sums do not depend on the order of their terms.
-    weight = F.ceil(1000 * F.log1p(items.count / F.coalesce("count", F.lit(1))))
-    totals = (
-        lookup_join(held, spread, ["shingle"], "left")
-        .groupBy("item", "item_id")
-        .agg(F.sum(weight).alias("in_item"))
+    As the passage slides along, a shingle adds its weight when it enters, or when an earlier copy
+    of it leaves, and takes it back when it leaves. So the work is linear in the item's length.
+    """
+    placed = F.posexplode(_shingles(F.col("words"), shingle_words)).alias("place", "shingle")
+    last_end = F.expr("greatest(first, 0) + size(words) AS last_end")
+    # Dealt out while they are one row each, the stretches need no shuffle for the sums below.
+    seen = stretches.repartition(*_STRETCH).select(*_STRETCH, last_end, placed)
+    weights = shingles.rows.select("shingle", "weight").distinct()
+    wanted = shingles.narrowed(lambda rows: rows.selectExpr("item", "shingle", "weight AS common"))
+    weighed = lookup_join(seen, weights, ["shingle"], "left")
+    compared = lookup_join(weighed, wanted, ["item", "shingle"], "left").withColumns(
+        {
+            "place": F.expr("greatest(first, 0) + place"),
+            "weight": F.coalesce("weight", _weight(n_items, F.lit(1))),
+            "common": F.coalesce("common", F.lit(0)),
+        }
     )
 
-    passage = ["row_key", "item", "start", "end"]
-    seen = passages.select(*passage, _shingles(shingle_words))
-    wanted = held.select("item", "shingle", F.lit(True).alias("is_common"))
-    compared = lookup_join(seen, wanted, ["item", "shingle"], "left")
-    sums = (
-        lookup_join(compared, spread, ["shingle"], "left")
-        .groupBy(*passage)
-        .agg(
-            F.sum(weight).alias("in_passage"),
-            F.sum(F.when(F.col("is_common"), weight)).alias("in_both"),
-        )
+    earlier_copy = F.lag("place").over(Window.partitionBy(*_STRETCH, "shingle").orderBy("place"))
+    enters = F.greatest("first", F.expr("place - n_words") + shingle_words, earlier_copy + 1)
+    changes = (
+        compared.withColumn("enters", enters)
+        .selectExpr("*", "stack(2, enters, 1, place + 1, -1) AS (start, sign)")
+        .where("start < first + n_words")
+        .groupBy(*_STRETCH, "last_end", "start")
+        .agg(F.expr("sum(sign * weight) AS weight"), F.expr("sum(sign * common) AS common"))
+    )
+    so_far = Window.partitionBy(*_STRETCH).orderBy("start")
+    sums = changes.withColumns(
+        {"in_passage": F.sum("weight").over(so_far), "in_both": F.sum("common").over(so_far)}
+    )
+    totals = shingles.rows.select("item", "item_id", "in_item").distinct()
+    return lookup_join(sums, totals, ["item"], "left").selectExpr(
+        "row_key",
+        "item_id",
+        "greatest(start, 0) AS start",
+        "least(start + n_words, last_end) AS end",
+        "in_both / (in_item + in_passage - in_both) AS similarity",
     )
-    similarity = F.expr("in_both / (in_item + in_passage - in_both)")
-    return lookup_join(sums, totals, ["item"], "left").withColumn("similarity", similarity)

@@ -1,5 +1,6 @@
 """Fingerprints and the Hamming index against brute force, and planted benchmark items."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -7,7 +8,7 @@ from collections import Counter
 import pytest
 
 from blotter.llm import queries, simhash
-from blotter.llm.decontamination import decontaminate, flag_contamination
+from blotter.llm.decontamination import Matching, decontaminate, flag_contamination
 from tests.llm import corpus
 
 
@@ -15,6 +16,34 @@ def items_table(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
+def best_passages(rows, items, matching):
+    """The matches of each document, from trying every item at every start."""
+
+    def shingles(words):
+        return set(zip(*(words[skip:] for skip in range(matching.shingle_words))))
+
+    def weight(some):
+        return sum(math.ceil(1000 * math.log1p(len(items) / (spread[each] or 1))) for each in some)
+
+    held = [(item_id, len(text.split()), shingles(text.split())) for item_id, text in items]
+    spread = Counter(each for *_, wanted in held for each in wanted)
+    matches = {doc_id: [] for doc_id, _ in rows}
+    for doc_id, text in rows:
+        words = text.split()
+        present = shingles(words)
+        for item_id, n_words, wanted in (item for item in held if item[2] & present):
+            passages = []
+            for first in range(1 - n_words, len(words)):
+                start, end = max(first, 0), min(first + n_words, len(words))
+                seen = shingles(words[start:end])
+                similarity = weight(seen & wanted) / weight(seen | wanted)
+                passages.append((item_id, start, end, similarity))
+            best = max(passages, key=lambda passage: passage[3])
+            if best[3] >= matching.threshold:
+                matches[doc_id].append(best)
+    return matches
+
+
 def test_fingerprints_are_the_bitwise_majority(spark):
     rng = random.Random(0)
     features = [rng.getrandbits(64) - 2**63 for _ in range(70)]
@@ -74,6 +103,42 @@ def test_edited_items_are_found_and_shuffled_ones_are_not(spark):
         assert 0.5 <= row.matches[0].similarity < 1
 
 
+def test_every_edit_and_excerpt_that_is_similar_enough_is_found(spark):
+    # The items and their corrupted copies are made up for this test.
+    rng = random.Random(0)
+    items = [(n, corpus.prose(n, 15 + n)) for n in range(60)]
+    rows = []
+    for n, text in items:
+        words = text.split()
+        quarter, half = len(words) // 4, len(words) // 2
+        copies = [corpus.edited(text, *rng.sample(range(len(words)), k)) for k in (1, 2, 3, 5)]
+        copies += map(" ".join, [words[quarter:], words[:-quarter], words[half:] + words[:half]])
+        copies += [corpus.edited(text, quarter, half, word=word) for word in ("", "two words")]
+        for copy in copies:
+            lead, tail = (corpus.prose(seed + n, rng.choice([0, 7, 90])) for seed in (1000, 2000))
+            rows.append((len(rows), f"{lead} {copy} {tail}"))
+    expected = {n: each for n, each in best_passages(rows, items, Matching()).items() if each}
+    flagged = flag_contamination(corpus.documents(spark, rows), items_table(spark, items))
+    found = {row.doc_id: row.matches for row in flagged.collect() if row.contaminated}
+    assert len(rows) / 2 < len(expected) < len(rows)
+    assert len(found) == len(expected)
+    assert found == expected
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(shingle_words=2, threshold=0.3)])
+def test_repeated_and_shared_shingles_are_weighed_as_by_brute_force(spark, matching):
+    def babble(n_words):
+        return " ".join(rng.choices("abcdef", [20, 10, 5, 2, 1, 1], k=n_words))
+
+    rng = random.Random(1)
+    items = [(n, babble(3 + n)) for n in range(20)]
+    rows = [(n, babble(n)) for n in range(60)]
+    expected = best_passages(rows, items, matching)
+    found = flag_contamination(corpus.documents(spark, rows), items_table(spark, items), matching)
+    assert {row.doc_id: row.matches for row in found.collect()} == expected
+    assert any(expected.values())
+
+
 def test_a_template_that_all_items_share_proves_nothing(spark):
     template = corpus.prose(500, 30)
     items = [(n, f"{template} {corpus.prose(n, 8)}") for n in range(50)]
