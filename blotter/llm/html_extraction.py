@@ -1,8 +1,9 @@
 """The main text of web pages, by removing each site's template.
 
 Every element subtree is hashed, and Spark counts on how many pages of a host each hash occurs.
-Subtrees on a large share of them are the site's template, whatever their markup looks like, and
-are deleted. Copies of a page count once, so a much-copied article is not taken for a template.
+Subtrees on a large share or a large number of them are the site's template, whatever their markup
+looks like, and are deleted. Copies of a page count once, so a much-copied article is not taken for
+a template.
 
 What the markup declares to be navigation, adverts, comments or the like is left out as well, since
 a host with few pages shows no template. If a page marks its article or its main part, and text is
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import set_aside, settle
+from blotter.llm.frames import digest, set_aside, settle
 from blotter.llm.html_outline import ARTICLE, PAGE, Outline
 from blotter.operators.skew import lookup_join
 
@@ -27,20 +28,22 @@ _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]+
 class Recurrence:
     """On how many of a host's distinct pages, and on what share, a subtree must occur.
 
-    Articles quote each other, so inside a marked article the demands are higher.
+    A large host may have many layouts, so a subtree on `pages_at_any_share` pages needs no share.
+    Articles quote each other, so inside a marked article the demands are higher, and always hold.
     """
 
     pages: int = 3
     share: float = 0.5
     pages_in_article: int = 10
     share_in_article: float = 0.9
+    pages_at_any_share: int = 100
 
 
-def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """The `template` of each `host` that has one.
+def page_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+    """The `template` of each page that has one, by its `host` and the digest `page` of its HTML.
 
-    It maps subtree hashes to whether they are frequent enough to be deleted from articles too. A
-    template has at most `1 / share` times as many subtrees as an average page of its host.
+    It maps subtree hashes to whether they are frequent enough to be deleted from articles too. It
+    has only the page's own subtrees, so it stays small however many layouts the host has.
     """
 
     @F.arrow_udf("array<long>")
@@ -50,23 +53,14 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
         return pa.array(hashes, pa.list_(pa.int64()))
 
     hosted = pages.select(_host().alias("host"), "html").where("host <> ''")
-    distinct = settle(hosted.select("host", signatures(_html()).alias("signatures")).distinct())
-    counted = (
-        distinct.select("host", F.explode("signatures").alias("signature"))
-        .groupBy("host", "signature")
-        .count()
-        .where(F.col("count") >= recurrence.pages)
+    outlined = settle(
+        hosted.select("host", _page().alias("page"), signatures(_html()).alias("signatures"))
     )
-    hosts = distinct.groupBy("host").agg(F.count("*").alias("n_pages"))
-    share = F.col("count") / F.col("n_pages")
-    in_article = (F.col("count") >= recurrence.pages_in_article) & (
-        share >= recurrence.share_in_article
-    )
-    entries = F.collect_list(F.struct("signature", in_article))
+    subtrees = outlined.select("host", "page", F.explode("signatures").alias("signature"))
+    entries = F.collect_set(F.struct("signature", "in_article"))
     return (
-        lookup_join(counted, hosts, ["host"], "left")
-        .where(share >= recurrence.share)
-        .groupBy("host")
+        lookup_join(subtrees, _recurring(outlined, recurrence), ["host", "signature"])
+        .groupBy("host", "page")
         .agg(F.map_from_entries(entries).alias("template"))
     )
 
@@ -86,8 +80,8 @@ def extract_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> Dat
         pairs = zip(html.to_pylist(), template.to_pylist())
         return pa.array([main_text(page, dict(known or ())) for page, known in pairs], pa.string())
 
-    templates = site_templates(rows, recurrence)
-    known = lookup_join(rows.withColumn("host", _host()), templates, ["host"], "left")
+    keyed = rows.withColumns({"host": _host(), "page": _page()})
+    known = lookup_join(keyed, page_templates(rows, recurrence), ["host", "page"], "left")
     return restore(known.withColumn("text", text(_html(), "template")), "text")
 
 
@@ -108,6 +102,31 @@ def main_text(html: str, template: Mapping[int, bool]) -> str:
     )
 
 
+def _recurring(outlined: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """Each `signature` that is template on its `host`, and whether it is so `in_article` too."""
+    distinct = settle(outlined.select("host", "signatures").distinct())
+    counted = (
+        distinct.select("host", F.explode("signatures").alias("signature"))
+        .groupBy("host", "signature")
+        .count()
+        .where(F.col("count") >= recurrence.pages)
+    )
+    hosts = distinct.groupBy("host").agg(F.count("*").alias("n_pages"))
+    share = F.col("count") / F.col("n_pages")
+    in_article = (F.col("count") >= recurrence.pages_in_article) & (
+        share >= recurrence.share_in_article
+    )
+    return (
+        lookup_join(counted, hosts, ["host"], "left")
+        .where((share >= recurrence.share) | (F.col("count") >= recurrence.pages_at_any_share))
+        .select("host", "signature", in_article.alias("in_article"))
+    )
+
+
+def _page() -> Column:
+    return digest(_html())
+
+
 def _host() -> Column:
     return F.regexp_extract(F.lower(F.trim("url")), _HOST, 1)
 

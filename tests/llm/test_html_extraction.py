@@ -52,6 +52,23 @@ def test_unmarked_templates_go_only_on_their_own_host(spark, any_size):
     }
 
 
+def test_each_layout_of_a_large_host_loses_its_template(spark, any_size):
+    frame = "<div>Section {0}</div><div><p>story {1}</p></div><div>Imprint {0}</div>"
+    pages = [(f"//big.example/{n}", frame.format(n % 3, n)) for n in range(360)]
+    pages += [("//big.example/quote", "<article><div>Section 0</div><p>is new</p></article>")]
+    pages += [("//big.example/copy", "<p>One article</p>")] * 150
+    pages += [("//big.example/again", frame.format(0, 0)), ("//small.example/", frame.format(0, 0))]
+    texts = extracted(spark, pages)
+    assert len(texts) == len(pages)
+    assert dict(texts) == {
+        **{f"//big.example/{n}": f"story {n}" for n in range(360)},
+        "//big.example/quote": "Section 0\n\nis new",
+        "//big.example/copy": "One article",
+        "//big.example/again": "story 0",
+        "//small.example/": "Section 0\n\nstory 0\n\nImprint 0",
+    }
+
+
 def test_articles_lose_only_what_nearly_all_of_them_have(spark):
     def page(n):
         quote = "<p>A well-known quote</p>" * (n % 3 > 0)
