@@ -80,7 +80,8 @@ def zones_of(parsed: DataFrame) -> DataFrame:
     )
     text = F.col("feature.geometry")
     shape = geometry.geojson_shape(text, geometry.geojson_header(text)["type"])
-    shapes = with_columns_once(features, {"shape": shape})
+    # A file is one row, so its features would otherwise all be decoded by one task.
+    shapes = with_columns_once(features.repartition("file_name", "place"), {"shape": shape})
     in_degrees = F.when(
         geometry.is_well_nested("shape"), geometry.shape_in_degrees("shape", F.col("srid"))
     )

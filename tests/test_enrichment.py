@@ -1,5 +1,7 @@
 """Boundary files, and the jobs that build and patch the enriched table."""
 
+import json
+
 import pytest
 
 from blotter.operators.selection import Selection
@@ -172,3 +174,14 @@ def test_an_empty_enriched_table_keeps_its_columns(spark, warehouse):
     enrichment.rebuild_enriched(warehouse, zone_index(build.zones(spark)))
     reread = Warehouse(spark, warehouse.root).enriched.read(Selection().partitions())
     assert (reread.columns, reread.count()) == (list(ENRICHED_COLUMNS), 0)
+
+
+def test_the_features_of_one_file_are_decoded_by_several_tasks(spark, as_if_large):
+    shape = build.multipolygon(build.SHAPES["A"])
+    features = [{"properties": {"NEIGHBO": f"Z{n}"}, "geometry": shape} for n in range(40)]
+    body = json.dumps({"type": "FeatureCollection", "features": features})
+    parsed = geojson.parse_files(build.frame(spark, "zone_files", [("many.geojson", body)]))
+    found = geojson.zones_of(parsed).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((row.zone_id, row.neighbo) for row in found) == [(n, f"Z{n}") for n in range(40)]
+    assert all(row.geometry.asDict() == shape for row in found)
+    assert len({row.task for row in found}) == 4
