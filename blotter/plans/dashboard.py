@@ -106,6 +106,7 @@ def publish_map(
     enriched: DataFrame,
     zone_rows: DataFrame,
     selection: Selection = EVERYTHING,
+    single_file: bool = True,
 ) -> DataFrame:
     """Write the map's zone layer, whose totals ignore the filters, and its filtered point layer.
 
@@ -118,20 +119,27 @@ def publish_map(
     )
     totals, _ = run_together(
         warehouse.spark,
-        lambda: publish_choropleth(warehouse, enriched, zone_rows, n_points=is_shown),
+        lambda: publish_choropleth(warehouse, enriched, zone_rows, single_file, n_points=is_shown),
         lambda: replace_with_report(warehouse.table("map/points"), points),
     )
     return totals
 
 
 def publish_choropleth(
-    warehouse: Warehouse, zoned: DataFrame, zone_rows: DataFrame, **conditions: Column
+    warehouse: Warehouse,
+    zoned: DataFrame,
+    zone_rows: DataFrame,
+    single_file: bool = True,
+    **conditions: Column,
 ) -> DataFrame:
-    """Write the zones with the totals of `zones.with_name_totals` as GeoJSON, and return them."""
+    """Write the zones with the totals of `zones.with_name_totals` as GeoJSON, and return them.
+
+    Without `single_file` the layer stays one FeatureCollection per task, which saves a serial copy.
+    """
     shapes = zone_rows.select("zone_id", "neighbo", "geometry")
     layer = checkpoint(zones.with_name_totals(shapes, zoned, **conditions))
     output = warehouse.output("map/zones")
-    output.publish(stage_feature_collection(layer, output))
+    output.publish(stage_feature_collection(layer, output, single_file))
     return layer
 
 

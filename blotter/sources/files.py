@@ -13,8 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._to_path = self._hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def find(self, pattern: str) -> list[str]:
@@ -44,14 +44,19 @@ class Folder:
             file.write(text.encode())
         self.move(draft, name)
 
-    def join_files(self, name: str, head: str, parts: Iterable[str], tail: str, skip: int) -> None:
-        """Stream `parts` into one new file, leaving out their first `skip` bytes in all."""
+    def join_files(
+        self, name: str, head: str, parts: Iterable[str], tail: str, separator: str
+    ) -> None:
+        """Stream what each of `parts` has between `head` and `tail` into one file of that form."""
+        start, frame = len(head.encode()), len((head + tail).encode())
+        filled = ((part, size) for part in parts if (size := self.size(part) - frame) > 0)
         with closing(self._system.create(self._child(name), False)) as file:
             file.write(head.encode())
-            for place, part in enumerate(filter(self.size, parts)):
+            for place, (part, size) in enumerate(filled):
+                if place:
+                    file.write(separator.encode())
                 with closing(self._system.open(self._child(part))) as source:
-                    source.seek(0 if place else skip)
-                    self._hadoop.io.IOUtils.copyBytes(source, file, 1 << 20)
+                    self._jvm.org.apache.commons.io.IOUtils.copyLarge(source, file, start, size)
             file.write(tail.encode())
 
     def make_folder(self, name: str) -> None:

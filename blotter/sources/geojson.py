@@ -1,5 +1,8 @@
 """GeoJSON boundary files in, and GeoJSON map layers out."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from blotter.sources.files import Folder
 from blotter.sources.published import Output, Version
 
 LAYER_FILE = "layer.geojson"
+PARTS_FOLDER = "parts"
+
+_HEAD, _TAIL = '{"type":"FeatureCollection","features":[', "]}"
 
 # Other usual spellings of the two coordinate systems: short codes, URNs and URLs.
 _AUTHORITY = r"(?i)^(?:urn:(?:x-)?ogc:def:crs:|https?://www\.opengis\.net/def/crs/)?"
@@ -99,19 +105,43 @@ def zones_of(parsed: DataFrame) -> DataFrame:
     )
 
 
-def stage_feature_collection(layer: DataFrame, output: Output) -> Version:
-    """Write a layer as one FeatureCollection, with all columns but `geometry` as properties.
+def stage_feature_collection(layer: DataFrame, output: Output, single_file: bool = True) -> Version:
+    """Write a layer with `write_parts`, and then `join_parts` if its reader needs a single file."""
+    version = output.stage(lambda path: write_parts(layer, path))
+    if single_file:
+        join_parts(layer.sparkSession, version.path)
+    return version
+
 
-    Tasks write the features in parallel, and their files are streamed into `LAYER_FILE`.
+def write_parts(layer: DataFrame, path: str) -> None:
+    """Have each task write its rows as a complete FeatureCollection in `PARTS_FOLDER`.
+
+    All columns but `geometry` are properties. An empty layer is one part without features.
     """
+    if layer.isEmpty():
+        empty = f"{_HEAD}\n{_TAIL}\n"
+        Folder(layer.sparkSession, path).write_text(f"{PARTS_FOLDER}/part-00000.txt", empty)
+        return
+
+    # Defined here so that it is sent by value and executors need not have the package installed.
+    def enclosed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"line": [_HEAD]})
+        for place, batch in enumerate(filter(len, batches)):
+            first, *others = batch[0].to_pylist()
+            lines = [f",{first}" if place else first, *(f",{each}" for each in others)]
+            yield pa.record_batch({"line": lines})
+        yield pa.record_batch({"line": [_TAIL]})
+
     properties = F.struct(*(name for name in layer.columns if name != "geometry"))
     feature = F.struct(F.lit("Feature").alias("type"), properties.alias("properties"), "geometry")
-    lines = layer.select(F.concat(F.lit(","), F.to_json(feature, {"ignoreNullFields": False})))
+    features = layer.select(F.to_json(feature, {"ignoreNullFields": False}).alias("feature"))
+    # A session's limit on the rows of a file would cut a collection in two.
+    writer = features.mapInArrow(enclosed, "line string").write.option("maxRecordsPerFile", 0)
+    writer.text(f"{path}/{PARTS_FOLDER}", compression="none")
 
-    def write(path: str) -> None:
-        lines.write.text(f"{path}/_features")
-        folder = Folder(layer.sparkSession, path)
-        head = '{"type":"FeatureCollection","features":[\n'
-        folder.join_files(LAYER_FILE, head, folder.find("_features/part-*"), "]}\n", skip=1)
 
-    return output.stage(write)
+def join_parts(spark: SparkSession, path: str) -> None:
+    """Stream the features of `write_parts` into `LAYER_FILE`, one part after another."""
+    folder = Folder(spark, path)
+    parts = folder.find(f"{PARTS_FOLDER}/part-*")
+    folder.join_files(LAYER_FILE, f"{_HEAD}\n", parts, f"{_TAIL}\n", separator=",")

@@ -174,6 +174,32 @@ def test_a_layer_of_any_size_is_one_collection(spark, warehouse, n_zones):
     assert (collection["type"], ids) == ("FeatureCollection", [*range(n_zones)])
 
 
+@pytest.mark.parametrize("n_zones", [0, 1, 500])
+def test_each_part_of_a_layer_is_a_complete_collection(spark, warehouse, n_zones):
+    layer = build.zones(spark, [("Ä", build.SHAPES["A"])] * n_zones).repartition(7)
+    limits = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.files.maxRecordsPerFile")
+    for name in limits:
+        spark.conf.set(name, "10")
+    try:
+        folder = Path(stage_feature_collection(layer, warehouse.output("layer")).path)
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+    parts = [json.loads(file.read_bytes()) for file in sorted(folder.glob("*/part-*"))]
+    assert {part["type"] for part in parts} == {"FeatureCollection"}
+    features = [feature for part in parts for feature in part["features"]]
+    assert sorted(feature["properties"]["zone_id"] for feature in features) == [*range(n_zones)]
+    assert json.loads((folder / "layer.geojson").read_bytes())["features"] == features
+
+
+def test_the_parts_of_a_map_need_not_be_joined(spark, warehouse, enriched):
+    totals = dashboard.publish_map(warehouse, enriched, build.zones(spark), single_file=False)
+    output = warehouse.output("map/zones")
+    parts = Path(output.live_versions()[-1].path).glob("parts/part-*")
+    assert sum(len(json.loads(file.read_bytes())["features"]) for file in parts) == totals.count()
+    assert collections_in(output) == []
+
+
 def test_an_export_keeps_odd_delays_and_replaces_the_last(spark, warehouse, enriched):
     dashboard.export_filtered(warehouse, enriched, Selection(first_year=2024))
     export = dashboard.export_filtered(warehouse, enriched)
