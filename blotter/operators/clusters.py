@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import is_located
-from blotter.functions.times import time_slot
 from blotter.operators.components import with_component
 from blotter.operators.proximity import (
     AXES,
@@ -20,6 +19,7 @@ from blotter.operators.proximity import (
     Search,
     in_space,
     with_cell,
+    with_chain,
 )
 from blotter.operators.skew import lookup_join
 from blotter.runtime import Measured, checkpoint, measure, union_all
@@ -104,40 +104,17 @@ def incident_series(
 
     Each comes with its series' label (the first report number), size, start and end.
     """
-    # Slots are as long as the gap, so the incidents of one code, slot and cell are all linked.
-    group = ["offense_code", "slot"]
-    coded = incidents.where(is_located() & F.col("offense_code").isNotNull()).select(
-        REPORT_KEY,
-        "offense_code",
-        "offense_date",
-        time_slot(F.col("offense_date"), gap).alias("slot"),
-        *POSITION,
-    )
-    events = with_cell(in_space(coded, radius_m))
-    own_node = _node_name(*CELL, "slot", "offense_code")
-    sites = measure(
-        events.groupBy(*group, *POSITION, *AXES, *CELL).agg(
-            F.expr("min(offense_date) AS first"), F.expr("max(offense_date) AS last")
-        )
-    )
-    targets = sites.rows.select(
-        own_node.alias("a"),
-        "offense_code",
-        F.expr("explode(array(slot, slot - 1)) AS slot"),
-        (F.col("first") - F.lit(gap)).alias("since"),
-        *AXES,
-    )
-    links = (
-        PointTree(sites, group, {"last": F.max})
-        .reached_cells(measure(targets), ["a"], "node_last >= since", {"since": F.min})
-        .select("a", _node_name(*NODE_CELL, "slot", "offense_code").alias("b"))
-    )
-    members = with_component(events.withColumn("node", own_node), links)
+    coded = incidents.where(is_located() & F.col("offense_code").isNotNull())
+    events = coded.selectExpr(REPORT_KEY, "offense_code", "offense_date AS time", *POSITION)
+    moment = ["offense_code", "time", *POSITION]
+    moments = events.select(moment).where("time IS NOT NULL").distinct()
+    chained = lookup_join(events, with_chain(moments, radius_m, ["offense_code"], gap), moment)
+    members = checkpoint(chained.select(REPORT_KEY, "time", "component"))
     series = members.groupBy("component").agg(
         F.min(REPORT_KEY).alias("series_label"),
         F.count("*").alias("series_size"),
-        F.min("offense_date").alias("series_start"),
-        F.max("offense_date").alias("series_end"),
+        F.min("time").alias("series_start"),
+        F.max("time").alias("series_end"),
     )
     reports = members.select(REPORT_KEY, "component")
     return lookup_join(reports, series.where("series_size > 1"), ["component"]).drop("component")

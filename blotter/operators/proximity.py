@@ -10,12 +10,20 @@ pairs that the radius cuts are opened.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from blotter.operators.skew import lookup_join
+from blotter.functions.times import micros, time_slot
+from blotter.operators import tile_search
+from blotter.operators.components import with_component
+from blotter.operators.skew import lookup_join, with_shard
+from blotter.operators.tile_search import Found, Tiles
 from blotter.runtime import Measured, measure, shuffle_partitions, union_all
+from blotter.schemas import POSITION
 
 EARTH_RADIUS_M = 6_371_000
 AXES = ("x", "y", "z")
@@ -25,6 +33,12 @@ MAX_LEAF_MEMBERS = 64
 
 # The radius, in cell sides: just over a cell's diagonal of sqrt(3).
 _REACH = 1.75
+_MARGIN = 1.01 * _REACH
+# Blocks are much wider than the radius and longer than the span, so that few points are copied.
+_BLOCK_SIDE = 24
+_BLOCK_SPANS = 8
+_POINTS_PER_BUCKET = 25_000
+_BUCKETS_PER_TASK = 4
 # Cells are looked up by block. With a block wider than the circle, a search needs two per axis.
 _BLOCK_CELLS = 8
 _SPLIT = 4
@@ -44,6 +58,85 @@ def in_space(rows: DataFrame, radius_m: float) -> DataFrame:
     )
 
 
+def search_nearby(
+    points: Measured,
+    search: Callable[[Tiles], Found],
+    schema: str,
+    radius_m: float,
+    keys: Sequence[str] = (),
+    span: timedelta | None = None,
+    sources: str = "true",
+    targets: str = "true",
+) -> DataFrame:
+    """The points that a `search` of `tile_search` returns, with its findings as in `schema`.
+
+    The points that pass `targets` look for those that pass `sources` and have their own `keys`.
+    Given a `span`, they look back that far from their `time`. Each such pair meets in exactly one
+    tile. A target of a crowded block is in several tiles, and the caller combines its rows.
+    """
+    placed, block = _copied_to_blocks(points.rows, radius_m, span, sources, targets)
+    sharded = with_shard(placed, [*keys, *block])
+    tiled = sharded.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS _partner").selectExpr(
+        *placed.columns,
+        "least(shard, _partner) AS _low_shard",
+        "greatest(shard, _partner) AS _high_shard",
+        "shard - _partner AS _side",
+        "n_shards > 1 AS _is_split",
+    )
+    tile, columns = [*keys, *block, "_low_shard", "_high_shard"], points.rows.columns
+    limits = (_REACH, micros(span) if span else 0, MAX_LEAF_MEMBERS)
+
+    def search_bucket(bucket: pa.Table) -> pa.Table:
+        tiles = Tiles(bucket, tile, *limits)
+        rows, found = search(tiles)
+        return pa.table({name: tiles.rows[name] for name in columns} | found).take(rows)
+
+    n_cores = tiled.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(n_cores, points.count // _POINTS_PER_BUCKET)
+    dealt = tiled.withColumn("_bucket", F.pmod(F.hash(*tile), F.lit(n_buckets))).repartitionById(
+        max(n_cores, n_buckets // _BUCKETS_PER_TASK), "_bucket"
+    )
+    # Adding zero turns -0.0 into 0.0, which Arrow would take for another position.
+    unsigned = dealt.withColumns({name: F.col(name) + 0 for name in POSITION})
+    result = StructType([*unsigned.select(columns).schema, *StructType.fromDDL(schema)])
+    return in_space(unsigned, radius_m).groupBy("_bucket").applyInArrow(search_bucket, result)
+
+
+def with_chain(
+    points: DataFrame, radius_m: float, keys: Sequence[str] = (), span: timedelta | None = None
+) -> DataFrame:
+    """Add a `component` that points share if steps within `radius_m` and `span` connect them.
+
+    Each tile finds its own chains. Only those that share a point with another tile enter a graph.
+    """
+    numbered = measure(points.withColumn("id", F.monotonically_increasing_id()))
+    schema = "head bigint, is_home boolean"
+    local = measure(search_nearby(numbered, tile_search.chains, schema, radius_m, keys, span)).rows
+    home = local.where("is_home").withColumnRenamed("head", "node")
+    away = local.where("NOT is_home").selectExpr("id", "head AS b")
+    links = away.join(home.selectExpr("id", "node AS a").hint("merge"), "id").drop("id")
+    return with_component(home.select(*points.columns, "node"), links).drop("node")
+
+
+def _copied_to_blocks(
+    points: DataFrame, radius_m: float, span: timedelta | None, sources: str, targets: str
+) -> tuple[DataFrame, list[str]]:
+    """Each point in its own block and, as a source only, in those from which it may be reached."""
+    extents = {f"_block_{axis}": (F.col(axis), _MARGIN, _MARGIN, _BLOCK_SIDE) for axis in AXES}
+    rows = in_space(points, radius_m).withColumns(
+        {"_is_source": F.expr(sources), "_is_target": F.expr(targets)}
+    )
+    if span is not None:
+        rows = rows.withColumn("_slot", time_slot(F.col("time"), span))
+        extents["_block_time"] = (F.col("_slot"), 0, 1, _BLOCK_SPANS)
+    for name, (value, before, after, side) in extents.items():
+        first, own, last = (F.floor((value + shift) / side) for shift in (-before, 0, after))
+        both = F.when(F.col("_is_source") & (first != last), F.array(first, last))
+        rows = rows.withColumn(name, F.explode(both.otherwise(F.array(own))))
+        rows = rows.withColumn("_is_target", F.col("_is_target") & (F.col(name) == own))
+    return rows.drop(*AXES, "_slot"), list(extents)
+
+
 def with_cell(rows: DataFrame) -> DataFrame:
     """Add the `CELL` columns to rows of `in_space`."""
     return rows.withColumns({f"cell_{axis}": F.floor(axis) for axis in AXES})

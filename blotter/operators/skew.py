@@ -71,12 +71,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def with_shard(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a `shard` that splits each group of distinct rows into parts that fit a task."""
+    """Add a `shard` that splits each group of distinct rows into `n_shards` that fit a task."""
     limit = task_row_limit(rows.sparkSession)
     sizes = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(1) / {limit})) AS _n_shards"))
-    shard = F.pmod(F.hash(*rows.columns), F.coalesce("_n_shards", F.lit(1)))
+    n_shards = F.coalesce("_n_shards", F.lit(1))
+    shard = F.pmod(F.hash(*rows.columns), n_shards)
     sized = lookup_join(rows, sizes.where("_n_shards > 1"), keys, "left")
-    return sized.select(*rows.columns, shard.alias("shard"))
+    return sized.select(*rows.columns, shard.alias("shard"), n_shards.alias("n_shards"))
 
 
 def largest_group(keys: Sequence[str]) -> Column:

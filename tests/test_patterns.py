@@ -12,6 +12,7 @@ from blotter.schemas import DRAFT_REPORT_NUMBER
 from tests import build
 from tests.build import amendment, at, frame
 from tests.compare import assert_same_rows, in_order, rows_of
+from tests.cost import cost_of
 
 START = datetime(2025, 3, 1)
 
@@ -103,6 +104,36 @@ def test_density_clusters_equal_the_textbook_definition(crowd, any_tree):
     assert rows_of(clusters.density_clusters(crowd.incidents, one_in=40)) == expected
 
 
+def busy_quarter(spark, n: int):
+    """Made-up incidents of one kind, each at its own position, in a square kilometre and 3 days."""
+    return spark.range(n).selectExpr(
+        "printf('R%06d', id) AS report_number",
+        "'a' AS offense_code",
+        "'a' AS offense_sub_category",
+        f"TIMESTAMP_NTZ '{START}' + id * INTERVAL 72 HOURS / {n} AS offense_date",
+        "10 + 0.014d * pmod(xxhash64(id, 1), 1000000) / 1000000 AS longitude",
+        "50 + 0.009d * pmod(xxhash64(id, 2), 1000000) / 1000000 AS latitude",
+    )
+
+
+def test_series_of_a_busy_quarter_shuffle_a_few_rows_per_incident(spark):
+    def link():
+        incidents = busy_quarter(spark, 10_000).drop("offense_code")
+        code = "string(int(substr(report_number, 2)) % 20) AS offense_code"
+        series = clusters.incident_series(incidents.selectExpr("*", code))
+        sizes = series.groupBy("series_label", "series_size").count()
+        assert rows_of(sizes) == [(f"R{i:06}", 500, 500) for i in range(20)]
+
+    assert cost_of(spark, link).shuffled_rows < 8 * 10_000
+
+
+def test_a_series_runs_on_through_many_blocks_of_space_and_time(spark):
+    steps = (at(10 + 0.002 * i, 50) | after(hours=72 * i, microseconds=i // 70) for i in range(99))
+    series = clusters.incident_series(build.incidents(spark, *steps))
+    sizes = series.groupBy("series_label", "series_size").count()
+    assert rows_of(sizes) == [("R0000", 70, 70), ("R0070", 29, 29)]
+
+
 def after(**span) -> dict:
     return {"offense_date": START + timedelta(**span)}
 
