@@ -2,16 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import is_located
 from blotter.functions.times import HOUR, WEEK, elapsed_micros, micros
+from blotter.operators import tile_search
 from blotter.operators.ordered import OrderedGroups
-from blotter.operators.proximity import AXES, CELL, PointTree, Search, in_space, with_cell
+from blotter.operators.proximity import search_nearby
 from blotter.operators.sessions import session_slots, with_slot
-from blotter.operators.skew import lookup_join, with_shard
-from blotter.runtime import checkpoint, measure, union_all
+from blotter.operators.skew import lookup_join
+from blotter.runtime import measure
 from blotter.schemas import POSITION, REPORT_KEY
 
 REPEAT_GAP = timedelta(days=30)
@@ -82,82 +83,18 @@ def near_repeats(incidents: DataFrame, radius_m: float = 150, span: timedelta =
     Forerunners are counted, not listed. The tree search finds groups of them that are in reach,
     and a binary search in each group's sorted times says how many lie within the span.
     """
-    # Slots are as long as the span, so forerunners are in an incident's own slot or the one before.
-    group = ["offense_sub_category", "slot"]
-    labelled = incidents.where(is_located() & F.col("offense_sub_category").isNotNull())
-    events = with_slot(labelled, "offense_date", span).selectExpr(
-        REPORT_KEY, *group, "offense_date AS time", *POSITION
-    )
-    # Incidents at one position and time become one entry of some `weight`. A list of times holds
-    # entries of one weight only, and shards keep it short.
-    entry = [*POSITION, *group, "time"]
-    moments = in_space(events.groupBy(entry).agg(F.count("*").alias("weight")), radius_m)
-    moments = checkpoint(with_cell(moments).withColumn("moment", F.monotonically_increasing_id()))
-    apart = ["weight", "shard"]
-    sharded = with_shard(moments, [*CELL, *group])
-    sites = sharded.groupBy(*POSITION, *AXES, *group, *apart).agg(
-        F.expr("sort_array(collect_list(time)) AS times"), F.expr("count(1) AS n_times")
-    )
-    summaries = {"times": _merged, "n_times": F.sum, **dict.fromkeys(POSITION, F.min)}
-    tree = PointTree(measure(sites), group, summaries, apart)
-
-    targets = moments.select(
-        "moment",
-        "offense_sub_category",
-        "time",
-        *POSITION,
-        *AXES,
-        (F.col("time") - F.lit(span)).alias("since"),
-        F.expr("explode(array(slot, slot - 1)) AS slot"),
-    )
-    in_span = "node_times[0] < time AND element_at(node_times, -1) >= since"
-    ends = {"since": F.min, "time": F.max}
-    search, totals = Search(tree, measure(targets), in_span, ends, isolate_own=True), []
-    while True:
-        # Totals are taken per level first, while the pairs are still inside their join's stage.
-        pairs = search.with_targets(search.pairs.where("is_whole"))
-        totals.append(_total_per_moment(_forerunners(pairs, tree.largest["n_times"])))
-        if search.is_last:
-            break
-        search.open(search.pairs)
-    counted = moments.join(_total_per_moment(union_all(totals)), "moment")
-    figures = totals[0].drop("moment").columns
-    return lookup_join(events, counted.select(*entry, *figures), entry).select(REPORT_KEY, *figures)
-
-
-def _total_per_moment(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("moment").agg(
+    kind = ["offense_sub_category"]
+    labelled = incidents.where(is_located()).dropna(subset=[*kind, "offense_date"])
+    events = labelled.selectExpr(REPORT_KEY, *kind, "offense_date AS time", *POSITION)
+    # Incidents at one position and time become one point of some `weight`.
+    moment = [*kind, "time", *POSITION]
+    moments = measure(events.groupBy(moment).agg(F.count("*").alias("weight")))
+    time_type = dict(events.dtypes)["time"]
+    schema = f"n_forerunners bigint, n_same_position bigint, latest_forerunner {time_type}"
+    found = search_nearby(moments, tile_search.forerunners, schema, radius_m, kind, span)
+    totals = found.groupBy(moment).agg(
         F.sum("n_forerunners").alias("n_forerunners"),
         F.sum("n_same_position").alias("n_same_position"),
         F.max("latest_forerunner").alias("latest_forerunner"),
     )
-
-
-def _merged(lists: str) -> Column:
-    return F.sort_array(F.flatten(F.collect_list(lists)))
-
-
-def _forerunners(pairs: DataFrame, longest: int) -> DataFrame:
-    """For each pair of an incident and a node, the node's incidents within the span.
-
-    A node lies within one slot, so at most one end of the span falls among its times.
-    """
-    searched = pairs.selectExpr(
-        "moment",
-        "weight",
-        "node_times",
-        "node_members = 1 AND node_longitude = longitude AND node_latitude = latitude AS same",
-        "node_times[0] < since AS starts_early",
-        "if(node_times[0] < since, since, time) AS cut",
-        "0 AS n_before",
-    )
-    for step in (2**power for power in reversed(range(longest.bit_length()))):
-        passed = F.expr(f"n_before | if(get(node_times, n_before | {step - 1}) < cut, {step}, 0)")
-        searched = searched.withColumn("n_before", passed)
-    n = "weight * if(starts_early, size(node_times) - n_before, n_before)"
-    return searched.selectExpr(
-        "moment",
-        f"{n} AS n_forerunners",
-        f"if(same, {n}, 0) AS n_same_position",
-        "element_at(node_times, if(starts_early, -1, n_before)) AS latest_forerunner",
-    )
+    return lookup_join(events, totals, moment).drop(*moment)

@@ -40,6 +40,10 @@ class Level:
         """Where in `members` each node's members from a row number on begin."""
         return self._places.searchsorted(nodes * self._stride + rows)
 
+    def running(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the rows' `values` before each place in `members`."""
+        return np.append(0, values[self.members].cumsum())
+
 
 Visit = Callable[[Level, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -155,3 +159,27 @@ def chains(tiles: Tiles) -> Found:
     is_home = tiles.values("_is_target") & (tiles.values("_side") == 0)
     rows = np.flatnonzero(is_home | (np.bincount(root)[root] > 1))
     return rows, {"head": tiles.values("id")[root], "is_home": is_home}
+
+
+def forerunners(tiles: Tiles) -> Found:
+    """The `weight` and the latest time of the sources that are strictly earlier than a target."""
+    weight, until = tiles.values("weight"), tiles.time.searchsorted(tiles.time)
+    n_near, n_same, latest = np.zeros((3, tiles.count), np.int64)
+
+    def visit(level: Level, targets: np.ndarray, nodes: np.ndarray, is_whole: np.ndarray):
+        first, end = (level.place(nodes, row[targets]) for row in (tiles.since, until))
+        sure, total = np.flatnonzero(is_whole & (first < end)), level.running(weight)
+        np.add.at(n_near, targets[sure], total[end[sure]] - total[first[sure]])
+        np.maximum.at(latest, targets[sure], level.members[end[sure] - 1])
+        return ~is_whole & (first < end)
+
+    tiles.descend(visit)
+    sites, targets, nodes = tiles.meet(tiles.position)
+    first, end = (sites.place(nodes, row[targets]) for row in (tiles.since, until))
+    total = sites.running(weight)
+    n_same[targets] = total[end] - total[first]
+    return np.flatnonzero(n_near), {
+        "n_forerunners": n_near,
+        "n_same_position": n_same,
+        "latest_forerunner": tiles.rows["time"].take(latest),
+    }

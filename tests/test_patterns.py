@@ -134,6 +134,13 @@ def test_a_series_runs_on_through_many_blocks_of_space_and_time(spark):
     assert rows_of(sizes) == [("R0000", 70, 70), ("R0070", 29, 29)]
 
 
+def test_near_repeats_of_a_busy_quarter_shuffle_a_few_rows_per_incident(spark):
+    def count():
+        assert repeats.near_repeats(busy_quarter(spark, 10_000)).count() > 9_900
+
+    assert cost_of(spark, count).shuffled_rows < 8 * 10_000
+
+
 def after(**span) -> dict:
     return {"offense_date": START + timedelta(**span)}
 
