@@ -1,26 +1,17 @@
 """Incidents chained together by nearness: density clusters and series.
 
-All points of a cell of `proximity` are in reach of each other. The graph is therefore built over
-cells, and its size follows the area covered, not the number of close pairs.
+Chains are found tile by tile in `proximity`, so no step lists the close pairs.
 """
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import is_located
-from blotter.operators.components import with_component
-from blotter.operators.proximity import (
-    AXES,
-    CELL,
-    NODE_CELL,
-    PointTree,
-    Search,
-    in_space,
-    with_cell,
-    with_chain,
-)
+from blotter.operators import tile_search
+from blotter.operators.proximity import search_nearby, with_chain
 from blotter.operators.skew import lookup_join
 from blotter.runtime import Measured, checkpoint, measure, union_all
 from blotter.schemas import POSITION, REPORT_KEY
@@ -37,64 +28,39 @@ def density_clusters(
     """
     located = incidents.where(is_located()).select(REPORT_KEY, *POSITION)
     counted = located.groupBy(*POSITION).agg(
-        F.count("*").alias("n"), F.min(REPORT_KEY).alias("first_report")
+        F.count("*").alias("weight"), F.min(REPORT_KEY).alias("first_report")
     )
-    positions = measure(with_cell(in_space(counted, radius_m)), total=F.expr("coalesce(sum(n), 0)"))
+    positions = measure(counted, total=F.expr("coalesce(sum(weight), 0)"))
     needed = max(least_count, -(-positions.metrics["total"] // one_in))
-    judged = _judge_density(positions, needed)
-    core = positions.narrowed(lambda _: judged.where("is_core"))
+    judged = _judge_density(positions, needed, radius_m)
 
-    # Core positions search on behalf of their cell, the others for themselves.
-    seekers = judged.withColumn(
-        "seeker", F.when(F.col("is_core"), _node_name(*CELL)).otherwise(_node_name(*POSITION))
-    )
-    reached = checkpoint(
-        PointTree(core)
-        .reached_cells(measure(seekers.select("seeker", "is_core", *AXES)), ["seeker", "is_core"])
-        .select("seeker", "is_core", _node_name(*NODE_CELL).alias("node"))
-    )
-    core_cells = core.rows.groupBy(_node_name(*CELL).alias("node")).agg(
-        F.min("first_report").alias("first_report")
-    )
-    links = reached.where("is_core").selectExpr("seeker AS a", "node AS b")
-    cells = checkpoint(with_component(core_cells, links))
-    clusters = cells.groupBy("component").agg(F.min("first_report").alias("cluster_label"))
-    cell_labels = lookup_join(cells, clusters, ["component"]).select("node", "cluster_label")
-    seeker_labels = (
-        lookup_join(reached, cell_labels, ["node"])
-        .groupBy("seeker")
-        .agg(F.min("cluster_label").alias("cluster_label"))
-    )
-    roles = lookup_join(seekers, seeker_labels, ["seeker"]).selectExpr(
-        *POSITION, "if(is_core, 'core', 'border') AS point_role", "cluster_label"
+    core = checkpoint(with_chain(judged.where("is_core"), radius_m))
+    clusters = core.groupBy("component").agg(F.min("first_report").alias("label"))
+    both = union_all([lookup_join(core, clusters, ["component"]), judged.where("NOT is_core")])
+    labelled = measure(both.select(*POSITION, "is_core", "label"))
+    reached = union_all([labelled.rows.where("is_core"), _borders(labelled, radius_m)])
+    roles = reached.selectExpr(
+        *POSITION, "if(is_core, 'core', 'border') AS point_role", "label AS cluster_label"
     )
     return lookup_join(located, roles, POSITION, "left").selectExpr(
         REPORT_KEY, "coalesce(point_role, 'noise') AS point_role", "cluster_label"
     )
 
 
-def _judge_density(positions: Measured, needed: int) -> DataFrame:
-    """Add `is_core`. A box is opened only while its bounds leave its positions in doubt."""
-    targets = positions.narrowed(lambda rows: rows.select(*POSITION, *AXES))
-    search, core = Search(PointTree(positions, summaries={"n": F.sum}), targets), []
-    pairs = search.pairs.withColumn("at_least", F.lit(0))
-    in_doubt = f"at_least < {needed} AND at_most >= {needed}"
-    while True:
-        bounds = measure(
-            pairs.groupBy(*(POSITION if search.is_last else search.box)).agg(
-                F.expr("max(at_least) + sum(if(is_whole, node_n, 0)) AS at_least"),
-                F.expr("max(at_least) + sum(node_n) AS at_most"),
-            ),
-            n_doubtful=F.expr(f"count_if({in_doubt})"),
-        )
-        dense = bounds.rows.where(F.col("at_least") >= needed)
-        core.append(search.with_targets(dense).selectExpr(*POSITION, "true AS is_core"))
-        if bounds.metrics["n_doubtful"] == 0:
-            judged = lookup_join(positions.rows, union_all(core), POSITION, "left")
-            return checkpoint(judged.fillna({"is_core": False}))
-        doubtful = bounds.narrowed(lambda rows: rows.where(in_doubt))
-        search.open(lookup_join(pairs.drop("at_least"), doubtful, search.box), ["at_least"])
-        pairs = search.pairs
+def _judge_density(positions: Measured, needed: int, radius_m: float) -> DataFrame:
+    """Each position with its `first_report`, and whether it `is_core`."""
+    count = partial(tile_search.weight_in_reach, needed)
+    counts = search_nearby(positions, count, "n_near bigint", radius_m)
+    is_core = (F.sum("n_near") >= needed).alias("is_core")
+    return checkpoint(counts.groupBy(*POSITION, "first_report").agg(is_core))
+
+
+def _borders(positions: Measured, radius_m: float) -> DataFrame:
+    """The other positions in reach of a core one, each with the first `label` among those."""
+    schema = f"first_label {dict(positions.rows.dtypes)['label']}"
+    roles = {"sources": "is_core", "targets": "NOT is_core"}
+    found = search_nearby(positions, tile_search.first_label_in_reach, schema, radius_m, **roles)
+    return found.groupBy(*POSITION, "is_core").agg(F.min("first_label").alias("label"))
 
 
 def incident_series(
@@ -118,8 +84,3 @@ def incident_series(
     )
     reports = members.select(REPORT_KEY, "component")
     return lookup_join(reports, series.where("series_size > 1"), ["component"]).drop("component")
-
-
-def _node_name(*parts: str) -> Column:
-    """A text that identifies a node of the graph. Only the last part may be free text."""
-    return F.concat_ws(" ", *parts)

@@ -1,15 +1,14 @@
 """Exact fixed-radius neighbour search that does not list the pairs of a crowded place.
 
 Positions become points in space, where the straight distance orders them exactly as the
-great-circle distance does, also across the date line. Space is cut into cells so small that any
-two points of a cell are in reach of each other, and crowded cells are subdivided into a tree. A
-search groups its targets into boxes on the same grids, and descends on both sides together. A box
-and a node that are wholly in reach or wholly out of reach are settled as one row, and only the
-pairs that the radius cuts are opened.
+great-circle distance does, also across the date line. Space and time are cut into blocks, and a
+point near an edge is copied across it, so that each block can be searched by itself. A block is
+one tile, unless it has too many points for a task: then it is split into shards, and each pair of
+shards is a tile. Only points are shuffled. Their pairs never leave `tile_search`.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
@@ -20,18 +19,16 @@ from pyspark.sql.types import StructType
 from blotter.functions.times import micros, time_slot
 from blotter.operators import tile_search
 from blotter.operators.components import with_component
-from blotter.operators.skew import lookup_join, with_shard
+from blotter.operators.skew import with_shard
 from blotter.operators.tile_search import Found, Tiles
-from blotter.runtime import Measured, measure, shuffle_partitions, union_all
+from blotter.runtime import Measured, measure
 from blotter.schemas import POSITION
 
 EARTH_RADIUS_M = 6_371_000
 AXES = ("x", "y", "z")
-CELL = [f"cell_{axis}" for axis in AXES]
-NODE_CELL = [f"node_cell_{axis}" for axis in AXES]
-MAX_LEAF_MEMBERS = 64
+MAX_LEAF_MEMBERS = 16
 
-# The radius, in cell sides: just over a cell's diagonal of sqrt(3).
+# The radius, in the units of `in_space`.
 _REACH = 1.75
 _MARGIN = 1.01 * _REACH
 # Blocks are much wider than the radius and longer than the span, so that few points are copied.
@@ -39,16 +36,10 @@ _BLOCK_SIDE = 24
 _BLOCK_SPANS = 8
 _POINTS_PER_BUCKET = 25_000
 _BUCKETS_PER_TASK = 4
-# Cells are looked up by block. With a block wider than the circle, a search needs two per axis.
-_BLOCK_CELLS = 8
-_SPLIT = 4
-_MAX_SUBDIVISIONS = 12
-_PARENT = [f"_parent_{axis}" for axis in AXES]
-_BOX = [f"_box_{axis}" for axis in AXES]
 
 
 def in_space(rows: DataFrame, radius_m: float) -> DataFrame:
-    """Add `x`, `y` and `z`, a row's position in units of the cell side for `radius_m`."""
+    """Add `x`, `y` and `z`, a row's position on a scale at which `radius_m` is `_REACH`."""
     scale = _REACH / (2 * math.sin(radius_m / EARTH_RADIUS_M / 2))
     return rows.selectExpr(
         "*",
@@ -135,191 +126,3 @@ def _copied_to_blocks(
         rows = rows.withColumn(name, F.explode(both.otherwise(F.array(own))))
         rows = rows.withColumn("_is_target", F.col("_is_target") & (F.col(name) == own))
     return rows.drop(*AXES, "_slot"), list(extents)
-
-
-def with_cell(rows: DataFrame) -> DataFrame:
-    """Add the `CELL` columns to rows of `in_space`."""
-    return rows.withColumns({f"cell_{axis}": F.floor(axis) for axis in AXES})
-
-
-class PointTree:
-    """Sources from `in_space`, arranged to be searched from many targets at once.
-
-    A target finds only the sources that have its own `keys`. Sources that differ in `apart` never
-    share a node, and no two sources agree in `keys`, `apart` and position. `summaries` maps source
-    columns to the aggregate that combines them. In search results these are prefixed with
-    `node_`, beside `node_members` and the `NODE_CELL` columns. `largest` has the highest value of
-    each whole-number summary in any cell.
-    """
-
-    def __init__(
-        self,
-        sources: Measured,
-        keys: Sequence[str] = (),
-        summaries: Mapping[str, Callable[[str], Column]] | None = None,
-        apart: Sequence[str] = (),
-    ):
-        self.keys, self.apart, self._summaries = keys, apart, summaries or {}
-        self.scales: list[int] = []
-        self.levels: list[Measured] = []
-        for depth in range(_MAX_SUBDIVISIONS):
-            nodes = self._nodes(sources.rows, _SPLIT**depth)
-            if depth == 0:
-                self.largest: dict[str, int] = nodes.metrics
-            is_last = nodes.metrics["members"] <= MAX_LEAF_MEMBERS
-            # Where cells hold hardly more than one source, they save nothing.
-            if depth > 0 or not is_last or nodes.count * 2 < sources.count:
-                self.scales.append(_SPLIT**depth)
-                self.levels.append(nodes)
-            if is_last:
-                break
-        self.levels.append(sources.narrowed(self._leaves))
-
-    def reached_cells(
-        self,
-        targets: Measured,
-        owner: Sequence[str],
-        where: str = "true",
-        summaries: Mapping[str, Callable[[str], Column]] | None = None,
-    ) -> DataFrame:
-        """For each `owner` of targets, the cells with a source in reach of one of its targets.
-
-        `where` must hold for a box and a node exactly if it holds for a target and a source in
-        them. The search of a cell ends for all of an owner's targets once one has reached it.
-        """
-        link = [*owner, *self.keys, *NODE_CELL]
-        search, reached = Search(self, targets, where, summaries, owner), []
-        while not search.is_last:
-            links = measure(
-                search.pairs.groupBy(link).agg(F.bool_or("is_whole").alias("is_sure")),
-                n_unsure=F.expr("count_if(NOT is_sure)"),
-            )
-            reached.append(links.rows.where("is_sure").select(link))
-            if links.metrics["n_unsure"] == 0:
-                return union_all(reached)
-            unsure = links.narrowed(lambda rows: rows.where("NOT is_sure").select(link))
-            search.open(lookup_join(search.pairs, unsure, link, "left_semi"))
-        return union_all([*reached, search.pairs.select(link).distinct()])
-
-    def _nodes(self, sources: DataFrame, scale: int) -> Measured:
-        cells = (F.expr(f"floor({axis} * {scale}) AS _{axis}") for axis in AXES)
-        nodes = sources.groupBy(*cells, *self.keys, *self.apart).agg(
-            F.count("*").alias("node_members"),
-            *(F.expr(f"min({axis}) AS _low_{axis}") for axis in AXES),
-            *(F.expr(f"max({axis}) AS _high_{axis}") for axis in AXES),
-            *(combine(name).alias(f"node_{name}") for name, combine in self._summaries.items()),
-        )
-        largest = {
-            name.removeprefix("node_"): F.expr(f"coalesce(max({name}), 0)")
-            for name, kind in nodes.dtypes
-            if name.startswith("node_") and kind == "bigint"
-        }
-        return measure(nodes.drop("_x", "_y", "_z"), **largest)
-
-    def _leaves(self, sources: DataFrame) -> DataFrame:
-        return sources.selectExpr(
-            *self.keys,
-            *self.apart,
-            "1L AS node_members",
-            *(f"{axis} AS _{side}_{axis}" for side in ("low", "high") for axis in AXES),
-            *(f"{name} AS node_{name}" for name in self._summaries),
-        )
-
-
-class Search:
-    """A descent through a tree from all `targets` at once.
-
-    `pairs` has each box of targets with each node of the current level that is not out of its
-    reach, and `is_whole` says whether all their points are in reach of each other. On the last
-    level, boxes and nodes are single points. A pair that fails `where` is dropped with all below
-    it; `summaries` maps the target columns in that test to the aggregate that stands for a box.
-    Targets that differ in `owner` never share a box. With `isolate_own`, a source at a target's
-    own position is met in a node by itself.
-    """
-
-    def __init__(
-        self,
-        tree: PointTree,
-        targets: Measured,
-        where: str = "true",
-        summaries: Mapping[str, Callable[[str], Column]] | None = None,
-        owner: Sequence[str] = (),
-        isolate_own: bool = False,
-    ):
-        self.box = [*owner, *tree.keys, *_BOX]
-        self._tree, self._targets, self._summaries = tree, targets, summaries or {}
-        self._where, self._isolate_own, self._level = where, isolate_own, 0
-        self.pairs = self._meet(_at_blocks(self._boxes()))
-
-    @property
-    def is_last(self) -> bool:
-        return self._level == len(self._tree.scales)
-
-    def open(self, pairs: DataFrame, carried: Sequence[str] = ()) -> None:
-        """Go down a level in those of `pairs` that are not whole, keeping `carried` columns."""
-        scale = self._tree.scales[self._level]
-        on_rim = pairs.where("NOT is_whole").selectExpr(
-            *self.box, *self._tree.apart, *carried, *_cell_of("_low_", scale, _PARENT)
-        )
-        self._level += 1
-        boxes = self._boxes().selectExpr("*", *_cell_of("_from_", scale, _BOX))
-        inner = self._targets.narrowed(lambda _: boxes) if self.is_last else measure(boxes)
-        self.pairs = self._meet(lookup_join(self._spread(on_rim), inner, self.box).drop(*_BOX))
-
-    def with_targets(self, boxes: DataFrame) -> DataFrame:
-        """Each row that names a `box` of the current level, once for each target in it."""
-        if self.is_last:
-            return boxes
-        box = _cell_of("", self._tree.scales[self._level], _BOX)
-        targets = self._targets.narrowed(lambda rows: rows.selectExpr("*", *box))
-        return lookup_join(boxes.drop(*self._summaries), targets, self.box).where(self._where)
-
-    def _spread(self, pairs: DataFrame) -> DataFrame:
-        """Few pairs can open into very many, so they are dealt to all tasks first."""
-        return pairs.repartition(shuffle_partitions(pairs.sparkSession), *self.box)
-
-    def _boxes(self) -> DataFrame:
-        targets = self._targets.rows
-        if self.is_last:
-            ends = (f"{axis} AS _{end}_{axis}" for end in ("from", "to") for axis in AXES)
-            return targets.selectExpr("*", *ends)
-        placed = targets.selectExpr("*", *_cell_of("", self._tree.scales[self._level], _BOX))
-        boxes = placed.groupBy(self.box).agg(
-            *(F.expr(f"min({axis}) AS _from_{axis}") for axis in AXES),
-            *(F.expr(f"max({axis}) AS _to_{axis}") for axis in AXES),
-            *(combine(name).alias(name) for name, combine in self._summaries.items()),
-        )
-        return boxes.drop(*_BOX)
-
-    def _meet(self, boxes: DataFrame) -> DataFrame:
-        """Pair boxes that name a parent with those of its children that are not out of reach."""
-        tree, level = self._tree, self._level
-        parent = _cell_of("_low_", tree.scales[level - 1] if level else 1 / _BLOCK_CELLS, _PARENT)
-        nodes = tree.levels[level].narrowed(lambda rows: rows.selectExpr("*", *parent))
-        gaps = (f"greatest(_low_{a} - _to_{a}, _from_{a} - _high_{a}, 0)" for a in AXES)
-        spans = (f"greatest(_to_{a} - _low_{a}, _high_{a} - _from_{a})" for a in AXES)
-        nearest, farthest = (" + ".join(f"pow({d}, 2)" for d in each) for each in (gaps, spans))
-        is_whole = f"{farthest} <= {_REACH**2}d"
-        if self._isolate_own:
-            is_whole += f" AND (node_members = 1 OR {nearest} > 0)"
-        met = lookup_join(boxes, nodes, [*_PARENT, *tree.keys, *(tree.apart if level else ())])
-        return met.where(f"{nearest} <= {_REACH**2}d AND ({self._where})").selectExpr(
-            "*",
-            f"{self.is_last or is_whole} AS is_whole",
-            *_cell_of("_low_", 1, NODE_CELL),
-            *(() if self.is_last else _cell_of("_from_", tree.scales[level], _BOX)),
-        )
-
-
-def _at_blocks(boxes: DataFrame) -> DataFrame:
-    """The boxes once for each block that their reach may touch."""
-    for axis, parent in zip(AXES, _PARENT, strict=True):
-        ends = (f"_from_{axis} - {_REACH}d", f"_to_{axis} + {_REACH}d")
-        first, last = (f"floor(({end}) / {_BLOCK_CELLS})" for end in ends)
-        blocks = f"if({first} = {last}, array({first}), array({first}, {last}))"
-        boxes = boxes.selectExpr("*", f"explode({blocks}) AS {parent}")
-    return boxes
-
-
-def _cell_of(prefix: str, scale: float, names: Sequence[str]) -> list[str]:
-    return [f"floor({prefix}{axis} * {scale}d) AS {name}" for axis, name in zip(AXES, names)]

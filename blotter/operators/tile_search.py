@@ -183,3 +183,36 @@ def forerunners(tiles: Tiles) -> Found:
         "n_same_position": n_same,
         "latest_forerunner": tiles.rows["time"].take(latest),
     }
+
+
+def weight_in_reach(needed: int, tiles: Tiles) -> Found:
+    """`n_near`, the `weight` in reach of a target, counted only while `needed` is in doubt."""
+    weight, is_split = tiles.values("weight"), tiles.values("_is_split")
+    n_near = np.zeros(tiles.count, np.int64)
+
+    def visit(level: Level, targets: np.ndarray, nodes: np.ndarray, is_whole: np.ndarray):
+        held = np.diff(level.running(weight)[level.bounds])[nodes]
+        at_most = n_near[targets] + np.bincount(targets, held)[targets]
+        np.add.at(n_near, targets[is_whole], held[is_whole])
+        # In a split block, other tiles may have what this one lacks.
+        return ~is_whole & (n_near[targets] < needed) & ((at_most >= needed) | is_split[targets])
+
+    tiles.descend(visit)
+    return np.flatnonzero(tiles.values("_is_target")), {"n_near": n_near}
+
+
+def first_label_in_reach(tiles: Tiles) -> Found:
+    """`first_label`, the least `label` of the sources in reach, for the targets that have any."""
+    rank, unreached = tiles.ranks("label"), tiles.count + 1
+    best = np.full(tiles.count, unreached)
+
+    def visit(level: Level, targets: np.ndarray, nodes: np.ndarray, is_whole: np.ndarray):
+        least = np.minimum.reduceat(rank[level.members], level.bounds[:-1])[nodes]
+        np.minimum.at(best, targets[is_whole], least[is_whole])
+        return least < best[targets]
+
+    tiles.descend(visit)
+    row_of_rank = np.zeros(unreached + 1, np.int64)
+    row_of_rank[rank] = np.arange(tiles.count)
+    labels = tiles.rows["label"].take(row_of_rank[best])
+    return np.flatnonzero(best < unreached), {"first_label": labels}

@@ -141,6 +141,22 @@ def test_near_repeats_of_a_busy_quarter_shuffle_a_few_rows_per_incident(spark):
     assert cost_of(spark, count).shuffled_rows < 8 * 10_000
 
 
+def test_clusters_at_the_density_limit_shuffle_a_few_rows_per_incident(spark):
+    def cluster():
+        found = clusters.density_clusters(busy_quarter(spark, 10_000), least_count=330)
+        assert {row.point_role for row in found.collect()} == {"core", "border", "noise"}
+
+    assert cost_of(spark, cluster).shuffled_rows < 10 * 10_000
+
+
+def test_too_few_incidents_give_no_series_repeats_or_clusters(spark):
+    for rows, roles in (([], []), ([at(1, 1)], [("R0000", "noise", None)])):
+        incidents = build.incidents(spark, *rows)
+        assert rows_of(clusters.density_clusters(incidents)) == roles
+        assert clusters.incident_series(incidents).isEmpty()
+        assert repeats.near_repeats(incidents).isEmpty()
+
+
 def after(**span) -> dict:
     return {"offense_date": START + timedelta(**span)}
 
