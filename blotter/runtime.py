@@ -23,7 +23,7 @@ PART_BYTES_SETTING = "spark.blotter.partBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_TASK_ROWS = 200_000
 DEFAULT_PART_BYTES = 128 * 1024 * 1024
-_LEAST_TASK_BYTES = 4 * 1024 * 1024
+LEAST_TASK_BYTES = 4 * 1024 * 1024
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -81,7 +81,7 @@ def task_row_limit(spark: SparkSession) -> int:
 
 
 def part_size(spark: SparkSession) -> int:
-    """The bytes of a published table that a lookup of one key may have to read per version."""
+    """The bytes in a key range of a table: what one task sorts, and a lookup reads per version."""
     return int(spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
 
 
@@ -146,10 +146,15 @@ def measure(rows: DataFrame, **metrics: Column) -> Measured:
     stored = checkpoint(observed)
     values = dict(observation.get)
     count, size = values.pop("_count"), values.pop("_size")
-    n_tasks = max(2, rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    n_tasks = max(2, rows.sparkSession.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
     return Measured(stored.coalesce(n_tasks), count, size, values)
 
 
+def size_of(rows: DataFrame) -> int:
+    """The memory that `rows` take, found by reading them."""
+    return rows.agg(total_bytes(rows.schema)).first()[0]
+
+
 def total_bytes(fields: Iterable[T.StructField]) -> Column:
     """An aggregate of the memory that the given columns take as rows of a join side."""
     widths = " + ".join(_bytes(quoted(field.name), field.dataType) for field in fields)

@@ -1,19 +1,30 @@
 """Parquet folders whose files each hold one range of a column, so that lookups can skip most."""
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.runtime import LEAST_TASK_BYTES, part_size
 from blotter.schemas import quoted
 from blotter.sources.files import Folder
 
 _RANGES = "_ranges.json"
 
 
+def range_count(spark: SparkSession, size: int) -> int:
+    """How many ranges rows need that take `size` bytes in memory, where a task sorts one whole.
+
+    Their size on disk is no guide: Parquet may pack them tenfold or a thousandfold.
+    """
+    n_busy_cores = min(spark.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
+    return max(1, n_busy_cores, math.ceil(size / part_size(spark)))
+
+
 def write_ranges(rows: DataFrame, column: str, n_files: int, path: str) -> None:
     """Write `rows` sorted by a text or integer `column`, and note the range of each file."""
     # The hash lets a range end within a value that has very many rows.

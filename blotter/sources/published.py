@@ -7,7 +7,6 @@ An output has one writer at a time.
 """
 
 import json
-import math
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.runtime import part_size, union_all
+from blotter.runtime import part_size, size_of, union_all
 from blotter.sources import key_ranges
 from blotter.sources.files import Folder
 
@@ -229,8 +228,8 @@ class Table(Output):
                 break
             taken, size = [older.pop(), *taken], size + older_size
 
-        n_files = math.ceil(size / part_size(self.spark)) if self._order else 1
-        if n_files > 1:
+        if self._order and size > part_size(self.spark):
+            n_files = key_ranges.range_count(self.spark, size_of(self._stack(taken)))
             write = partial(key_ranges.write_ranges, self._combined(taken), self._order, n_files)
             change = replace(self.stage(write, taken[0].kind, change.label), has_ranges=True)
         elif len(taken) > 1:

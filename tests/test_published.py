@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from blotter.runtime import part_size
 from blotter.sources import published
 from blotter.sources.published import NothingPublishedError, Table
 from tests.build import frame
@@ -103,3 +104,10 @@ def test_appended_rows_near_some_values_come_from_few_files(spark, tmp_path, sma
     assert near.where("slot BETWEEN 500 AND 502").count() == 3
     assert len(near.inputFiles()) <= 2 and len(log.read().inputFiles()) > 20
     assert log.read_near(spark.range(-1, 0).toDF("slot")).isEmpty()
+
+
+def test_a_range_fits_a_task_however_well_its_rows_compress(spark, table, small_parts):
+    table.patch(spark.range(2_000).selectExpr("md5(string(id)) AS key", "repeat('x', 400) AS note"))
+    files = spark.read.parquet(table.live_versions()[0].path).groupBy("_metadata.file_name").count()
+    sizes = [n for _, n in files.collect()]
+    assert sum(sizes) == 2_000 and max(sizes) * 400 < 2 * part_size(spark)
