@@ -12,7 +12,7 @@ from blotter.operators.pages import Fetches
 from blotter.plans.reports import TableReport, log, replace_with_report
 from blotter.plans.store import RawStore, Upsert
 from blotter.plans.warehouse import Warehouse
-from blotter.runtime import run_together
+from blotter.runtime import checkpoint, run_together
 from blotter.schemas import REPORT_FIELDS, require_columns
 from blotter.sources.paged_feed import download_pages
 
@@ -106,7 +106,7 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> PagesRun:
     fetches = Fetches(pages)
     upsert, failed = run_together(
         warehouse.spark,
-        lambda: warehouse.store.upsert(fetches.records(), _PAGE_ORDER),
+        lambda: _upsert_records(warehouse, fetches),
         lambda: _report_failed(warehouse, fetches),
     )
     return PagesRun(upsert, failed)
@@ -128,7 +128,7 @@ def ingest_from_source(
         failed = _report_failed(warehouse, fetches)
         if failed.n_rows:
             raise IncompleteFetchError(f"{failed.n_rows} days are incomplete, see {failed.target}")
-        upsert = warehouse.store.upsert(fetches.records(), _PAGE_ORDER)
+        upsert = _upsert_records(warehouse, fetches)
     run = IngestRun(start_day, end_day, upsert)
     log.info("%s", run)
     return run
@@ -165,6 +165,11 @@ def _replace_clean(warehouse: Warehouse, incidents: DataFrame, funnel: Observati
     return run
 
 
+def _upsert_records(warehouse: Warehouse, fetches: Fetches) -> Upsert:
+    # An upsert reads its records several times, and decoding them is slow.
+    return warehouse.store.upsert(checkpoint(fetches.records()), _PAGE_ORDER)
+
+
 def _report_failed(warehouse: Warehouse, fetches: Fetches) -> TableReport:
     failed = fetches.audit().where("NOT is_complete")
     return replace_with_report(warehouse.table("failed_fetches"), failed)
