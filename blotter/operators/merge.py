@@ -6,12 +6,12 @@ its latest record: each field has its own latest value.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.ordered import OrderedGroups
 from blotter.operators.skew import lookup_join
-from blotter.runtime import measure, union_all
+from blotter.runtime import measure, total_bytes, union_all
 from blotter.schemas import OTHER_FIELDS, REPORT_KEY, quoted
 
 ARRIVAL_ORDER = ("arrival_seq",)
@@ -29,29 +29,101 @@ def latest_fields(
     large share of the records costs no more than any other. In `ARRIVAL_ORDER`, the arrival of
     each value and the report's `last_seq` are recorded too. `OTHER_FIELDS` is merged name by name.
     """
-    place = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    has_arrivals = tuple(order) == ARRIVAL_ORDER
-    columns = [f"max({place}) AS last_seq"] if has_arrivals else []
+    keyed = _keyed(records)
+    latest = keyed.groupBy(REPORT_KEY).agg(*_latest_values(fields, order))
+    if OTHER_FIELDS not in fields:
+        return latest
+    return latest.join(_latest_other_fields(keyed, order).hint("merge"), REPORT_KEY, "left")
+
+
+class Batch:
+    """Records to merge into stored reports. They are read several times and must not change.
+
+    `keys` has the report numbers that they name, and `size` is their bytes in memory.
+    """
+
+    def __init__(
+        self, records: DataFrame, fields: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER
+    ):
+        self._fields, self._order = fields, order
+        names = dict.fromkeys([REPORT_KEY, *order, *fields])
+        self._records = _keyed(records).select(*map(quoted, names))
+        key_bytes = f"32L + octet_length({REPORT_KEY})"
+        reports = measure(
+            self._records.groupBy(REPORT_KEY).agg(
+                F.expr(f"count(1) > {_SHORT_REPORT_ROWS} AS is_long"),
+                total_bytes(self._records.schema).alias("size"),
+            ),
+            records=F.expr("coalesce(sum(size), 0)"),
+            keys=F.expr(f"coalesce(sum({key_bytes}), 0)"),
+            long_keys=F.expr(f"coalesce(sum(if(is_long, {key_bytes}, 0)), 0)"),
+        )
+        self.size = reports.metrics["records"]
+        self.keys = reports.narrowed(lambda rows: rows.select(REPORT_KEY), reports.metrics["keys"])
+        self._long = reports.narrowed(
+            lambda rows: rows.where("is_long").select(REPORT_KEY), reports.metrics["long_keys"]
+        )
+
+    def over(self, stored: DataFrame, n_ranges: int, out_of_order: bool = False) -> DataFrame:
+        """The `overlay` of the records' `latest_fields`, with one range of keys per partition.
+
+        A single shuffle brings each report's stored row and its records together. Only the reports
+        with many records are combined before it, so that none of them can swamp a range.
+        """
+        short, parts = self._records.drop(OTHER_FIELDS), [_nested(stored, "_stored")]
+        values = _latest_values(self._fields, self._order)
+        new = F.when(F.count("_is_record") > 0, F.struct(REPORT_KEY, *values))
+        if self._long.size:
+            long = lookup_join(short, self._long, [REPORT_KEY], "left_semi")
+            short = lookup_join(short, self._long, [REPORT_KEY], "left_anti")
+            parts.append(_nested(long.groupBy(REPORT_KEY).agg(*values), "_combined"))
+            new = F.coalesce(new, F.first("_combined", ignorenulls=True))
+        if OTHER_FIELDS in self._fields:
+            parts.append(_latest_other_fields(self._records, self._order))
+            new = new.withField(OTHER_FIELDS, F.first(OTHER_FIELDS, ignorenulls=True))
+        paired = (
+            union_all([short.withColumn("_is_record", F.lit(True)), *parts])
+            .repartitionByRange(n_ranges, REPORT_KEY)
+            .groupBy(REPORT_KEY)
+            .agg(F.collect_list("_stored").alias("stored"), new.alias("new"))
+            .select(F.explode_outer("stored").alias("old"), "new")
+        )
+        return _overlaid(paired, stored.columns, paired.schema["new"].dataType.names, out_of_order)
+
+
+def _keyed(records: DataFrame) -> DataFrame:
+    return records.where(F.col(REPORT_KEY).isNotNull())
+
+
+def _nested(reports: DataFrame, name: str) -> DataFrame:
+    return reports.select(REPORT_KEY, F.struct("*").alias(name))
+
+
+def _place(order: Sequence[str]) -> str:
+    return order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+
+
+def _latest_values(fields: Sequence[str], order: Sequence[str]) -> list[Column]:
+    place, has_arrivals = _place(order), tuple(order) == ARRIVAL_ORDER
+    columns = [F.expr(f"max({place})").alias("last_seq")] if has_arrivals else []
     for name in fields:
         if name in (REPORT_KEY, OTHER_FIELDS):
             continue
-        field = quoted(name)
-        place_if_given = f"if({field} IS NULL, NULL, {place})"
-        columns.append(f"max_by({field}, {place_if_given}) AS {field}")
+        place_if_given = f"if({quoted(name)} IS NULL, NULL, {place})"
+        columns.append(F.expr(f"max_by({quoted(name)}, {place_if_given})").alias(name))
         if has_arrivals:
-            columns.append(f"max({place_if_given}) AS {quoted(_ARRIVAL + name)}")
-    keyed = records.where(F.col(REPORT_KEY).isNotNull())
-    latest = keyed.groupBy(REPORT_KEY).agg(*map(F.expr, columns))
-    if OTHER_FIELDS not in fields:
-        return latest
-    others = (
+            columns.append(F.expr(f"max({place_if_given})").alias(_ARRIVAL + name))
+    return columns
+
+
+def _latest_other_fields(keyed: DataFrame, order: Sequence[str]) -> DataFrame:
+    return (
         keyed.select(REPORT_KEY, *order, F.explode(OTHER_FIELDS).alias("name", "value"))
         .groupBy(REPORT_KEY, "name")
-        .agg(F.expr(f"max_by(value, {place}) AS value"))
+        .agg(F.expr(f"max_by(value, {_place(order)}) AS value"))
         .groupBy(REPORT_KEY)
         .agg(F.expr(f"map_from_entries(collect_list(struct(name, value))) AS {OTHER_FIELDS}"))
     )
-    return latest.join(others.hint("merge"), REPORT_KEY, "left")
 
 
 def is_arrival_column(name: str) -> bool:
@@ -68,7 +140,16 @@ def overlay(
     stored value did not arrive earlier. Columns that only one side has are kept. The outcome is
     `inserted`, `matched` or `untouched`.
     """
-    old, new = stored.columns, changes.columns
+    joined = stored.alias("old").join(
+        changes.alias("new"),
+        F.expr(f"old.{REPORT_KEY} = new.{REPORT_KEY}"),
+        "full" if keep_untouched else "right",
+    )
+    return _overlaid(joined, stored.columns, changes.columns, out_of_order)
+
+
+def _overlaid(joined: DataFrame, old: list[str], new: list[str], out_of_order: bool) -> DataFrame:
+    """`overlay` for rows that have the stored columns under `old` and the changes under `new`."""
 
     def other_fields() -> str:
         if OTHER_FIELDS not in new:
@@ -93,11 +174,6 @@ def overlay(
             return f"if(old.{quoted(arrival)} >= new.{quoted(arrival)}, old.{field}, {value})"
         return value
 
-    joined = stored.alias("old").join(
-        changes.alias("new"),
-        F.expr(f"old.{REPORT_KEY} = new.{REPORT_KEY}"),
-        "full" if keep_untouched else "right",
-    )
     return joined.selectExpr(
         *(f"{merged(name)} AS {quoted(name)}" for name in dict.fromkeys(old + new)),
         f"""CASE

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from blotter.operators import feed
-from blotter.operators.merge import ARRIVAL_ORDER, is_arrival_column, latest_fields, overlay
+from blotter.operators.merge import ARRIVAL_ORDER, Batch, is_arrival_column
 from blotter.plans.reports import log
-from blotter.runtime import Measured, checkpoint, measure, no_rows
+from blotter.runtime import Measured, measure, no_rows, size_of
 from blotter.schemas import (
     OTHER_FIELDS,
     OTHER_FIELDS_TYPE,
@@ -20,6 +20,7 @@ from blotter.schemas import (
     quoted,
     require_columns,
 )
+from blotter.sources.key_ranges import range_count
 from blotter.sources.published import Table, Version
 
 # Columns that describe a record's delivery, not the report.
@@ -111,29 +112,28 @@ class RawStore:
         Their values overwrite the stored ones, unless the batch may be `out_of_order`: then a
         stored value from a later arrival stays. After the first run only the named reports are
         written, and only the files whose range of report numbers has one of them are read.
+        The `records` are read several times, so checkpoint those of a source that may change.
         """
         require_columns(records, [REPORT_KEY, *order], "the records")
         records = _lower_case(records)
         fields = [name for name in records.columns if name not in (*_DELIVERY_COLUMNS, *order)]
-        changes = latest_fields(records, fields, order)
+        batch = Batch(records, fields, order)
 
         if self.table.exists():
-            batch = measure(changes, key_bytes=_key_bytes())
-            named = batch.narrowed(lambda rows: rows.select(REPORT_KEY), batch.metrics["key_bytes"])
-            before = checkpoint(self.table.read_keys(named.join_side))
-            merged = overlay(before, batch.rows, keep_untouched=False, out_of_order=out_of_order)
+            found = measure(self.table.read_keys(batch.keys.join_side))
+            stored, before, size = found.rows, found.rows, found.size
         else:
-            before = self._initial.join(changes, REPORT_KEY, "left_semi")
-            merged = overlay(self._initial, changes)
-        return self._stage(merged, before, label)
+            stored, size, out_of_order = self._initial, size_of(self._initial), False
+            before = stored.join(batch.keys.join_side, REPORT_KEY, "left_semi")
+        n_ranges = range_count(self.table.spark, size + batch.size)
+        return self._stage(batch.over(stored, n_ranges, out_of_order), before, batch.keys, label)
 
-    def _stage(self, merged: DataFrame, before: DataFrame, label: str) -> Upsert:
+    def _stage(self, merged: DataFrame, before: DataFrame, keys: Measured, label: str) -> Upsert:
         run, observation = self.table.next_number(), Observation()
         observed = merged.observe(
             observation,
             F.expr("count_if(outcome = 'inserted') AS inserted"),
             F.expr("count_if(outcome = 'matched') AS matched"),
-            _key_bytes("outcome <> 'untouched'").alias("key_bytes"),
         )
         runs = {
             "inserted_by": F.expr(f"coalesce(inserted_by, {run})"),
@@ -142,15 +142,9 @@ class RawStore:
         version = self.table.stage_patch(observed.withColumns(runs).drop("outcome"), label=label)
         counts = observation.get
         after = self.table.read_version(version).where(F.col("touched_by") == run).drop("_deleted")
-        n_named = counts["inserted"] + counts["matched"]
-        keys = Measured(after.select(REPORT_KEY), n_named, counts["key_bytes"], {})
-        version = self.table.folded(version)
+        version = self.table.folded(version, is_in_ranges=True)
         return Upsert(version, counts["inserted"], counts["matched"], before, after, keys)
 
 
-def _key_bytes(condition: str = "true") -> Column:
-    return F.expr(f"coalesce(sum(if({condition}, 32L + octet_length({REPORT_KEY}), 0)), 0)")
-
-
 def _lower_case(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))

@@ -31,9 +31,14 @@ def write_ranges(rows: DataFrame, column: str, n_files: int, path: str) -> None:
     content = F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
     arranged = rows.repartitionByRange(n_files, column, content).sortWithinPartitions(column)
     arranged.write.parquet(path)
-    files = rows.sparkSession.read.parquet(path).groupBy("_metadata.file_name")
+    note_ranges(rows.sparkSession, column, path)
+
+
+def note_ranges(spark: SparkSession, column: str, path: str) -> None:
+    """Note the range of `column` in each file of a folder, for `files_with`."""
+    files = spark.read.parquet(path).groupBy("_metadata.file_name")
     ranges = files.agg(F.min(column), F.max(column)).dropna().collect()
-    Folder(rows.sparkSession, path).write_text(_RANGES, json.dumps(ranges))
+    Folder(spark, path).write_text(_RANGES, json.dumps(ranges))
 
 
 def files_with(values: DataFrame, paths: Sequence[str]) -> dict[str, list[str]]:

@@ -217,8 +217,11 @@ class Table(Output):
             changes = union_all([changes, deleted.select(*self.key, F.lit(True).alias("_deleted"))])
         return self.stage_rows(changes, PATCH, label)
 
-    def folded(self, change: Version) -> Version:
-        """What to publish for a staged change: itself, or a rewrite of it if one is due."""
+    def folded(self, change: Version, is_in_ranges: bool = False) -> Version:
+        """What to publish for a staged change: itself, or a rewrite of it if one is due.
+
+        A change that `is_in_ranges` already is rewritten only to fold it with others.
+        """
         *older, _ = self.live_versions(change)
         taken, size = [change], self._folder.size(_name(change))
         is_due = len(older) > MAX_PATCHES
@@ -228,7 +231,11 @@ class Table(Output):
                 break
             taken, size = [older.pop(), *taken], size + older_size
 
-        if self._order and size > part_size(self.spark):
+        needs_ranges = self._order and size > part_size(self.spark)
+        if needs_ranges and is_in_ranges and len(taken) == 1:
+            key_ranges.note_ranges(self.spark, self._order, change.path)
+            change = replace(change, has_ranges=True)
+        elif needs_ranges:
             n_files = key_ranges.range_count(self.spark, size_of(self._stack(taken)))
             write = partial(key_ranges.write_ranges, self._combined(taken), self._order, n_files)
             change = replace(self.stage(write, taken[0].kind, change.label), has_ranges=True)

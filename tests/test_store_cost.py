@@ -3,9 +3,26 @@
 All reports here are made up for the tests.
 """
 
+from functools import partial
+
+from pyspark.sql import functions as F
+
+from blotter.operators import merge
 from blotter.plans import ingestion
 from blotter.runtime import part_size
+from blotter.schemas import STORED_FIELDS
 from tests import build
+from tests.compare import rows_of
+from tests.cost import cost_of
+
+
+def many_records(spark, start: int, end: int, step: int = 1):
+    """Valid records with one report each."""
+    return spark.range(start, end, step).select(
+        F.expr("md5(string(id)) AS report_number"),
+        F.expr("abs(xxhash64(id)) AS arrival_seq"),
+        *(F.lit(value).alias(name) for name, value in build.VALID_RECORD.items()),
+    )
 
 
 def rows_per_file(table) -> list[int]:
@@ -18,3 +35,21 @@ def test_undeclared_fields_count_towards_the_size_of_a_range(spark, warehouse, s
     ingestion.ingest_pages(warehouse, build.pages(spark, build.page(0, records)))
     assert warehouse.store.read_other_fields().where("length(field_value) = 2000").count() == 500
     assert max(rows_per_file(warehouse.store.table)) * 2000 < 2 * part_size(spark)
+
+
+def test_a_large_upsert_writes_each_report_once(spark, warehouse, small_parts):
+    for start in (0, 1_000):
+        records = many_records(spark, start, start + 2_000)
+        assert cost_of(spark, partial(warehouse.store.upsert, records)).written_rows == 2_000
+        assert warehouse.store.table.live_versions()[-1].has_ranges
+    assert warehouse.store.read().count() == 3_000
+
+
+def test_merging_in_ranges_equals_an_overlay_of_the_latest_fields(spark, any_size):
+    stored = build.store(spark, *map(build.record, ["long", "twice", "twice", "alone", None, None]))
+    long = (build.amendment("long", **{("beat", "sector")[i % 2]: str(i)}) for i in range(100))
+    short = (build.amendment(key, beat="B2") for key in ("twice", "new", None))
+    records = build.feed(spark, *long, *short, build.amendment("new", sector=""))
+    merged = merge.Batch(records, STORED_FIELDS).over(stored, n_ranges=3)
+    expected = merge.overlay(stored, merge.latest_fields(records, STORED_FIELDS))
+    assert (merged.dtypes, rows_of(merged)) == (expected.dtypes, rows_of(expected))
