@@ -5,12 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.runtime import Measured, in_few_tasks, measure, shuffle_partitions, task_row_limit
+from blotter.runtime import (
+    Measured,
+    broadcast_limit,
+    in_few_tasks,
+    measure,
+    shuffle_partitions,
+    task_row_limit,
+)
 from blotter.schemas import quoted
 
 # A frequent-items sketch that tracks n keys is off by at most 3.5 / n of the rows.
 _TRACKED_KEYS = 4096
 _MOST_TRACKED_KEYS = 1_000_000
+# A Bloom filter with 32 keys per block of eight words lets under 1% of the other keys pass.
+_BLOCK_KEYS = 32
+_BLOCK_WORDS = 8
+_BLOCK_BYTES = 24 + 8 * _BLOCK_WORDS
 
 
 def lookup_join(
@@ -27,6 +38,33 @@ def lookup_join(
     return salted_join(facts, lookup.rows, keys, how)
 
 
+def with_keys_in(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
+    """A semi join for wide `rows`, of which few are `wanted`.
+
+    If the keys are too many to broadcast, a Bloom filter of them is broadcast instead, and only
+    the rows that pass it are shuffled for the exact join.
+    """
+    hash_alike = all(rows.schema[k].dataType == wanted.rows.schema[k].dataType for k in keys)
+    if wanted.is_small or not hash_alike:
+        return rows.join(wanted.join_side, list(keys), "left_semi")
+
+    most_blocks = broadcast_limit(rows.sparkSession) // _BLOCK_BYTES
+    n_blocks = max(1, min(wanted.count // _BLOCK_KEYS, most_blocks))
+    block, digest = F.pmod(F.hash(*keys), F.lit(n_blocks)), F.xxhash64(*keys)
+    bits = {
+        f"_word_{i}": F.expr(f"shiftleft(1L, int(shiftright(_digest, {6 * i}) & 63))")
+        for i in range(_BLOCK_WORDS)
+    }
+    hashes = (block.alias("_block"), digest.alias("_digest"))
+    blocks = wanted.rows.select(*hashes).repartition("_block").groupBy("_block")
+    bloom = blocks.agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    has_bits = F.least(*(bit.bitwiseAND(F.col(word)) != 0 for word, bit in bits.items()))
+    passed = rows.select("*", *hashes).join(F.broadcast(bloom), "_block").where(has_bits)
+    # Spark would move a semi join ahead of the filter, but leaves an inner join where it is.
+    exact = wanted.rows.select(*keys).distinct().hint("merge")
+    return passed.drop("_block", "_digest", *bits).join(exact, list(keys))
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import feed
 from blotter.operators.merge import ARRIVAL_ORDER, Batch, is_arrival_column
+from blotter.operators.skew import with_keys_in
 from blotter.plans.reports import log
 from blotter.runtime import Measured, measure, no_rows, size_of
 from blotter.schemas import (
@@ -120,11 +121,11 @@ class RawStore:
         batch = Batch(records, fields, order)
 
         if self.table.exists():
-            found = measure(self.table.read_keys(batch.keys.join_side))
+            found = measure(self.table.read_keys(batch.keys))
             stored, before, size = found.rows, found.rows, found.size
         else:
             stored, size, out_of_order = self._initial, size_of(self._initial), False
-            before = stored.join(batch.keys.join_side, REPORT_KEY, "left_semi")
+            before = with_keys_in(stored, batch.keys, [REPORT_KEY])
         n_ranges = range_count(self.table.spark, size + batch.size)
         return self._stage(batch.over(stored, n_ranges, out_of_order), before, batch.keys, label)
 

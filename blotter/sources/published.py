@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.runtime import part_size, size_of, union_all
+from blotter.operators.skew import with_keys_in
+from blotter.runtime import Measured, measure, part_size, size_of, union_all
 from blotter.sources import key_ranges
 from blotter.sources.files import Folder
 
@@ -156,10 +157,12 @@ class Table(Output):
         """The appended rows of those files that may hold one of some values of `order`."""
         return self._stack(self.live_versions(), values).drop("_version")
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
+    def read_keys(self, keys: DataFrame | Measured) -> DataFrame:
         """The current rows of some keys, from only the files that may hold them."""
         live = self.live_versions()
-        found = self._stack(live, keys).join(keys, self.key, "left_semi").drop(*self._partitions)
+        if isinstance(keys, DataFrame):
+            keys = measure(keys)
+        found = with_keys_in(self._stack(live, keys.rows), keys, self.key).drop(*self._partitions)
         if len(live) == 1:
             return found.drop("_version")
         return self._newest(found).where("_deleted IS NOT TRUE").drop("_deleted")

@@ -78,6 +78,6 @@ def start_bursts(
 def _sightings_around(new: DataFrame, sightings: Table, runs: Table) -> DataFrame:
     """The earlier sightings of all runs that have a slot at or next to a `new` one."""
     beside = new.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot", _ADDRESS).distinct()
-    touched = runs.read_keys(measure(beside).join_side).drop("slot").distinct()
+    touched = runs.read_keys(measure(beside)).drop("slot").distinct()
     wanted = measure(touched.selectExpr("explode(sequence(session, last_slot)) AS slot", _ADDRESS))
     return checkpoint(lookup_join(sightings.read_near(wanted.rows), wanted, _PLACE, "left_semi"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import merge
 from blotter.plans import ingestion
-from blotter.runtime import part_size
+from blotter.runtime import BROADCAST_SETTING, part_size
 from blotter.schemas import STORED_FIELDS
 from tests import build
 from tests.compare import rows_of
@@ -53,3 +53,13 @@ def test_merging_in_ranges_equals_an_overlay_of_the_latest_fields(spark, any_siz
     merged = merge.Batch(records, STORED_FIELDS).over(stored, n_ranges=3)
     expected = merge.overlay(stored, merge.latest_fields(records, STORED_FIELDS))
     assert (merged.dtypes, rows_of(merged)) == (expected.dtypes, rows_of(expected))
+
+
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_store(spark, warehouse, as_if_large):
+    spark.conf.set(BROADCAST_SETTING, "20000")
+    warehouse.store.upsert(many_records(spark, 0, 20_000))
+    records = many_records(spark, 0, 40_000, 40).withColumn("beat", F.lit("B2"))
+    assert cost_of(spark, partial(warehouse.store.upsert, records)).shuffled_rows < 10_000
+    assert rows_of(warehouse.store.read().groupBy("inserted_by", "beat").count()) == [
+        (1, "B1", 19_500), (1, "B2", 500), (2, "B2", 500)
+    ]
