@@ -33,7 +33,7 @@ class Warehouse:
 
     @cached_property
     def clean(self) -> Table:
-        return self.table("clean_incidents", REPORT_KEY)
+        return self.table("clean_incidents", REPORT_KEY, for_lookups=False)
 
     @cached_property
     def zones(self) -> Table:
@@ -48,7 +48,7 @@ class Warehouse:
         return self.output("enriched_csv")
 
     def table(self, name: str, *key: str, **layout) -> Table:
-        """The Parquet table called `name`, with the `order` or `partitions` that `layout` gives."""
+        """The Parquet table called `name`, with the further options of `Table` in `layout`."""
         return Table(self.spark, f"{self.root}/{name}", key, **layout)
 
     def output(self, name: str) -> Output:

@@ -127,8 +127,9 @@ class Table(Output):
     A patch replaces all rows of the keys that it names. Once `MAX_PATCHES` changes have piled up,
     the next is folded together with the recent ones of about its size, so a row is rewritten only
     each time that the data around it doubles. A large change or fold is laid out in ranges of
-    `order`, by default the first column of the key. If `partitions` names columns and their SQL
-    expressions, whole versions are laid out in folders by those instead.
+    `order`, by default the first column of the key, unless the table is not meant `for_lookups`.
+    If `partitions` names columns and their SQL expressions, whole versions are laid out in folders
+    by those instead.
     """
 
     def __init__(
@@ -138,11 +139,12 @@ class Table(Output):
         key: Sequence[str] = (),
         order: str | None = None,
         partitions: Mapping[str, str] | None = None,
+        for_lookups: bool = True,
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self._partitions = {name: F.expr(value) for name, value in (partitions or {}).items()}
-        self._order = None if partitions else order or next(iter(key), None)
+        self._order = None if partitions or not for_lookups else order or next(iter(key), None)
         self._schemas: dict[str, StructType] = {}
 
     def read(self, where: Column | None = None, staged: Version | None = None) -> DataFrame:

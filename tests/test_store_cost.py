@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from blotter.operators import merge
-from blotter.plans import ingestion
+from blotter.operators import merge, zones
+from blotter.plans import enrichment, ingestion
 from blotter.runtime import BROADCAST_SETTING, part_size
 from blotter.schemas import STORED_FIELDS
 from tests import build
@@ -63,3 +63,11 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_store(spark, wareho
     assert rows_of(warehouse.store.read().groupBy("inserted_by", "beat").count()) == [
         (1, "B1", 19_500), (1, "B2", 500), (2, "B2", 500)
     ]
+
+
+def test_a_large_refresh_writes_the_clean_rows_once(spark, warehouse, small_parts):
+    index = zones.zone_index(build.zones(spark))
+    enrichment.refresh(warehouse, many_records(spark, 0, 10), index)
+    enrichment.refresh(warehouse, many_records(spark, 5, 1_500), index)
+    assert warehouse.clean.read().count() == 1_500
+    assert warehouse.clean.obsolete() == []
