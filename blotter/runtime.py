@@ -24,6 +24,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_TASK_ROWS = 200_000
 DEFAULT_PART_BYTES = 128 * 1024 * 1024
 LEAST_TASK_BYTES = 4 * 1024 * 1024
+PARQUET_CODEC = "zstd"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.runtime import LEAST_TASK_BYTES, part_size
+from blotter.runtime import LEAST_TASK_BYTES, PARQUET_CODEC, part_size
 from blotter.schemas import quoted
 from blotter.sources.files import Folder
 
@@ -30,7 +30,7 @@ def write_ranges(rows: DataFrame, column: str, n_files: int, path: str) -> None:
     # The hash lets a range end within a value that has very many rows.
     content = F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
     arranged = rows.repartitionByRange(n_files, column, content).sortWithinPartitions(column)
-    arranged.write.parquet(path)
+    arranged.write.parquet(path, compression=PARQUET_CODEC)
     note_ranges(rows.sparkSession, column, path)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators.skew import with_keys_in
-from blotter.runtime import Measured, measure, part_size, size_of, union_all
+from blotter.runtime import PARQUET_CODEC, Measured, measure, part_size, size_of, union_all
 from blotter.sources import key_ranges
 from blotter.sources.files import Folder
 
@@ -200,7 +200,7 @@ class Table(Output):
 
         def write(path: str) -> None:
             arranged = rows.hint("rebalance", *folders) if folders else rows
-            observe(arranged).write.partitionBy(*folders).parquet(path)
+            observe(arranged).write.partitionBy(*folders).parquet(path, compression=PARQUET_CODEC)
             if folders and not Folder(self.spark, path).find("*=*"):
                 # Without rows no file is written, and nothing would tell a reader the columns.
                 rows.limit(0).write.mode("append").parquet(path)

@@ -71,3 +71,10 @@ def test_a_large_refresh_writes_the_clean_rows_once(spark, warehouse, small_part
     enrichment.refresh(warehouse, many_records(spark, 5, 1_500), index)
     assert warehouse.clean.read().count() == 1_500
     assert warehouse.clean.obsolete() == []
+
+
+def test_a_table_takes_less_room_than_a_default_write(spark, warehouse, tmp_path):
+    points = spark.range(20_000).selectExpr("printf('POINT (%f %f)', rand(1), rand(2)) AS geometry")
+    plain = cost_of(spark, partial(points.write.parquet, str(tmp_path / "plain")))
+    published = cost_of(spark, partial(warehouse.table("points").replace, points))
+    assert published.written_bytes < 0.75 * plain.written_bytes
