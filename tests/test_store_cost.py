@@ -3,13 +3,14 @@
 All reports here are made up for the tests.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import functions as F
 
 from blotter.operators import merge, zones
 from blotter.plans import enrichment, ingestion
-from blotter.runtime import BROADCAST_SETTING, part_size
+from blotter.runtime import BROADCAST_SETTING, part_size, size_of
 from blotter.schemas import STORED_FIELDS
 from tests import build
 from tests.compare import rows_of
@@ -78,3 +79,11 @@ def test_a_table_takes_less_room_than_a_default_write(spark, warehouse, tmp_path
     plain = cost_of(spark, partial(points.write.parquet, str(tmp_path / "plain")))
     published = cost_of(spark, partial(warehouse.table("points").replace, points))
     assert published.written_bytes < 0.75 * plain.written_bytes
+
+
+def test_no_task_of_the_daily_run_merges_more_than_a_range(spark, warehouse, small_parts):
+    records = many_records(spark, 0, 2_000)
+    ingestion.run_daily_ingestion(warehouse, records, date(2025, 3, 5))
+    sizes = rows_per_file(warehouse.store.table)
+    assert sum(sizes) == warehouse.clean.read().count() == 2_000
+    assert max(sizes) * size_of(records) / 2_000 < 2 * part_size(spark)
