@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.runtime import scratch_folder
+from blotter.runtime import PARQUET_CODEC, scratch_folder
 from blotter.sources.files import Folder
 from blotter.streaming.batches import read_landed
 
@@ -22,7 +22,8 @@ def replay(
     folder = Folder(spark, scratch_folder(spark, "replay"))
     inbox = f"{folder.path}/inbox"
     numbered = archive.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
+    writer = numbered.write.partitionBy("delivery")
+    writer.parquet(f"{folder.path}/waiting", compression=PARQUET_CODEC)
     waiting = folder.find("waiting/delivery=*")
     if not waiting:
         # One empty delivery, so that the stream still publishes its tables.

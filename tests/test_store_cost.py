@@ -12,6 +12,8 @@ from blotter.operators import merge, zones
 from blotter.plans import enrichment, ingestion
 from blotter.runtime import BROADCAST_SETTING, part_size, size_of
 from blotter.schemas import STORED_FIELDS
+from blotter.streaming import reports
+from blotter.streaming.replay import replay
 from tests import build
 from tests.compare import rows_of
 from tests.cost import cost_of
@@ -87,3 +89,15 @@ def test_no_task_of_the_daily_run_merges_more_than_a_range(spark, warehouse, sma
     sizes = rows_per_file(warehouse.store.table)
     assert sum(sizes) == warehouse.clean.read().count() == 2_000
     assert max(sizes) * size_of(records) / 2_000 < 2 * part_size(spark)
+
+
+def test_a_stream_writes_a_new_report_once_to_each_table(spark, warehouse, small_parts):
+    follower = reports.follow_incidents(zones.zone_index(build.zones(spark)))
+
+    def start(records):
+        return reports.start_upserts(records, warehouse, follower)
+
+    cost = cost_of(spark, partial(replay, many_records(spark, 0, 2_000), start, deliveries=2))
+    assert warehouse.enriched.read().count() == 2_000
+    # Landed, raw, clean and enriched.
+    assert cost.written_rows == 4 * 2_000
