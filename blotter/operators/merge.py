@@ -17,6 +17,7 @@ from blotter.schemas import OTHER_FIELDS, REPORT_KEY, quoted
 ARRIVAL_ORDER = ("arrival_seq",)
 
 _ARRIVAL = "_arrival_of_"
+_PACKED_ARRIVAL = "_packed_arrival_of_"
 _SHORT_REPORT_ROWS = 64
 
 
@@ -127,8 +128,33 @@ def _latest_other_fields(keyed: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def is_arrival_column(name: str) -> bool:
-    """Whether `latest_fields` adds a column of this name to say when something arrived."""
-    return name == "last_seq" or name.startswith(_ARRIVAL)
+    """Whether a column of this name says when something arrived, packed or not."""
+    return name == "last_seq" or name.startswith((_ARRIVAL, _PACKED_ARRIVAL))
+
+
+def pack_arrivals(reports: DataFrame) -> DataFrame:
+    """Replace the arrival of each value with the bits in which it differs from `last_seq`.
+
+    Most values come with a report's last record, and a column of zeros takes no room on disk.
+    """
+    numbers = [name for name, kind in reports.dtypes if kind == "bigint"]
+    arrivals = [name for name in numbers if name.startswith(_ARRIVAL) and "last_seq" in numbers]
+    packed = {
+        _PACKED_ARRIVAL + name.removeprefix(_ARRIVAL): F.expr(f"{quoted(name)} ^ last_seq")
+        for name in arrivals
+    }
+    return reports.withColumns(packed).drop(*arrivals)
+
+
+def unpack_arrivals(reports: DataFrame) -> DataFrame:
+    """Undo `pack_arrivals`. Rows that were never packed keep their arrivals."""
+    packed = [name for name in reports.columns if name.startswith(_PACKED_ARRIVAL)]
+    arrivals = {}
+    for name in packed:
+        plain, value = _ARRIVAL + name.removeprefix(_PACKED_ARRIVAL), f"{quoted(name)} ^ last_seq"
+        has_both = plain in reports.columns
+        arrivals[plain] = F.expr(f"coalesce({value}, {quoted(plain)})" if has_both else value)
+    return reports.withColumns(arrivals).drop(*packed)
 
 
 def overlay(

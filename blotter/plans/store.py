@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from blotter.operators import feed
-from blotter.operators.merge import ARRIVAL_ORDER, Batch, is_arrival_column
+from blotter.operators.merge import (
+    ARRIVAL_ORDER,
+    Batch,
+    is_arrival_column,
+    pack_arrivals,
+    unpack_arrivals,
+)
 from blotter.operators.skew import with_keys_in
 from blotter.plans.reports import log
 from blotter.runtime import Measured, measure, no_rows, size_of
@@ -127,7 +133,8 @@ class RawStore:
             stored, size, out_of_order = self._initial, size_of(self._initial), False
             before = with_keys_in(stored, batch.keys, [REPORT_KEY])
         n_ranges = range_count(self.table.spark, size + batch.size)
-        return self._stage(batch.over(stored, n_ranges, out_of_order), before, batch.keys, label)
+        merged = batch.over(unpack_arrivals(stored), n_ranges, out_of_order)
+        return self._stage(pack_arrivals(merged), before, batch.keys, label)
 
     def _stage(self, merged: DataFrame, before: DataFrame, keys: Measured, label: str) -> Upsert:
         run, observation = self.table.next_number(), Observation()

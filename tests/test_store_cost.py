@@ -101,3 +101,25 @@ def test_a_stream_writes_a_new_report_once_to_each_table(spark, warehouse, small
     assert warehouse.enriched.read().count() == 2_000
     # Landed, raw, clean and enriched.
     assert cost.written_rows == 4 * 2_000
+
+
+def test_remembering_arrivals_takes_little_room(spark, warehouse):
+    records = many_records(spark, 0, 5_000)
+    plain = cost_of(spark, partial(warehouse.table("plain").replace, records)).written_bytes
+    assert cost_of(spark, partial(warehouse.store.upsert, records)).written_bytes < 1.5 * plain
+
+
+def test_a_store_with_unpacked_arrivals_still_orders_late_records(spark, warehouse):
+    store = warehouse.store
+    first = build.feed(spark, *(build.record(key, arrival_seq=6) for key in "AB"))
+    reports = merge.latest_fields(first, STORED_FIELDS)
+    store.table.replace(reports.selectExpr("*", "1 AS inserted_by", "1 AS touched_by"))
+    store.upsert(build.feed(spark, build.amendment("A", beat="newest", arrival_seq=9)))
+    late = (
+        build.amendment(key, beat="late", sector="late", arrival_seq=seq)
+        for key, seq in (("A", 7), ("B", 5))
+    )
+    store.publish(store.stage_upsert(build.feed(spark, *late), out_of_order=True))
+    assert rows_of(store.read().select("report_number", "beat", "sector", "last_seq")) == [
+        ("A", "newest", "late", 9), ("B", "B1", "S1", 6)
+    ]
