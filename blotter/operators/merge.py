@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.ordered import OrderedGroups
-from blotter.operators.skew import lookup_join
+from blotter.operators.skew import aggregate_few_groups, lookup_join
 from blotter.runtime import measure, total_bytes, union_all
 from blotter.schemas import OTHER_FIELDS, REPORT_KEY, quoted
 
@@ -77,7 +77,7 @@ class Batch:
         if self._long.size:
             long = lookup_join(short, self._long, [REPORT_KEY], "left_semi")
             short = lookup_join(short, self._long, [REPORT_KEY], "left_anti")
-            parts.append(_nested(long.groupBy(REPORT_KEY).agg(*values), "_combined"))
+            parts.append(_nested(aggregate_few_groups(long, REPORT_KEY, *values), "_combined"))
             new = F.coalesce(new, F.first("_combined", ignorenulls=True))
         if OTHER_FIELDS in self._fields:
             parts.append(_latest_other_fields(self._records, self._order))

@@ -118,6 +118,16 @@ def with_shard(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sized.select(*rows.columns, shard.alias("shard"), n_shards.alias("n_shards"))
 
 
+def aggregate_few_groups(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """`groupBy(key).agg(...)` for few groups of many rows, with one buffer per group in a task.
+
+    To aggregate texts Spark sorts a task's whole input, unless some aggregate collects values, as
+    that of the key does here. Then it sorts only the rows that follow a task's 128th group.
+    """
+    collected_key = F.get(F.collect_set(key), 0).alias(key)
+    return rows.groupBy(F.col(key).alias("_group")).agg(collected_key, *aggregates).drop("_group")
+
+
 def largest_group(keys: Sequence[str]) -> Column:
     """An aggregate that bounds, without a shuffle, how many rows share any one value of `keys`."""
     top = f"approx_top_k(xxhash64({', '.join(map(quoted, keys))}), 1, {_TRACKED_KEYS})"

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.skew import aggregate_few_groups
 from blotter.runtime import LEAST_TASK_BYTES, PARQUET_CODEC, part_size
 from blotter.schemas import quoted
 from blotter.sources.files import Folder
@@ -36,9 +37,9 @@ def write_ranges(rows: DataFrame, column: str, n_files: int, path: str) -> None:
 
 def note_ranges(spark: SparkSession, column: str, path: str) -> None:
     """Note the range of `column` in each file of a folder, for `files_with`."""
-    files = spark.read.parquet(path).groupBy("_metadata.file_name")
-    ranges = files.agg(F.min(column), F.max(column)).dropna().collect()
-    Folder(spark, path).write_text(_RANGES, json.dumps(ranges))
+    values = spark.read.parquet(path).select("_metadata.file_name", F.col(column).alias("value"))
+    ranges = aggregate_few_groups(values, "file_name", F.min("value"), F.max("value"))
+    Folder(spark, path).write_text(_RANGES, json.dumps(ranges.dropna().collect()))
 
 
 def files_with(values: DataFrame, paths: Sequence[str]) -> dict[str, list[str]]:

@@ -13,6 +13,7 @@ class Cost(NamedTuple):
     shuffled_rows: int
     written_rows: int
     written_bytes: int
+    rows_read_by_sorting_tasks: int
 
 
 def cost_of(spark: SparkSession, action: Callable[[], Any]) -> Cost:
@@ -35,9 +36,22 @@ def cost_of(spark: SparkSession, action: Callable[[], Any]) -> Cost:
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    ended = [event for event in events if "Task Metrics" in event]
+    tasks = [event["Task Metrics"] for event in ended]
     return Cost(
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Output Metrics"]["Records Written"] for task in tasks),
         sum(task["Output Metrics"]["Bytes Written"] for task in tasks),
+        sum(_rows_read(event["Task Metrics"]) for event in ended if _sorts(event["Task Info"])),
     )
+
+
+def _rows_read(task: dict) -> int:
+    shuffled = task["Shuffle Read Metrics"]["Total Records Read"]
+    return task["Input Metrics"]["Records Read"] + shuffled
+
+
+def _sorts(info: dict) -> bool:
+    """Whether a task ran a sort, either as planned or because an aggregate fell back on one."""
+    updated = {metric["Name"] for metric in info["Accumulables"]}
+    return bool(updated & {"sort time", "number of sort fallback tasks"})

@@ -12,6 +12,7 @@ from blotter.operators import merge, zones
 from blotter.plans import enrichment, ingestion
 from blotter.runtime import BROADCAST_SETTING, part_size, size_of
 from blotter.schemas import STORED_FIELDS
+from blotter.sources import key_ranges
 from blotter.streaming import reports
 from blotter.streaming.replay import replay
 from tests import build
@@ -91,6 +92,40 @@ def test_no_task_of_the_daily_run_merges_more_than_a_range(spark, warehouse, sma
     assert max(sizes) * size_of(records) / 2_000 < 2 * part_size(spark)
 
 
+def test_noting_the_ranges_of_files_sorts_no_rows(spark, tmp_path):
+    path = str(tmp_path / "ranges")
+    spark.range(0, 6_000, 1, 3).selectExpr("printf('R%04d', id) AS key").write.parquet(path)
+    cost = cost_of(spark, partial(key_ranges.note_ranges, spark, "key", path))
+    assert cost.rows_read_by_sorting_tasks == 0
+    wanted = build.frame(spark, "key string", [("R2000",), ("R3999",), ("R6000",)])
+    found = spark.read.parquet(*key_ranges.files_with(wanted, [path])[path])
+    assert rows_of(found.agg(F.min("key"), F.max("key"))) == [("R2000", "R3999")]
+
+
+def test_the_records_of_a_crowded_report_are_merged_without_a_sort(spark, warehouse):
+    records = many_records(spark, 0, 5_000).withColumns(
+        {"beat": F.col("report_number"), "report_number": F.lit("crowded")}
+    )
+    assert cost_of(spark, partial(warehouse.store.upsert, records)).rows_read_by_sorting_tasks == 0
+    last = records.orderBy(F.desc("arrival_seq")).first()
+    assert rows_of(warehouse.store.read().select("report_number", "beat", "last_seq")) == [
+        ("crowded", last.beat, last.arrival_seq)
+    ]
+
+
+def test_hundreds_of_crowded_reports_keep_their_latest_fields(spark):
+    records = spark.range(0, 30_000, 1, 2).selectExpr(
+        "string(id % 300) AS report_number",
+        "id AS arrival_seq",
+        "if(id < 15000, string(id), NULL) AS beat",
+    )
+    merged = merge.Batch(records, ["beat"]).over(build.store(spark), n_ranges=2)
+    assert set(rows_of(merged.select("report_number", "beat", "last_seq"))) == {
+        (str(i), str(14_700 + i), 29_700 + i) for i in range(300)
+    }
+    assert merged.count() == 300
+
+
 def test_a_stream_writes_a_new_report_once_to_each_table(spark, warehouse, small_parts):
     follower = reports.follow_incidents(zones.zone_index(build.zones(spark)))
 
