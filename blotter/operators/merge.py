@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.ordered import OrderedGroups
+from blotter.operators.ranges import range_bounds, range_number
 from blotter.operators.skew import aggregate_few_groups, lookup_join
-from blotter.runtime import measure, total_bytes, union_all
+from blotter.runtime import measure, row_bytes, size_of, total_bytes, union_all
 from blotter.schemas import OTHER_FIELDS, REPORT_KEY, quoted
 
 ARRIVAL_ORDER = ("arrival_seq",)
@@ -64,12 +65,20 @@ class Batch:
         self._long = reports.narrowed(
             lambda rows: rows.where("is_long").select(REPORT_KEY), reports.metrics["long_keys"]
         )
-
-    def over(self, stored: DataFrame, n_ranges: int, out_of_order: bool = False) -> DataFrame:
+        self._short_sizes = reports.rows.where("NOT is_long").select(REPORT_KEY, "size")
+
+    def over(
+        self,
+        stored: DataFrame,
+        n_ranges: int,
+        out_of_order: bool = False,
+        stored_size: int | None = None,
+    ) -> DataFrame:
         """The `overlay` of the records' `latest_fields`, with one range of keys per partition.
 
         A single shuffle brings each report's stored row and its records together. Only the reports
         with many records are combined before it, so that none of them can swamp a range.
+        Giving the `stored_size` in bytes saves reading the stored rows for it.
         """
         short, parts = self._records.drop(OTHER_FIELDS), [_nested(stored, "_stored")]
         values = _latest_values(self._fields, self._order)
@@ -82,15 +91,22 @@ class Batch:
         if OTHER_FIELDS in self._fields:
             parts.append(_latest_other_fields(self._records, self._order))
             new = new.withField(OTHER_FIELDS, F.first(OTHER_FIELDS, ignorenulls=True))
+        bounds = self._bounds(stored, stored_size, n_ranges)
         paired = (
             union_all([short.withColumn("_is_record", F.lit(True)), *parts])
-            .repartitionByRange(n_ranges, REPORT_KEY)
-            .groupBy(REPORT_KEY)
+            .withColumn("_range", range_number(REPORT_KEY, bounds))
+            .repartitionById(len(bounds) + 1, "_range")
+            .groupBy(REPORT_KEY, "_range")
             .agg(F.collect_list("_stored").alias("stored"), new.alias("new"))
             .select(F.explode_outer("stored").alias("old"), "new")
         )
         return _overlaid(paired, stored.columns, paired.schema["new"].dataType.names, out_of_order)
 
+    def _bounds(self, stored: DataFrame, stored_size: int | None, n_ranges: int) -> list:
+        total = self.size + (size_of(stored) if stored_size is None else stored_size)
+        sizes = stored.select(REPORT_KEY, row_bytes(stored.schema).alias("size"))
+        return range_bounds(union_all([self._short_sizes, sizes]), REPORT_KEY, total, n_ranges)
+
 
 def _keyed(records: DataFrame) -> DataFrame:
     return records.where(F.col(REPORT_KEY).isNotNull())

@@ -133,7 +133,7 @@ class RawStore:
             stored, size, out_of_order = self._initial, size_of(self._initial), False
             before = with_keys_in(stored, batch.keys, [REPORT_KEY])
         n_ranges = range_count(self.table.spark, size + batch.size)
-        merged = batch.over(unpack_arrivals(stored), n_ranges, out_of_order)
+        merged = batch.over(unpack_arrivals(stored), n_ranges, out_of_order, stored_size=size)
         return self._stage(pack_arrivals(merged), before, batch.keys, label)
 
     def _stage(self, merged: DataFrame, before: DataFrame, keys: Measured, label: str) -> Upsert:

@@ -162,6 +162,12 @@ def total_bytes(fields: Iterable[T.StructField]) -> Column:
     return F.expr(f"coalesce(sum(16L + {widths}), 0)")
 
 
+def row_bytes(fields: Iterable[T.StructField]) -> Column:
+    """What a single row adds to `total_bytes`."""
+    widths = (_bytes(quoted(field.name), field.dataType) for field in fields)
+    return F.expr(" + ".join(["16L", *widths]))
+
+
 def _bytes(value: str, kind: T.DataType, depth: int = 0) -> str:
     if isinstance(kind, T.StringType | T.BinaryType):
         return f"16 + coalesce(octet_length({value}), 0)"

@@ -14,6 +14,7 @@ class Cost(NamedTuple):
     written_rows: int
     written_bytes: int
     rows_read_by_sorting_tasks: int
+    scanned_rows: int
 
 
 def cost_of(spark: SparkSession, action: Callable[[], Any]) -> Cost:
@@ -43,6 +44,7 @@ def cost_of(spark: SparkSession, action: Callable[[], Any]) -> Cost:
         sum(task["Output Metrics"]["Records Written"] for task in tasks),
         sum(task["Output Metrics"]["Bytes Written"] for task in tasks),
         sum(_rows_read(event["Task Metrics"]) for event in ended if _sorts(event["Task Info"])),
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
     )
 
 
