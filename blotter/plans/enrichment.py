@@ -136,14 +136,23 @@ def patch_incidents(warehouse: Warehouse, upsert: Upsert, index: PolygonIndex) -
     def stage(table: Table, derive: Callable[[DataFrame], DataFrame]) -> Version:
         if table.exists():
             stored_before = upsert.after.where("inserted_by < touched_by")
-            return table.folded(table.stage_patch(derive(upsert.after), deleted=stored_before))
+            return table.stage_patch(derive(upsert.after), deleted=stored_before)
         others = warehouse.store.read().join(upsert.keys.join_side, REPORT_KEY, "left_anti")
         return table.stage_rows(derive(union_all([upsert.after, others])))
 
+    def stage_enriched(cleaned: Version) -> Version:
+        if not (warehouse.clean.exists() and warehouse.enriched.exists()):
+            return stage(warehouse.enriched, lambda reports: _enriched(reports, index))
+        # The clean table's patch has the same reports and deletions, and is already cleaned.
+        patch = warehouse.clean.read_version(cleaned)
+        rows = zones.enrich(patch.where("NOT _deleted"), index)
+        return warehouse.enriched.stage_patch(rows, deleted=patch.where("_deleted"))
+
+    cleaned = stage(warehouse.clean, cleaning.clean_reports)
     clean, enriched = run_together(
         warehouse.spark,
-        lambda: stage(warehouse.clean, cleaning.clean_reports),
-        lambda: stage(warehouse.enriched, lambda reports: _enriched(reports, index)),
+        lambda: warehouse.clean.folded(cleaned),
+        lambda: warehouse.enriched.folded(stage_enriched(cleaned)),
     )
     _publish_enriched(warehouse, enriched, False, (warehouse.clean, clean))
 

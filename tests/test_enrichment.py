@@ -4,8 +4,9 @@ import json
 
 import pytest
 
+from blotter.operators.cleaning import clean_reports
 from blotter.operators.selection import Selection
-from blotter.operators.zones import zone_index
+from blotter.operators.zones import enrich, zone_index
 from blotter.plans import enrichment, ingestion
 from blotter.plans.warehouse import Warehouse
 from blotter.schemas import ENRICHED_COLUMNS
@@ -105,6 +106,29 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, tmp_path, any_siz
     assert tables() == patched
 
 
+@pytest.mark.parametrize("existing", [("clean", "enriched"), ("clean",), ("enriched",), ()])
+def test_odd_reports_are_patched_whichever_tables_exist(spark, tmp_path, existing):
+    initial = build.store(spark, *map(record, ["twice", "twice", "hidden", "kept", "", None]))
+    warehouse, index = Warehouse(spark, tmp_path, initial), zone_index(build.zones(spark))
+    if "clean" in existing:
+        warehouse.clean.replace(clean_reports(initial))
+    if "enriched" in existing:
+        warehouse.enriched.replace(enrich(clean_reports(initial), index))
+    odd = [
+        amendment("twice", longitude="7.5", latitude="3.5"),
+        amendment("hidden", latitude="REDACTED"),
+        amendment("", beat=""),
+        amendment("incomplete"),
+        record(None),
+    ]
+    for batch in (odd, []):
+        enrichment.refresh(warehouse, build.feed(spark, *batch), index)
+    clean = clean_reports(warehouse.store.read())
+    assert sorted(row.report_number for row in clean.collect()) == ["", "kept", "twice", "twice"]
+    assert rows_of(warehouse.clean.read()) == rows_of(clean)
+    assert rows_of(warehouse.enriched.read()) == rows_of(enrich(clean, index))
+
+
 @pytest.fixture
 def built(spark, tmp_path):
     """A warehouse with an enriched table and CSV of reports from March and April."""

@@ -77,6 +77,17 @@ def test_a_large_refresh_writes_the_clean_rows_once(spark, warehouse, small_part
     assert warehouse.clean.obsolete() == []
 
 
+def test_a_patch_reads_and_cleans_the_raw_reports_once(spark, warehouse):
+    index = zones.zone_index(build.zones(spark))
+    enrichment.refresh(warehouse, many_records(spark, 0, 10), index)
+    hidden = many_records(spark, 100, 1_000).withColumn("latitude", F.lit("REDACTED"))
+    upsert = warehouse.store.stage_upsert(many_records(spark, 0, 100).union(hidden))
+    cost = cost_of(spark, partial(enrichment.patch_incidents, warehouse, upsert, index))
+    assert warehouse.enriched.read().count() == 100
+    # The raw reports and then the clean patch, each for its rows and for the keys to delete.
+    assert cost.scanned_rows < 2 * 1_000 + 300
+
+
 def test_a_table_takes_less_room_than_a_default_write(spark, warehouse, tmp_path):
     points = spark.range(20_000).selectExpr("printf('POINT (%f %f)', rand(1), rand(2)) AS geometry")
     plain = cost_of(spark, partial(points.write.parquet, str(tmp_path / "plain")))
