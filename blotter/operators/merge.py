landed_pages_ingest_job: merge short reports without per-field aggregates

Symptom: Merging records into the store took about two fifths of the job's CPU.
Evidence: Every report, also one that no record names, set up and merged a buffer with an aggregate per field, twice. That stage took 19 s of JVM CPU for 633,124 rows.
Fix: A report's few records, at most 64, are collected and laid over each other in order, and the merge's range number is compiled with the scan. Crowded reports are still combined before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 713 -> 620 s, shuffle 0.98 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2691 -> 1842 s, shuffle 5.85 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.83 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 752 -> 634 s, shuffle 0.87 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.operators.ordered import OrderedGroups
-from blotter.operators.ranges import range_bounds, range_number
+from blotter.operators.ranges import range_bounds, with_range
 from blotter.operators.skew import aggregate_few_groups, lookup_join
 from blotter.runtime import measure, row_bytes, size_of, total_bytes, union_all
 from blotter.schemas import OTHER_FIELDS, REPORT_KEY, quoted
@@ -82,7 +83,8 @@ class Batch:
         """
         short, parts = self._records.drop(OTHER_FIELDS), [_nested(stored, "_stored")]
         values = _latest_values(self._fields, self._order)
-        new = F.when(F.count("_is_record") > 0, F.struct(REPORT_KEY, *values))
+        kind = short.groupBy(REPORT_KEY).agg(F.struct(REPORT_KEY, *values)).schema[1].dataType
+        new, others = _replayed(F.collect_list("_record"), kind), []
         if self._long.size:
             long = lookup_join(short, self._long, [REPORT_KEY], "left_semi")
             short = lookup_join(short, self._long, [REPORT_KEY], "left_anti")
@@ -90,16 +92,19 @@ class Batch:
             new = F.coalesce(new, F.first("_combined", ignorenulls=True))
         if OTHER_FIELDS in self._fields:
             parts.append(_latest_other_fields(self._records, self._order))
-            new = new.withField(OTHER_FIELDS, F.first(OTHER_FIELDS, ignorenulls=True))
+            others.append(F.first(OTHER_FIELDS, ignorenulls=True).alias(OTHER_FIELDS))
+        rows = union_all([_placed(short, self._fields, self._order), *parts])
         bounds = self._bounds(stored, stored_size, n_ranges)
         paired = (
-            union_all([short.withColumn("_is_record", F.lit(True)), *parts])
-            .withColumn("_range", range_number(REPORT_KEY, bounds))
+            with_range(rows, REPORT_KEY, bounds)
             .repartitionById(len(bounds) + 1, "_range")
             .groupBy(REPORT_KEY, "_range")
-            .agg(F.collect_list("_stored").alias("stored"), new.alias("new"))
-            .select(F.explode_outer("stored").alias("old"), "new")
+            .agg(F.collect_list("_stored").alias("stored"), new.alias("new"), *others)
+            .withColumn("old", F.explode_outer("stored"))
         )
+        if others:
+            with_others = F.col("new").withField(OTHER_FIELDS, F.col(OTHER_FIELDS))
+            paired = paired.withColumn("new", with_others)
         return _overlaid(paired, stored.columns, paired.schema["new"].dataType.names, out_of_order)
 
     def _bounds(self, stored: DataFrame, stored_size: int | None, n_ranges: int) -> list:
@@ -133,6 +138,42 @@ def _latest_values(fields: Sequence[str], order: Sequence[str]) -> list[Column]:
     return columns
 
 
+def _placed(records: DataFrame, fields: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each record's key, and a `_record` of its `_place` in `order` and its fields."""
+    values = (quoted(name) for name in fields if name not in (REPORT_KEY, OTHER_FIELDS))
+    record = F.struct(F.expr(_place(order)).alias("_place"), *values)
+    return records.select(REPORT_KEY, record.alias("_record"))
+
+
+def _replayed(records: Column, kind: StructType) -> Column:
+    """The key and the `_latest_values` of a short array of `_placed` records; null if it is empty.
+
+    Most reports have one or two records. Laying these over each other costs far less than setting
+    up and merging one or two aggregates per field for every report.
+    """
+
+    def amended(report: Column, record: Column) -> Column:
+        def value(name: str) -> Column:
+            if name == REPORT_KEY:
+                return F.col(REPORT_KEY)
+            if name == "last_seq":
+                return record["_place"]
+            if name.startswith(_ARRIVAL):
+                is_given = record[name.removeprefix(_ARRIVAL)].isNotNull()
+                return F.when(is_given, record["_place"]).otherwise(report[name])
+            return F.coalesce(F.when(record["_place"].isNotNull(), record[name]), report[name])
+
+        return F.struct(*(value(name).alias(name) for name in kind.names))
+
+    def by_place(a: Column, b: Column) -> Column:
+        # Within a struct, a null sorts first.
+        first, second = F.struct(a["_place"]), F.struct(b["_place"])
+        return F.when(first < second, -1).when(first > second, 1).otherwise(0)
+
+    nothing = F.lit(None).cast(kind.toNullable())
+    return F.aggregate(F.array_sort(records, by_place), nothing, amended)
+
+
 def _latest_other_fields(keyed: DataFrame, order: Sequence[str]) -> DataFrame:
     return (
         keyed.select(REPORT_KEY, *order, F.explode(OTHER_FIELDS).alias("name", "value"))

@@ -7,7 +7,7 @@ Where the keys and their sizes are at hand, the bounds can be chosen from those
 from bisect import bisect_left
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _DRAWS_PER_RANGE = 300
@@ -32,13 +32,13 @@ def range_bounds(sizes: DataFrame, key: str, total: int, n_ranges: int) -> list:
     return sorted({drawn[end][0] for end in ends})
 
 
-def range_number(key: str, bounds: list) -> Column:
-    """How many of the ascending `bounds` lie below `key`, by binary search; 0 for a null."""
-    if not bounds:
-        return F.lit(0)
-
-    def advance(n: Column, step: Column) -> Column:
-        return F.when(F.get(F.lit(bounds), n + step - 1) < F.col(key), n + step).otherwise(n)
-
-    steps = [2**power for power in reversed(range(len(bounds).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def with_range(rows: DataFrame, key: str, bounds: list) -> DataFrame:
+    """Add `_range`: how many of the ascending `bounds` lie below `key`, or 0 for a null."""
+    ends, found = F.lit(bounds), F.col("_range")
+    rows = rows.withColumn("_range", F.lit(0))
+    # A binary search with one projection per step, which Spark compiles together with the scan.
+    for power in reversed(range(len(bounds).bit_length())):
+        ahead = found + 2**power
+        is_passed = F.get(ends, ahead - 1) < F.col(key)
+        rows = rows.withColumn("_range", F.when(is_passed, ahead).otherwise(found))
+    return rows

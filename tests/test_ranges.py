@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import merge
-from blotter.operators.ranges import range_bounds, range_number
+from blotter.operators.ranges import range_bounds, with_range
 from blotter.plans import ingestion
 from blotter.schemas import STORED_FIELDS
 from tests import build
@@ -21,14 +21,14 @@ from tests.test_store_cost import many_records, rows_per_file
 def test_a_key_falls_in_the_first_range_that_reaches_it(spark, bounds):
     texts = ["", "A", "a", "b", "bb", "c", "d", "z", "é", "😀"]
     keys = build.frame(spark, "key string", [(None,), *zip(texts)])
-    found = dict(keys.select("key", range_number("key", list(bounds))).collect())
+    found = dict(with_range(keys, "key", list(bounds)).collect())
     assert found == {None: 0} | {text: bisect_left(bounds, text) for text in texts}
 
 
 def test_ranges_are_cut_by_bytes_not_by_rows(spark):
     sizes = spark.range(10_000).selectExpr("printf('R%05d', id) key", "if(id < 1000, 90, 10) size")
     bounds = range_bounds(sizes, "key", total=180_000, n_ranges=6)
-    totals = sizes.groupBy(range_number("key", bounds)).sum("size").collect()
+    totals = with_range(sizes, "key", bounds).groupBy("_range").sum("size").collect()
     assert [total for _, total in totals] == pytest.approx([30_000] * 6, rel=0.25)
 
 

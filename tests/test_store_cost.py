@@ -6,6 +6,7 @@ All reports here are made up for the tests.
 from datetime import date
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import merge, zones
@@ -59,6 +60,35 @@ def test_merging_in_ranges_equals_an_overlay_of_the_latest_fields(spark, any_siz
     assert (merged.dtypes, rows_of(merged)) == (expected.dtypes, rows_of(expected))
 
 
+def test_short_reports_are_merged_without_an_aggregate_per_field(spark, capsys):
+    def n_aggregates(fields):
+        records = build.feed(spark, build.record("A"))
+        merge.Batch(records, fields).over(build.store(spark), n_ranges=1).explain("formatted")
+        return capsys.readouterr().out.count("partial_")
+
+    assert n_aggregates(STORED_FIELDS) == n_aggregates(["beat"])
+
+
+@pytest.mark.parametrize("order", [["arrival_seq"], ["page_id", "record_no"]])
+def test_shuffled_repeated_and_unnumbered_records_keep_their_latest_fields(spark, order):
+    records = spark.range(400).selectExpr(
+        "nullif(string(id % 150), '7') AS report_number",
+        "if(id % 7 = 0 OR id % 150 = 3, NULL, id * 37 % 401) AS arrival_seq",
+        "if(id % 11 = 0, NULL, id % 4) AS page_id",
+        "int(-id) AS record_no",
+        "if(id % 4 = 0, NULL, string(id)) AS beat",
+        "if(id % 9 = 0, '', NULL) AS sector",
+        "string(NULL) AS remarks",
+        "map('n', id) AS `units.sent`",
+    )
+    records, fields = records.union(records), ["beat", "sector", "remarks", "units.sent"]
+    stored = build.store(spark, *map(build.record, ["1", "2", "2", "3", "alone", None]))
+    merged = merge.Batch(records, fields, order).over(stored, n_ranges=3)
+    expected = merge.overlay(stored, merge.latest_fields(records, fields, order))
+    assert merged.dtypes == expected.dtypes
+    assert sorted(map(str, merged.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_store(spark, warehouse, as_if_large):
     spark.conf.set(BROADCAST_SETTING, "20000")
     warehouse.store.upsert(many_records(spark, 0, 20_000))
